@@ -12,7 +12,7 @@ from tidemark.functions.statistics import scale_of
 from tidemark.operators.cleaning import DAY_IDS, LABEL, day_series, fill_gaps, filled_days, input_columns, require_label
 from tidemark.operators.reshaping import packed
 from tidemark.operators.scaling import Scale
-from tidemark.session import materialize
+from tidemark.session import checkpoint
 
 # Growing a tree takes one job per level, so tasks with fewer values than this are mostly overhead.
 _SMALLEST_TASK_VALUES = 1_000_000
@@ -56,7 +56,7 @@ def fixed_layout(examples: DataFrame, values: int) -> DataFrame:
     """Store examples that hold about so many values in a set order, which makes seeded fits repeatable."""
     busy = min(math.ceil(values / _SMALLEST_TASK_VALUES), examples.sparkSession.sparkContext.defaultParallelism)
     partitions = max(busy, math.ceil(values / _LARGEST_TASK_VALUES), 1)
-    return materialize(examples.repartition(partitions, "row_id").sortWithinPartitions("row_id"))
+    return checkpoint(examples.repartition(partitions, "row_id").sortWithinPartitions("row_id"))
 
 
 def filled_examples(days: DataFrame) -> DataFrame:

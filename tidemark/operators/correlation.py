@@ -19,7 +19,9 @@ HIGH_CORRELATION = 0.9
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``r`` for every ordered pair ``col_a``, ``col_b``, over the rows where both are present."""
-    return _named_correlations(all_pair_sums(rows, [], columns), [], columns)
+    # A row without values counts for no pair, but gives an empty table its full matrix.
+    padded = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    return _named_correlations(all_pair_sums(padded, [], columns), [], columns)
 
 
 def high_correlations(matrix: DataFrame, threshold: float = HIGH_CORRELATION) -> DataFrame:

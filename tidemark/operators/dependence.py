@@ -94,7 +94,8 @@ def partial_autocorrelation(series: SeriesFrame, value: str = "x", max_lag: int
 
 
 def _correlated(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return pairs.groupBy(*keys).agg(F.regr_count("y", "x").alias("n_pairs"), statistics.correlation("y", "x").alias("r"))
+    r = statistics.correlation("y", "x")
+    return pairs.groupBy(*keys).agg(F.regr_count("y", "x").alias("n_pairs"), r.alias("r"))
 
 
 def _durbin_levinson(sums: DataFrame, max_lag: int) -> DataFrame:

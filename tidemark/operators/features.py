@@ -42,7 +42,8 @@ MEASURES = ("x", *(name for family in FAMILIES for name in family))
 # A feature whose deviation is below this is constant but for floating-point noise.
 NOISE_DEVIATION = 1e-9
 
-_SQL_TYPES = dict.fromkeys(MEASURES, "double") | {"direction": "int", "streak": "bigint", "up_days": "int", "down_days": "int"}
+_COUNTS = {"direction": "int", "streak": "bigint", "up_days": "int", "down_days": "int"}
+_SQL_TYPES = dict.fromkeys(MEASURES, "double") | _COUNTS
 _NUMPY_TYPES = {"double": np.float64, "int": np.int32, "bigint": np.int64}
 _CELLS_AT_ONCE = 50_000
 _BASES = "_bases"
@@ -172,11 +173,10 @@ class _Bases:
         backward = self.backward
 
         def sums_of(days: pa.Table) -> PairSums:
-            label = batches.to_vector(days[LABEL])
-            parts = [
-                np.stack([PairSums.against(without_gaps(matrices[name], backward), label) for name in MEASURES], axis=-1)
-                for _, matrices in _expansions(days)
-            ]
+            label, parts = batches.to_vector(days[LABEL]), []
+            for _, matrices in _expansions(days):
+                by_measure = [PairSums.against(without_gaps(matrices[name], backward), label) for name in MEASURES]
+                parts.append(np.stack(by_measure, axis=-1))
             return PairSums(*np.concatenate(parts, axis=1).reshape(len(PairSums._fields), -1))
 
         def summarise(all_series: Iterator[pa.Table]) -> Iterator[pa.Table]:

@@ -9,15 +9,16 @@ total, so one wild value cannot disturb the frames that no longer contain it.
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.series import SeriesFrame
 
 _MOST_PIECES = 5
 
-# A merge turns the SQL names and the lengths of adjoining frames into SQL for the frame they form.
-Merge = Callable[[list[str], list[int]], str]
+# A merge takes rows that hold adjoining frames, given as their lengths by column name, and adds the
+# frame that they form as ``_merged``.
+Merge = Callable[[DataFrame, dict[str, int]], DataFrame]
 
 
 def with_moments(series: SeriesFrame, value: Column, sizes: Sequence[int], prefix: str) -> SeriesFrame:
@@ -26,12 +27,13 @@ def with_moments(series: SeriesFrame, value: Column, sizes: Sequence[int], prefi
     Both are null unless all n rows exist and have a value. The sample deviation of equal values is
     exactly 0. The series must already reach far enough back.
     """
-    single = F.struct(value.alias("mean"), F.lit(0.0).alias("squares"))
+    high, low = split_digits(F.col("_value"))
+    single = F.struct(high.alias("high"), low.alias("low"), F.lit(0.0).alias("squares"))
     results = {}
     for size in sizes:
-        results[f"{prefix}_mean_{size}"] = F.expr(f"_frame_{size}.mean")
+        results[f"{prefix}_mean_{size}"] = F.expr(f"_frame_{size}.high / {size} + _frame_{size}.low / {size}")
         results[f"{prefix}_std_{size}"] = F.expr(f"sqrt(try_divide(_frame_{size}.squares, {size - 1}))")
-    return _with_frames(series, single, sizes, _merge_moments, results)
+    return _with_frames(series.with_columns({"_value": value}), single, sizes, _merge_moments, results).drop("_value")
 
 
 def with_sums(series: SeriesFrame, values: dict[str, Column], size: int, ahead: bool = False) -> SeriesFrame:
@@ -40,15 +42,26 @@ def with_sums(series: SeriesFrame, values: dict[str, Column], size: int, ahead:
     Frames are shorter at the edge of a series. The series must already reach far enough.
     """
 
-    def merge(pieces: list[str], _: list[int]) -> str:
+    def merge(rows: DataFrame, pieces: dict[str, int]) -> DataFrame:
         sums = [" + ".join(f"coalesce({piece}.{name}, 0)" for piece in pieces) + f" AS {name}" for name in values]
-        return f"struct({', '.join(sums)})"
+        return rows.selectExpr("*", f"struct({', '.join(sums)}) AS _merged")
 
     single = F.struct(*[value.alias(name) for name, value in values.items()])
     results = {name: F.expr(f"_frame_{size}.{name}") for name in values}
     return _with_frames(series, single, [size], merge, results, ahead)
 
 
+def split_digits[T](value: T) -> tuple[T, T]:
+    """The leading and trailing halves of a column's or array's binary digits (Veltkamp's splitting).
+
+    Either half leaves room to be added up exactly, so equal values have exactly their own mean and
+    values that cancel have a mean of exactly 0. That matters wherever a mean ends up as a divisor.
+    """
+    stretched = value * (2.0**27 + 1)
+    high = stretched - (stretched - value)
+    return high, value - high
+
+
 def recipes(sizes: Sequence[int]) -> dict[int, list[int]]:
     """For every frame to build, in building order, the lengths of the shorter frames it is made of."""
     known: dict[int, list[int]] = {}
@@ -71,14 +84,16 @@ def recipes(sizes: Sequence[int]) -> dict[int, list[int]]:
     return known
 
 
-def _merge_moments(pieces: list[str], lengths: list[int]) -> str:
-    """Pool means and centred squares. Measuring from the first mean keeps equal values exact."""
-    first = f"{pieces[0]}.mean"
-    sized = list(zip(pieces, lengths, strict=True))
-    shift = "(" + " + ".join(f"{n} * ({piece}.mean - {first})" for piece, n in sized[1:]) + f") / {sum(lengths)}"
-    distances = [f"({piece}.mean - {first} - {shift})" for piece in pieces]
-    squares = " + ".join(f"{piece}.squares + {n} * {d} * {d}" for (piece, n), d in zip(sized, distances, strict=True))
-    return f"struct({first} + {shift} AS mean, {squares} AS squares)"
+def _merge_moments(rows: DataFrame, pieces: dict[str, int]) -> DataFrame:
+    """Add up the sums, and the centred squares both within the pieces and between them."""
+    size = sum(pieces.values())
+    sums = [" + ".join(f"{piece}.{half}" for piece in pieces) + f" AS _{half}" for half in ("high", "low")]
+    squares = " + ".join(
+        f"{piece}.squares + {n} * pow(({piece}.high / {n} - _high / {size}) + ({piece}.low / {n} - _low / {size}), 2)"
+        for piece, n in pieces.items()
+    )
+    merged = f"struct(_high AS high, _low AS low, {squares} AS squares) AS _merged"
+    return rows.selectExpr("*", *sums).selectExpr("* EXCEPT (_high, _low)", merged)
 
 
 def _with_frames(
@@ -89,22 +104,19 @@ def _with_frames(
     results: dict[str, Column],
     ahead: bool = False,
 ) -> SeriesFrame:
-    window, frames = series.window, recipes(sizes)
+    frames, shift = recipes(sizes), "lead" if ahead else "lag"
+
+    def piece(length: int, offset: int) -> str:
+        frame = f"{shift}(_frame_{length}, {offset}) OVER ({series.window_sql})" if offset else f"_frame_{length}"
+        return f"{frame} AS _piece_{offset}"
 
     def add_frames(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("_frame_1", single)
         for size, lengths in frames.items():
-            pieces = _adjoining_frames(lengths, window, ahead)
-            merged = F.expr(merge(list(pieces), lengths))
-            rows = rows.withColumns(pieces).withColumn(f"_frame_{size}", merged).drop(*pieces)
+            offsets = list(accumulate(lengths[:-1], initial=0))
+            pieces = {f"_piece_{offset}": length for offset, length in zip(offsets, lengths, strict=True)}
+            merged = merge(rows.selectExpr("*", *map(piece, lengths, offsets)), pieces)
+            rows = merged.selectExpr(f"* EXCEPT (_merged, {', '.join(pieces)})", f"_merged AS _frame_{size}")
         return rows.withColumns(results).drop(*[f"_frame_{size}" for size in (1, *frames)])
 
     return series.transform(add_frames)
-
-
-def _adjoining_frames(lengths: list[int], window: WindowSpec, ahead: bool) -> dict[str, Column]:
-    shifted = F.lead if ahead else F.lag
-    return {
-        f"_piece_{offset}": shifted(f"_frame_{length}", offset).over(window) if offset else F.col(f"_frame_{length}")
-        for offset, length in zip(accumulate(lengths[:-1], initial=0), lengths, strict=True)
-    }

@@ -113,11 +113,11 @@ def momentum(series: SeriesFrame, value: str = "x") -> SeriesFrame:
     window, direction = series.window, F.col("direction")
     previous = F.lag(direction).over(window)
     last_three = direction + previous + F.lag(direction, 2).over(window)
-    runs = {"up_days": flag(last_three == 3), "down_days": flag(last_three == -3), "_goes_on": flag(direction == previous)}
+    runs = {"up_days": flag(last_three == 3), "down_days": flag(last_three == -3)}
     return (
         series.reaching(value, 3)
         .with_columns({"direction": F.signum(F.col(value) - F.lag(value).over(window)).cast("int")})
-        .with_columns(runs)
+        .with_columns(runs | {"_goes_on": flag(direction == previous)})
         .running_sum({"streak": "1 - _goes_on"})
         .drop("_goes_on")
     )

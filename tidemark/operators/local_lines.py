@@ -47,7 +47,9 @@ def lines_from_points(
         return np.where(enough, height - centre * covariance / np.maximum(variance, NEGLIGIBLE), np.nan)
 
 
-def lines_from_power_sums(anchors: np.ndarray, bandwidths: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lines_from_power_sums(
+    anchors: np.ndarray, bandwidths: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     """The same heights from the power sums of the points within the bandwidth on each side of the anchor.
 
     On either side the tricube weight is a polynomial in x, so no point needs a visit of its own. The

@@ -139,9 +139,9 @@ def _fit_long(points: DataFrame, keys: list[str]) -> DataFrame:
     outward = SeriesSpec((*keys, "_is_left"), ("_distance", "_rank", "_edge"))
     summed = order_series(stops.selectExpr("*", "_z < 0 AS _is_left", "abs(_z) AS _distance"), outward, len(terms))
     at_edge = {"_low": -1, "_at": 0, "_high": 1}
-    sums = summed.running_sum(totals).rows.groupBy(*keys, "_rank").agg(
-        *[F.first(F.when(F.col("_edge") == edge, packed(list(totals))), True).alias(name) for name, edge in at_edge.items()]
-    )
+    stopped = summed.running_sum(totals).rows.select(*keys, "_rank", "_edge", packed(list(totals)).alias("_totals"))
+    picks = [F.expr(f"first(_totals) FILTER (WHERE _edge = {edge}) AS {name}") for name, edge in at_edge.items()]
+    sums = stopped.groupBy(*keys, "_rank").agg(*picks)
     height = F.arrow_udf(_heights, "double")("_z", "_h", *at_edge) + F.col("_level")
     fitted = materialize(points.join(sums, [*keys, "_rank"]).select(*points.columns, height.alias("_height")))
     unsettled = fitted.where("_height IS NULL AND _h > 0").groupBy(*keys, "x").agg(F.min("_h").alias("_h"))

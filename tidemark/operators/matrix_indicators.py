@@ -6,11 +6,12 @@ in a task, the same values come several times faster from shifted slices of one
 this module and ``indicators`` to the same results.
 """
 
+from collections.abc import Iterator
 from itertools import accumulate, pairwise
 
 import numpy as np
 
-from tidemark.operators.frames import recipes
+from tidemark.operators.frames import recipes, split_digits
 from tidemark.operators.indicators import (
     BAND_DEVIATIONS,
     BAND_ROWS,
@@ -33,8 +34,9 @@ def indicator_matrices(x: np.ndarray) -> dict[str, np.ndarray]:
         mean, deviation = _moments(x, (*ROLLING_ROWS, BAND_ROWS, *WEEK_MONTH_QUARTER))
         _, swing = _moments(level / _earlier(level, 1) - 1, WEEK_MONTH_QUARTER)
         annual = {n: swing[n] * np.sqrt(TRADING_DAYS) for n in WEEK_MONTH_QUARTER}
-        gain, loss = (_moments(np.fmax(move, 0), [RSI_ROWS])[0][RSI_ROWS] for move in (change, -change))
-        upper, lower = (mean[BAND_ROWS] + side * BAND_DEVIATIONS * deviation[BAND_ROWS] for side in (1, -1))
+        gain, loss = (_mean(np.fmax(move, 0), RSI_ROWS) for move in (change, -change))
+        centre = sum(_mean(half, BAND_ROWS) for half in split_digits(x))
+        upper, lower = (centre + side * BAND_DEVIATIONS * deviation[BAND_ROWS] for side in (1, -1))
         averages, logarithm, direction = exponential_averages(x), np.log(x + LOG_SHIFT), np.sign(change)
         last_three = direction + _earlier(direction, 1) + _earlier(direction, 2)
         return {
@@ -44,7 +46,7 @@ def indicator_matrices(x: np.ndarray) -> dict[str, np.ndarray]:
             "macd_signal": averages.signal,
             "bb_upper": upper,
             "bb_lower": lower,
-            "bb_width": (upper - lower) / (mean[BAND_ROWS] + EPSILON),
+            "bb_width": (upper - lower) / (centre + EPSILON),
             **{f"roc_{k}": (level / _earlier(level, k) - 1) * 100 for k in CHANGE_ROWS},
             **{f"volatility_{n}d": annual[n] for n in annual},
             **{f"vol_ratio_{a}_{b}": annual[a] / (annual[b] + EPSILON) for a, b in pairwise(annual)},
@@ -83,16 +85,28 @@ def _ending_at(length: int, tail: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full((length - len(tail), tail.shape[1]), np.nan), tail])
 
 
-def _moments(values: np.ndarray, sizes: tuple[int, ...] | list[int]) -> tuple[dict, dict]:
+def _mean(values: np.ndarray, size: int) -> np.ndarray:
+    sums = {1: values}
+    for frame, pieces in _pieces(len(values), (size,)):
+        sums[frame] = sum(sums[n][rows] for n, rows in pieces)
+    return _ending_at(len(values), sums[size] / size)
+
+
+def _moments(values: np.ndarray, sizes: tuple[int, ...]) -> tuple[dict, dict]:
     """Trailing means and sample deviations by frame size, merged from shorter frames as in ``frames``."""
     means, squares = {1: values}, {1: values * 0}
-    for size, lengths in recipes(sizes).items():
-        count = max(len(values) - size + 1, 0)
-        pieces = [(n, slice(end - n, end - n + count)) for n, end in zip(lengths, accumulate(lengths), strict=True)]
-        first = means[lengths[0]][:count]
-        means[size] = first + sum(n * (means[n][rows] - first) for n, rows in pieces[1:]) / size
+    for size, pieces in _pieces(len(values), sizes):
+        first, *others = (means[n][rows] for n, rows in pieces)
+        means[size] = first + sum(n * (mean - first) for (n, _), mean in zip(pieces[1:], others, strict=True)) / size
         squares[size] = sum(squares[n][rows] + n * (means[n][rows] - means[size]) ** 2 for n, rows in pieces)
     return (
         {n: _ending_at(len(values), means[n]) for n in sizes},
         {n: _ending_at(len(values), np.sqrt(squares[n] / (n - 1))) for n in sizes},
     )
+
+
+def _pieces(rows: int, sizes: tuple[int, ...]) -> Iterator[tuple[int, list[tuple[int, slice]]]]:
+    """Each frame size to build, with the shorter sizes and the slices of their full frames that form it."""
+    for size, lengths in recipes(sizes).items():
+        count = max(rows - size + 1, 0)
+        yield size, [(n, slice(end - n, end - n + count)) for n, end in zip(lengths, accumulate(lengths), strict=True)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import finite, finite_sql, quoted
 from tidemark.functions.statistics import scale_of
 from tidemark.operators.quantiles import QUARTILES, describe
-from tidemark.operators.reshaping import POSITION, melt, name_at, name_table, stack_splits
+from tidemark.operators.reshaping import POSITION, melt, name_at, name_table, stack_splits, unpacked
 from tidemark.operators.series import SeriesSpec
 
 # Ranks are off by at most 1 / QUANTILE_ACCURACY, and 2**SKETCH_BITS buckets count to within about 0.8%.
@@ -64,10 +64,8 @@ def describe_columns_approx(splits: dict[str, DataFrame], columns: Sequence[str]
     ]
     cleaned = [f"{finite_sql(name)} AS {quoted(name)}" for name in columns]
     per_column = {name: _side_by_side(rows.selectExpr(*cleaned), summaries) for name, rows in splits.items()}
-    quartiles = [F.col("_result.quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return stack_splits(per_column).select(
-        "split", name_at(columns).alias("feature"), "_result.n", "_result.mean", "_result.min", *quartiles, "_result.max"
-    )
+    named = stack_splits(per_column).select("split", name_at(columns).alias("feature"), "_result.*")
+    return named.selectExpr("split", "feature", "n", "mean", "min", *unpacked("quartiles", list(QUARTILES)), "max")
 
 
 def distinct_counts(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
@@ -84,9 +82,9 @@ def distinct_counts_approx(splits: dict[str, DataFrame], columns: Sequence[str])
     """HyperLogLog estimates per split, and ``all_distinct`` from the union of the same sketches."""
     hashes = [f"if({x} = {x} AND NOT isnan({x}), xxhash64(double({x}) + 0), NULL) AS {x}" for x in map(quoted, columns)]
     sketches = [f"hll_sketch_agg({quoted(name)}, {SKETCH_BITS})" for name in columns]
-    per_column = stack_splits({name: _side_by_side(rows.selectExpr(*hashes), sketches) for name, rows in splits.items()})
+    per_column = {name: _side_by_side(rows.selectExpr(*hashes), sketches) for name, rows in splits.items()}
     estimate = F.hll_sketch_estimate("_result")
-    return per_column.groupBy(name_at(columns).alias("feature")).agg(
+    return stack_splits(per_column).groupBy(name_at(columns).alias("feature")).agg(
         *[F.max(F.when(F.col("split") == name, estimate)).alias(f"{name}_distinct") for name in splits],
         F.hll_sketch_estimate(F.hll_union_agg("_result")).alias("all_distinct"),
     )
@@ -95,9 +93,8 @@ def distinct_counts_approx(splits: dict[str, DataFrame], columns: Sequence[str])
 def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the ``shift`` of its mean in training deviations and the test share outside the training range."""
     x = finite("x")
-    trained = _per_column(
-        train, columns, F.avg(x).alias("train_mean"), scale_of(x).alias("_scale"), F.min(x).alias("_low"), F.max(x).alias("_high")
-    )
+    statistics = {"train_mean": F.avg, "_scale": scale_of, "_low": F.min, "_high": F.max}
+    trained = _per_column(train, columns, *[statistic(x).alias(name) for name, statistic in statistics.items()])
     no_value = name_table(test.sparkSession, columns).withColumn("x", F.lit(None).cast("double"))
     # One row per column, so the schema bounds this broadcast.
     compared = melt(test, [], columns).unionByName(no_value).drop("feature").join(F.broadcast(trained), POSITION)
@@ -124,4 +121,5 @@ def _side_by_side(rows: DataFrame, aggregates: Sequence[str]) -> DataFrame:
 
     Grouped by column instead, sketches would make Spark sort every cell beyond 128 groups.
     """
-    return rows.selectExpr(f"array({', '.join(aggregates)}) AS _all").select(F.posexplode("_all").alias(POSITION, "_result"))
+    results = rows.selectExpr(f"array({', '.join(aggregates)}) AS _all")
+    return results.select(F.posexplode("_all").alias(POSITION, "_result"))

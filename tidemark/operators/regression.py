@@ -1,6 +1,6 @@
 """Small linear models fitted for every key at once, however many rows a key has."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -28,32 +28,22 @@ def least_squares(rows: DataFrame, keys: Sequence[str], regressors: Sequence[str
     """
     keys, width = list(keys), len(regressors) + 1
 
-    def triangles(incoming: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        for group in batches.groups(incoming, keys):
-            triangle = np.zeros((width, width))
-            for batch in group:
-                stacked = np.vstack([triangle, batches.to_matrix(batch["_values"]).reshape(-1, width)])
-                triangle = np.linalg.qr(stacked, mode="r")
-            yield batch, triangle
-
-    def reduce_rows(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches.rebatched(
-            batches.with_keys(batch, keys, {"_values": [triangle.ravel()]}) for batch, triangle in triangles(incoming)
-        )
+    def fold(ordered: DataFrame, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def per_key(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            for group in batches.groups(incoming, keys):
+                triangle = np.zeros((width, width))
+                for batch in group:
+                    stacked = np.vstack([triangle, batches.to_matrix(batch["_values"]).reshape(-1, width)])
+                    triangle = np.linalg.qr(stacked, mode="r")
+                yield batches.with_keys(batch, keys, {"_values": [finish(triangle)]})
 
-    def solve(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches.rebatched(
-            batches.with_keys(batch, keys, {"coefficients": [_solve(triangle)]}) for batch, triangle in triangles(incoming)
-        )
+        schema = batches.schema_with(rows, keys, "_values array<double>")
+        return ordered.mapInArrow(lambda incoming: batches.rebatched(per_key(incoming)), schema)
 
     complete = rows.where(F.col(target).isNotNull()).select(*keys, packed([*regressors, target]).alias("_values"))
-    return (
-        complete.sortWithinPartitions(*keys)
-        .mapInArrow(reduce_rows, batches.schema_with(rows, keys, "_values array<double>"))
-        .repartition(*keys)
-        .sortWithinPartitions(*keys)
-        .mapInArrow(solve, batches.schema_with(rows, keys, "coefficients array<double>"))
-    )
+    triangles = fold(complete.sortWithinPartitions(*keys), np.ravel)
+    solutions = fold(triangles.repartition(*keys).sortWithinPartitions(*keys), _solve)
+    return solutions.withColumnRenamed("_values", "coefficients")
 
 
 def linear_prediction(regressors: Sequence[str], coefficients: str = "coefficients") -> Column:
@@ -94,7 +84,8 @@ def ridge_blend(
                 if j > pivot
             }
         )
-    return system.select(*keys, "n", "mean", "scale", F.array(*[f"_a_{i}_{size}" for i in range(size)]).alias("weights"))
+    weights = F.array(*[f"_a_{i}_{size}" for i in range(size)])
+    return system.select(*keys, "n", "mean", "scale", weights.alias("weights"))
 
 
 def _solve(triangle: np.ndarray) -> np.ndarray:

@@ -58,7 +58,7 @@ class PooledScaler(dict[str, Scale]):
     @classmethod
     def from_table(cls, scaler: DataFrame) -> "PooledScaler":
         """Load a table with one row per ``feature``."""
-        return cls({name: Scale(mean, scale) for name, mean, scale in scaler.select("feature", "mean", "scale").collect()})
+        return cls({row.feature: Scale(row.mean, row.scale) for row in scaler.collect()})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = [(name, own.mean, own.scale) for name, own in self.items()]
@@ -66,4 +66,5 @@ class PooledScaler(dict[str, Scale]):
 
     def standardized(self, columns: Sequence[str]) -> list[str]:
         """SQL that standardises the columns under their own names."""
-        return [f"({quoted(name)} - ({self[name].mean!r}D)) / {self[name].scale!r}D AS {quoted(name)}" for name in columns]
+        scales = {quoted(name): self[name] for name in columns}
+        return [f"({name} - ({own.mean!r}D)) / {own.scale!r}D AS {name}" for name, own in scales.items()]

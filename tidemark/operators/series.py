@@ -75,6 +75,11 @@ class SeriesFrame:
         """The rows of one block in order. Call ``reaching`` before looking at other rows through it."""
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.spec.order)
 
+    @property
+    def window_sql(self) -> str:
+        """``window`` as SQL text."""
+        return _window_sql([*self.keys, BLOCK], self.spec.order, reverse=False)
+
     @property
     def split(self) -> DataFrame | None:
         """The rows of the long series with their block numbers, or None if there are no long series."""

@@ -76,7 +76,8 @@ def _along_lanes(cells: DataFrame, keys: list[str], step: LaneStep) -> DataFrame
         values = np.zeros((side, given.shape[1]), dtype=np.complex128)
         values[lane["_place"].to_numpy()] = given
         result = batches.from_matrix(np.ascontiguousarray(step(n, number, values)).view(np.float64))
-        return batches.with_keys(lane, square, {"_lane": np.arange(side), "_place": np.full(side, number), "_values": result})
+        swapped = {"_lane": np.arange(side), "_place": np.full(side, number)}
+        return batches.with_keys(lane, square, swapped | {"_values": result})
 
     schema = batches.schema_with(cells, square, "_lane bigint, _place bigint, _values array<double>")
     return cells.groupBy(*square, "_lane").applyInArrow(apply, schema)

@@ -45,7 +45,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once and keep them as a table in the shared folder, where they outlive any executor.
+
+    Readers of a table can skip columns and rows, and the optimizer learns its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that are always read whole and must keep their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
