@@ -73,7 +73,7 @@ def ridge(inputs: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.solve(inputs.T @ inputs + RIDGE_ALPHA * np.eye(inputs.shape[1]), inputs.T @ target)
 
 
-def delivered_files(lines: pd.DataFrame) -> dict[tuple, list[list[str] | None]]:
+def delivered_files(folder: str) -> dict[tuple, list[list[str] | None]]:
     """The fields of each file's lines, header first; None for a line with an open quote."""
 
     def fields(line: str) -> list[str] | None:
@@ -82,6 +82,7 @@ def delivered_files(lines: pd.DataFrame) -> dict[tuple, list[list[str] | None]]:
         except csv.Error:
             return None
 
+    lines = pd.read_parquet(f"{folder}/csv_lines.parquet")
     filled_lines = lines[lines.line_text.fillna("").str.strip() != ""].sort_values("line_id")
     return {file: list(map(fields, rows.line_text)) for file, rows in filled_lines.groupby(["series_id", "file_name"])}
 

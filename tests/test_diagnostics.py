@@ -118,8 +118,8 @@ def test_the_exploration_job_summarises_every_series_and_publishes_its_tables(sp
     expected = pd.DataFrame({f"{split}_rows": days.groupby("series_id").size() for split, days in raw.items()})
     for split, days in raw.items():
         expected[f"{split}_missing"] = days.drop(columns="dates").isna().sum(axis=1).groupby(days.series_id).sum()
-    expected["high_pairs"] = run_sql(profiles_sql.HIGH_CORRELATION_PAIRS, odd_tables).to_pandas().series_id.value_counts()
-    expected = expected.fillna(0)
+    pairs = run_sql(profiles_sql.HIGH_CORRELATION_PAIRS, odd_tables).to_pandas()
+    expected = expected.assign(high_pairs=pairs.series_id.value_counts()).fillna(0)
     powers = run_sql(diagnostics_sql.PERIODOGRAM, odd_tables).to_pandas().query("k > 0 and power > 1e-12")
     expected["peak_frequency"] = powers.sort_values("power").groupby("series_id").frequency.last()
     for series_id, days in kept_days(odd_tables).groupby("series_id"):

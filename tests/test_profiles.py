@@ -24,7 +24,7 @@ def test_approximate_profiles_of_odd_rows(spark, odd_tables):
 
 
 def test_approximate_quartiles_survive_the_merging_of_many_sketches(spark):
-    rows = spark.range(0, 400_000, numPartitions=40).selectExpr("double(id) AS rising", "exp(id * 7919 % 613 / 50) AS v")
+    rows = spark.range(0, 400_000, numPartitions=40).selectExpr("double(id) AS u", "exp(id * 7919 % 613 / 50) AS v")
     values = rows.toPandas()
     for row in profiling.describe_columns_approx({"all": rows}, rows.columns).collect():
         assert_close_in_rank(row, values[row.feature])
@@ -49,7 +49,7 @@ def test_approximate_distinct_counts_of_many_values_and_of_none(spark):
 
 def test_correlations_ignore_the_level_and_notice_a_side_that_is_constant_only_in_the_pairs(spark):
     rows = spark.range(0, 3_000, numPartitions=7).selectExpr(
-        "1e9 + id % 10 AS high", "double(id % 10) AS low", "if(id % 2 = 0, 0.1, id) AS a", "if(id % 2 = 0, id, NULL) AS b"
+        "1e9 + id % 10 AS high", "id % 10 AS low", "if(id % 2 = 0, 0.1, id) AS a", "if(id % 2 = 0, id, NULL) AS b"
     )
     matrix = {(row.col_a, row.col_b): (row.n, row.r) for row in correlation_matrix(rows, rows.columns).collect()}
     assert matrix["high", "low"] == (3_000, pytest.approx(1, abs=1e-9))

@@ -23,7 +23,7 @@ def test_every_delivered_line_gets_its_status_and_values(spark, request, tables,
     folder = request.getfixturevalue(tables)
     rows = [
         (*file, *brute_force.checked_line(file[1], header, fields))
-        for file, (header, *lines) in brute_force.delivered_files(pd.read_parquet(f"{folder}/csv_lines.parquet")).items()
+        for file, (header, *lines) in brute_force.delivered_files(folder).items()
         for fields in lines
     ]
     actual = deliveries.ingest_csv_files(spark, folder).collect()
@@ -33,7 +33,7 @@ def test_every_delivered_line_gets_its_status_and_values(spark, request, tables,
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 def test_column_types_are_inferred_per_file(spark, request, tables, either_layout):
     folder, rows = request.getfixturevalue(tables), []
-    for file, (header, *lines) in brute_force.delivered_files(pd.read_parquet(f"{folder}/csv_lines.parquet")).items():
+    for file, (header, *lines) in brute_force.delivered_files(folder).items():
         for index, name in enumerate(header):
             cells = [fields[index] for fields in lines if fields and len(fields) == len(header)]
             kind, missing = brute_force.column_type(name, cells), sum(cell in ("", "NA", "NaN") for cell in cells)

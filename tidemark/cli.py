@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from tidemark.models.learners import Budget
+from tidemark.models.learners import LEARNERS, Budget
 from tidemark.models.selection import IMPORTANCE_THRESHOLD
 from tidemark.plans.exploration import explore
 from tidemark.plans.ingestion import ingest
@@ -19,7 +19,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
     if job is train:
-        options["budget"] = Budget(options.pop("trials"), options.pop("most_trees"))
+        limit = options.pop("most_trees")
+        options["budget"] = Budget(options.pop("trials"), {learner.name: limit for learner in LEARNERS if limit})
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
     job(build_session(f"tidemark-{job.__name__}"), **options)

@@ -52,16 +52,26 @@ def as_vector(rows: DataFrame, width: int) -> DataFrame:
     return rows.select(*[name for name in rows.columns if name != "features"], vector)
 
 
-def fixed_layout(examples: DataFrame, values: int) -> DataFrame:
-    """Store examples that hold about so many values in a set order, which makes seeded fits repeatable."""
+def in_fixed_order(examples: DataFrame, values: int) -> DataFrame:
+    """Spread examples that hold about so many values evenly, in a set order.
+
+    That makes seeded fits repeatable. It also lets boosting, which matches rows to their residuals by
+    position, recompute a lost partition safely.
+    """
     busy = min(math.ceil(values / _SMALLEST_TASK_VALUES), examples.sparkSession.sparkContext.defaultParallelism)
     partitions = max(busy, math.ceil(values / _LARGEST_TASK_VALUES), 1)
-    return checkpoint(examples.repartition(partitions, "row_id").sortWithinPartitions("row_id"))
+    return examples.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+
+
+def stored_examples(rows: DataFrame, inputs: Sequence[str], count: int) -> DataFrame:
+    """About ``count`` gap-free, labelled days as examples, stored once for the many fits to come."""
+    examples = with_vector(rows, inputs).select(*DAY_IDS, "features", LABEL)
+    return checkpoint(in_fixed_order(examples, count * len(inputs)))
 
 
 def filled_examples(days: DataFrame) -> DataFrame:
     """Every kept day, with the gaps in its inputs and label filled both ways."""
-    return _examples(filled_days(require_label(days)).rows, days)
+    return stored_examples(filled_days(require_label(days)).rows, input_columns(days), days.count())
 
 
 def causal_days(days: DataFrame) -> DataFrame:
@@ -71,9 +81,4 @@ def causal_days(days: DataFrame) -> DataFrame:
 
 
 def causal_examples(days: DataFrame) -> DataFrame:
-    return _examples(causal_days(days), days)
-
-
-def _examples(rows: DataFrame, days: DataFrame) -> DataFrame:
-    inputs = input_columns(days)
-    return fixed_layout(with_vector(rows, inputs).select(*DAY_IDS, "features", LABEL), days.count() * len(inputs))
+    return stored_examples(causal_days(days), input_columns(days), days.count())

@@ -1,7 +1,7 @@
 """The three tree learners, their settings and how those map to MLlib."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
@@ -125,14 +125,15 @@ LEARNERS = (BOOSTED, FOREST, SHALLOW_BOOSTED)
 
 @dataclass(frozen=True)
 class Budget:
-    """How much work to spend: trials per learner and, if set, the size to which the largest model shrinks."""
+    """How much work to spend: the trials per learner and, by learner name, any limit on its trees."""
 
     trials: int = 50
-    most_trees: int | None = None
+    most_trees: Mapping[str, int] = field(default_factory=dict)
 
     def afford(self, learner: Learner, settings: Settings) -> Settings:
-        """The settings with their tree count lowered in proportion."""
-        share = min(1.0, self.most_trees / learner.space["trees"][1]) if self.most_trees else 1.0
+        """The settings with their tree count lowered in proportion, so that the top of its range is the limit."""
+        _, most = learner.space["trees"]
+        share = min(1.0, self.most_trees.get(learner.name, most) / most)
         return settings | {"trees": max(1, round(settings["trees"] * share))}
 
     def standard_settings(self) -> dict[str, Settings]:

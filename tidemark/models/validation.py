@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.statistics import mean_squared_error
 from tidemark.models.examples import Sample
 from tidemark.models.learners import Fitted, Settings
-from tidemark.models.selection import SELECTOR, keep_features, rank_features
+from tidemark.models.selection import SELECTOR, importances, important_positions, keep_features, standardize_features
 from tidemark.models.stacking import fit_ensemble
 from tidemark.operators.cleaning import DAY_ID_SCHEMA, DAY_IDS, LABEL
 from tidemark.operators.folds import EVALUATION_FOLDS, TRAINING_ONLY, TUNING_FOLDS, DateFolds
 from tidemark.operators.pair_sums import PairSums, all_pair_sums
 from tidemark.operators.regression import RIDGE_ALPHA
 from tidemark.operators.reshaping import union
-from tidemark.session import local_table, run_concurrently
+from tidemark.session import checkpoint, local_table, run_concurrently
 
 _BENCHMARK_SCHEMA = "fold int, train_rows bigint, valid_rows bigint, mse double, baseline_mse double"
 _BACKTEST_SCHEMA = f"{DAY_ID_SCHEMA}, fold int, actual double, baseline double, predicted double"
@@ -90,11 +90,11 @@ def ensemble_backtest(
     """
 
     def forecast(number: int, fold: Fold) -> DataFrame:
-        training, validation = fold.training.rows, fold.validation
-        if chosen := rank_features(fold.training, selector).chosen():
+        training, validation = standardize_features(fold.training.rows, fold.validation)
+        if chosen := important_positions(importances(replace(fold.training, rows=training), selector)):
             training, validation = keep_features(training, chosen), keep_features(validation, chosen)
         known = {"fold": F.lit(number), "actual": F.col(LABEL), "baseline": F.lit(fold.training.label.mean)}
-        predicted = fit_ensemble(training, settings).predict(validation)
+        predicted = fit_ensemble(checkpoint(training), settings).predict(validation)
         return predicted.withColumns(known).select(*DAY_IDS, *known, "predicted")
 
     spark = examples.sparkSession

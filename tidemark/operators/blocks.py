@@ -19,6 +19,9 @@ ROW_OVERHEAD = 7
 SMALLEST_TASK_VALUES = 50_000
 LARGEST_TASK_VALUES = 8_000_000
 
+# Heavy work gets up to so many times the usual number of partitions, which evens out uneven series.
+MOST_WAVES = 4
+
 # Below either size, splitting a series costs more than it saves.
 SMALLEST_SPLIT_VALUES = 600_000
 SMALLEST_SPLIT_ROWS = 8_192
@@ -61,7 +64,8 @@ def measure_series(rows: DataFrame, keys: Sequence[str], width: int = 1, balance
     fair_values = max(values // (2 * slots), SMALLEST_SPLIT_VALUES) if balance else LARGEST_TASK_VALUES
     task_rows = max(min(fair_values, LARGEST_TASK_VALUES) // row_values, SMALLEST_SPLIT_ROWS)
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, None) or task_rows)
-    partitions = min(slots, math.ceil(values / SMALLEST_TASK_VALUES))
+    waves = min(math.ceil(values / (slots * LARGEST_TASK_VALUES)), MOST_WAVES)
+    partitions = min(slots * waves, math.ceil(values / SMALLEST_TASK_VALUES))
     block_rows = max(task_rows // 2, math.ceil(total / MOST_CUTS))
     if longest <= task_rows:
         return Layout(partitions, block_rows, None)

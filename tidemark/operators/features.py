@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.functions.statistics import correlation_from_sums
 from tidemark.operators import batches, indicators
 from tidemark.operators.blocks import join_per_key
 from tidemark.operators.calendar import CALENDAR_COLUMNS, TIME_COLUMNS, calendar_features, time_features
-from tidemark.operators.cleaning import DAY_IDS, DAYS, LABEL, day_series, fill_gaps, input_columns
+from tidemark.operators.cleaning import DAY_IDS, DAYS, LABEL, day_series, fill_gaps, input_columns, require_label
 from tidemark.operators.matrix_indicators import indicator_matrices, without_gaps
 from tidemark.operators.pair_sums import PAIR_SUMS_DDL, PairSums, aggregate_pair_sums, merge_partial_sums
 from tidemark.operators.reshaping import POSITION, name_at, packed, unpacked
@@ -45,7 +46,7 @@ NOISE_DEVIATION = 1e-9
 _COUNTS = {"direction": "int", "streak": "bigint", "up_days": "int", "down_days": "int"}
 _SQL_TYPES = dict.fromkeys(MEASURES, "double") | _COUNTS
 _NUMPY_TYPES = {"double": np.float64, "int": np.int32, "bigint": np.int64}
-_CELLS_AT_ONCE = 50_000
+_CELLS_AT_ONCE = 15_000
 _BASES = "_bases"
 _WANTED = "_wanted"
 
@@ -90,9 +91,18 @@ def feature_columns(days: DataFrame, names: Sequence[str]) -> DataFrame:
     return vectors.selectExpr(*vectors.drop("features").columns, *unpacked("features", names))
 
 
-def feature_label_sums(days: DataFrame) -> DataFrame:
-    """Per ``feature``, the pair sums of the feature (side a) with the filled label (side b), series pooled."""
-    return _Bases.of(days).label_sums()
+def feature_statistics(days: DataFrame) -> DataFrame:
+    """Per ``feature``, over all ``n`` kept days: its ``mean`` and population ``std``, the label's, and their ``r``."""
+    std, label_std = (F.sqrt(F.col(f"squares_{side}") / F.col("n")) for side in "ab")
+    r = correlation_from_sums(F.col("products"), F.col("squares_a"), F.col("squares_b"))
+    columns = {
+        "mean": F.col("mean_a"),
+        "std": std,
+        "label_mean": F.col("mean_b"),
+        "label_std": label_std,
+        "r": F.when(F.least(std, label_std) >= NOISE_DEVIATION, r),
+    }
+    return _Bases.of(require_label(days)).label_sums().withColumns(columns).select("feature", "n", *columns)
 
 
 @dataclass(frozen=True)

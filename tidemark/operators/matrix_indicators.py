@@ -30,7 +30,7 @@ from tidemark.operators.smoothing import exponential_averages
 def indicator_matrices(x: np.ndarray) -> dict[str, np.ndarray]:
     """``x`` and its indicators by name. Rows are time steps, and any non-finite cell means missing."""
     with np.errstate(all="ignore"):
-        level, change = _carried(x), x - _earlier(x, 1)
+        level, change = _carried(x, np.isfinite(x)), x - _earlier(x, 1)
         mean, deviation = _moments(x, (*ROLLING_ROWS, BAND_ROWS, *WEEK_MONTH_QUARTER))
         _, swing = _moments(level / _earlier(level, 1) - 1, WEEK_MONTH_QUARTER)
         annual = {n: swing[n] * np.sqrt(TRADING_DAYS) for n in WEEK_MONTH_QUARTER}
@@ -67,14 +67,16 @@ def without_gaps(values: np.ndarray, backward: bool) -> np.ndarray:
     known = np.isfinite(values)
     if known.all():
         return values
-    filled = _carried(values, first=known.argmax(axis=0) if backward else 0)
-    return np.where(np.isfinite(filled), filled, 0.0)
+    filled = _carried(values, known, first=known.argmax(axis=0) if backward else 0)
+    filled[~np.isfinite(filled)] = 0.0
+    return filled
 
 
-def _carried(values: np.ndarray, first: np.ndarray | int = 0) -> np.ndarray:
-    """Each column's last finite value so far; before there is one, the value in row ``first``."""
-    source = np.where(np.isfinite(values), np.arange(len(values))[:, None], first)
-    return np.take_along_axis(values, np.maximum.accumulate(source, axis=0), axis=0)
+def _carried(values: np.ndarray, known: np.ndarray, first: np.ndarray | int = 0) -> np.ndarray:
+    """Each column's last known value so far; before there is one, the value in row ``first``."""
+    cells = np.arange(values.size).reshape(values.shape)
+    sources = np.where(known, cells, cells[0] + first * values.shape[1])
+    return values.take(np.maximum.accumulate(sources, axis=0, out=sources))
 
 
 def _earlier(values: np.ndarray, steps: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from tidemark.functions.statistics import mean_squared_error
 from tidemark.models import stacking, validation
 from tidemark.models.examples import Sample, causal_days, causal_examples, filled_examples
 from tidemark.models.learners import BOOSTED, FOREST, LEARNERS, SHALLOW_BOOSTED, Budget, Learner
-from tidemark.models.selection import rank_features
+from tidemark.models.selection import importances, important_positions, standardize_features
 from tidemark.models.tuning import Study, adaptive_search, random_search, trial_table
 from tidemark.operators.cleaning import DAY_IDS, LABEL, input_columns
 from tidemark.operators.folds import EVALUATION_FOLDS, DateFolds
@@ -26,8 +26,12 @@ from tidemark.sources.store import Store, write_lines
 from tidemark.sources.tables import read_days
 
 MODEL_ID = "preview"
-PREVIEW_FIT = Budget(most_trees=9)
-PREVIEW_SEARCH = Budget(trials=4, most_trees=4)
+
+# The more fits a query needs, the smaller each of them is.
+PREVIEW_FIT = Budget(most_trees={"boosted": 15, "forest": 30, "shallow_boosted": 25})
+PREVIEW_STACK = Budget(most_trees={"boosted": 4, "forest": 10, "shallow_boosted": 5})
+PREVIEW_SEARCH = Budget(trials=4, most_trees={"boosted": 4, "forest": 8, "shallow_boosted": 6})
+PREVIEW_TRAINING = Budget(trials=2, most_trees={"boosted": 3, "forest": 8, "shallow_boosted": 5})
 
 _ATTEMPTS_SCHEMA = (
     "attempt int, learner string, reused boolean, trials_run int, settings string,"
@@ -38,11 +42,12 @@ _ATTEMPTS_SCHEMA = (
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Each input's share of the gain in 100 boosted trees. The selected names are written in column order."""
     days = read_days(spark, folder)
-    inputs, selection = input_columns(days), rank_features(Sample.of(filled_examples(days)))
-    chosen = selection.chosen()
+    (examples,) = standardize_features(filled_examples(days))
+    inputs, shares = input_columns(days), importances(Sample.of(examples))
+    chosen = important_positions(shares)
     with Store.scratch(spark, "importance").new_version("selected_features") as path:
         write_lines(spark, path, [inputs[index] for index in chosen])
-    rows = [(name, index, selection.importances[index], index in chosen) for index, name in enumerate(inputs)]
+    rows = [(name, index, shares[index], index in chosen) for index, name in enumerate(inputs)]
     return local_table(spark, rows, "feature string, column_index int, importance double, selected boolean")
 
 
@@ -85,14 +90,14 @@ def tune_with_pruning(spark: SparkSession, folder: str) -> DataFrame:
 
 def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each training day with a forecast from every learner that never saw it: the input of the stack."""
-    predictions = stacking.out_of_fold_predictions(_examples(spark, folder), PREVIEW_FIT.standard_settings())
+    predictions = stacking.out_of_fold_predictions(_examples(spark, folder), PREVIEW_STACK.standard_settings())
     return predictions.select(*DAY_IDS, "block", F.col(LABEL).alias("actual"), *[learner.name for learner in LEARNERS])
 
 
 def stacking_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     """The saved and reloaded stack's forecasts for the last quarter of the dates, with its parts and weights."""
     training, held_out = validation.hold_out_last_quarter(_examples(spark, folder))
-    ensemble = fit_and_save(training, PREVIEW_FIT.standard_settings(), Store.scratch(spark, "ensemble"), MODEL_ID)
+    ensemble = fit_and_save(training, PREVIEW_STACK.standard_settings(), Store.scratch(spark, "ensemble"), MODEL_ID)
     weights = [F.lit(weight).alias(f"w_{name}") for name, weight in ensemble.weights.items()]
     forecasts = ensemble.predict(held_out)
     return forecasts.select(*DAY_IDS, F.col(LABEL).alias("actual"), *ensemble.members, *weights, "predicted")
@@ -108,7 +113,7 @@ def walk_forward_cv(spark: SparkSession, folder: str) -> DataFrame:
 def ensemble_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-sample forecasts of the whole ensemble on five expanding folds, whose errors are recorded."""
     examples = causal_examples(read_days(spark, folder))
-    forecasts = materialize(validation.ensemble_backtest(examples, PREVIEW_FIT.standard_settings()))
+    forecasts = materialize(validation.ensemble_backtest(examples, PREVIEW_STACK.standard_settings()))
     errors = forecasts.groupBy("fold").agg(mean_squared_error("actual", "predicted").alias("mse"))
     record_fold_errors(errors.withColumn("in_sample", F.lit(False)), ["in_sample"], Store.scratch(spark, "backtest"))
     return forecasts
@@ -120,7 +125,7 @@ def retrain_from_saved_study(spark: SparkSession, folder: str) -> DataFrame:
 
     def attempt(number: int, finish: bool) -> list[tuple]:
         examples, error = _examples(spark, folder), None
-        study, trials = find_study(examples, store, MODEL_ID, PREVIEW_SEARCH, reuse=True)
+        study, trials = find_study(examples, store, MODEL_ID, PREVIEW_TRAINING, reuse=True)
         if finish:
             fitted = fit_and_save(examples, study.settings, store, MODEL_ID).predict(examples)
             error = fitted.agg(mean_squared_error(LABEL, "predicted")).first()[0]
@@ -137,7 +142,7 @@ def train_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Run the preparation and training jobs, and return the forecast for every test day."""
     output = scratch_folder(spark, "training")
     prepare(spark, folder, output)
-    return train(spark, output, output, MODEL_ID, PREVIEW_SEARCH)
+    return train(spark, output, output, MODEL_ID, PREVIEW_TRAINING)
 
 
 def _examples(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.models.examples import filled_examples
 from tidemark.operators.cleaning import LABEL, input_columns
 from tidemark.plans.training import fit_and_save
-from tidemark.queries.models import MODEL_ID, PREVIEW_FIT
+from tidemark.queries.models import MODEL_ID, PREVIEW_STACK
 from tidemark.sources.store import Store
 from tidemark.sources.tables import read_days, read_table
 from tidemark.streaming.daily_close import DailyCloses
@@ -45,7 +45,7 @@ def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each test day's forecast from the stream, beside what the same saved ensemble gives outside it."""
     train, test = read_days(spark, folder, "train"), read_days(spark, folder, "test")
     store = Store.scratch(spark, "live-forecasts")
-    ensemble = fit_and_save(filled_examples(train), PREVIEW_FIT.standard_settings(), store, MODEL_ID)
+    ensemble = fit_and_save(filled_examples(train), PREVIEW_STACK.standard_settings(), store, MODEL_ID)
     forecasts = LiveForecasts(store, ensemble, input_columns(train))
     replay(test, "row_id", store, forecasts.start)
     expected = forecasts.at_once(test).select("row_id", F.col(LABEL).alias(f"batch_{LABEL}"))
