@@ -87,6 +87,18 @@ def test_seasonal_fit(spark, odd_tables, either_layout):
     assert_same(diagnostics.seasonal_fit(spark, odd_tables), expected)
 
 
+def test_seasonal_coefficients_recover_planted_terms(spark, tmp_path):
+    dates = pd.bdate_range("2021-01-01", "2022-12-31")
+    values = 3 + 0.01 * np.arange(1, len(dates) + 1) - 2 * np.sin(4 * np.pi * (dates.dayofyear - 1) / 365)
+    rows = [(t, 1, *day) for t, day in enumerate(zip(dates.date, values, strict=True))]
+    odd_rows = [(-1, 1, None, 9.0), (-2, 2, dates[0].date(), 1.0), (9_999, *rows[7][1:])]
+    days = made_up.table("row_id long, series_id long, dates date, to_predict double", rows + odd_rows)
+    found = diagnostics.seasonal_coefficients(spark, made_up.write_tables(tmp_path, {"train_days": days})).collect()
+    planted = {"const": 3, "t": 0.01, "sin_2": -2}
+    assert len(found) == 18
+    assert [row.coefficient for row in found] == pytest.approx([planted.get(row.term, 0) for row in found], abs=1e-9)
+
+
 def test_seasonal_forecast(spark, odd_tables, either_layout):
     assert_same(diagnostics.seasonal_forecast(spark, odd_tables), seasonal_forecasts(odd_tables))
 

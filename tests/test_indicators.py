@@ -70,8 +70,8 @@ def test_exponential_averages_agree_with_pandas(values):
 def test_later_rows_change_no_earlier_indicator(earlier, later):
     before, after = (indicator_matrices(np.array(x, dtype=float)[:, None]) for x in (earlier, earlier + later))
     for name, values in before.items():
-        unchanged = without_gaps(after[name], backward=False)[: len(earlier)]
-        np.testing.assert_array_equal(without_gaps(values, backward=False), unchanged, err_msg=name)
+        unchanged = without_gaps(after[name])[: len(earlier)]
+        np.testing.assert_array_equal(without_gaps(values), unchanged, err_msg=name)
 
 
 def computed(spark, step, values, column: str) -> list:

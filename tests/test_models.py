@@ -146,6 +146,13 @@ def test_walk_forward_takes_any_estimator(spark, odd_tables):
     assert walk_forward(examples, Pipeline(stages=[scaler, only_the_mean])) == pytest.approx(expected)
 
 
+def test_the_forest_beats_the_training_mean_walking_forward(spark, odd_tables):
+    errors = models.forest_walk_forward(spark, odd_tables).toPandas()
+    folds = expanding_folds(filled_from_the_past(odd_tables), 5)
+    assert list(errors.fold) == list(range(5))
+    assert errors.mse.sum() < sum(mse(later.assign(guess=earlier.actual.mean()), "guess") for earlier, later in folds)
+
+
 def test_the_backtest_covers_every_fold_and_beats_its_baseline(spark, odd_tables):
     examples = causal_examples(spark.read.parquet(f"{odd_tables}/train_days.parquet"))
     forecasts = ensemble_backtest(examples, ONE_TREE_EACH, SELECTOR | {"trees": 5})

@@ -59,7 +59,7 @@ def boosted_trees(settings: Settings, rows: int) -> GBTRegressor:
     )
 
 
-def random_forest(settings: Settings, _: int) -> RandomForestRegressor:
+def random_forest(settings: Settings) -> RandomForestRegressor:
     return RandomForestRegressor(
         numTrees=settings["trees"],
         maxDepth=settings["max_depth"],
@@ -103,7 +103,7 @@ FOREST = Learner(
         "column_share": (0.1, 1.0),
     },
     standard={"trees": 400, "max_depth": 7, "min_leaf_rows": 8, "column_share": 0.3},
-    estimator=random_forest,
+    estimator=lambda settings, _: random_forest(settings),
     model_type=RandomForestRegressionModel,
 )
 SHALLOW_BOOSTED = Learner(

@@ -1,14 +1,18 @@
-"""Approximate LOWESS curves of a value on its lags, from one aggregation however long the series."""
+"""Approximate LOWESS curves of a value on its lags, at a cost per row however long the series.
+
+Every pair counts. Pairs shrink to the centroids of a grid over the earlier level and the move since,
+which keeps outliers in cells of their own, and the robust fit runs on that bounded grid.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import batches
-from tidemark.operators.dependence import MAX_LAG, lagged_pairs
+from tidemark.operators.dependence import MAX_LAG
 from tidemark.operators.local_lines import (
     LEAST_POINTS,
     NEGLIGIBLE,
@@ -24,62 +28,92 @@ from tidemark.operators.series import SeriesFrame, SeriesSpec, bounded_series
 _LEVEL_BINS = 48
 _MOVE_BINS = 6
 _MOVE_UNIT = 1 / 512
-_FARTHEST = 12.0
+_FARTHEST = 12
+_CELLS_PER_LEVEL = 2 * _FARTHEST * _MOVE_BINS + 1
+
+_CURVE = "lag int, point int, x double, n_pairs bigint, smooth double"
 
 
 def binned_lag_curves(series: SeriesFrame, value: str = "x", max_lag: int = MAX_LAG) -> DataFrame:
-    """Per series and ``lag``, the curve's ``smooth`` height at points ``x`` that each stand for ``n_pairs`` pairs.
+    """Per series and ``lag``, the curve's ``smooth`` height at points ``x`` that each stand for ``n_pairs`` pairs."""
+    keys, placed = series.keys, _with_cells(series.select(F.col(value).alias("y")), max_lag)
 
-    Every pair counts. Pairs shrink to the centroids of a grid over the earlier level and the move since,
-    which keeps outliers in cells of their own, and the robust fit runs on that bounded grid.
-    """
-    keys = [*series.keys, "lag"]
-    marks = F.percentile_approx(value, [0.0, 0.05, 0.5, 0.95, 1.0], 1_000)
-    unit = "coalesce(nullif(_marks[3] - _marks[1], 0), nullif(_marks[4] - _marks[0], 0), 1)"
-    measured = series.with_totals(_marks=marks).with_sql({"_centre": "_marks[2]", "_unit": unit})
-    x, y, unit = F.col("x"), F.col("y"), F.col("_unit")
+    def fit_series(all_series: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        for rows in all_series:
+            y = batches.to_vector(rows["y"])
+            for lag, cells in enumerate(batches.to_matrix(rows["_cells"]).T, 1):
+                if len(paired := np.flatnonzero(~np.isnan(cells))):
+                    grid = _centroids(cells[paired], np.ones(len(paired)), y[paired - lag], y[paired])
+                    yield batches.with_keys(rows, keys, _fit_grid(lag, *grid))
+
+    def fit_grids(grids: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        for grid in grids:
+            columns = (batches.to_vector(grid[name]) for name in ("cell", "n_pairs", "x", "y"))
+            yield batches.with_keys(grid, keys, _fit_grid(grid["lag"][0].as_py(), *columns))
+
+    curves = placed.select("y", "_cells").map_whole(fit_series, series.key_schema(_CURVE))
+    if series.blocks is None:
+        return curves
     cells = (
-        lagged_pairs(measured.drop("_marks"), value, max_lag, beside=["_centre", "_unit"])
-        .dropna(subset=["x", "y"])
-        .groupBy(
-            *keys,
-            _bin((x - F.col("_centre")) / unit, _LEVEL_BINS).alias("_level"),
-            _bin((y - x) / (unit * _MOVE_UNIT), _MOVE_BINS).alias("_move"),
-        )
-        .agg(F.count("*").alias("n_pairs"), F.avg(x).alias("x"), F.avg(y).alias("y"))
+        placed.split.selectExpr(*keys, "y", "_earlier", "posexplode(_cells) AS (step, cell)")
+        .where("cell IS NOT NULL")
+        .groupBy(*keys, F.expr("step + 1 AS lag"), "cell")
+        .agg(F.expr("count(*) AS n_pairs"), F.expr("avg(_earlier[step]) AS x"), F.expr("avg(y) AS y"))
     )
+    grids = bounded_series(cells, SeriesSpec((*keys, "lag"), ("cell",)))
+    return curves.unionByName(grids.map_whole(fit_grids, series.key_schema(_CURVE)))
 
-    def fit_all(grids: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        for grid in grids:
-            columns = (batches.to_vector(grid[name]) for name in ("_level", "n_pairs", "x", "y"))
-            yield batches.with_keys(grid, keys, _fit_grid(*columns))
 
-    grids = bounded_series(cells, SeriesSpec(tuple(keys), ("_level", "_move")))
-    return grids.map_whole(fit_all, grids.key_schema("point int, x double, n_pairs bigint, smooth double"))
+def _with_cells(series: SeriesFrame, max_lag: int) -> SeriesFrame:
+    """Add the ``_earlier`` values of each row, and the ``_cells`` of the pairs that it forms with them."""
+
+    def bin_of(value: str, per_unit: int) -> str:
+        return f"int(rint((sign({value}) * least(asinh(abs({value})), {_FARTHEST}) + {_FARTHEST}) * {per_unit}))"
 
+    def cell(x: str) -> str:
+        level = bin_of(f"({x} - _centre) / _unit", _LEVEL_BINS)
+        return f"{level} * {_CELLS_PER_LEVEL} + {bin_of(f'(y - {x}) / (_unit * {_MOVE_UNIT})', _MOVE_BINS)}"
 
-def _bin(value: Column, per_unit: int) -> Column:
-    stretched = F.greatest(F.lit(-_FARTHEST), F.least(F.lit(_FARTHEST), F.signum(value) * F.asinh(F.abs(value))))
-    return F.rint(stretched * per_unit).cast("int")
+    unit = "coalesce(nullif(_marks[3] - _marks[1], 0), nullif(_marks[4] - _marks[0], 0), 1)"
+    return (
+        series.with_totals(_marks=F.percentile_approx("y", [0.0, 0.05, 0.5, 0.95, 1.0], 1_000))
+        .with_sql({"_centre": "_marks[2]", "_unit": unit})
+        .drop("_marks")
+        .reaching("y", max_lag)
+        .with_columns({"_earlier": F.array(*[F.lag("y", step + 1).over(series.window) for step in range(max_lag)])})
+        .with_columns({"_cells": F.array(*[F.expr(cell(f"_earlier[{step}]")) for step in range(max_lag)])})
+    )
 
 
-def _fit_grid(levels: np.ndarray, counts: np.ndarray, x: np.ndarray, y: np.ndarray) -> dict:
-    anchor_of = np.unique(levels, return_inverse=True)[1]
-    sizes = np.bincount(anchor_of, counts)
-    anchors, plain = (np.bincount(anchor_of, counts * values) / sizes for values in (x, y))
-    smooth = np.full(len(anchors), np.nan)
+def _fit_grid(lag: int, cells: np.ndarray, counts: np.ndarray, x: np.ndarray, y: np.ndarray) -> dict:
+    levels = cells // _CELLS_PER_LEVEL
+    _, sizes, anchors, plain = _centroids(levels, counts, x, y)
+    smooth, trust = np.full(len(anchors), np.nan), np.ones(len(counts))
     if sizes.sum() >= LEAST_POINTS:
         bandwidths = _ranked(np.abs(anchors - anchors[:, None]), sizes, neighbour_count(int(sizes.sum())))
-        trust = np.ones(len(counts))
         for _ in range(1 + REFITS):
-            heights = lines_from_points(anchors, bandwidths, x, y, counts * trust)
+            _, weights, *trusted = _centroids(levels, counts * trust, x, y)
+            heights = lines_from_points(anchors, bandwidths, *trusted, weights)
             smooth = np.where(np.isnan(heights), plain, heights)
             residuals = np.abs(y - np.interp(x, anchors, smooth))
             if (median := _ranked(residuals[None], counts, counts.sum() / 2)[0]) < NEGLIGIBLE:
                 break
             trust = robustness(residuals, median)
-    points = np.arange(len(anchors), dtype=np.int32)
-    return {"point": points, "x": anchors, "n_pairs": sizes.astype(np.int64), "smooth": batches.from_vector(smooth)}
+    return {
+        "lag": np.full(len(anchors), lag, dtype=np.int32),
+        "point": np.arange(len(anchors), dtype=np.int32),
+        "x": anchors,
+        "n_pairs": sizes.astype(np.int64),
+        "smooth": batches.from_vector(smooth),
+    }
+
+
+def _centroids(groups: np.ndarray, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each group's number, total weight and weighted mean ``x`` and ``y``."""
+    numbers, group_of = np.unique(groups, return_inverse=True)
+    totals = np.bincount(group_of, weights)
+    divisors = np.where(totals > 0, totals, 1.0)
+    return numbers, totals, np.bincount(group_of, weights * x) / divisors, np.bincount(group_of, weights * y) / divisors
 
 
 def _ranked(values: np.ndarray, counts: np.ndarray, rank: float) -> np.ndarray:

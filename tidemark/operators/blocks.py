@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.numeric import quoted
 from tidemark.session import materialize
 
 BLOCK = "_block"
@@ -30,6 +31,9 @@ SMALLEST_SPLIT_ROWS = 8_192
 MOST_SPLIT_SERIES = 250_000
 MOST_CUTS = 250_000
 
+# Blocks reach tasks by hash, so they are small enough for a few more or fewer not to matter.
+BLOCKS_PER_TASK = 8
+
 # Every block but a series' last holds this many sampled rows, and so at least this many rows.
 SAMPLES_PER_BLOCK = 64
 
@@ -39,8 +43,8 @@ class Layout:
     """How the series of one table are spread over tasks."""
 
     partitions: int
-    block_rows: int
-    long_keys: DataFrame | None
+    long_keys: DataFrame | None = None
+    block_rows: int | None = None
 
 
 def measure_series(rows: DataFrame, keys: Sequence[str], width: int = 1, balance: bool = True) -> Layout:
@@ -56,7 +60,7 @@ def measure_series(rows: DataFrame, keys: Sequence[str], width: int = 1, balance
     if null_keys:
         raise ValueError(f"The series keys {list(keys)} must not be null.")
     if not total:
-        return Layout(1, 1, None)
+        return Layout(partitions=1)
 
     row_values = width + ROW_OVERHEAD
     values = total * row_values
@@ -66,11 +70,13 @@ def measure_series(rows: DataFrame, keys: Sequence[str], width: int = 1, balance
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, None) or task_rows)
     waves = min(math.ceil(values / (slots * LARGEST_TASK_VALUES)), MOST_WAVES)
     partitions = min(slots * waves, math.ceil(values / SMALLEST_TASK_VALUES))
-    block_rows = max(task_rows // 2, math.ceil(total / MOST_CUTS))
     if longest <= task_rows:
-        return Layout(partitions, block_rows, None)
-    long_series = sizes.where(F.col("_rows") > task_rows).orderBy(F.desc("_rows")).limit(MOST_SPLIT_SERIES)
-    return Layout(partitions, block_rows, F.broadcast(materialize(long_series.select(*keys))))
+        return Layout(partitions)
+    long_series = materialize(sizes.where(F.col("_rows") > task_rows).orderBy(F.desc("_rows")).limit(MOST_SPLIT_SERIES))
+    block_rows = math.ceil(task_rows / BLOCKS_PER_TASK)
+    if total > block_rows * MOST_CUTS:
+        block_rows = max(block_rows, math.ceil(long_series.agg(F.sum("_rows")).first()[0] / MOST_CUTS))
+    return Layout(partitions, F.broadcast(long_series.select(*keys)), block_rows)
 
 
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
@@ -79,22 +85,22 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     The cuts come from a hash sample of the order columns, tie-breakers included, so even a burst of
     rows at one instant is spread out. No row moves: each finds its block by bisecting the cuts.
     """
-    place = F.struct(*order)
     stride = max(1, block_rows // SAMPLES_PER_BLOCK)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = materialize(
         rows.where(F.pmod(F.xxhash64(*order), stride) == 0)
-        .select(*keys, place.alias("_place"), rank.alias("_rank"))
+        .select(*keys, F.struct(*order).alias("_place"), rank.alias("_rank"))
         .where(F.col("_rank") % SAMPLES_PER_BLOCK == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .select(*keys, *[F.col("_cuts")[name].alias(f"_cuts_{index}") for index, name in enumerate(order)])
     )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    most_cuts = cuts.agg(F.max(F.size("_cuts_0"))).first()[0] or 0
     placed = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(BLOCK, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(BLOCK) + (1 << bit)
-        placed = placed.withColumn(BLOCK, F.when(F.get("_cuts", further - 1) < place, further).otherwise(F.col(BLOCK)))
-    return placed.select(*rows.columns, BLOCK)
+        further = f"{BLOCK} + {1 << bit}"
+        placed = placed.withColumn(BLOCK, F.expr(f"if({_is_after_cut(order, f'{further} - 1')}, {further}, {BLOCK})"))
+    return placed.selectExpr(*map(quoted, rows.columns), BLOCK)
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,3 +111,9 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> Da
         return rows.join(per_key, keys)
     ordinary = rows.join(hot, keys, "left_anti").join(per_key, keys)
     return ordinary.unionByName(rows.join(F.broadcast(per_key.join(hot, keys, "left_semi")), keys))
+
+
+def _is_after_cut(order: Sequence[str], number: str) -> str:
+    """SQL for whether a row comes after its series' cut with this number; null if there is no such cut."""
+    pairs = [(quoted(name), f"get(_cuts_{index}, {number})") for index, name in enumerate(order)]
+    return "CASE " + " ".join(f"WHEN {own} != {cut} THEN {own} > {cut}" for own, cut in pairs) + " END"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import statistics
 from tidemark.functions.numeric import total
+from tidemark.operators.blocks import join_per_key
 from tidemark.operators.reshaping import POSITION, melt, name_at, packed
 from tidemark.operators.series import SeriesFrame
 
@@ -27,20 +28,26 @@ def linear_trend(series: SeriesFrame, value: str = "x") -> SeriesFrame:
     )
 
 
-def lagged_pairs(
-    series: SeriesFrame, value: str = "x", max_lag: int = MAX_LAG, beside: Sequence[str] = ()
-) -> DataFrame:
-    """One row per row and ``lag`` from 1: its value as ``y`` and the value ``lag`` rows earlier as ``x``.
-
-    The keys, the order and the columns named in ``beside`` come along.
-    """
-    kept = [*series.keys, *series.spec.order, *beside]
+def lagged_pairs(series: SeriesFrame, value: str = "x", max_lag: int = MAX_LAG) -> DataFrame:
+    """One row per row and ``lag`` from 1: its value as ``y`` and the value ``lag`` rows earlier as ``x``."""
+    ids = [*series.keys, *series.spec.order]
     earlier = F.array(*[F.lag(value, lag).over(series.window) for lag in range(1, max_lag + 1)])
     rows = series.reaching(value, max_lag).with_columns({"_earlier": earlier}).rows
-    pairs = rows.select(*kept, F.col(value).alias("y"), F.posexplode("_earlier").alias("lag", "x"))
+    pairs = rows.select(*ids, F.col(value).alias("y"), F.posexplode("_earlier").alias("lag", "x"))
     return pairs.withColumn("lag", F.col("lag") + 1)
 
 
+def standardized_pairs(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lagged_pairs`` in sample deviations from each side's own mean; null where a side is constant."""
+    curve = [*keys, "lag"]
+    moments = pairs.groupBy(*curve).agg(
+        *[F.avg(side).alias(f"_mean_{side}") for side in "xy"],
+        *[F.when(statistics.varies(side), F.stddev(side)).alias(f"_std_{side}") for side in "xy"],
+    )
+    scores = {side: F.expr(f"({side} - _mean_{side}) / _std_{side}") for side in "xy"}
+    return join_per_key(pairs, moments, curve).withColumns(scores).select(*pairs.columns)
+
+
 def lag_regression(series: SeriesFrame, value: str = "x", max_lag: int = 3) -> DataFrame:
     """Per series and ``lag``, the least-squares line of the value on its earlier self."""
     return lagged_pairs(series, value, max_lag).groupBy(*series.keys, "lag").agg(

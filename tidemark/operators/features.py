@@ -3,64 +3,52 @@
 Indicators see the unfilled values; gaps are filled only afterwards. A feature is named by its base
 column, or by base and indicator, like ``features_3_rsi_14``. With 133 inputs there are 4,698.
 
-Rows are shuffled once, while they are still wide. Ordinary series are then expanded as matrices, and
-long series, block by block, by the window expressions of ``indicators``.
+Rows are shuffled while they still hold only their base columns, and grow 29-fold after that.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.functions.statistics import correlation_from_sums
-from tidemark.operators import batches, indicators
+from tidemark.operators import batches
 from tidemark.operators.blocks import join_per_key
 from tidemark.operators.calendar import CALENDAR_COLUMNS, TIME_COLUMNS, calendar_features, time_features
 from tidemark.operators.cleaning import DAY_IDS, DAYS, LABEL, day_series, fill_gaps, input_columns, require_label
-from tidemark.operators.matrix_indicators import indicator_matrices, without_gaps
-from tidemark.operators.pair_sums import PAIR_SUMS_DDL, PairSums, aggregate_pair_sums, merge_partial_sums
+from tidemark.operators.expansion import BASES, Expansion, Finish, map_expansions
+from tidemark.operators.matrix_indicators import FAMILIES, MEASURES
+from tidemark.operators.pair_sums import PAIR_SUMS_DDL, PairSums, merge_partial_sums
 from tidemark.operators.reshaping import POSITION, name_at, packed, unpacked
-from tidemark.operators.screening import TECHNICAL_INDICATORS
 from tidemark.operators.series import SeriesFrame
-from tidemark.operators.smoothing import macd
-
-# The indicators of one base column, by family, in column order.
-FAMILIES = (
-    TECHNICAL_INDICATORS,
-    ("volatility_5d", "volatility_21d", "volatility_63d", "vol_ratio_5_21", "vol_ratio_21_63"),
-    ("zscore_5d", "zscore_21d", "zscore_63d", "direction", "streak", "up_days", "down_days"),
-    ("log_diff",),
-    ("lag_1", "lag_2", "lag_5"),
-    ("roll_mean_3", "roll_std_3", "roll_mean_5", "roll_std_5"),
-)
-MEASURES = ("x", *(name for family in FAMILIES for name in family))
 
 # A feature whose deviation is below this is constant but for floating-point noise.
 NOISE_DEVIATION = 1e-9
 
+_CALENDAR = [*TIME_COLUMNS, *CALENDAR_COLUMNS]
 _COUNTS = {"direction": "int", "streak": "bigint", "up_days": "int", "down_days": "int"}
 _SQL_TYPES = dict.fromkeys(MEASURES, "double") | _COUNTS
 _NUMPY_TYPES = {"double": np.float64, "int": np.int32, "bigint": np.int64}
-_CELLS_AT_ONCE = 15_000
-_BASES = "_bases"
-_WANTED = "_wanted"
+_IS_HISTORY = "_is_history"
 
 
 def feature_catalog(inputs: Sequence[str]) -> dict[str, tuple[str, str]]:
     """Every feature's base column and measure by name, in column order: the bases, then each family."""
-    bases = [*inputs, *TIME_COLUMNS, *CALENDAR_COLUMNS]
-    pairs = [(base, measure) for family in (("x",), *FAMILIES) for base in bases for measure in family]
+    pairs = [(base, measure) for family in (("x",), *FAMILIES) for base in (*inputs, *_CALENDAR) for measure in family]
     return {_feature_name(*pair): pair for pair in pairs}
 
 
-def feature_table(days: DataFrame, backward: bool = True) -> DataFrame:
-    """One row per kept day and base column ``feature``, with ``MEASURES`` and any label, free of gaps."""
-    return _Bases.of(days, backward=backward).table()
+def feature_table(days: DataFrame, bases: set[str] | None = None, backward: bool = True) -> DataFrame:
+    """One row per kept day and base column ``feature``, with ``MEASURES`` and any label, free of gaps.
+
+    All inputs and calendar columns are expanded unless ``bases`` names some. Filling ``backward`` lets
+    warm-up rows see later values.
+    """
+    return _Bases.of(days, bases, backward).table()
 
 
 def warm_feature_table(history: DataFrame, days: DataFrame) -> DataFrame:
@@ -69,8 +57,8 @@ def warm_feature_table(history: DataFrame, days: DataFrame) -> DataFrame:
     starts = days.groupBy(*DAYS.keys).agg(F.min("dates").alias("_first_day"))
     earlier = join_per_key(history, starts, DAYS.keys).where("dates < _first_day").drop("_first_day")
     series = day_series(earlier.unionByName(days, allowMissingColumns=True), inputs, len(inputs) * len(MEASURES))
-    series = series.join(starts).with_columns({_WANTED: F.expr("dates >= _first_day")})
-    return _Bases.packing(series, inputs, [*TIME_COLUMNS, *CALENDAR_COLUMNS], backward=False).table()
+    series = series.join(starts).with_columns({_IS_HISTORY: F.expr("dates < _first_day")})
+    return _Bases.packing(series, inputs, _CALENDAR, backward=False).table()
 
 
 def feature_vectors(days: DataFrame, names: Sequence[str], backward: bool = True) -> DataFrame:
@@ -107,132 +95,95 @@ def feature_statistics(days: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Bases:
-    """Ordered days with their base columns packed in one array, ready to be expanded."""
+    """Ordered days with their base columns packed in one array, and the three forms of their expansion."""
 
     series: SeriesFrame
     names: list[str]
-    ids: list[str]
+    label: list[str]
     backward: bool
 
     @classmethod
     def of(cls, days: DataFrame, only: set[str] | None = None, backward: bool = True) -> "_Bases":
         inputs = [name for name in input_columns(days) if only is None or name in only]
-        calendar = [name for name in (*TIME_COLUMNS, *CALENDAR_COLUMNS) if only is None or name in only]
+        calendar = [name for name in _CALENDAR if only is None or name in only]
         label = [LABEL] if LABEL in days.columns else []
         series = day_series(days, inputs + label, len(inputs + calendar) * len(MEASURES))
-        return cls.packing(series.with_columns({_WANTED: F.lit(True)}), inputs, calendar, backward)
+        return cls.packing(series.with_columns({_IS_HISTORY: F.lit(False)}), inputs, calendar, backward)
 
     @classmethod
     def packing(cls, series: SeriesFrame, inputs: list[str], calendar: list[str], backward: bool) -> "_Bases":
         label = [LABEL] if LABEL in series.whole.columns else []
-        series = series.select(packed(inputs).alias(_BASES), _WANTED, *label)
-        if calendar:
-            series = calendar_features(time_features(series))
-            series = series.select(F.concat(_BASES, packed(calendar)).alias(_BASES), _WANTED, *label)
+        series = series.select(packed(inputs).alias(BASES), _IS_HISTORY, *label)
         if label:
             series = fill_gaps(series, label, backward)
-        return cls(series, inputs + calendar, [*DAY_IDS, *label], backward)
+        if calendar:
+            series = calendar_features(time_features(series))
+            series = series.select(F.concat(BASES, packed(calendar)).alias(BASES), _IS_HISTORY, *label)
+        return cls(series, inputs + calendar, label, backward)
 
     def table(self) -> DataFrame:
-        ids, backward = self.ids, self.backward
-
-        def expand(all_series: Iterator[pa.Table]) -> Iterator[pa.Table]:
-            for days in all_series:
-                wanted = np.flatnonzero(days[_WANTED])
-                for positions, matrices in _expansions(days):
-                    cells = days.select(ids).take(np.repeat(wanted, len(positions)))
-                    cells = cells.append_column(POSITION, [np.tile(np.int32(positions), len(wanted))])
+        """One row per day and base column."""
+        ids = [*DAY_IDS, *self.label]
+
+        def as_cells(expansions: Iterable[Expansion]) -> Iterator[pa.Table]:
+            for expansion in expansions:
+                first = np.count_nonzero(expansion.days[_IS_HISTORY])
+                days = expansion.days.select(ids).slice(first)
+                for positions, matrices in expansion.parts() if len(days) else ():
+                    repeated = days.take(np.repeat(np.arange(len(days)), len(positions)))
+                    columns = {name: repeated[name] for name in ids}
+                    columns[POSITION] = np.tile(np.int32(positions), len(days))
                     for name, kind in _SQL_TYPES.items():
-                        values = without_gaps(matrices[name], backward)[wanted]
-                        cells = cells.append_column(name, [values.astype(_NUMPY_TYPES[kind], copy=False).ravel()])
-                    yield cells
+                        columns[name] = matrices[name][first:].astype(_NUMPY_TYPES[kind], copy=False).ravel()
+                    yield pa.table(columns)
 
         measures = ", ".join(f"{name} {kind}" for name, kind in _SQL_TYPES.items())
-        cells = self.series.map_whole(expand, self._id_schema(f"{POSITION} int, {measures}"))
-        if self.series.blocks is not None:
-            cells = cells.unionByName(self._cells_of_long_series())
-        return cells.select(*DAY_IDS, name_at(self.names).alias("feature"), *ids[len(DAY_IDS) :], *MEASURES)
+        cells = self._map(as_cells, ids, f"{POSITION} int, {measures}")
+        return cells.select(*DAY_IDS, name_at(self.names).alias("feature"), *self.label, *MEASURES)
 
     def vectors(self, wanted: list[tuple[str, str]]) -> DataFrame:
-        ids, backward = self.ids, self.backward
+        """One row per day, with the wanted measures of base columns in one array."""
+        ids = [*DAY_IDS, *self.label]
         if not wanted:
             return self.series.rows.select(*ids, packed([]).alias("features"))
         bases = np.array([self.names.index(base) for base, _ in wanted])
         measures = np.array([MEASURES.index(measure) for _, measure in wanted])
 
-        def expand(all_series: Iterator[pa.Table]) -> Iterator[pa.Table]:
-            for days in all_series:
-                features = np.empty((len(days), len(bases)))
-                for positions, matrices in _expansions(days):
+        def as_vectors(expansions: Iterable[Expansion]) -> Iterator[pa.Table]:
+            for expansion in expansions:
+                features = np.empty((len(bases), len(expansion.days)))
+                for positions, matrices in expansion.parts():
                     at_hand = np.isin(bases, positions)
                     for measure in np.unique(measures[at_hand]):
                         slots = np.flatnonzero(at_hand & (measures == measure))
-                        values = matrices[MEASURES[measure]][:, bases[slots] - positions[0]]
-                        features[:, slots] = without_gaps(values, backward)
-                yield days.select(ids).append_column("features", batches.from_matrix(features))
-
-        vectors = self.series.map_whole(expand, self._id_schema("features array<double>"))
-        if self.series.blocks is None:
-            return vectors
-        by_base = F.sort_array(F.collect_list(F.struct(POSITION, packed(MEASURES).alias("measures"))))
-        slots = ", ".join(map(str, bases * len(MEASURES) + measures))
-        gathered = self._cells_of_long_series().groupBy(*ids).agg(F.flatten(by_base["measures"]).alias("_all"))
-        return vectors.unionByName(gathered.selectExpr(*ids, f"transform(array({slots}), i -> _all[i]) AS features"))
+                        features[slots] = matrices[MEASURES[measure]].T[bases[slots] - positions[0]]
+                yield expansion.days.select(ids).append_column("features", batches.from_matrix(features.T))
 
-    def label_sums(self) -> DataFrame:
-        backward = self.backward
+        return self._map(as_vectors, ids, "features array<double>")
 
-        def sums_of(days: pa.Table) -> PairSums:
-            label, parts = batches.to_vector(days[LABEL]), []
-            for _, matrices in _expansions(days):
-                by_measure = [PairSums.against(without_gaps(matrices[name], backward), label) for name in MEASURES]
-                parts.append(np.stack(by_measure, axis=-1))
+    def label_sums(self) -> DataFrame:
+        """Per ``feature``, its pair sums (side a) with the label (side b). No feature value leaves its task."""
+
+        def sums_of(expansion: Expansion) -> PairSums:
+            label = batches.to_vector(expansion.days[LABEL])
+            parts = [
+                np.stack([PairSums.against(matrices[name], label) for name in MEASURES], axis=-1)
+                for _, matrices in expansion.parts()
+            ]
             return PairSums(*np.concatenate(parts, axis=1).reshape(len(PairSums._fields), -1))
 
-        def summarise(all_series: Iterator[pa.Table]) -> Iterator[pa.Table]:
-            sums = reduce(PairSums.merge, map(sums_of, all_series), PairSums())
+        def as_sums(expansions: Iterable[Expansion]) -> Iterator[pa.Table]:
+            sums = reduce(PairSums.merge, map(sums_of, expansions), PairSums())
             if np.any(sums.n):
-                yield pa.table({"_slot": np.arange(len(sums.n), dtype=np.int32)} | sums._asdict())
+                yield pa.table({POSITION: np.arange(len(sums.n), dtype=np.int32)} | sums._asdict())
 
-        partial = self.series.map_whole(summarise, f"_slot int, {PAIR_SUMS_DDL}")
-        if self.series.blocks is not None:
-            values = self._cells_of_long_series().select(LABEL, POSITION, F.posexplode(packed(MEASURES)))
-            by_slot = values.groupBy((F.col(POSITION) * len(MEASURES) + F.col("pos")).alias("_slot"))
-            partial = partial.unionByName(by_slot.agg(*aggregate_pair_sums("col", LABEL)))
+        sums = merge_partial_sums(self._map(as_sums, [], f"{POSITION} int, {PAIR_SUMS_DDL}"), [POSITION])
         names = [_feature_name(base, measure) for base in self.names for measure in MEASURES]
-        return merge_partial_sums(partial, ["_slot"]).withColumn("feature", name_at(names, "_slot")).drop("_slot")
-
-    def _cells_of_long_series(self) -> DataFrame:
-        cell = F.posexplode(_BASES).alias(POSITION, "x")
-        days = self.series.long_series().settled()
-        cells = replace(days.transform(lambda rows: rows.select("*", cell).drop(_BASES)), stored=True)
-        steps = (
-            macd,
-            indicators.rates_of_change,
-            indicators.volatility,
-            indicators.rsi,
-            indicators.bollinger_bands,
-            indicators.zscores,
-            indicators.rolling_stats,
-            indicators.differences,
-            indicators.lags,
-            indicators.momentum,
-        )
-        expanded = reduce(lambda series, step: step(series), steps, cells.keyed_by(POSITION))
-        filled = fill_gaps(expanded.select(*self.ids[len(DAY_IDS) :], _WANTED, *MEASURES), MEASURES, self.backward)
-        return filled.rows.where(_WANTED).select(*self.ids, POSITION, *MEASURES)
-
-    def _id_schema(self, further_columns: str) -> StructType:
-        return batches.schema_with(self.series.whole, self.ids, further_columns)
-
-
-def _expansions(days: pa.Table) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
-    """The indicators of one series, a few base columns at a time so that they stay in the CPU's cache."""
-    values = batches.to_matrix(days[_BASES])
-    step = max(1, _CELLS_AT_ONCE // len(values))
-    for start in range(0, values.shape[1], step):
-        part = np.ascontiguousarray(values[:, start : start + step])
-        yield start + np.arange(part.shape[1]), indicator_matrices(part)
+        return sums.withColumn("feature", name_at(names))
+
+    def _map(self, finish: Finish, kept: list[str], further_columns: str) -> DataFrame:
+        schema = batches.schema_with(self.series.whole, kept, further_columns)
+        return map_expansions(self.series, self.backward, finish, schema)
 
 
 def _feature_name(base: str, measure: str) -> str:

@@ -1,9 +1,9 @@
-"""The standard indicators for many columns of one ordinary series at once.
+"""The standard indicators for many columns of one block of rows at once.
 
 The feature table derives 28 values from every cell of a wide row. Windows would first turn each row
-into one row per cell and then pay for about ninety window functions on each. For a series that fits
-in a task, the same values come several times faster from shifted slices of one matrix. The tests hold
-this module and ``indicators`` to the same results.
+into one row per cell and then pay for about ninety window functions on each. The same values come
+many times faster from shifted slices of one matrix. The tests hold this module and ``indicators`` to
+the same SQL.
 """
 
 from collections.abc import Iterator
@@ -24,26 +24,42 @@ from tidemark.operators.indicators import (
     TRADING_DAYS,
     WEEK_MONTH_QUARTER,
 )
-from tidemark.operators.smoothing import exponential_averages
+from tidemark.operators.screening import TECHNICAL_INDICATORS
+from tidemark.operators.smoothing import NO_HISTORY, Averages, exponential_averages
+
+# The indicators of one base column, by family, in column order.
+FAMILIES = (
+    TECHNICAL_INDICATORS,
+    ("volatility_5d", "volatility_21d", "volatility_63d", "vol_ratio_5_21", "vol_ratio_21_63"),
+    ("zscore_5d", "zscore_21d", "zscore_63d", "direction", "streak", "up_days", "down_days"),
+    ("log_diff",),
+    ("lag_1", "lag_2", "lag_5"),
+    ("roll_mean_3", "roll_std_3", "roll_mean_5", "roll_std_5"),
+)
+MEASURES = ("x", *(name for family in FAMILIES for name in family))
+
 
+def indicator_matrices(
+    x: np.ndarray, borrowed: int = 0, last_value: np.ndarray | float = np.nan, start: Averages = NO_HISTORY
+) -> dict[str, np.ndarray]:
+    """The ``MEASURES`` of ``x`` by name. Rows are time steps, and any non-finite cell means missing.
 
-def indicator_matrices(x: np.ndarray) -> dict[str, np.ndarray]:
-    """``x`` and its indicators by name. Rows are time steps, and any non-finite cell means missing."""
+    A block begins with ``borrowed`` rows, which are left out of the result. It also passes each column's
+    ``last_value`` before those rows, and the averages from which its own rows ``start``.
+    """
     with np.errstate(all="ignore"):
-        level, change = _carried(x, np.isfinite(x)), x - _earlier(x, 1)
+        level, change = _carried(x, last_value), x - _earlier(x, 1)
         mean, deviation = _moments(x, (*ROLLING_ROWS, BAND_ROWS, *WEEK_MONTH_QUARTER))
         _, swing = _moments(level / _earlier(level, 1) - 1, WEEK_MONTH_QUARTER)
         annual = {n: swing[n] * np.sqrt(TRADING_DAYS) for n in WEEK_MONTH_QUARTER}
         gain, loss = (_mean(np.fmax(move, 0), RSI_ROWS) for move in (change, -change))
         centre = sum(_mean(half, BAND_ROWS) for half in split_digits(x))
         upper, lower = (centre + side * BAND_DEVIATIONS * deviation[BAND_ROWS] for side in (1, -1))
-        averages, logarithm, direction = exponential_averages(x), np.log(x + LOG_SHIFT), np.sign(change)
+        logarithm, direction = np.log(x + LOG_SHIFT), np.sign(change)
         last_three = direction + _earlier(direction, 1) + _earlier(direction, 2)
-        return {
+        framed = {
             "x": x,
             f"rsi_{RSI_ROWS}": 100 - 100 / (1 + gain / (loss + EPSILON)),
-            "macd": averages.fast - averages.slow,
-            "macd_signal": averages.signal,
             "bb_upper": upper,
             "bb_lower": lower,
             "bb_width": (upper - lower) / (centre + EPSILON),
@@ -52,7 +68,6 @@ def indicator_matrices(x: np.ndarray) -> dict[str, np.ndarray]:
             **{f"vol_ratio_{a}_{b}": annual[a] / (annual[b] + EPSILON) for a, b in pairwise(annual)},
             **{f"zscore_{n}d": (x - mean[n]) / (deviation[n] + EPSILON) for n in WEEK_MONTH_QUARTER},
             "direction": direction,
-            "streak": np.cumsum(direction != _earlier(direction, 1), axis=0),
             "up_days": last_three == 3,
             "down_days": last_three == -3,
             "log_diff": logarithm - _earlier(logarithm, 1),
@@ -60,23 +75,35 @@ def indicator_matrices(x: np.ndarray) -> dict[str, np.ndarray]:
             **{f"roll_mean_{n}": mean[n] for n in ROLLING_ROWS},
             **{f"roll_std_{n}": deviation[n] for n in ROLLING_ROWS},
         }
+    averages = exponential_averages(x[borrowed:], start=start)
+    return {name: values[borrowed:] for name, values in framed.items()} | {
+        "macd": averages.fast - averages.slow,
+        "macd_signal": averages.signal,
+        "streak": np.cumsum((direction != _earlier(direction, 1))[borrowed:], axis=0),
+    }
+
+
+def without_gaps(values: np.ndarray, stand_in: np.ndarray | float = 0.0) -> np.ndarray:
+    """A missing cell takes the previous value of its column, else the column's stand-in, else 0."""
+    return _carried(values, np.where(np.isnan(stand_in), 0.0, stand_in))
 
 
-def without_gaps(values: np.ndarray, backward: bool) -> np.ndarray:
-    """Missing cells take the previous value of their column, else with ``backward`` the next, else 0."""
+def first_known(values: np.ndarray) -> np.ndarray:
+    """Each column's first finite value, or NaN."""
+    if not len(values):
+        return np.full(values.shape[1], np.nan)
+    first = values[np.isfinite(values).argmax(axis=0), np.arange(values.shape[1])]
+    return np.where(np.isfinite(first), first, np.nan)
+
+
+def _carried(values: np.ndarray, before: np.ndarray | float) -> np.ndarray:
+    """Each column's last finite value so far, beginning with the one from ``before``."""
     known = np.isfinite(values)
     if known.all():
         return values
-    filled = _carried(values, known, first=known.argmax(axis=0) if backward else 0)
-    filled[~np.isfinite(filled)] = 0.0
-    return filled
-
-
-def _carried(values: np.ndarray, known: np.ndarray, first: np.ndarray | int = 0) -> np.ndarray:
-    """Each column's last known value so far; before there is one, the value in row ``first``."""
-    cells = np.arange(values.size).reshape(values.shape)
-    sources = np.where(known, cells, cells[0] + first * values.shape[1])
-    return values.take(np.maximum.accumulate(sources, axis=0, out=sources))
+    width = values.shape[1]
+    sources = np.where(known, np.arange(width, width + values.size).reshape(values.shape), np.arange(width))
+    return np.append(np.broadcast_to(before, width), values).take(np.maximum.accumulate(sources, axis=0, out=sources))
 
 
 def _earlier(values: np.ndarray, steps: int) -> np.ndarray:

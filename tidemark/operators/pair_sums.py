@@ -74,12 +74,6 @@ class PairSums(NamedTuple):
         )
 
 
-def aggregate_pair_sums(a: Column | str, b: Column | str) -> list[Column]:
-    """The fields of ``PairSums`` for one pair of columns, as Spark aggregates."""
-    values = (F.regr_count, F.regr_avgy, F.regr_avgx, F.regr_syy, F.regr_sxx, F.regr_sxy)
-    return [value(a, b).cast("double").alias(name) for name, value in zip(PairSums._fields, values, strict=True)]
-
-
 def all_pair_sums(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key and pair of column positions ``a`` <= ``b``, the sums over rows where both are present."""
     keys = list(keys)
@@ -98,7 +92,7 @@ def all_pair_sums(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
 
 def merge_partial_sums(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge partial sums, of which a key has about one per task.
+    """Merge partial sums, of which a key has about one per task or block.
 
     Means are measured from that of the largest part, so equal means merge to no spread at all.
     """

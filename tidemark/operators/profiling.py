@@ -6,15 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import finite, finite_sql, quoted
+from tidemark.functions.numeric import finite
 from tidemark.functions.statistics import scale_of
 from tidemark.operators.quantiles import QUARTILES, describe
-from tidemark.operators.reshaping import POSITION, melt, name_at, name_table, stack_splits, unpacked
+from tidemark.operators.reshaping import POSITION, melt, name_at, name_table, packed, stack_splits, union
 from tidemark.operators.series import SeriesSpec
 
-# Ranks are off by at most 1 / QUANTILE_ACCURACY, and 2**SKETCH_BITS buckets count to within about 0.8%.
-QUANTILE_ACCURACY = 5_000
-SKETCH_BITS = 14
+# Sketch sizes. The standard error is about 0.0001 of the ranks for quantiles (KLL) and 0.8% for counts (HLL).
+QUANTILE_SKETCH_SIZE = 12_000
+COUNT_SKETCH_BITS = 14
+
+# Spark generates fast code for up to 100 columns, and sorts its input once sketches have over 128 groups.
+# Slices of a wider table read different columns, so together they still read it once.
+_COLUMNS_AT_ONCE = 96
 
 
 def head(rows: DataFrame, spec: SeriesSpec, count: int = 5) -> DataFrame:
@@ -49,30 +53,30 @@ def missing_cells(splits: dict[str, DataFrame], columns: dict[str, Sequence[str]
 def describe_columns(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """The exact count, mean, sample deviation, range and quartiles of each column's finite values."""
     cells = _cells(splits, columns).withColumn("x", finite("x"))
-    summary = describe(cells, [POSITION, "split"]).drop("n_rows", "n_distinct")
+    summary = describe(cells, [POSITION, "split"]).withColumn("split", name_at(list(splits), "split"))
     every_column = stack_splits(dict.fromkeys(splits, name_table(cells.sparkSession, columns)))
-    return every_column.join(summary, ["split", POSITION], "left").drop(POSITION).fillna({"n": 0})
+    described = every_column.join(summary, ["split", POSITION], "left").drop(POSITION, "n_rows", "n_distinct")
+    return described.fillna({"n": 0})
 
 
 def describe_columns_approx(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """Exact counts, means and ranges with sketched quartiles, in one pass that shuffles only sketches."""
-    shares = ", ".join(map(str, QUARTILES.values()))
-    summaries = [
-        f"struct(count({x}) AS n, avg({x}) AS mean, min({x}) AS min, max({x}) AS max,"
-        f" percentile_approx({x}, array({shares}), {QUANTILE_ACCURACY}) AS quartiles)"
-        for x in map(quoted, columns)
+    x, exact = finite("x"), {"n": F.count, "mean": F.avg, "min": F.min, "max": F.max}
+    aggregates = [statistic(x).alias(name) for name, statistic in exact.items()]
+    aggregates.append(F.kll_sketch_agg_double(x, QUANTILE_SKETCH_SIZE).alias("_sketch"))
+    quartiles = [
+        f"if(n > 0, kll_sketch_get_quantile_double(_sketch, {share}D), NULL) AS {name}"
+        for name, share in QUARTILES.items()
     ]
-    cleaned = [f"{finite_sql(name)} AS {quoted(name)}" for name in columns]
-    per_column = {name: _side_by_side(rows.selectExpr(*cleaned), summaries) for name, rows in splits.items()}
-    named = stack_splits(per_column).select("split", name_at(columns).alias("feature"), "_result.*")
-    return named.selectExpr("split", "feature", "n", "mean", "min", *unpacked("quartiles", list(QUARTILES)), "max")
+    per_column = stack_splits({name: _per_column(rows, columns, *aggregates) for name, rows in splits.items()})
+    return per_column.selectExpr("split", "feature", "coalesce(n, 0) AS n", "mean", "min", *quartiles, "max")
 
 
 def distinct_counts(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """Each column's type in the first split and its exact ``<split>_distinct``. Null and NaN are not values."""
     first = next(iter(splits.values()))
     values = _cells(splits, columns).where(F.col("x").isNotNull() & ~F.isnan("x")).distinct()
-    counts = [F.count_if(F.col("split") == name).alias(f"{name}_distinct") for name in splits]
+    counts = [F.count_if(F.col("split") == number).alias(f"{name}_distinct") for number, name in enumerate(splits)]
     types = [first.schema[name].dataType.simpleString() for name in columns]
     named = name_table(first.sparkSession, columns).withColumn("column_type", name_at(types))
     return named.join(values.groupBy(POSITION).agg(*counts), POSITION, "left").drop(POSITION).fillna(0)
@@ -80,14 +84,13 @@ def distinct_counts(splits: dict[str, DataFrame], columns: Sequence[str]) -> Dat
 
 def distinct_counts_approx(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """HyperLogLog estimates per split, and ``all_distinct`` from the union of the same sketches."""
-    hashes = [f"if({x} = {x} AND NOT isnan({x}), xxhash64(double({x}) + 0), NULL) AS {x}" for x in map(quoted, columns)]
-    sketches = [f"hll_sketch_agg({quoted(name)}, {SKETCH_BITS})" for name in columns]
-    per_column = {name: _side_by_side(rows.selectExpr(*hashes), sketches) for name, rows in splits.items()}
-    estimate = F.hll_sketch_estimate("_result")
-    return stack_splits(per_column).groupBy(name_at(columns).alias("feature")).agg(
-        *[F.max(F.when(F.col("split") == name, estimate)).alias(f"{name}_distinct") for name in splits],
-        F.hll_sketch_estimate(F.hll_union_agg("_result")).alias("all_distinct"),
-    )
+    value = F.when(F.col("x").isNotNull() & ~F.isnan("x"), F.xxhash64(F.col("x") + 0.0))
+    sketch = F.hll_sketch_agg(value, COUNT_SKETCH_BITS).alias("_sketch")
+    per_column = {name: _per_column(rows, columns, sketch) for name, rows in splits.items()}
+    estimate = F.hll_sketch_estimate("_sketch")
+    counts = [F.max(F.when(F.col("split") == name, estimate)).alias(f"{name}_distinct") for name in splits]
+    together = F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("all_distinct")
+    return stack_splits(per_column).groupBy("feature").agg(*counts, together).fillna(0)
 
 
 def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -107,19 +110,17 @@ def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]
 
 
 def _cells(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
-    return stack_splits({name: melt(rows, [], columns).drop("feature") for name, rows in splits.items()})
+    """Every cell ``x`` with its position and its split's number, which groups faster than a name."""
+    values = packed(columns).alias("_row")
+    rows = union(rows.select(F.lit(number).alias("split"), values) for number, rows in enumerate(splits.values()))
+    return melt(rows, ["split"], columns, "_row").drop("feature")
 
 
 def _per_column(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregates of each column's cells ``x``, with the column's position and name."""
-    results = melt(rows, [], columns).groupBy(POSITION).agg(*aggregates)
+    slices = [
+        melt(rows, [], columns[first : first + _COLUMNS_AT_ONCE]).groupBy((F.col(POSITION) + first).alias(POSITION))
+        for first in range(0, len(columns), _COLUMNS_AT_ONCE)
+    ]
+    results = union(cells.agg(*aggregates) for cells in slices)
     return name_table(rows.sparkSession, columns).join(results, POSITION, "left")
-
-
-def _side_by_side(rows: DataFrame, aggregates: Sequence[str]) -> DataFrame:
-    """One ``_result`` row per SQL aggregate over the whole table.
-
-    Grouped by column instead, sketches would make Spark sort every cell beyond 128 groups.
-    """
-    results = rows.selectExpr(f"array({', '.join(aggregates)}) AS _all")
-    return results.select(F.posexplode("_all").alias(POSITION, "_result"))

@@ -14,12 +14,13 @@ then corrected by what the earlier blocks ended with (``running_sum``, ``carry_f
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.functions.numeric import quoted
@@ -27,11 +28,12 @@ from tidemark.operators import batches
 from tidemark.operators.blocks import BLOCK, SAMPLES_PER_BLOCK, cut_into_blocks, measure_series
 from tidemark.session import materialize
 
-_BORROWED = "_borrowed"
+BORROWED = "_borrowed"
 _ONLY_SERIES = "_series"
 
 RowStep = Callable[[DataFrame], DataFrame]
 BlockStep = Callable[[Iterator[pa.Table]], Iterator[pa.Table]]
+ContextStep = Callable[[pa.Table, pa.Table], Iterable[pa.Table]]
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ class SeriesFrame:
     @property
     def split(self) -> DataFrame | None:
         """The rows of the long series with their block numbers, or None if there are no long series."""
-        return self.blocks.where(~F.col(_BORROWED)).drop(_BORROWED) if self.overlap else self.blocks
+        return self.blocks.where(~F.col(BORROWED)).drop(BORROWED) if self.overlap else self.blocks
 
     @property
     def rows(self) -> DataFrame:
@@ -115,10 +117,6 @@ class SeriesFrame:
         """Keep a leading or trailing stretch of each series. Holes would leave blocks too short to lend rows."""
         return self._own_rows().transform(lambda rows: rows.where(condition))
 
-    def keyed_by(self, *names: str) -> SeriesFrame:
-        """Treat each value of further columns as a series of its own, as after exploding every row alike."""
-        return replace(self, spec=SeriesSpec((*self.spec.keys, *names), self.spec.order))
-
     def long_series(self) -> SeriesFrame:
         """Only the series that are split into blocks."""
         return replace(self, whole=self.whole.limit(0))
@@ -141,7 +139,7 @@ class SeriesFrame:
         # Borrowing generously lets a chain of indicators share one exchange of rows.
         back = max(back, SAMPLES_PER_BLOCK) if back else 0
         own = self.settled().blocks
-        blocks = own.withColumn(_BORROWED, F.lit(False))
+        blocks = own.withColumn(BORROWED, F.lit(False))
         for count, direction in ((back, 1), (ahead, -1)):
             if count:
                 blocks = blocks.unionByName(self._lent_rows(own, count, direction))
@@ -195,6 +193,17 @@ class SeriesFrame:
         """Run ``step`` in every task over its blocks of long series, each one Arrow table in row order."""
         return self._map(self.split, [*self.keys, BLOCK], step, schema)
 
+    def map_beside(self, per_block: DataFrame, step: ContextStep, schema: StructType) -> DataFrame:
+        """Run ``step`` on every block of long series, any borrowed rows included, and its row of ``per_block``."""
+        group, order = [*self.keys, BLOCK], [(name, "ascending") for name in self.spec.order]
+        no_rows = to_arrow_schema(schema).empty_table()
+
+        def run(rows: pa.Table, context: pa.Table) -> pa.Table:
+            results = list(step(rows.sort_by(order), context)) if len(rows) and len(context) else []
+            return pa.concat_tables(results or [no_rows])
+
+        return self.blocks.groupBy(*group).cogroup(per_block.groupBy(*group)).applyInArrow(run, schema)
+
     def key_schema(self, further_columns: str) -> StructType:
         """The key columns followed by columns given as DDL text."""
         return batches.schema_with(self.whole, self.keys, further_columns)
@@ -222,7 +231,7 @@ class SeriesFrame:
             own.withColumn("_distance", distance)
             .where(F.col("_distance") <= count)
             .withColumn(BLOCK, F.explode(F.array(*[F.col(BLOCK) + direction * hop for hop in hops])))
-            .withColumn(_BORROWED, F.lit(True))
+            .withColumn(BORROWED, F.lit(True))
             .drop("_distance")
         )
 

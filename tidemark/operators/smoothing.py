@@ -20,7 +20,8 @@ from tidemark.operators.reshaping import double_columns
 from tidemark.operators.series import SeriesFrame
 
 IDLE_ROWS = "idle_rows"
-_START = "_start"
+START = "_start"
+EFFECT_SCHEMA = "lead_rows bigint, first_value double, ending array<double>, response array<double>"
 
 
 class Spans(NamedTuple):
@@ -62,23 +63,32 @@ def macd(
     came before these rows; series that it lacks start afresh.
     """
     added = [*spans.state, "macd"]
-    kept = series.whole.columns
+    keys, kept = series.keys, series.whole.columns
     schema = batches.schema_with(series.whole, kept, double_columns(added))
 
-    def extend(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    def extend(block: pa.Table, context: pa.Table) -> pa.Table:
+        result = exponential_averages(batches.to_vector(block[value])[:, None], spans, _start_of(context))
+        columns = [batches.from_vector(column) for column in (*result, result.fast - result.slow)]
+        return pa.table([*block.select(kept).columns, *columns], names=[*kept, *added])
+
+    def summarise(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
         for block in blocks:
-            result = exponential_averages(batches.to_vector(block[value])[:, None], spans, _start_of(block))
-            columns = [batches.from_vector(column) for column in (*result, result.fast - result.slow)]
-            yield pa.table([*block.select(kept).columns, *columns], names=[*kept, *added])
+            effects = block_effects(batches.to_vector(block[value])[:, None], spans)
+            yield batches.with_keys(block, [*keys, BLOCK], effects)
 
-    series = series.settled()
-    if history is not None:
-        series = series.join(history.select(*series.keys, F.array(*spans.state).alias(_START)))
-    whole = series.map_whole(extend, schema)
+    def with_history(rows: DataFrame) -> DataFrame:
+        if history is None:
+            return rows
+        return rows.join(history.select(*keys, F.array(*spans.state).alias(START)), keys, "left")
+
+    started = replace(series, whole=with_history(series.whole))
+    whole = started.map_whole(lambda all_series: (extend(rows, rows) for rows in all_series), schema)
     if series.blocks is None:
         return replace(series, whole=whole)
-    started = series.blocks.drop(_START).join(_block_starts(series, spans, value), [*series.keys, BLOCK])
-    blocks = replace(series, blocks=started).map_split(extend, schema)
+    series = series.settled()
+    effects = series.select(value).map_split(summarise, series.key_schema(f"{BLOCK} int, {EFFECT_SCHEMA}"))
+    starts = chain_effects(with_history(effects), keys, spans)
+    blocks = series.map_beside(starts, lambda block, start: [extend(block, start)], schema)
     return replace(series, whole=whole, blocks=blocks, stored=False)
 
 
@@ -90,7 +100,7 @@ def exponential_averages(values: np.ndarray, spans: Spans = STANDARD_SPANS, star
     """
     present = ~np.isnan(values)
     rows = np.arange(len(values))[:, None]
-    latest = np.maximum.accumulate(np.where(present, rows, -1 - int(start.idle)), axis=0)
+    latest = np.maximum.accumulate(np.where(present, rows, -1 - np.int64(start.idle)), axis=0)
     level = np.where(latest >= 0, np.take_along_axis(values, np.maximum(latest, 0), axis=0), start.fast)
     first_row = np.ones((1, values.shape[1]))
     move = np.nan_to_num(np.diff(level, axis=0, prepend=first_row * start.fast))
@@ -109,6 +119,26 @@ def exponential_averages(values: np.ndarray, spans: Spans = STANDARD_SPANS, star
     return Averages(level + fast, level + slow, np.where(np.isnan(level), np.nan, signal), idle)
 
 
+def block_effects(values: np.ndarray, spans: Spans = STANDARD_SPANS) -> dict[str, list]:
+    """The fields of ``EFFECT_SCHEMA`` for each column of a block."""
+    effects = [_block_effect(column, spans) for column in values.T]
+    return {name: [effect[name] for effect in effects] for name in effects[0]}
+
+
+def chain_effects(effects: DataFrame, keys: list[str], spans: Spans = STANDARD_SPANS) -> DataFrame:
+    """From the effects of all blocks of a series, the ``START`` of each. A series has a bounded number of blocks."""
+
+    def chain(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by(BLOCK)
+        states = [_start_of(blocks)]
+        for effect in blocks.to_pylist()[:-1]:
+            states.append(_after_block(states[-1], effect, spans))
+        return batches.with_keys(blocks, keys, {BLOCK: blocks[BLOCK], START: batches.from_matrix(np.array(states))})
+
+    schema = batches.schema_with(effects, keys, f"{BLOCK} int, {START} array<double>")
+    return effects.groupBy(*keys).applyInArrow(chain, schema)
+
+
 def _newest_weight(span: int) -> float:
     return 2 / (span + 1)
 
@@ -117,7 +147,7 @@ def _recur(share: np.ndarray, term: np.ndarray, start: np.ndarray | float) -> np
     """Solve ``y[t] = share[t] * y[t - 1] + term[t]`` in place, doubling the rows covered at each step."""
     term[0] += share[0] * start
     step = 1
-    while step < len(term):
+    while share[step:].any():
         term[step:] += share[step:] * term[:-step]
         share[step:] = share[step:] * share[:-step]
         step *= 2
@@ -125,41 +155,23 @@ def _recur(share: np.ndarray, term: np.ndarray, start: np.ndarray | float) -> np
 
 
 def _start_of(block: pa.Table) -> Averages:
-    state = block[_START][0].as_py() if _START in block.column_names else None
+    state = block[START][0].as_py() if START in block.column_names else None
     return Averages(*np.array(state, dtype=np.float64)) if state else NO_HISTORY
 
 
-def _block_starts(series: SeriesFrame, spans: Spans, value: str) -> DataFrame:
-    """The state in which every block of the long series begins."""
-    keys = series.keys
-
-    def summarise(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        for block in blocks:
-            effect = _block_effect(batches.to_vector(block[value]), spans)
-            columns = {_START: [list(_start_of(block))]} | {name: [part] for name, part in effect.items()}
-            yield batches.with_keys(block, [*keys, BLOCK], columns)
-
-    def chain(effects: pa.Table) -> pa.Table:
-        effects = effects.sort_by(BLOCK)
-        states = [_start_of(effects)]
-        for effect in effects.to_pylist()[:-1]:
-            states.append(_after_block(states[-1], effect, spans))
-        return batches.with_keys(effects, keys, {BLOCK: effects[BLOCK], _START: batches.from_matrix(np.array(states))})
-
-    start = f"{BLOCK} int, {_START} array<double>"
-    effect = f"{start}, lead_rows bigint, first_value double, ending array<double>, response array<double>"
-    needed = [name for name in (value, _START) if name in series.whole.columns]
-    effects = series.select(*needed).map_split(summarise, series.key_schema(effect))
-    return effects.groupBy(*keys).applyInArrow(chain, series.key_schema(start))
-
-
 def _block_effect(values: np.ndarray, spans: Spans) -> dict:
-    """How a block ends without history, and how that ending responds to the state at its first value."""
+    """How a block ends without history, and how that ending responds to the state at its first value.
+
+    After some thousands of values the response is too small for a double, and is not worked out.
+    """
     present = np.flatnonzero(~np.isnan(values))
     lead_rows = int(present[0]) if len(present) else len(values)
     rest = values[lead_rows + 1 :, None]
-    response = np.eye(3)
-    if len(rest):
+    if (1 - _newest_weight(max(spans))) ** len(present) == 0:
+        response = np.zeros((3, 3))
+    elif not len(rest):
+        response = np.eye(3)
+    else:
         response = np.array(exponential_averages(np.tile(rest * 0, 3), spans, Averages(*np.eye(3))).last()[:3])
     return {
         "lead_rows": lead_rows,

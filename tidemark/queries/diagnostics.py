@@ -8,9 +8,10 @@ from tidemark.operators.binned_lowess import binned_lag_curves
 from tidemark.operators.cleaning import DAY_IDS, LABEL, day_series, fill_gaps, filled_days, input_columns, quote_series
 from tidemark.operators.lowess import lowess
 from tidemark.operators.resampling import daily_closes
+from tidemark.operators.reshaping import melt
 from tidemark.operators.series import SeriesFrame
 from tidemark.plans.exploration import explore
-from tidemark.session import scratch_folder
+from tidemark.session import materialize, scratch_folder
 from tidemark.sources.tables import read_days, read_table
 
 
@@ -54,6 +55,12 @@ def lag_regression(spark: SparkSession, folder: str) -> DataFrame:
     return dependence.lag_regression(_labels(spark, folder), LABEL)
 
 
+def standardized_lag_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The points of the lag plots on one scale: each label and its lags 1 to 6 as z-scores within the series."""
+    pairs = materialize(dependence.lagged_pairs(_labels(spark, folder), LABEL))
+    return dependence.standardized_pairs(pairs, ["series_id"]).select(*DAY_IDS, "lag", "x", "y")
+
+
 def cross_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """A search for leading inputs: each series' label against every input 1 to 6 days earlier."""
     days = read_days(spark, folder)
@@ -77,6 +84,13 @@ def seasonal_design(spark: SparkSession, folder: str) -> DataFrame:
     return design.select("series_id", "t", "row_id", "dates", "const", *seasonal.TERMS)
 
 
+def seasonal_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """The weight of each trend, weekly and yearly term, for every series with a year of labelled dates."""
+    fitted = seasonal.SeasonalModel.of(_labels(spark, folder), LABEL).coefficients()
+    terms = melt(fitted, ["series_id"], seasonal.REGRESSORS, "coefficients")
+    return terms.selectExpr("series_id", "feature AS term", "x AS coefficient")
+
+
 def seasonal_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's label beside its series' seasonal model, and what that model leaves unexplained."""
     model = seasonal.SeasonalModel.of(_labels(spark, folder), LABEL)

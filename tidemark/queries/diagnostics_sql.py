@@ -55,6 +55,16 @@ SELECT series_id, lag, count(x) AS n_pairs, CASE WHEN min(x) < max(x) THEN regr_
 FROM pairs GROUP BY ALL
 """
 
+STANDARDIZED_LAG_PAIRS = f"""
+WITH {DAYS},
+later AS (SELECT row_id, series_id, dates, t, to_predict AS y, unnest(range(1, 7))::INT AS lag FROM train),
+pairs AS (SELECT *, lag(y, lag) OVER (PARTITION BY series_id, lag ORDER BY t) AS x FROM later)
+SELECT row_id, series_id, dates, lag,
+    CASE WHEN min(x) OVER w < max(x) OVER w THEN (x - avg(x) OVER w) / stddev_samp(x) OVER w END AS x,
+    CASE WHEN min(y) OVER w < max(y) OVER w THEN (y - avg(y) OVER w) / stddev_samp(y) OVER w END AS y
+FROM pairs WINDOW w AS (PARTITION BY series_id, lag)
+"""
+
 CROSS_CORRELATION = f"""
 WITH {DAYS},
 cells AS (SELECT *, unnest(range(1, 7))::INT AS lag FROM train UNPIVOT INCLUDE NULLS (x FOR feature IN ({INPUTS}))),

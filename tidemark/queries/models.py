@@ -13,7 +13,7 @@ from tidemark.functions.numeric import finite
 from tidemark.functions.statistics import mean_squared_error
 from tidemark.models import stacking, validation
 from tidemark.models.examples import Sample, causal_days, causal_examples, filled_examples
-from tidemark.models.learners import BOOSTED, FOREST, LEARNERS, SHALLOW_BOOSTED, Budget, Learner
+from tidemark.models.learners import BOOSTED, FOREST, LEARNERS, SHALLOW_BOOSTED, Budget, Learner, random_forest
 from tidemark.models.selection import importances, important_positions, standardize_features
 from tidemark.models.tuning import Study, adaptive_search, random_search, trial_table
 from tidemark.operators.cleaning import DAY_IDS, LABEL, input_columns
@@ -110,6 +110,13 @@ def walk_forward_cv(spark: SparkSession, folder: str) -> DataFrame:
     return validation.ridge_walk_forward(causal_days(days), input_columns(days), folds)
 
 
+def forest_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """The random forest's error on the linear benchmark's folds, which shows whether trees earn their cost."""
+    forest = random_forest(PREVIEW_STACK.afford(FOREST, FOREST.standard))
+    errors = validation.walk_forward(causal_examples(read_days(spark, folder)), forest)
+    return local_table(spark, enumerate(errors), "fold int, mse double")
+
+
 def ensemble_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-sample forecasts of the whole ensemble on five expanding folds, whose errors are recorded."""
     examples = causal_examples(read_days(spark, folder))

@@ -12,10 +12,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.files import create_empty_file, matching_paths
 from tidemark.session import local_table, materialize, run_concurrently, scratch_folder
 
 _MARKER = "_PUBLISHED"
@@ -40,7 +40,7 @@ class Store:
 
     def versions(self, name: str) -> dict[int, str]:
         """The folders of the published versions by number, oldest first."""
-        found = filter(None, map(_VERSION.fullmatch, _matching_paths(self.spark, f"{self.root}/{name}/v*/{_MARKER}")))
+        found = filter(None, map(_VERSION.fullmatch, matching_paths(self.spark, f"{self.root}/{name}/v*/{_MARKER}")))
         return dict(sorted((int(match["number"]), match["folder"]) for match in found))
 
     def latest(self, name: str) -> str:
@@ -57,8 +57,7 @@ class Store:
             number = max(self.versions(name), default=-1) + 1
         folder = f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         yield folder
-        file_system, marker = _locate(self.spark, f"{folder}/{_MARKER}")
-        file_system.create(marker, False).close()
+        create_empty_file(self.spark, f"{folder}/{_MARKER}")
 
     def write(self, name: str, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Publish a Parquet table and return it as read back."""
@@ -105,7 +104,7 @@ class UpsertTable:
         """The current rows: all of them, or only the periods in which ``like`` has rows."""
         spark, folders = self.store.spark, {}
         for version in self.store.versions(self.name).values():
-            folders |= {path.rpartition("=")[2]: path for path in _matching_paths(spark, f"{version}/period=*")}
+            folders |= {path.rpartition("=")[2]: path for path in matching_paths(spark, f"{version}/period=*")}
         if like is not None and folders:
             periods = {period for (period,) in self._with_period(like).select("period").distinct().collect()}
             folders = {period: path for period, path in folders.items() if period in periods}
@@ -135,20 +134,5 @@ def read_lines(spark: SparkSession, folder: str) -> list[str]:
     return [line for (text,) in spark.read.text(folder, wholetext=True).collect() for line in text.splitlines()]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
-    return file_system.exists(located)
-
-
-def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, located = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(located) or []]
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def _read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.files import path_exists
 from tidemark.operators.cleaning import LABEL
 from tidemark.operators.reshaping import POSITION
 from tidemark.session import materialize
-from tidemark.sources.store import path_exists
 
 # The headers under which CSV files hold the date and the label.
 TIME_HEADER = "Dates"
