@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 
 NAN, INF = float("nan"), float("inf")
 INPUTS = [f"features_{number}" for number in range(8)]
+TEST_SERIES = {1: ("2021-03-01", 150), 3: ("2021-06-01", 9), 9: ("2021-06-01", 25)}
+TEST_SEED = 2
 _TYPES = {
     "long": pa.int64(),
     "double": pa.float64(),
@@ -34,7 +36,7 @@ def write_tables(folder: Path, tables: dict[str, pa.Table]) -> str:
 
 def all_tables() -> dict[str, pa.Table]:
     train = days({1: ("2018-11-05", 620), 2: ("2019-12-16", 300), 3: ("2020-06-01", 30), 4: ("2020-02-28", 1)}, 1)
-    test = days({1: ("2021-03-01", 150), 3: ("2021-06-01", 9), 9: ("2021-06-01", 25)}, 2).drop_columns("to_predict")
+    test = days(TEST_SERIES, TEST_SEED).drop_columns("to_predict")
     return {
         "train_days": train,
         "test_days": test,

@@ -18,7 +18,7 @@ from tidemark.operators.reshaping import melt, stack_splits
 from tidemark.plans.preparation import load_prepared, prepare
 from tidemark.plans.scoring import score
 from tidemark.plans.training import find_study, train
-from tidemark.queries import features_sql
+from tidemark.queries import deliveries, features, features_sql, models
 from tidemark.sources.csv_files import lay_out_files
 from tidemark.sources.store import MissingResult, Store
 from tidemark.sources.tables import read_days, read_table
@@ -107,6 +107,37 @@ def test_a_study_is_reused_only_when_asked_for_and_complete(spark, odd_tables, s
     assert searched == [True, False, True]
 
 
+def test_a_label_that_never_varies_is_forecast_as_it_is(spark, tmp_path):
+    tables = made_up.all_tables()
+    unlabelled = tables["train_days"].drop_columns("to_predict")
+    tables["train_days"] = unlabelled.append_column("to_predict", [[0.25] * len(unlabelled)])
+    folder, output = made_up.write_tables(tmp_path, tables), f"{tmp_path}/output"
+    assert prepare(spark, folder, output, selector=FEW_TREES).features == []
+    assert {row.to_predict for row in train(spark, output, output, "1.0", SMALL_BUDGET).collect()} == {0.25}
+
+
+def test_the_preparation_query_gives_both_splits_the_same_standardised_features(spark, odd_tables):
+    cells = features.prepare_datasets(spark, odd_tables).toPandas()
+    test, training = (rows.pivot(index="row_id", columns="feature", values="z") for _, rows in cells.groupby("split"))
+    assert list(test) == list(training)
+    assert {"features_0", "features_2"} & set(training)
+    np.testing.assert_allclose([training.mean(), training.std(ddof=0) - 1], 0, atol=1e-9)
+    assert list(cells.y_scaled.isna()) == list(cells.split == "test")
+
+
+def test_the_training_query_beats_the_mean_on_held_out_days(spark, odd_tables):
+    withheld = made_up.days(made_up.TEST_SERIES, made_up.TEST_SEED).to_pandas().set_index("row_id").to_predict
+    forecasts = models.train_and_forecast(spark, odd_tables).toPandas().set_index("row_id").to_predict
+    actual = withheld[forecasts.index].pipe(lambda labels: labels[np.isfinite(labels)])
+    assert ((actual - forecasts) ** 2).mean() < 0.8 * actual.var(ddof=0)
+
+
+def test_the_scoring_query_forecasts_every_distinct_accepted_line(spark, odd_tables):
+    forecasts = deliveries.score_delivered_files(spark, odd_tables).toPandas()
+    assert forecasts.series_id.value_counts().to_dict() == {1: 262, 2: 2}
+    assert np.isfinite(forecasts.to_predict).all()
+
+
 def test_the_command_line_goes_from_plain_csv_files_to_a_submission(spark, odd_tables, tmp_path):
     for split, label in (("train", ["to_predict"]), ("test", [])):
         days = kept_days(odd_tables, split).query("series_id == 1")[["dates", *made_up.INPUTS[:2], *label]]

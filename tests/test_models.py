@@ -14,10 +14,9 @@ from tests import brute_force, made_up
 from tests.helpers import assert_same, kept_days
 from tidemark.models.examples import causal_examples, filled_examples
 from tidemark.models.learners import BOOSTED, FOREST, LEARNERS, SHALLOW_BOOSTED, Budget
-from tidemark.models.selection import SELECTOR
 from tidemark.models.stacking import fit_ensemble, out_of_fold_predictions
 from tidemark.models.tuning import Trial
-from tidemark.models.validation import ensemble_backtest, walk_forward
+from tidemark.models.validation import walk_forward
 from tidemark.queries import models
 
 NAMES = [learner.name for learner in LEARNERS]
@@ -154,8 +153,7 @@ def test_the_forest_beats_the_training_mean_walking_forward(spark, odd_tables):
 
 
 def test_the_backtest_covers_every_fold_and_beats_its_baseline(spark, odd_tables):
-    examples = causal_examples(spark.read.parquet(f"{odd_tables}/train_days.parquet"))
-    forecasts = ensemble_backtest(examples, ONE_TREE_EACH, SELECTOR | {"trees": 5})
+    forecasts = models.ensemble_backtest(spark, odd_tables)
     folds = enumerate(expanding_folds(filled_from_the_past(odd_tables), 5))
     expected = pd.concat(later.assign(fold=fold, baseline=earlier.actual.mean()) for fold, (earlier, later) in folds)
     assert_same(forecasts.select("row_id", "fold", "actual", "baseline"), expected)

@@ -41,9 +41,13 @@ class Sample:
 
 
 def with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Replace gap-free input columns by the vector ``features``."""
+    """Replace gap-free input columns by the vector ``features``.
+
+    MLlib refuses empty vectors, so without inputs it holds one zero, from which a model learns the mean.
+    """
     others = [name for name in rows.columns if name not in inputs]
-    return as_vector(rows.select(*others, packed(inputs).alias("features")), len(inputs))
+    values = packed(inputs) if inputs else F.array(F.lit(0.0))
+    return as_vector(rows.select(*others, values.alias("features")), max(len(inputs), 1))
 
 
 def as_vector(rows: DataFrame, width: int) -> DataFrame:

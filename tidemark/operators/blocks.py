@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import quoted
-from tidemark.session import materialize
+from tidemark.session import materialize, task_slots
 
 BLOCK = "_block"
 
@@ -64,7 +64,7 @@ def measure_series(rows: DataFrame, keys: Sequence[str], width: int = 1, balance
 
     row_values = width + ROW_OVERHEAD
     values = total * row_values
-    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    slots = task_slots(spark)
     fair_values = max(values // (2 * slots), SMALLEST_SPLIT_VALUES) if balance else LARGEST_TASK_VALUES
     task_rows = max(min(fair_values, LARGEST_TASK_VALUES) // row_values, SMALLEST_SPLIT_ROWS)
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, None) or task_rows)

@@ -58,9 +58,10 @@ class DateFolds:
     def of(cls, rows: DataFrame, folds: int, day: str = "dates") -> "DateFolds":
         """The last ``folds`` blocks of ``n div (folds + 1)`` distinct dates; no folds if that is 0."""
         # The calendar bounds the number of distinct dates, whatever the size of the table.
-        dates = sorted(date for (date,) in rows.select(day).distinct().collect())
-        size = len(dates) // (folds + 1)
-        return cls(tuple(dates[-size * blocks] for blocks in range(folds, 0, -1)) if size else (), day)
+        dates = rows.select(day).distinct().agg(F.sort_array(F.collect_list(day)).alias("dates"))
+        sized = dates.selectExpr("dates", f"int(size(dates) div {folds + 1}) AS block").where("block > 0")
+        starts = sized.selectExpr(*[f"element_at(dates, -block * {folds - fold})" for fold in range(folds)]).first()
+        return cls(tuple(starts or ()), day)
 
     @property
     def numbers(self) -> range:

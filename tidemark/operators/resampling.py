@@ -28,13 +28,13 @@ def daily_closes(quotes: DataFrame) -> SeriesFrame:
     A day without quotes repeats the previous close. Quotes shrink to days before they are gathered by
     series, so however dense a feed is, the calendar bounds each series.
     """
-    days = last_quote_of_day(tradable_quotes(quotes).distinct(), F.lit(1))
-    quoted_day = F.col("_quoted_day")
-    next_quoted_day = F.lead(quoted_day).over(Window.partitionBy("series_id").orderBy(quoted_day))
+    spec = SeriesSpec(("series_id",), ("dates",))
+    days = bounded_series(last_quote_of_day(tradable_quotes(quotes).distinct(), F.lit(1)), spec)
+    quoted_day = business_day_number("dates")
+    held_until = F.coalesce(F.lead(quoted_day).over(days.window) - 1, quoted_day)
     every_day = (
-        days.withColumn("_quoted_day", business_day_number("dates"))
-        .withColumn("_held_until", F.coalesce(next_quoted_day - 1, quoted_day))
-        .withColumn("_day", F.explode(F.sequence(quoted_day, "_held_until")))
+        days.with_columns({"_held_until": held_until})
+        .rows.withColumn("_day", F.explode(F.sequence(quoted_day, "_held_until")))
         .select(
             "series_id",
             business_day(F.col("_day")).alias("dates"),
@@ -42,7 +42,7 @@ def daily_closes(quotes: DataFrame) -> SeriesFrame:
             F.col("x").alias("close"),
         )
     )
-    return bounded_series(every_day, SeriesSpec(("series_id",), ("dates",)))
+    return bounded_series(every_day, spec)
 
 
 def daily_totals(rows: DataFrame, key: str, time: str, amount: str) -> SeriesFrame:

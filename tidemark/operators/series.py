@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.numeric import quoted
 from tidemark.operators import batches
 from tidemark.operators.blocks import BLOCK, SAMPLES_PER_BLOCK, cut_into_blocks, measure_series
-from tidemark.session import materialize
+from tidemark.session import materialize, task_slots
 
 BORROWED = "_borrowed"
 _ONLY_SERIES = "_series"
@@ -41,7 +41,8 @@ class SeriesSpec:
     """Which columns name a series and which order its rows.
 
     ``order`` is the time followed by any tie-breakers. Together they are unique within a series, and
-    neither they nor the keys are null. Without keys the whole table is one series.
+    neither they nor the keys are null. Without keys the whole table is one series, and gets the
+    constant key ``_series``.
     """
 
     keys: tuple[str, ...]
@@ -62,7 +63,7 @@ class SeriesFrame:
     """Rows of many series in order. Build one with ``order_series`` and read it with ``rows``."""
 
     spec: SeriesSpec
-    partitions: int | None
+    partitions: int
     whole: DataFrame
     blocks: DataFrame | None = None
     overlap: _Overlap | None = None
@@ -212,12 +213,9 @@ class SeriesFrame:
         def over_groups(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return batches.rebatched(step(map(pa.Table.from_batches, batches.groups(incoming, group))))
 
-        return self._gathered(rows, group).mapInArrow(over_groups, schema)
-
-    def _gathered(self, rows: DataFrame, group: list[str]) -> DataFrame:
-        """Each group in one task and in order. Spark skips the shuffle and sort where they are done."""
-        together = rows.repartition(self.partitions, *group) if self.partitions else rows.repartition(*group)
-        return together.sortWithinPartitions(*self.keys, BLOCK, *self.spec.order)
+        # Spark skips the shuffle and the sort where earlier steps have done them.
+        ordered = rows.repartition(self.partitions, *group).sortWithinPartitions(*self.keys, BLOCK, *self.spec.order)
+        return ordered.mapInArrow(over_groups, schema)
 
     def _own_rows(self) -> SeriesFrame:
         return replace(self, blocks=self.split, overlap=None)
@@ -293,7 +291,8 @@ def order_series(
 
 def bounded_series(rows: DataFrame, spec: SeriesSpec) -> SeriesFrame:
     """Series known to be short, such as those with one row per day, which need not be measured."""
-    return SeriesFrame(spec, None, rows.withColumn(BLOCK, F.lit(0)))
+    partitions = task_slots(rows.sparkSession)
+    return SeriesFrame(spec, partitions, rows.repartition(partitions, *spec.keys).withColumn(BLOCK, F.lit(0)))
 
 
 def _window_sql(partition: Sequence[str], order: Sequence[str], reverse: bool) -> str:

@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the stored tables in three deliveries with a restart after each.
+"""The streaming jobs, backfilled from the stored tables in several deliveries with a restart after each.
 
 A delivery spans years, so the upserted tables are partitioned by year here and not by month.
 """
@@ -22,7 +22,7 @@ from tidemark.streaming.scaler import RunningScaler
 
 def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' close per quoted business day, as maintained from the feed."""
-    closes = DailyCloses(Store.scratch(spark, "daily-closes"), period="year")
+    closes = DailyCloses(Store.scratch(spark, "daily-closes"), period="year", repeat_horizon="1 day")
     replay(read_table(spark, folder, "quotes"), "received_at", closes.store, closes.start)
     return closes.read()
 

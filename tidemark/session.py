@@ -14,18 +14,27 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(name: str = "tidemark", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC times and no web page; ``settings`` take precedence."""
+    """A session with adaptive execution, UTC, stream state off the heap and no web page; ``settings`` win."""
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many partitions keep the cluster busy: the configured shuffle partitions, or its cores if more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

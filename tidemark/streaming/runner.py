@@ -1,5 +1,6 @@
 """Running a stream into a store exactly once, and replaying a stored table as a stream."""
 
+import math
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -7,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.session import materialize
+from tidemark.session import materialize, task_slots
 from tidemark.sources.store import Store
 
-REPLAY_DELIVERIES = 3
+# A replay has at least so many deliveries, and more if each task would otherwise get more rows than this.
+LEAST_DELIVERIES = 3
+MOST_ROWS_PER_TASK = 2_000_000
 
 
 def start_stream(
@@ -50,9 +53,11 @@ def without_repeats(quotes: DataFrame, horizon: str | None) -> DataFrame:
     return clocked.dropDuplicates(["quote_id", "_clock"]).drop("_clock")
 
 
-def deliveries(rows: DataFrame, arrival: str, count: int = REPLAY_DELIVERIES) -> list[DataFrame]:
-    """All rows in ``count`` parts of similar size that follow each other in the non-null ``arrival`` column."""
-    quantiles = F.percentile_approx(arrival, [part / count for part in range(1, count)], 100)
+def deliveries(rows: DataFrame, arrival: str, count: int | None = None) -> list[DataFrame]:
+    """All rows in parts of similar size that follow each other in the non-null ``arrival`` column."""
+    if count is None:
+        count = max(LEAST_DELIVERIES, math.ceil(rows.count() / (task_slots(rows.sparkSession) * MOST_ROWS_PER_TASK)))
+    quantiles = F.percentile_approx(arrival, [part / count for part in range(1, count)], 30 * count)
     (cuts,) = rows.agg(quantiles.cast("array<string>")).first()
     reached = [F.col(arrival) >= F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts or []]
     return [rows.where(begun & ~ended) for begun, ended in pairwise([F.lit(True), *reached, F.lit(False)])]
