@@ -203,7 +203,8 @@ class SeriesFrame:
             results = list(step(rows.sort_by(order), context)) if len(rows) and len(context) else []
             return pa.concat_tables(results or [no_rows])
 
-        return self.blocks.groupBy(*group).cogroup(per_block.groupBy(*group)).applyInArrow(run, schema)
+        own, beside = (side.repartition(self.partitions, *group).groupBy(*group) for side in (self.blocks, per_block))
+        return own.cogroup(beside).applyInArrow(run, schema)
 
     def key_schema(self, further_columns: str) -> StructType:
         """The key columns followed by columns given as DDL text."""

@@ -18,6 +18,7 @@ from tidemark.operators import batches
 from tidemark.operators.blocks import BLOCK
 from tidemark.operators.reshaping import double_columns
 from tidemark.operators.series import SeriesFrame
+from tidemark.session import task_slots
 
 IDLE_ROWS = "idle_rows"
 START = "_start"
@@ -136,7 +137,8 @@ def chain_effects(effects: DataFrame, keys: list[str], spans: Spans = STANDARD_S
         return batches.with_keys(blocks, keys, {BLOCK: blocks[BLOCK], START: batches.from_matrix(np.array(states))})
 
     schema = batches.schema_with(effects, keys, f"{BLOCK} int, {START} array<double>")
-    return effects.groupBy(*keys).applyInArrow(chain, schema)
+    spread = effects.repartition(task_slots(effects.sparkSession), *keys)
+    return spread.groupBy(*keys).applyInArrow(chain, schema)
 
 
 def _newest_weight(span: int) -> float:
