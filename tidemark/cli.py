@@ -3,17 +3,21 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tidemark.models.learners import LEARNERS, Budget
 from tidemark.models.selection import IMPORTANCE_THRESHOLD
 from tidemark.plans.exploration import explore
+from tidemark.plans.following import LIVE_TABLES, follow
 from tidemark.plans.ingestion import ingest
 from tidemark.plans.preparation import prepare
 from tidemark.plans.scoring import score
 from tidemark.plans.training import train
+from tidemark.queries.catalog import QUERIES, query
 from tidemark.session import build_session
 
+_CHOICES = {"table": LIVE_TABLES, "name": QUERIES}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
@@ -31,11 +35,13 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(title="jobs", required=True)
 
     def add(job: Callable, *names: str) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(job).splitlines()[0]
-        command = jobs.add_parser(job.__name__, help=summary, description=summary)
+        summary = _summary(job)
+        command = jobs.add_parser(
+            job.__name__, help=summary, description=summary, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job)
         for name in names:
-            command.add_argument(name)
+            command.add_argument(name, choices=_CHOICES.get(name), metavar=name)
         return command
 
     add(ingest, "inbox", "output_folder")
@@ -48,4 +54,16 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--reuse-study", action="store_true", help="skip the search if its results are saved")
     training.add_argument("--adaptive", action="store_true", help="learn from earlier trials and stop weak ones")
     add(score, "inbox", "prepared_folder", "model_folder", "output_folder", "model_id")
+    following = add(follow, "table", "inbox", "output_folder")
+    following.add_argument("--every", help='keep running, and look for new files this often, such as "1 minute"')
+    following.epilog = _listing("tables", LIVE_TABLES)
+    add(query, "name", "input_folder", "output_folder").epilog = _listing("queries", QUERIES)
     return parser
+
+
+def _listing(title: str, choices: Mapping[str, Callable]) -> str:
+    return "\n".join([f"{title}:", *[f"  {name}: {_summary(choice)}" for name, choice in choices.items()]])
+
+
+def _summary(documented: Callable) -> str:
+    return inspect.getdoc(documented).splitlines()[0]

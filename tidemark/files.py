@@ -1,25 +1,35 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, located = _locate(spark, pattern)
+    file_system, located = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(located) or []]
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Fails if the file exists."""
-    file_system, located = _locate(spark, path)
-    file_system.create(located, False).close()
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a short text. Fails if the file exists."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.create(located, False)) as file:
+        file.write(text.encode())
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    file_system, located = locate(spark, path)
+    with closing(file_system.open(located)) as file:
+        return file.readAllBytes().decode()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.statistics import scale_of
-from tidemark.operators.cleaning import DAY_IDS, LABEL, day_series, fill_gaps, filled_days, input_columns, require_label
+from tidemark.operators.cleaning import CELLS, DAY_IDS, LABEL, day_series, input_columns, require_label
+from tidemark.operators.filling import fill_cells, filled_days
 from tidemark.operators.reshaping import packed
 from tidemark.operators.scaling import Scale
 from tidemark.session import checkpoint
 
 # Growing a tree takes one job per level, so tasks with fewer values than this are mostly overhead.
-_SMALLEST_TASK_VALUES = 1_000_000
+_SMALLEST_TASK_VALUES = 2_500_000
 _LARGEST_TASK_VALUES = 32_000_000
 
 
@@ -41,48 +42,50 @@ class Sample:
 
 
 def with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Replace gap-free input columns by the vector ``features``.
-
-    MLlib refuses empty vectors, so without inputs it holds one zero, from which a model learns the mean.
-    """
+    """Replace gap-free input columns by the vector ``features``."""
     others = [name for name in rows.columns if name not in inputs]
-    values = packed(inputs) if inputs else F.array(F.lit(0.0))
-    return as_vector(rows.select(*others, values.alias("features")), max(len(inputs), 1))
+    return as_vector(rows.select(*others, packed(inputs).alias("features")), len(inputs))
 
 
 def as_vector(rows: DataFrame, width: int) -> DataFrame:
-    """Turn the array ``features`` into a vector that states its size, which MLlib need then not look up."""
-    vector = array_to_vector(F.col("features")).alias("features", metadata={"ml_attr": {"num_attrs": width}})
+    """Turn the array ``features`` into a vector that states its size, which MLlib need then not look up.
+
+    MLlib refuses empty vectors, so without inputs it holds one zero, from which a model learns the mean.
+    """
+    values = F.col("features") if width else F.array(F.lit(0.0))
+    vector = array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": max(width, 1)}})
     return rows.select(*[name for name in rows.columns if name != "features"], vector)
 
 
-def in_fixed_order(examples: DataFrame, values: int) -> DataFrame:
-    """Spread examples that hold about so many values evenly, in a set order.
+def stored_examples(rows: DataFrame, width: int, count: int) -> DataFrame:
+    """About ``count`` labelled days with an array of ``features`` as examples, stored for the passes to come.
 
-    That makes seeded fits repeatable. It also lets boosting, which matches rows to their residuals by
-    position, recompute a lost partition safely.
+    They are spread evenly and in a set order, which makes seeded fits repeatable. It also lets boosting,
+    which matches rows to their residuals by position, recompute a lost partition safely.
     """
-    busy = min(math.ceil(values / _SMALLEST_TASK_VALUES), examples.sparkSession.sparkContext.defaultParallelism)
+    values = count * width
+    busy = min(math.ceil(values / _SMALLEST_TASK_VALUES), rows.sparkSession.sparkContext.defaultParallelism)
     partitions = max(busy, math.ceil(values / _LARGEST_TASK_VALUES), 1)
-    return examples.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-
-
-def stored_examples(rows: DataFrame, inputs: Sequence[str], count: int) -> DataFrame:
-    """About ``count`` gap-free, labelled days as examples, stored once for the many fits to come."""
-    examples = with_vector(rows, inputs).select(*DAY_IDS, "features", LABEL)
-    return checkpoint(in_fixed_order(examples, count * len(inputs)))
+    ordered = rows.select(*DAY_IDS, LABEL, "features").repartition(partitions, "row_id").sortWithinPartitions("row_id")
+    return checkpoint(as_vector(ordered, width))
 
 
 def filled_examples(days: DataFrame) -> DataFrame:
     """Every kept day, with the gaps in its inputs and label filled both ways."""
-    return stored_examples(filled_days(require_label(days)).rows, input_columns(days), days.count())
+    inputs = input_columns(require_label(days))
+    parts = {LABEL: F.element_at(CELLS, -1), CELLS: F.slice(CELLS, 1, len(inputs))}
+    return _examples(filled_days(days, [*inputs, LABEL]).rows.withColumns(parts), days)
 
 
 def causal_days(days: DataFrame) -> DataFrame:
-    """The labelled days, with inputs filled only from the past, so that no row knows a later one."""
-    series = fill_gaps(day_series(require_label(days)), input_columns(days), backward=False)
-    return series.rows.where(F.col(LABEL).isNotNull())
+    """The labelled days, with the inputs as ``CELLS`` filled only from the past, so that no row knows a later one."""
+    series = day_series(require_label(days), [LABEL], input_columns(days))
+    return fill_cells(series, backward=False).rows.where(F.col(LABEL).isNotNull())
 
 
 def causal_examples(days: DataFrame) -> DataFrame:
-    return stored_examples(causal_days(days), input_columns(days), days.count())
+    return _examples(causal_days(days), days)
+
+
+def _examples(filled: DataFrame, days: DataFrame) -> DataFrame:
+    return stored_examples(filled.withColumnRenamed(CELLS, "features"), len(input_columns(days)), days.count())

@@ -12,6 +12,9 @@ from tidemark.operators.scaling import Scale
 
 SEED = 42
 
+# Trees split a feature only between this many quantile bins.
+BINS = 32
+
 Settings = dict[str, int | float]
 
 
@@ -55,6 +58,7 @@ def boosted_trees(settings: Settings, rows: int) -> GBTRegressor:
         featureSubsetStrategy=str(float(settings.get("column_share", 1.0))),
         minInfoGain=4 * settings.get("min_split_gain", 0.0) / rows,
         minInstancesPerNode=settings.get("min_leaf_rows", 1),
+        maxBins=settings.get("bins", BINS),
         seed=SEED,
     )
 

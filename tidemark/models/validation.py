@@ -1,7 +1,7 @@
 """Out-of-sample scores on time-ordered folds. Whatever is fitted sees only the dates before its fold."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -15,7 +15,7 @@ from tidemark.models.examples import Sample
 from tidemark.models.learners import Fitted, Settings
 from tidemark.models.selection import SELECTOR, importances, important_positions, keep_features, standardize_features
 from tidemark.models.stacking import fit_ensemble
-from tidemark.operators.cleaning import DAY_ID_SCHEMA, DAY_IDS, LABEL
+from tidemark.operators.cleaning import CELLS, DAY_ID_SCHEMA, DAY_IDS, LABEL
 from tidemark.operators.folds import EVALUATION_FOLDS, TRAINING_ONLY, TUNING_FOLDS, DateFolds
 from tidemark.operators.pair_sums import PairSums, all_pair_sums
 from tidemark.operators.regression import RIDGE_ALPHA
@@ -62,15 +62,14 @@ def walk_forward(examples: DataFrame, estimator: Estimator, count: int = EVALUAT
     return run_concurrently(examples.sparkSession, [partial(fold.error, fit) for fold in folds])
 
 
-def ridge_walk_forward(
-    days: DataFrame, inputs: Sequence[str], folds: DateFolds, alpha: float = RIDGE_ALPHA
-) -> DataFrame:
-    """Each fold's error for a ridge regression on standardised inputs, beside that of the training mean.
+def ridge_walk_forward(days: DataFrame, width: int, folds: DateFolds, alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """Each fold's error for a ridge regression on the standardised ``CELLS``, beside that of the training mean.
 
     The scaler, the weights and the errors all follow from the pair sums of each block of dates, so one
     pass over the rows serves every fold. What is collected depends on the columns and folds only.
     """
-    sums = all_pair_sums(days.withColumn("fold", folds.fold), ["fold"], [*inputs, LABEL]).toArrow().to_pandas()
+    with_label = days.withColumns({"fold": folds.fold, CELLS: F.concat(CELLS, F.array(LABEL))})
+    sums = all_pair_sums(with_label, ["fold"], width + 1).toArrow().to_pandas()
     ordered = sums.sort_values(["a", "b"]).groupby("fold")
     blocks = {fold: PairSums(*pairs[list(PairSums._fields)].to_numpy().T) for fold, pairs in ordered}
     results, training = [], blocks.get(TRAINING_ONLY)

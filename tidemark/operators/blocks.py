@@ -3,8 +3,10 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import quoted
@@ -27,6 +29,9 @@ MOST_WAVES = 4
 SMALLEST_SPLIT_VALUES = 600_000
 SMALLEST_SPLIT_ROWS = 8_192
 
+# Up to this many long series are named in a filter, which reaches the scan and needs no join.
+MOST_LISTED_SERIES = 500
+
 # Bounds on the two broadcast tables. Beyond them shorter series stay whole and blocks grow.
 MOST_SPLIT_SERIES = 250_000
 MOST_CUTS = 250_000
@@ -38,20 +43,42 @@ BLOCKS_PER_TASK = 8
 SAMPLES_PER_BLOCK = 64
 
 
+@dataclass(frozen=True)
+class LongSeries:
+    """The series to split. ``members`` is a condition on the keys if they are few, else a table of keys."""
+
+    members: Column | DataFrame
+    most_rows: int
+    block_rows: int
+
+    @property
+    def are_few(self) -> bool:
+        """Whether there are at most ``MOST_LISTED_SERIES``, so that a few rows for each can be broadcast."""
+        return isinstance(self.members, Column)
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.members) if self.are_few else self._joined(rows, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~self.members) if self.are_few else self._joined(rows, "left_anti")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.members), self.members.columns, how).selectExpr(*map(quoted, rows.columns))
+
+
 @dataclass(frozen=True)
 class Layout:
     """How the series of one table are spread over tasks."""
 
     partitions: int
-    long_keys: DataFrame | None = None
-    block_rows: int | None = None
+    long: LongSeries | None = None
 
 
 def measure_series(rows: DataFrame, keys: Sequence[str], width: int = 1, balance: bool = True) -> Layout:
     """Count the rows per series, reading only the keys, and decide which series to split.
 
     A series is long if a task cannot comfortably hold it in memory or, with ``balance``, if it would
-    fill more than half of an even shuffle partition.
+    fill more than an even shuffle partition on its own.
     """
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -65,27 +92,25 @@ def measure_series(rows: DataFrame, keys: Sequence[str], width: int = 1, balance
     row_values = width + ROW_OVERHEAD
     values = total * row_values
     slots = task_slots(spark)
-    fair_values = max(values // (2 * slots), SMALLEST_SPLIT_VALUES) if balance else LARGEST_TASK_VALUES
+    fair_values = max(values // slots, SMALLEST_SPLIT_VALUES) if balance else LARGEST_TASK_VALUES
     task_rows = max(min(fair_values, LARGEST_TASK_VALUES) // row_values, SMALLEST_SPLIT_ROWS)
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, None) or task_rows)
     waves = min(math.ceil(values / (slots * LARGEST_TASK_VALUES)), MOST_WAVES)
     partitions = min(slots * waves, math.ceil(values / SMALLEST_TASK_VALUES))
     if longest <= task_rows:
         return Layout(partitions)
-    long_series = materialize(sizes.where(F.col("_rows") > task_rows).orderBy(F.desc("_rows")).limit(MOST_SPLIT_SERIES))
-    block_rows = math.ceil(task_rows / BLOCKS_PER_TASK)
-    if total > block_rows * MOST_CUTS:
-        block_rows = max(block_rows, math.ceil(long_series.agg(F.sum("_rows")).first()[0] / MOST_CUTS))
-    return Layout(partitions, F.broadcast(long_series.select(*keys)), block_rows)
+    members, long_rows = _identify(sizes.where(F.col("_rows") > task_rows).orderBy(F.desc("_rows")), keys)
+    block_rows = math.ceil(max(task_rows / BLOCKS_PER_TASK, long_rows / MOST_CUTS))
+    return Layout(partitions, LongSeries(members, longest, block_rows))
 
 
-def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
-    """Number stretches of about ``block_rows`` consecutive rows from 0 within each series.
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], long: LongSeries) -> DataFrame:
+    """Number stretches of about ``long.block_rows`` consecutive rows from 0 within each series.
 
     The cuts come from a hash sample of the order columns, tie-breakers included, so even a burst of
     rows at one instant is spread out. No row moves: each finds its block by bisecting the cuts.
     """
-    stride = max(1, block_rows // SAMPLES_PER_BLOCK)
+    stride = math.ceil(long.block_rows / SAMPLES_PER_BLOCK)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = materialize(
         rows.where(F.pmod(F.xxhash64(*order), stride) == 0)
@@ -95,7 +120,8 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
         .select(*keys, *[F.col("_cuts")[name].alias(f"_cuts_{index}") for index, name in enumerate(order)])
     )
-    most_cuts = cuts.agg(F.max(F.size("_cuts_0"))).first()[0] or 0
+    # The bisection reaches twice as many cuts as the longest series can expect.
+    most_cuts = math.ceil(2 * long.most_rows / (stride * SAMPLES_PER_BLOCK))
     placed = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(BLOCK, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = f"{BLOCK} + {1 << bit}"
@@ -106,11 +132,26 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join one row per key. Only the bounded set of hot keys is broadcast; the rest is shuffled."""
     keys = list(keys)
-    hot = measure_series(rows, keys, len(rows.columns)).long_keys
+    hot = measure_series(rows, keys, len(rows.columns)).long
     if hot is None:
         return rows.join(per_key, keys)
-    ordinary = rows.join(hot, keys, "left_anti").join(per_key, keys)
-    return ordinary.unionByName(rows.join(F.broadcast(per_key.join(hot, keys, "left_semi")), keys))
+    return hot.without(rows).join(per_key, keys).unionByName(rows.join(F.broadcast(hot.only(per_key)), keys))
+
+
+def _identify(longest_first: DataFrame, keys: Sequence[str]) -> tuple[Column | DataFrame, int]:
+    """``LongSeries.members`` and how many rows they hold.
+
+    With several keys the condition admits every combination of their listed values. A short series that
+    is caught that way simply has one block.
+    """
+    listed = longest_first.take(MOST_LISTED_SERIES + 1)
+    if all(isinstance(value, int | str) for value in listed[0]):
+        choices = {key: sorted({series[key] for series in listed}) for key in keys}
+        if math.prod(map(len, choices.values())) <= MOST_LISTED_SERIES:
+            condition = reduce(and_, [F.col(key).isin(values) for key, values in choices.items()])
+            return condition, sum(series["_rows"] for series in listed)
+    table = materialize(longest_first.limit(MOST_SPLIT_SERIES))
+    return table.select(*keys), table.agg(F.sum("_rows")).first()[0]
 
 
 def _is_after_cut(order: Sequence[str], number: str) -> str:

@@ -1,4 +1,4 @@
-"""From raw rows to clean, ordered series, and filling their gaps.
+"""From raw rows to clean, ordered series.
 
 Daily rows have ``row_id``, ``series_id``, ``dates``, numeric inputs and, for training, the label
 ``to_predict``. Quotes have ``quote_id``, ``series_id``, ``quoted_at``, ``received_at`` and ``price``.
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tidemark.functions.numeric import finite, finite_sql, quoted
-from tidemark.operators.reshaping import POSITION, melt, packed
 from tidemark.operators.series import SeriesFrame, SeriesSpec, order_series
 
 LABEL = "to_predict"
@@ -24,6 +23,9 @@ DELIVERIES = SeriesSpec(keys=("series_id",), order=("row_id",))
 QUOTES = SeriesSpec(keys=("series_id",), order=("quoted_at", "quote_id"))
 FINGERPRINT = ("_fingerprint_a", "_fingerprint_b")
 
+# A wide row travels as this one array of doubles, in which NaN marks a missing cell.
+CELLS = "cells"
+
 
 def input_columns(days: DataFrame) -> list[str]:
     """The numeric columns other than the ids and the label, in schema order."""
@@ -43,53 +45,52 @@ def require_label(days: DataFrame) -> DataFrame:
     return days
 
 
-def finite_values(days: DataFrame) -> DataFrame:
-    """Every row, with its values as doubles and null for NaN and the infinities."""
-    return days.selectExpr(*DAY_IDS, *_finite_columns(value_columns(days)))
-
-
-def comparable_rows(days: DataFrame, columns: Sequence[str], fingerprinted: Sequence[str]) -> DataFrame:
-    """The ids, the finite ``columns``, and a 128-bit fingerprint of the ``fingerprinted`` columns.
+def comparable_rows(days: DataFrame, columns: Sequence[str] = (), packed: Sequence[str] | None = None) -> DataFrame:
+    """The ids, the finite ``columns``, any ``packed`` ones as ``CELLS``, and a 128-bit fingerprint.
 
-    A job that needs few columns can thus tell repeats from revisions without shuffling the others.
+    The fingerprint stands for all values but ``columns``. A job can thus tell repeats from revisions
+    without comparing wide rows, and without shuffling the columns that it does not need.
     """
-    kept = [*DAY_IDS, *_finite_columns(columns)]
-    if not fingerprinted:
-        return days.selectExpr(*kept)
-    # The hash skips nulls, so a missing cell is hashed as NaN to hold its place.
-    cells = ", ".join(finite_sql(name, otherwise="double('nan')") for name in fingerprinted)
-    halves = {name: F.xxhash64(F.lit(seed), "_cells") for seed, name in enumerate(FINGERPRINT)}
-    return days.selectExpr(*kept, f"array({cells}) AS _cells").withColumns(halves).drop("_cells")
+    others = [name for name in value_columns(days) if name not in (*columns, *(packed or ()))]
+    arrays = [f"{_finite_array(packed or ())} AS {CELLS}", f"{_finite_array(others)} AS _others"]
+    halves = {name: F.xxhash64(F.lit(seed), CELLS, "_others") for seed, name in enumerate(FINGERPRINT)}
+    rows = days.selectExpr(*DAY_IDS, *_finite_columns(columns), *arrays).withColumns(halves).drop("_others")
+    return rows.drop(CELLS) if packed is None else rows
 
 
 def first_copies(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Of rows that differ only in ``row_id``, the one with the lowest."""
-    content = [quoted(name) for name in rows.columns if name != "row_id"]
-    return rows.groupBy(*content).agg(F.min("row_id").alias("row_id"), *aggregates).drop(*FINGERPRINT)
+    """Of ``comparable_rows`` that differ only in ``row_id``, the one with the lowest."""
+    content = [quoted(name) for name in rows.columns if name not in ("row_id", CELLS)]
+    cells = [F.first(CELLS).alias(CELLS)] if CELLS in rows.columns else []
+    return rows.groupBy(*content).agg(F.min("row_id").alias("row_id"), *cells, *aggregates)
 
 
-def day_series(days: DataFrame, columns: Sequence[str] | None = None, width: int | None = None) -> SeriesFrame:
-    """The dated rows without repeats, in order, with the given value columns (all by default).
+def day_series(
+    days: DataFrame, columns: Sequence[str] = (), packed: Sequence[str] | None = None, width: int | None = None
+) -> SeriesFrame:
+    """The dated rows without repeats, in order, with some value ``columns`` and any ``packed`` ones as ``CELLS``.
 
     Rows repeat each other only if they agree in every value column, kept or not. Different rows of
     one date all stay, ordered by ``row_id``.
     """
-    values = value_columns(days)
-    columns = values if columns is None else list(columns)
-    others = [name for name in values if name not in columns]
-    rows = comparable_rows(days.where("dates IS NOT NULL"), columns, others)
-    return order_series(rows, DAYS, width or len(columns), first_copies)
+    rows = comparable_rows(days.where("dates IS NOT NULL"), columns, packed)
+    width = width or len(columns) + len(packed or ())
+    return order_series(rows, DAYS, width, lambda repeated: first_copies(repeated).drop(*FINGERPRINT))
+
+
+def raw_cells(days: DataFrame) -> DataFrame:
+    """Every row, repeated and undated ones included, with its ``value_columns`` as ``CELLS``."""
+    return days.selectExpr(*DAY_IDS, f"{_finite_array(value_columns(days))} AS {CELLS}")
 
 
 def raw_series(days: DataFrame) -> SeriesFrame:
-    """``finite_values`` by series in delivery order, repeated and undated rows included."""
-    return order_series(finite_values(days), DELIVERIES, len(value_columns(days)))
+    """``raw_cells`` by series in delivery order."""
+    return order_series(raw_cells(days), DELIVERIES, len(value_columns(days)))
 
 
 def index_days(days: DataFrame) -> DataFrame:
     """The ids of the rows without repeats, their ``copies`` and their ``row_index``; undated rows come last."""
-    rows = comparable_rows(days, [], value_columns(days))
-    rows = rows.withColumn("_day", F.coalesce(F.unix_date("dates").cast("bigint"), F.lit(2**31)))
+    rows = comparable_rows(days).withColumn("_day", F.coalesce(F.unix_date("dates").cast("bigint"), F.lit(2**31)))
     series = order_series(
         rows,
         SeriesSpec(DAYS.keys, ("_day", "row_id")),
@@ -108,37 +109,11 @@ def quote_series(quotes: DataFrame) -> SeriesFrame:
     return order_series(timed_quotes(quotes), QUOTES, deduplicate=lambda repeated: repeated.distinct())
 
 
-def fill_gaps(series: SeriesFrame, columns: Sequence[str], backward: bool = True) -> SeriesFrame:
-    """Give a missing cell the previous value of its series and column, else the next, else 0.
-
-    Filling backward lets early rows see later ones; turn it off wherever that would leak.
-    """
-    in_place = {name: name for name in columns}
-    series = series.carry_forward(in_place)
-    if backward:
-        series = series.carry_backward(in_place)
-    return series.with_sql({name: f"coalesce({quoted(name)}, 0)" for name in columns})
-
-
-def filled_days(days: DataFrame, columns: Sequence[str] | None = None) -> SeriesFrame:
-    """``day_series`` without any gaps."""
-    return fill_gaps(day_series(days, columns), value_columns(days) if columns is None else columns)
-
-
-def traced_fill(series: SeriesFrame, columns: Sequence[str]) -> DataFrame:
-    """The cells of ``fill_gaps``, one per row as ``feature`` and ``x``, with the ``source`` of each value."""
-    ids, in_place = [*series.keys, *series.spec.order], {name: name for name in columns}
-    series = series.with_columns({"_own": packed(columns)}).carry_forward(in_place)
-    series = series.with_columns({"_forward": packed(columns)}).carry_backward(in_place)
-    source = (
-        F.when(F.get("_own", POSITION).isNotNull(), "own")
-        .when(F.get("_forward", POSITION).isNotNull(), "forward")
-        .when(F.col("x").isNotNull(), "backward")
-        .otherwise("zero")
-    )
-    cells = melt(series.rows, [*ids, "_own", "_forward"], columns)
-    return cells.select(*ids, "feature", F.coalesce("x", F.lit(0.0)).alias("x"), source.alias("source"))
-
-
 def _finite_columns(columns: Sequence[str]) -> list[str]:
     return [f"{finite_sql(name)} AS {quoted(name)}" for name in columns]
+
+
+def _finite_array(columns: Sequence[str]) -> str:
+    # A hash skips nulls, whereas NaN holds the place of a missing cell.
+    cells = ", ".join(finite_sql(name, otherwise="double('nan')") for name in columns)
+    return f"cast(array({cells}) AS array<double>)"

@@ -1,4 +1,4 @@
-"""Correlations between columns, and pruning of the nearly collinear ones. Missing cells are null."""
+"""Correlations between columns, and pruning of the nearly collinear ones. Rows hold them as ``CELLS``."""
 
 from collections.abc import Iterator, Sequence
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import rounded
 from tidemark.functions.statistics import correlation_from_sums
 from tidemark.operators import batches
+from tidemark.operators.cleaning import CELLS
 from tidemark.operators.pair_sums import PAIR_SUMS_DDL, PairSums, all_pair_sums
-from tidemark.operators.reshaping import POSITION, name_at, name_list, name_table, packed
+from tidemark.operators.reshaping import POSITION, name_at, name_list, name_table
 from tidemark.operators.series import SeriesFrame
 
 HIGH_CORRELATION = 0.9
@@ -20,8 +21,8 @@ HIGH_CORRELATION = 0.9
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``r`` for every ordered pair ``col_a``, ``col_b``, over the rows where both are present."""
     # A row without values counts for no pair, but gives an empty table its full matrix.
-    padded = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
-    return _named_correlations(all_pair_sums(padded, [], columns), [], columns)
+    blank = rows.sparkSession.range(1, numPartitions=1).select(F.array_repeat(F.lit(np.nan), len(columns)))
+    return _named_correlations(all_pair_sums(rows.select(CELLS).union(blank), [], len(columns)), [], columns)
 
 
 def high_correlations(matrix: DataFrame, threshold: float = HIGH_CORRELATION) -> DataFrame:
@@ -39,15 +40,15 @@ def high_correlations_by_series(
     def strong_pairs(all_series: Iterator[pa.Table]) -> Iterator[pa.Table]:
         a, b = np.int32(np.triu_indices(width, 0))
         for rows in all_series:
-            sums = PairSums.of_all_pairs(batches.to_matrix(rows["_values"]))
+            sums = PairSums.of_all_pairs(batches.to_matrix(rows[CELLS]))
             strong = (a < b) & (np.abs(sums.products) > threshold * np.sqrt(sums.squares_a) * np.sqrt(sums.squares_b))
             found = {name: values[strong] for name, values in ({"a": a, "b": b} | sums._asdict()).items()}
             yield batches.with_keys(rows, keys, found)
 
     schema = series.key_schema(f"a int, b int, {PAIR_SUMS_DDL}")
-    sums = series.select(packed(columns).alias("_values")).map_whole(strong_pairs, schema)
+    sums = series.select(CELLS).map_whole(strong_pairs, schema)
     if series.blocks is not None:
-        sums = sums.unionByName(all_pair_sums(series.split, keys, columns))
+        sums = sums.unionByName(all_pair_sums(series.split, keys, width))
     return high_correlations(_named_correlations(sums, keys, columns), threshold)
 
 

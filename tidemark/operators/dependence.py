@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import statistics
 from tidemark.functions.numeric import total
 from tidemark.operators.blocks import join_per_key
-from tidemark.operators.reshaping import POSITION, melt, name_at, packed
+from tidemark.operators.cleaning import CELLS
+from tidemark.operators.reshaping import POSITION, melt, name_at
 from tidemark.operators.series import SeriesFrame
 
 MAX_LAG = 6
@@ -65,13 +66,12 @@ def autocorrelation(series: SeriesFrame, value: str = "x", max_lag: int = MAX_LA
 def cross_correlation(series: SeriesFrame, inputs: Sequence[str], target: str, max_lag: int = MAX_LAG) -> DataFrame:
     """Per series, input ``feature`` and ``lag``, the ``r`` of the target with the input so many rows earlier.
 
-    Leading the one target gives the same pairs as lagging every input, for a fraction of the work.
+    The inputs are the ``CELLS``. Leading the one target gives the same pairs as lagging all of them.
     """
     later = F.array(*[F.lead(target, lag).over(series.window) for lag in range(1, max_lag + 1)])
-    narrow = series.select(target, packed(inputs).alias("_inputs"))
-    rows = narrow.reaching(target, ahead=max_lag).with_columns({"_later": later}).rows
-    cells = melt(rows, [*series.keys, "_later"], inputs, "_inputs")
-    pairs = cells.select(*series.keys, POSITION, "x", F.posexplode("_later").alias("lag", "y"))
+    rows = series.reaching(target, ahead=max_lag).with_columns({"_later": later}).rows
+    cells = melt(rows, [*series.keys, "_later"], inputs, CELLS)
+    pairs = cells.selectExpr(*series.keys, POSITION, "nanvl(x, NULL) AS x", "posexplode(_later) AS (lag, y)")
     return _correlated(pairs, [*series.keys, POSITION, "lag"]).select(
         *series.keys, name_at(inputs).alias("feature"), (F.col("lag") + 1).alias("lag"), "n_pairs", "r"
     )

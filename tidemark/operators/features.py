@@ -6,21 +6,21 @@ column, or by base and indicator, like ``features_3_rsi_14``. With 133 inputs th
 Rows are shuffled while they still hold only their base columns, and grow 29-fold after that.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.statistics import correlation_from_sums
 from tidemark.operators import batches
 from tidemark.operators.blocks import join_per_key
 from tidemark.operators.calendar import CALENDAR_COLUMNS, TIME_COLUMNS, calendar_features, time_features
-from tidemark.operators.cleaning import DAY_IDS, DAYS, LABEL, day_series, fill_gaps, input_columns, require_label
-from tidemark.operators.expansion import BASES, Expansion, Finish, map_expansions
+from tidemark.operators.cleaning import CELLS, DAY_IDS, DAYS, LABEL, day_series, input_columns, require_label
+from tidemark.operators.expansion import Expansion, Finish, map_expansions
+from tidemark.operators.filling import fill_gaps
 from tidemark.operators.matrix_indicators import FAMILIES, MEASURES
 from tidemark.operators.pair_sums import PAIR_SUMS_DDL, PairSums, merge_partial_sums
 from tidemark.operators.reshaping import POSITION, name_at, packed, unpacked
@@ -32,8 +32,12 @@ NOISE_DEVIATION = 1e-9
 _CALENDAR = [*TIME_COLUMNS, *CALENDAR_COLUMNS]
 _COUNTS = {"direction": "int", "streak": "bigint", "up_days": "int", "down_days": "int"}
 _SQL_TYPES = dict.fromkeys(MEASURES, "double") | _COUNTS
-_NUMPY_TYPES = {"double": np.float64, "int": np.int32, "bigint": np.int64}
+_NUMPY_TYPES = {"double": np.float64, "tinyint": np.int8, "int": np.int32, "bigint": np.int64}
 _IS_HISTORY = "_is_history"
+_IS_SAMPLED = "_is_sampled"
+
+# The edges between a feature's bins are quantiles of about this many days.
+_EDGE_SAMPLE = 2_000
 
 
 def feature_catalog(inputs: Sequence[str]) -> dict[str, tuple[str, str]]:
@@ -56,7 +60,8 @@ def warm_feature_table(history: DataFrame, days: DataFrame) -> DataFrame:
     inputs = input_columns(days)
     starts = days.groupBy(*DAYS.keys).agg(F.min("dates").alias("_first_day"))
     earlier = join_per_key(history, starts, DAYS.keys).where("dates < _first_day").drop("_first_day")
-    series = day_series(earlier.unionByName(days, allowMissingColumns=True), inputs, len(inputs) * len(MEASURES))
+    both = earlier.unionByName(days, allowMissingColumns=True)
+    series = day_series(both, packed=inputs, width=len(inputs) * len(MEASURES))
     series = series.join(starts).with_columns({_IS_HISTORY: F.expr("dates < _first_day")})
     return _Bases.packing(series, inputs, _CALENDAR, backward=False).table()
 
@@ -66,11 +71,15 @@ def feature_vectors(days: DataFrame, names: Sequence[str], backward: bool = True
 
     Only the base columns behind these features are shuffled and expanded.
     """
-    catalog = feature_catalog(input_columns(days))
-    if unknown := [name for name in names if name not in catalog]:
-        raise ValueError(f"These features cannot be built from the given columns: {unknown}")
-    wanted = [catalog[name] for name in names]
-    return _Bases.of(days, {base for base, _ in wanted}, backward).vectors(wanted)
+    return _vectors(days, names, backward)
+
+
+def binned_feature_vectors(days: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """``feature_vectors`` that hold, in one byte per feature, how many of its ``edges`` the value exceeds.
+
+    Trees split only between bins, so they need no more than this eighth of the data.
+    """
+    return _vectors(days, list(edges), True, np.array(list(edges.values())))
 
 
 def feature_columns(days: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -79,8 +88,11 @@ def feature_columns(days: DataFrame, names: Sequence[str]) -> DataFrame:
     return vectors.selectExpr(*vectors.drop("features").columns, *unpacked("features", names))
 
 
-def feature_statistics(days: DataFrame) -> DataFrame:
-    """Per ``feature``, over all ``n`` kept days: its ``mean`` and population ``std``, the label's, and their ``r``."""
+def feature_statistics(days: DataFrame, bins: int | None = None) -> DataFrame:
+    """Per ``feature``, over all ``n`` kept days: its ``mean`` and population ``std``, the label's, and their ``r``.
+
+    Given a number of ``bins``, the same pass also estimates the ``edges`` that fill them evenly.
+    """
     std, label_std = (F.sqrt(F.col(f"squares_{side}") / F.col("n")) for side in "ab")
     r = correlation_from_sums(F.col("products"), F.col("squares_a"), F.col("squares_b"))
     columns = {
@@ -90,7 +102,12 @@ def feature_statistics(days: DataFrame) -> DataFrame:
         "label_std": label_std,
         "r": F.when(F.least(std, label_std) >= NOISE_DEVIATION, r),
     }
-    return _Bases.of(require_label(days)).label_sums().withColumns(columns).select("feature", "n", *columns)
+    sampled = F.lit(False)
+    if bins:
+        sampled = F.pmod(F.xxhash64("row_id"), 1 + days.count() // _EDGE_SAMPLE) == 0
+        edge = f"coalesce(get(sample, int(number * size(sample) div {bins})), mean_a)"
+        columns["edges"] = F.expr(f"transform(sequence(1, {bins - 1}), number -> {edge})")
+    return _Bases.of(require_label(days)).label_sums(sampled).withColumns(columns).select("feature", "n", *columns)
 
 
 @dataclass(frozen=True)
@@ -107,18 +124,18 @@ class _Bases:
         inputs = [name for name in input_columns(days) if only is None or name in only]
         calendar = [name for name in _CALENDAR if only is None or name in only]
         label = [LABEL] if LABEL in days.columns else []
-        series = day_series(days, inputs + label, len(inputs + calendar) * len(MEASURES))
+        series = day_series(days, label, inputs, len(inputs + calendar) * len(MEASURES))
         return cls.packing(series.with_columns({_IS_HISTORY: F.lit(False)}), inputs, calendar, backward)
 
     @classmethod
     def packing(cls, series: SeriesFrame, inputs: list[str], calendar: list[str], backward: bool) -> "_Bases":
         label = [LABEL] if LABEL in series.whole.columns else []
-        series = series.select(packed(inputs).alias(BASES), _IS_HISTORY, *label)
+        series = series.select(CELLS, _IS_HISTORY, *label)
         if label:
             series = fill_gaps(series, label, backward)
         if calendar:
             series = calendar_features(time_features(series))
-            series = series.select(F.concat(BASES, packed(calendar)).alias(BASES), _IS_HISTORY, *label)
+            series = series.select(F.concat(CELLS, packed(calendar)).alias(CELLS), _IS_HISTORY, *label)
         return cls(series, inputs + calendar, label, backward)
 
     def table(self) -> DataFrame:
@@ -141,43 +158,55 @@ class _Bases:
         cells = self._map(as_cells, ids, f"{POSITION} int, {measures}")
         return cells.select(*DAY_IDS, name_at(self.names).alias("feature"), *self.label, *MEASURES)
 
-    def vectors(self, wanted: list[tuple[str, str]]) -> DataFrame:
-        """One row per day, with the wanted measures of base columns in one array."""
+    def vectors(self, wanted: list[tuple[str, str]], edges: np.ndarray | None) -> DataFrame:
+        """One row per day, with the wanted measures of base columns in one array, binned if there are ``edges``."""
         ids = [*DAY_IDS, *self.label]
         if not wanted:
             return self.series.rows.select(*ids, packed([]).alias("features"))
         bases = np.array([self.names.index(base) for base, _ in wanted])
         measures = np.array([MEASURES.index(measure) for _, measure in wanted])
+        kind = "double" if edges is None else "tinyint"
 
         def as_vectors(expansions: Iterable[Expansion]) -> Iterator[pa.Table]:
             for expansion in expansions:
-                features = np.empty((len(bases), len(expansion.days)))
+                features = np.empty((len(bases), len(expansion.days)), _NUMPY_TYPES[kind])
                 for positions, matrices in expansion.parts():
                     at_hand = np.isin(bases, positions)
                     for measure in np.unique(measures[at_hand]):
                         slots = np.flatnonzero(at_hand & (measures == measure))
-                        features[slots] = matrices[MEASURES[measure]].T[bases[slots] - positions[0]]
+                        values = matrices[MEASURES[measure]].T[bases[slots] - positions[0]]
+                        features[slots] = values if edges is None else _bin_numbers(values, edges[slots])
                 yield expansion.days.select(ids).append_column("features", batches.from_matrix(features.T))
 
-        return self._map(as_vectors, ids, "features array<double>")
+        return self._map(as_vectors, ids, f"features array<{kind}>")
 
-    def label_sums(self) -> DataFrame:
-        """Per ``feature``, its pair sums (side a) with the label (side b). No feature value leaves its task."""
+    def label_sums(self, sampled: Column) -> DataFrame:
+        """Per ``feature``, its pair sums (side a) with the label (side b), and its sorted ``sample``.
 
-        def sums_of(expansion: Expansion) -> PairSums:
-            label = batches.to_vector(expansion.days[LABEL])
-            parts = [
-                np.stack([PairSums.against(matrices[name], label) for name in MEASURES], axis=-1)
-                for _, matrices in expansion.parts()
-            ]
-            return PairSums(*np.concatenate(parts, axis=1).reshape(len(PairSums._fields), -1))
+        Only the values of the ``sampled`` days leave their task.
+        """
+        width = len(self.names) * len(MEASURES)
 
-        def as_sums(expansions: Iterable[Expansion]) -> Iterator[pa.Table]:
-            sums = reduce(PairSums.merge, map(sums_of, expansions), PairSums())
-            if np.any(sums.n):
-                yield pa.table({POSITION: np.arange(len(sums.n), dtype=np.int32)} | sums._asdict())
+        def summarise(expansion: Expansion) -> tuple[PairSums, np.ndarray]:
+            label, chosen = batches.to_vector(expansion.days[LABEL]), np.flatnonzero(expansion.days[_IS_SAMPLED])
+            sums, samples = [], []
+            for _, matrices in expansion.parts():
+                sums.append(np.stack([PairSums.against(matrices[name], label) for name in MEASURES], axis=-1))
+                samples.append(np.stack([matrices[name][chosen] for name in MEASURES], axis=-1))
+            return PairSums(*np.hstack(sums).reshape(-1, width)), np.hstack(samples).reshape(-1, width)
 
-        sums = merge_partial_sums(self._map(as_sums, [], f"{POSITION} int, {PAIR_SUMS_DDL}"), [POSITION])
+        def as_sums(expansions: Iterable[Expansion]) -> Iterator[pa.Table]:
+            sums, samples = PairSums(), []
+            for own, sample in map(summarise, expansions):
+                sums = sums.merge(own)
+                samples.append(sample)
+            if samples:
+                sample = batches.from_matrix(np.vstack(samples).T)
+                yield pa.table({POSITION: np.arange(width, dtype=np.int32), "sample": sample} | sums._asdict())
+
+        marked = replace(self, series=self.series.with_columns({_IS_SAMPLED: sampled}))
+        partial = marked._map(as_sums, [], f"{POSITION} int, sample array<double>, {PAIR_SUMS_DDL}")
+        sums = merge_partial_sums(partial, [POSITION], F.expr("sort_array(flatten(collect_list(sample))) AS sample"))
         names = [_feature_name(base, measure) for base in self.names for measure in MEASURES]
         return sums.withColumn("feature", name_at(names))
 
@@ -186,5 +215,17 @@ class _Bases:
         return map_expansions(self.series, self.backward, finish, schema)
 
 
+def _vectors(days: DataFrame, names: Sequence[str], backward: bool, edges: np.ndarray | None = None) -> DataFrame:
+    catalog = feature_catalog(input_columns(days))
+    if unknown := [name for name in names if name not in catalog]:
+        raise ValueError(f"These features cannot be built from the given columns: {unknown}")
+    wanted = [catalog[name] for name in names]
+    return _Bases.of(days, {base for base, _ in wanted}, backward).vectors(wanted, edges)
+
+
+def _bin_numbers(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return (values > edges.T[:, :, None]).sum(axis=0, dtype=np.int8)
+
+
 def _feature_name(base: str, measure: str) -> str:
     return base if measure == "x" else f"{base}_{measure}"

@@ -11,6 +11,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 
+from tidemark.operators.filling import carried
 from tidemark.operators.frames import recipes, split_digits
 from tidemark.operators.indicators import (
     BAND_DEVIATIONS,
@@ -48,7 +49,7 @@ def indicator_matrices(
     ``last_value`` before those rows, and the averages from which its own rows ``start``.
     """
     with np.errstate(all="ignore"):
-        level, change = _carried(x, last_value), x - _earlier(x, 1)
+        level, change = carried(x, last_value), x - _earlier(x, 1)
         mean, deviation = _moments(x, (*ROLLING_ROWS, BAND_ROWS, *WEEK_MONTH_QUARTER))
         _, swing = _moments(level / _earlier(level, 1) - 1, WEEK_MONTH_QUARTER)
         annual = {n: swing[n] * np.sqrt(TRADING_DAYS) for n in WEEK_MONTH_QUARTER}
@@ -83,29 +84,6 @@ def indicator_matrices(
     }
 
 
-def without_gaps(values: np.ndarray, stand_in: np.ndarray | float = 0.0) -> np.ndarray:
-    """A missing cell takes the previous value of its column, else the column's stand-in, else 0."""
-    return _carried(values, np.where(np.isnan(stand_in), 0.0, stand_in))
-
-
-def first_known(values: np.ndarray) -> np.ndarray:
-    """Each column's first finite value, or NaN."""
-    if not len(values):
-        return np.full(values.shape[1], np.nan)
-    first = values[np.isfinite(values).argmax(axis=0), np.arange(values.shape[1])]
-    return np.where(np.isfinite(first), first, np.nan)
-
-
-def _carried(values: np.ndarray, before: np.ndarray | float) -> np.ndarray:
-    """Each column's last finite value so far, beginning with the one from ``before``."""
-    known = np.isfinite(values)
-    if known.all():
-        return values
-    width = values.shape[1]
-    sources = np.where(known, np.arange(width, width + values.size).reshape(values.shape), np.arange(width))
-    return np.append(np.broadcast_to(before, width), values).take(np.maximum.accumulate(sources, axis=0, out=sources))
-
-
 def _earlier(values: np.ndarray, steps: int) -> np.ndarray:
     return _ending_at(len(values), values[:-steps])
 

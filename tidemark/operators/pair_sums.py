@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import batches
-from tidemark.operators.reshaping import packed
+from tidemark.operators.cleaning import CELLS
 
 PAIR_SUMS_DDL = "n double, mean_a double, mean_b double, squares_a double, squares_b double, products double"
 
@@ -74,24 +74,24 @@ class PairSums(NamedTuple):
         )
 
 
-def all_pair_sums(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key and pair of column positions ``a`` <= ``b``, the sums over rows where both are present."""
+def all_pair_sums(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Per key and pair of positions ``a`` <= ``b`` in ``CELLS``, the sums over rows where both are present."""
     keys = list(keys)
 
     def partial_sums(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = np.int32(np.triu_indices(len(columns)))
+        a, b = np.int32(np.triu_indices(width))
         for group in batches.groups(incoming, keys):
             first = next(group)
             sums = reduce(PairSums.merge, map(_sums_of_batch, group), _sums_of_batch(first))
             yield from batches.with_keys(first, keys, {"a": a, "b": b} | sums._asdict()).to_batches()
 
-    values = rows.select(*keys, packed(columns).alias("_values"))
+    values = rows.select(*keys, CELLS)
     ordered = values.sortWithinPartitions(*keys) if keys else values
     schema = batches.schema_with(rows, keys, f"a int, b int, {PAIR_SUMS_DDL}")
     return merge_partial_sums(ordered.mapInArrow(partial_sums, schema), [*keys, "a", "b"])
 
 
-def merge_partial_sums(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_partial_sums(partial: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Merge partial sums, of which a key has about one per task or block.
 
     Means are measured from that of the largest part, so equal means merge to no spread at all.
@@ -115,12 +115,13 @@ def merge_partial_sums(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
             pooled("squares_a", "a", "a"),
             pooled("squares_b", "b", "b"),
             pooled("products", "a", "b"),
+            *aggregates,
         )
     )
 
 
 def _sums_of_batch(batch: pa.RecordBatch) -> PairSums:
-    return PairSums.of_all_pairs(batches.to_matrix(batch["_values"]))
+    return PairSums.of_all_pairs(batches.to_matrix(batch[CELLS]))
 
 
 def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,16 @@
-"""Exact summaries and quantiles of groups of any size."""
+"""Exact summaries and quantiles of groups of any size.
+
+Spark's exact ``percentile`` would gather a whole group in one buffer. Here rows shrink to counts per
+value, and a running total of those, split like any long series, tells which values stand at the ranks
+that a quantile lies between.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.series import SeriesSpec, order_series
+from tidemark.operators.series import SeriesFrame, SeriesSpec, order_series
 from tidemark.session import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -16,23 +21,37 @@ def describe(
 ) -> DataFrame:
     """Per group ``n_rows``, and ``n``, ``n_distinct``, ``mean``, ``std``, ``min``, quantiles and ``max`` of its values.
 
-    Values are finite or null. Spark's exact ``percentile`` would gather a whole group in one buffer.
-    Here rows shrink to counts per value, and a running total of those, split like any long series,
-    tells which values stand at the ranks that a quantile lies between.
+    Values are finite or null. They are counted before any shuffle, which suits a few large groups.
     """
-    # Nulls sort last as infinity and weigh nothing.
-    counted = rows.groupBy(*keys, F.coalesce(value, F.lit(float("inf"))).alias("_sorted")).count()
+    counts = materialize(rows.groupBy(*keys, _sortable(value)).count())
+    return _summary(order_series(counts, SeriesSpec(tuple(keys), ("_sorted",))), quantiles)
+
+
+def describe_distinct(rows: DataFrame, keys: Sequence[str], value: str = "x") -> DataFrame:
+    """``describe`` of the distinct rows. Ordinary groups are shuffled only once, which suits many small ones."""
+
+    def count_values(repeated: DataFrame) -> DataFrame:
+        return repeated.distinct().groupBy(*keys, _sortable(value)).count()
+
+    return _summary(order_series(rows, SeriesSpec(tuple(keys), ("_sorted",)), deduplicate=count_values), QUARTILES)
+
+
+def _sortable(value: str) -> Column:
+    """Nulls sort last as infinity, where they weigh nothing."""
+    return F.coalesce(value, F.lit(float("inf"))).alias("_sorted")
+
+
+def _summary(counts: SeriesFrame, quantiles: dict[str, float]) -> DataFrame:
     x, weight, n = F.col("_x"), F.col("_weight"), F.col("_n")
     values = (
-        order_series(materialize(counted), SeriesSpec(tuple(keys), ("_sorted",)))
-        .with_sql({"_x": "nullif(_sorted, double('inf'))", "_weight": "if(_sorted < double('inf'), count, 0)"})
+        counts.with_sql({"_x": "nullif(_sorted, double('inf'))", "_weight": "if(_sorted < double('inf'), count, 0)"})
         .running_sum({"_through": "_weight"})
         .with_totals(_n=F.sum(weight), _sum=F.sum(x * weight))
         .rows
     )
     distance = x - F.try_divide("_sum", n)
     deviation = F.sqrt(F.try_divide(F.sum(weight * distance * distance), F.max(n) - 1))
-    return values.groupBy(*keys).agg(
+    return values.groupBy(*counts.keys).agg(
         F.sum("count").alias("n_rows"),
         F.max(n).alias("n"),
         F.count(x).alias("n_distinct"),

@@ -1,12 +1,15 @@
 """From irregular rows to one value per series and business day."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import business_day, business_day_number, is_business_day
 from tidemark.functions.numeric import finite
+from tidemark.operators.blocks import BLOCK
 from tidemark.operators.cleaning import timed_quotes
-from tidemark.operators.series import SeriesFrame, SeriesSpec, bounded_series
+from tidemark.operators.series import SeriesFrame, SeriesSpec, bounded_series, shrunken_series
 
 
 def tradable_quotes(quotes: DataFrame) -> DataFrame:
@@ -25,24 +28,25 @@ def last_quote_of_day(quotes: DataFrame, n_quotes: Column) -> DataFrame:
 def daily_closes(quotes: DataFrame) -> SeriesFrame:
     """``close`` and ``n_quotes`` for every business day from a series' first quote to its last.
 
-    A day without quotes repeats the previous close. Quotes shrink to days before they are gathered by
-    series, so however dense a feed is, the calendar bounds each series.
+    A day without quotes repeats the previous close. However dense a feed is, the calendar bounds each
+    resulting series.
     """
     spec = SeriesSpec(("series_id",), ("dates",))
-    days = bounded_series(last_quote_of_day(tradable_quotes(quotes).distinct(), F.lit(1)), spec)
+    days = shrunken_series(tradable_quotes(quotes), spec, lambda rows: last_quote_of_day(rows.distinct(), F.lit(1)))
     quoted_day = business_day_number("dates")
     held_until = F.coalesce(F.lead(quoted_day).over(days.window) - 1, quoted_day)
     every_day = (
         days.with_columns({"_held_until": held_until})
-        .rows.withColumn("_day", F.explode(F.sequence(quoted_day, "_held_until")))
+        .whole.withColumn("_day", F.explode(F.sequence(quoted_day, "_held_until")))
         .select(
             "series_id",
+            BLOCK,
             business_day(F.col("_day")).alias("dates"),
             F.when(F.col("_day") == quoted_day, F.col("n_quotes")).otherwise(0).alias("n_quotes"),
             F.col("x").alias("close"),
         )
     )
-    return bounded_series(every_day, spec)
+    return replace(days, whole=every_day)
 
 
 def daily_totals(rows: DataFrame, key: str, time: str, amount: str) -> SeriesFrame:

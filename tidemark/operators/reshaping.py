@@ -52,6 +52,11 @@ def melt(rows: DataFrame, ids: Sequence[str], names: Sequence[str], values: str
     return cells.withColumn("feature", name_at(names))
 
 
+def in_position_order(column: str) -> Column:
+    """The aggregate that undoes ``melt``: a group's values as one array. The number of columns bounds it."""
+    return F.sort_array(F.collect_list(F.struct(POSITION, column)))[column]
+
+
 def union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 

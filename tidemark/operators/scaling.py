@@ -8,33 +8,30 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import as_column, quoted
 from tidemark.functions.statistics import scale_of
+from tidemark.operators.cleaning import CELLS
 from tidemark.operators.reshaping import POSITION, melt, name_at, name_list
 from tidemark.operators.series import SeriesFrame
 from tidemark.session import local_table
 
 
-def fit_scaler(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], values: str | None = None) -> DataFrame:
-    """``n``, ``mean`` and ``scale`` per key and gap-free column ``feature``. A constant has scale 1.
-
-    ``values`` names an array that already holds the columns.
-    """
-    statistics = melt(rows, keys, columns, values).groupBy(*keys, POSITION)
+def fit_scaler(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``n``, ``mean`` and ``scale`` per key and ``feature`` of the gap-free ``CELLS``. A constant has scale 1."""
+    statistics = melt(rows, keys, columns, CELLS).groupBy(*keys, POSITION)
     return statistics.agg(F.count("*").alias("n"), F.avg("x").alias("mean"), scale_of("x").alias("scale")).select(
         *keys, name_at(columns).alias("feature"), "n", "mean", "scale"
     )
 
 
-def standardize_by_series(series: SeriesFrame, scaler: DataFrame, columns: Sequence[str], values: str) -> DataFrame:
+def standardize_by_series(series: SeriesFrame, scaler: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per row and ``feature`` with its ``z`` under the series' own scaler; null without one.
 
-    ``values`` names the array that holds the columns. The statistics join it as one array per series,
-    before the rows become cells.
+    The statistics join the rows as one array per series, before their ``CELLS`` become rows themselves.
     """
     entry = F.struct(F.array_position(name_list(columns), F.col("feature")), "mean", "scale")
     per_series = scaler.where(F.array_contains(name_list(columns), F.col("feature"))).groupBy(*series.keys)
     joined = series.join(per_series.agg(F.sort_array(F.collect_list(entry)).alias("_scaler")))
     ids, own = [*series.keys, *series.spec.order], F.get("_scaler", POSITION)
-    cells = melt(joined.rows, [*ids, "_scaler"], columns, values)
+    cells = melt(joined.rows, [*ids, "_scaler"], columns, CELLS)
     return cells.select(*ids, "feature", ((F.col("x") - own["mean"]) / own["scale"]).alias("z"))
 
 

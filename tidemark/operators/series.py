@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.numeric import quoted
 from tidemark.operators import batches
-from tidemark.operators.blocks import BLOCK, SAMPLES_PER_BLOCK, cut_into_blocks, measure_series
+from tidemark.operators.blocks import BLOCK, SAMPLES_PER_BLOCK, Layout, cut_into_blocks, measure_series
 from tidemark.session import materialize, task_slots
 
 BORROWED = "_borrowed"
@@ -63,7 +63,7 @@ class SeriesFrame:
     """Rows of many series in order. Build one with ``order_series`` and read it with ``rows``."""
 
     spec: SeriesSpec
-    partitions: int
+    layout: Layout
     whole: DataFrame
     blocks: DataFrame | None = None
     overlap: _Overlap | None = None
@@ -73,6 +73,10 @@ class SeriesFrame:
     def keys(self) -> list[str]:
         return list(self.spec.keys)
 
+    @property
+    def partitions(self) -> int:
+        return self.layout.partitions
+
     @property
     def window(self) -> WindowSpec:
         """The rows of one block in order. Call ``reaching`` before looking at other rows through it."""
@@ -104,7 +108,7 @@ class SeriesFrame:
         return series.transform(lambda rows: rows.withColumns(columns))
 
     def with_sql(self, columns: dict[str, str]) -> SeriesFrame:
-        """``with_columns`` for row-wise SQL text, which is far quicker to build for hundreds of columns."""
+        """``with_columns`` for row-wise SQL text."""
         return self._own_rows().transform(lambda rows: _with_sql(rows, columns))
 
     def drop(self, *names: str) -> SeriesFrame:
@@ -178,10 +182,13 @@ class SeriesFrame:
         return replace(series.join(materialize(totals)), whole=whole)
 
     def join(self, per_series: DataFrame) -> SeriesFrame:
-        """Left-join one row per series. Long series join block by block, so their key is not hot."""
+        """Left-join one row per series. A few long series get theirs by broadcast; many join block by block."""
         whole = self.whole.join(per_series, self.keys, "left")
         if self.blocks is None:
             return replace(self, whole=whole)
+        if self.layout.long.are_few:
+            blocks = self.split.join(F.broadcast(self.layout.long.only(per_series)), self.keys, "left")
+            return replace(self, whole=whole, blocks=blocks, overlap=None)
         series, block = self.settled(), [*self.keys, BLOCK]
         per_block = series.blocks.select(*block).distinct().join(per_series, self.keys)
         return replace(series, whole=whole, blocks=series.blocks.join(per_block, block, "left"))
@@ -259,6 +266,9 @@ class SeriesFrame:
             *map(quoted, [*group, BLOCK]),
             *[f"{aggregate.format(quoted(name))} OVER ({earlier_blocks}) AS {earlier[name]}" for name in inputs],
         )
+        if self.layout.long.are_few:
+            # One narrow row per block, so the bound on the cuts holds for this table too.
+            carried = F.broadcast(carried)
         merged = {name: merge.format(own=quoted(name), earlier=earlier[name]) for name in inputs}
         blocks = _with_sql(local.join(carried, [*group, BLOCK]), merged, keep=whole.columns)
         return replace(self, whole=whole, blocks=blocks, overlap=None, stored=True)
@@ -269,6 +279,7 @@ def order_series(
 ) -> SeriesFrame:
     """Arrange rows as ordered series, splitting those that are too long for one task.
 
+    ``rows`` is read more than once, so it should be a table or a cheap view of one.
     ``width`` is about how many values later steps handle per row; wider rows make smaller blocks.
     ``deduplicate`` removes repeated rows by grouping on the keys and more. For ordinary series it
     shares the one shuffle by key, and for long ones it is aggregated before they are shuffled.
@@ -276,24 +287,38 @@ def order_series(
     """
     if not spec.keys:
         rows, spec = rows.withColumn(_ONLY_SERIES, F.lit(0)), SeriesSpec((_ONLY_SERIES,), spec.order)
-    keys = list(spec.keys)
-    distinct = deduplicate or (lambda unchanged: unchanged)
-    layout = measure_series(rows, keys, width, balance)
-    # Null keys were just ruled out. Saying so keeps joins from adding filters that defeat shuffle reuse.
-    rows = rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    blocks = None
-    if layout.long_keys is not None:
-        long_rows = materialize(distinct(rows.join(layout.long_keys, keys, "left_semi")))
-        blocks = cut_into_blocks(long_rows, keys, spec.order, layout.block_rows)
-        rows = rows.join(layout.long_keys, keys, "left_anti").selectExpr(*map(quoted, rows.columns))
-    whole = distinct(rows.repartition(layout.partitions, *keys)).withColumn(BLOCK, F.lit(0))
-    return SeriesFrame(spec, layout.partitions, whole, blocks, stored=True)
+    layout = measure_series(rows, spec.keys, width, balance)
+    whole = _ordinary_series(rows, spec, layout, deduplicate)
+    if layout.long is None:
+        return SeriesFrame(spec, layout, whole)
+    long_rows = materialize(deduplicate(layout.long.only(rows))) if deduplicate else layout.long.only(rows)
+    return SeriesFrame(spec, layout, whole, cut_into_blocks(long_rows, spec.keys, spec.order, layout.long), stored=True)
+
+
+def shrunken_series(rows: DataFrame, spec: SeriesSpec, shrink: RowStep) -> SeriesFrame:
+    """Series that are short once ``shrink`` has grouped their rows on the keys and more, such as the day.
+
+    Ordinary series are shuffled once and shrink in place. Long ones shrink before they are gathered.
+    """
+    layout = measure_series(rows, spec.keys)
+    whole = _ordinary_series(rows, spec, layout, shrink)
+    if layout.long:
+        shrunken = shrink(layout.long.only(rows)).repartition(layout.partitions, *spec.keys)
+        whole = whole.unionByName(shrunken.withColumn(BLOCK, F.lit(0)))
+    return SeriesFrame(spec, Layout(layout.partitions), whole)
 
 
 def bounded_series(rows: DataFrame, spec: SeriesSpec) -> SeriesFrame:
     """Series known to be short, such as those with one row per day, which need not be measured."""
-    partitions = task_slots(rows.sparkSession)
-    return SeriesFrame(spec, partitions, rows.repartition(partitions, *spec.keys).withColumn(BLOCK, F.lit(0)))
+    layout = Layout(task_slots(rows.sparkSession))
+    return SeriesFrame(spec, layout, rows.repartition(layout.partitions, *spec.keys).withColumn(BLOCK, F.lit(0)))
+
+
+def _ordinary_series(rows: DataFrame, spec: SeriesSpec, layout: Layout, group: RowStep | None) -> DataFrame:
+    # Measuring ruled out null keys. Saying so keeps joins from adding filters that defeat shuffle reuse.
+    rows = rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in spec.keys))
+    gathered = (layout.long.without(rows) if layout.long else rows).repartition(layout.partitions, *spec.keys)
+    return (group(gathered) if group else gathered).withColumn(BLOCK, F.lit(0))
 
 
 def _window_sql(partition: Sequence[str], order: Sequence[str], reverse: bool) -> str:

@@ -11,21 +11,22 @@ from tidemark.operators.cleaning import (
     DAY_IDS,
     LABEL,
     day_series,
-    fill_gaps,
-    finite_values,
     input_columns,
+    raw_cells,
     raw_series,
     require_label,
     value_columns,
 )
+from tidemark.operators.filling import fill_gaps
 from tidemark.operators.indicators import centered_average
 from tidemark.operators.reshaping import name_list, stack_splits
 from tidemark.operators.seasonal import SeasonalModel
-from tidemark.session import materialize, run_concurrently
+from tidemark.session import materialize, run_concurrently, temporary_tables
 from tidemark.sources.store import Store
 from tidemark.sources.tables import read_splits
 
 
+@temporary_tables()
 def explore(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Publish the profiles and diagnostics as tables, and return their ``summary`` with one row per series."""
     splits, store = read_splits(spark, input_folder), Store(spark, output_folder)
@@ -46,7 +47,7 @@ def explore(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
         "periodogram": lambda: spectrum.periodogram(labels),
         "seasonal_fit": lambda: seasonal.fitted(coefficients),
         "seasonal_forecast": lambda: seasonal.forecast(coefficients),
-        "correlation_matrix": lambda: correlation.correlation_matrix(finite_values(train), columns["train"]),
+        "correlation_matrix": lambda: correlation.correlation_matrix(raw_cells(train), columns["train"]),
         "high_correlation_pairs": lambda: correlation.high_correlations_by_series(raw_series(train), columns["train"]),
     }
 
@@ -57,6 +58,7 @@ def explore(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
     return store.write("summary", _summary(splits, tables))
 
 
+@temporary_tables()
 def prune_collinear(splits: dict[str, DataFrame], store: Store, keep_first: bool = False) -> DataFrame:
     """Publish every split without the inputs that are nearly collinear in training, and return the verdicts.
 
@@ -64,7 +66,7 @@ def prune_collinear(splits: dict[str, DataFrame], store: Store, keep_first: bool
     """
     train = splits["train"]
     columns = value_columns(train)
-    matrix = materialize(correlation.correlation_matrix(finite_values(train), columns))
+    matrix = materialize(correlation.correlation_matrix(raw_cells(train), columns))
     verdicts = store.write("collinear_inputs", correlation.collinear_inputs(matrix, columns, input_columns(train)))
     dropped = [row.feature for row in verdicts.where("dropped_keep_first" if keep_first else "dropped").collect()]
     tables = {name: days.drop(*dropped) for name, days in splits.items()}

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import calendar, dependence, seasonal, spectrum
 from tidemark.operators.binned_lowess import binned_lag_curves
-from tidemark.operators.cleaning import DAY_IDS, LABEL, day_series, fill_gaps, filled_days, input_columns, quote_series
+from tidemark.operators.cleaning import DAY_IDS, LABEL, day_series, input_columns, quote_series
+from tidemark.operators.filling import fill_gaps
 from tidemark.operators.lowess import lowess
 from tidemark.operators.resampling import daily_closes
 from tidemark.operators.reshaping import melt
@@ -64,7 +65,8 @@ def standardized_lag_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def cross_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """A search for leading inputs: each series' label against every input 1 to 6 days earlier."""
     days = read_days(spark, folder)
-    return dependence.cross_correlation(day_series(days), input_columns(days), LABEL)
+    inputs = input_columns(days)
+    return dependence.cross_correlation(day_series(days, [LABEL], inputs), inputs, LABEL)
 
 
 def lowess_lag_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +77,12 @@ def lowess_lag_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def periodogram(spark: SparkSession, folder: str) -> DataFrame:
     """The power spectrum of each series' filled, detrended label."""
-    return spectrum.periodogram(filled_days(read_days(spark, folder), [LABEL]), LABEL).drop("n")
+    return spectrum.periodogram(fill_gaps(_labels(spark, folder), [LABEL]), LABEL).drop("n")
 
 
 def seasonal_design(spark: SparkSession, folder: str) -> DataFrame:
     """Trend, weekly and yearly regressors for each series' days and its next 360, for use in any model."""
-    design = seasonal.seasonal_design(day_series(read_days(spark, folder), []))
+    design = seasonal.seasonal_design(day_series(read_days(spark, folder)))
     return design.select("series_id", "t", "row_id", "dates", "const", *seasonal.TERMS)
 
 

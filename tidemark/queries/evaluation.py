@@ -16,7 +16,7 @@ BLENDED_MODELS = ("3.1", "3.10", "4.0")
 
 def time_series_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' expanding folds: three for tuning and five for evaluation."""
-    return fold_layout(day_series(read_days(spark, folder), []))
+    return fold_layout(day_series(read_days(spark, folder)))
 
 
 def evaluate_folds(spark: SparkSession, folder: str) -> DataFrame:

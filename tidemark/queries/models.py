@@ -107,7 +107,7 @@ def walk_forward_cv(spark: SparkSession, folder: str) -> DataFrame:
     """A linear benchmark's error on five expanding folds, with scaler and weights refitted for each."""
     days = read_days(spark, folder)
     folds = DateFolds.of(days.where(F.col("dates").isNotNull() & finite(LABEL).isNotNull()), EVALUATION_FOLDS)
-    return validation.ridge_walk_forward(causal_days(days), input_columns(days), folds)
+    return validation.ridge_walk_forward(causal_days(days), len(input_columns(days)), folds)
 
 
 def forest_walk_forward(spark: SparkSession, folder: str) -> DataFrame:

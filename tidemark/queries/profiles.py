@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.numeric import finite
 from tidemark.operators import calendar, correlation, profiling
-from tidemark.operators.cleaning import finite_values, input_columns, raw_series, value_columns
-from tidemark.operators.quantiles import describe
+from tidemark.operators.cleaning import input_columns, raw_cells, raw_series, value_columns
+from tidemark.operators.quantiles import describe_distinct
 from tidemark.operators.reshaping import POSITION, union
 from tidemark.plans.exploration import prune_collinear
 from tidemark.sources.store import Store
@@ -41,7 +41,7 @@ def distinct_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
 def describe_series(spark: SparkSession, folder: str) -> DataFrame:
     """Exact statistics of every series' finite prices. A repeated quote counts once; an untimed one counts."""
     quotes = read_table(spark, folder, "quotes").select("quote_id", "series_id", finite("price").alias("x"))
-    return describe(quotes.distinct(), ["series_id"]).withColumnRenamed("n_rows", "n_quotes")
+    return describe_distinct(quotes, ["series_id"]).withColumnRenamed("n_rows", "n_quotes")
 
 
 def train_test_shift(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every pair of training columns, label included, with all series pooled."""
     days = read_days(spark, folder)
-    return correlation.correlation_matrix(finite_values(days), value_columns(days))
+    return correlation.correlation_matrix(raw_cells(days), value_columns(days))
 
 
 def high_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:

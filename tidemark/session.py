@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,16 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
 
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary tables")
+
 
 def build_session(name: str = "tidemark", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution, UTC, stream state off the heap and no web page; ``settings`` win."""
     defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
@@ -59,10 +68,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     Readers of a table can skip columns and rows, and the optimizer learns its true size.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    _temporary.get([]).append((rows.sparkSession, folder))
+    # Measurements rarely repeat, so building dictionaries of them would only slow the write down.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At the end of a block or decorated function, remove the tables that ``materialize`` wrote within it.
+
+    It suits work whose results are all published, and keeps a stream from filling the shared folder.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    token = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for spark, folder in written:
+            file_system, table = locate(spark, folder)
+            file_system.delete(table, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows that are always read whole and must keep their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -80,5 +108,5 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 def run_concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -5,6 +5,7 @@ file exists. Readers see the newest version, so a rerun replaces a result at one
 changes nothing, and no file is ever overwritten or deleted.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,10 +16,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.files import create_empty_file, matching_paths
+from tidemark.files import create_file, matching_paths, read_file
 from tidemark.session import local_table, materialize, run_concurrently, scratch_folder
 
 _MARKER = "_PUBLISHED"
+_MANIFEST = "_periods.json"
 _VERSION = re.compile(rf"(?P<folder>.*/v(?P<number>\d+)-[0-9a-f]+)/{_MARKER}")
 
 
@@ -43,6 +45,9 @@ class Store:
         found = filter(None, map(_VERSION.fullmatch, matching_paths(self.spark, f"{self.root}/{name}/v*/{_MARKER}")))
         return dict(sorted((int(match["number"]), match["folder"]) for match in found))
 
+    def has_version(self, name: str, number: int) -> bool:
+        return bool(matching_paths(self.spark, f"{self.root}/{name}/v{number:06d}-*/{_MARKER}"))
+
     def latest(self, name: str) -> str:
         """The folder of the newest version."""
         versions = self.versions(name)
@@ -57,7 +62,7 @@ class Store:
             number = max(self.versions(name), default=-1) + 1
         folder = f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         yield folder
-        create_empty_file(self.spark, f"{folder}/{_MARKER}")
+        create_file(self.spark, f"{folder}/{_MARKER}")
 
     def write(self, name: str, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Publish a Parquet table and return it as read back."""
@@ -90,7 +95,8 @@ class Store:
 class UpsertTable:
     """A table with one current row per key, partitioned by a calendar ``period`` of its ``time`` column.
 
-    An upsert rewrites only the periods that it touches. A row's time must not change.
+    An upsert rewrites only the periods that it touches, and lists where every period now lies, so that
+    readers need not look into older versions. A row's time must not change.
     """
 
     store: Store
@@ -102,13 +108,12 @@ class UpsertTable:
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or only the periods in which ``like`` has rows."""
-        spark, folders = self.store.spark, {}
-        for version in self.store.versions(self.name).values():
-            folders |= {path.rpartition("=")[2]: path for path in matching_paths(spark, f"{version}/period=*")}
-        if like is not None and folders:
-            periods = {period for (period,) in self._with_period(like).select("period").distinct().collect()}
-            folders = {period: path for period, path in folders.items() if period in periods}
-        return _read_folders(spark, list(folders.values()), self.schema)
+        versions = self._versions_by_period()
+        periods = set(versions)
+        if like is not None and periods:
+            periods &= {period for (period,) in self._with_period(like).select("period").distinct().collect()}
+        folders = [f"{self.store.root}/{self.name}/{versions[period]}/period={period}" for period in sorted(periods)]
+        return _read_folders(self.store.spark, folders, self.schema)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert the rows, replacing stored ones with the same key."""
@@ -120,6 +125,13 @@ class UpsertTable:
         """Make these rows the whole content of the periods that they fall in."""
         with self.store.new_version(self.name, version) as folder:
             self._with_period(rows).hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+            written = [path.rpartition("=")[2] for path in matching_paths(self.store.spark, f"{folder}/period=*")]
+            manifest = self._versions_by_period() | dict.fromkeys(written, folder.rpartition("/")[2])
+            create_file(self.store.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+
+    def _versions_by_period(self) -> dict[str, str]:
+        versions = self.store.versions(self.name)
+        return json.loads(read_file(self.store.spark, f"{versions[max(versions)]}/{_MANIFEST}")) if versions else {}
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("period", F.trunc(F.to_date(self.time), self.period).cast("string"))

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.blocks import join_per_key
 from tidemark.operators.cleaning import QUOTE_COLUMNS, QUOTE_SCHEMA, QUOTES, timed_quotes
@@ -12,8 +13,9 @@ from tidemark.operators.profiling import tail
 from tidemark.operators.reshaping import double_columns
 from tidemark.operators.series import order_series
 from tidemark.operators.smoothing import STANDARD_SPANS, macd
-from tidemark.session import materialize
+from tidemark.session import materialize, temporary_tables
 from tidemark.sources.store import Store, UpsertTable
+from tidemark.streaming.runner import start_stream
 
 _FRAMED = ("lag_1", "roll_mean_5", "rsi_14")
 _SCHEMA = f"{QUOTE_SCHEMA}, {double_columns([*_FRAMED, 'macd'])}, streak bigint, {double_columns(STANDARD_SPANS.state)}"
@@ -30,6 +32,10 @@ class QuoteFeatures:
     store: Store
     period: str = "month"
 
+    def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
+        return start_stream(quotes, self.store, "quote_feed", lambda batch, _: self.apply(batch), every=every)
+
+    @temporary_tables()
     def apply(self, quotes: DataFrame) -> None:
         """Add a batch of quotes. Those already stored are ignored, so applying a batch again changes nothing."""
         arrived = timed_quotes(quotes)

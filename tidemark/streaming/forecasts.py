@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.models.examples import as_vector
 from tidemark.models.stacking import Ensemble
-from tidemark.operators.cleaning import DELIVERIES, FINGERPRINT, LABEL, comparable_rows, fill_gaps
+from tidemark.operators.cleaning import CELLS, DELIVERIES, FINGERPRINT, LABEL, comparable_rows, first_copies
+from tidemark.operators.filling import fill_cells
 from tidemark.operators.profiling import tail
-from tidemark.operators.reshaping import packed, unpacked
 from tidemark.operators.series import order_series
 from tidemark.session import materialize
 from tidemark.sources.store import Store
@@ -21,7 +21,7 @@ _NAME = "live_forecasts"
 _IDENTITY = ["series_id", "id", *FINGERPRINT]
 _FINGERPRINT_SCHEMA = ", ".join(f"{half} bigint" for half in FINGERPRINT)
 _ROWS_SCHEMA = f"row_id bigint, series_id bigint, id date, n_filled int, {LABEL} double, {_FINGERPRINT_SCHEMA}"
-_LATEST_SCHEMA = "row_id bigint, series_id bigint, features array<double>"
+_LATEST_SCHEMA = f"row_id bigint, series_id bigint, {CELLS} array<double>"
 
 
 @dataclass(frozen=True)
@@ -44,19 +44,18 @@ class LiveForecasts:
 
     def at_once(self, days: DataFrame) -> DataFrame:
         """The forecasts that the stream should hold after these rows, computed without it."""
-        return self._forecast(self._filled(_first_copies(self._compact(days)))).drop(*FINGERPRINT)
+        return self._forecast(self._filled(first_copies(self._compact(days)))).drop(*FINGERPRINT)
 
     def _stored(self) -> DataFrame:
         return self.store.read_all(_NAME, _ROWS_SCHEMA, "rows")
 
     def _compact(self, days: DataFrame) -> DataFrame:
-        rows = comparable_rows(days.where("dates IS NOT NULL"), self.inputs, self.inputs)
-        return rows.withColumnRenamed("dates", "id").select("row_id", *_IDENTITY, packed(self.inputs).alias("features"))
+        return comparable_rows(days.where("dates IS NOT NULL"), packed=self.inputs).withColumnRenamed("dates", "id")
 
     def _append(self, days: DataFrame, batch: int) -> None:
         # A repeat has the date of its original, so only the stored rows of these dates need reading.
         seen = self._stored().where(F.col("id").between(*days.agg(F.min("id"), F.max("id")).first()))
-        new = _first_copies(days).join(seen, _IDENTITY, "left_anti")
+        new = first_copies(days).join(seen, _IDENTITY, "left_anti")
         latest = self.store.read_last(_NAME, _LATEST_SCHEMA, "latest")
         filled = materialize(self._filled(new.unionByName(latest, allowMissingColumns=True)))
         parts = {
@@ -66,15 +65,9 @@ class LiveForecasts:
         self.store.write_parts(_NAME, parts, batch)
 
     def _filled(self, rows: DataFrame) -> DataFrame:
-        missing = "size(features) - size(array_compact(features)) AS n_filled"
-        wide = rows.selectExpr("row_id", *_IDENTITY, missing, *unpacked("features", self.inputs))
-        series = fill_gaps(order_series(wide, DELIVERIES, len(self.inputs)), self.inputs, backward=False)
-        return series.rows.select("row_id", *_IDENTITY, "n_filled", packed(self.inputs).alias("features"))
+        counted = rows.withColumn("n_filled", F.expr(f"size({CELLS}) - size(array_remove({CELLS}, double('nan')))"))
+        return fill_cells(order_series(counted, DELIVERIES, len(self.inputs)), backward=False).rows
 
     def _forecast(self, rows: DataFrame) -> DataFrame:
-        predicted = self.ensemble.predict(as_vector(rows, len(self.inputs)))
+        predicted = self.ensemble.predict(as_vector(rows.withColumnRenamed(CELLS, "features"), len(self.inputs)))
         return predicted.selectExpr("row_id", "series_id", "id", "n_filled", f"predicted AS {LABEL}", *FINGERPRINT)
-
-
-def _first_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_IDENTITY).agg(F.min("row_id").alias("row_id"), F.first("features").alias("features"))

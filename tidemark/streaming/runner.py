@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.session import materialize, task_slots
+from tidemark.session import materialize, task_slots, temporary_tables
 from tidemark.sources.store import Store
 
 # A replay has at least so many deliveries, and more if each task would otherwise get more rows than this.
@@ -30,10 +30,11 @@ def start_stream(
     query stops once it has caught up, unless it is to look for more ``every`` so often ("1 minute").
     """
 
+    @temporary_tables()
     def apply_once(rows: DataFrame, batch: int) -> None:
         # Running the batch, and only once, is what commits the state of the operators before it.
         rows = materialize(rows)
-        if batch not in store.versions(name) and not rows.isEmpty():
+        if not store.has_version(name, batch) and not rows.isEmpty():
             apply_batch(rows, batch)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/checkpoints/{name}")

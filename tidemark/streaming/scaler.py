@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.statistics import scale_of
-from tidemark.operators.cleaning import FINGERPRINT, comparable_rows, value_columns
-from tidemark.operators.reshaping import POSITION, melt, name_at, packed
+from tidemark.operators.cleaning import CELLS, FINGERPRINT, comparable_rows, value_columns
+from tidemark.operators.reshaping import POSITION, melt, name_at
 from tidemark.sources.store import Store
 from tidemark.streaming.runner import start_stream
 
@@ -27,12 +27,11 @@ class RunningScaler:
 
     def start(self, days: DataFrame, every: str | None = None) -> StreamingQuery:
         columns, identity = value_columns(days), ["series_id", "dates", *FINGERPRINT]
-        rows = comparable_rows(days.where("dates IS NOT NULL"), columns, columns)
-        distinct = rows.select(*identity, packed(columns).alias("_cells")).dropDuplicates(identity)
-        x, per_column = F.coalesce("x", F.lit(0.0)), melt(distinct, [], columns, "_cells").groupBy(POSITION)
+        distinct = comparable_rows(days.where("dates IS NOT NULL"), packed=columns).dropDuplicates(identity)
+        x, per_column = F.nanvl("x", F.lit(0.0)), melt(distinct, [], columns, CELLS).groupBy(POSITION)
         statistics = per_column.agg(
             F.count("*").alias("n"),
-            F.count_if(F.isnull("x")).alias("n_missing"),
+            F.count_if(F.isnan("x")).alias("n_missing"),
             F.avg(x).alias("mean"),
             scale_of(x).alias("scale"),
         )
