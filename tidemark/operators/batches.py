@@ -13,19 +13,36 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 2**20
 
 
+def group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Where each key begins in rows that are sorted by ``keys``."""
+    changes = np.zeros(len(rows) - 1, dtype=bool)
+    for key in keys:
+        changes |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(np.append(True, changes))
+
+
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
     """Regroup batches that are sorted by ``keys`` into one stream of slices per key."""
+    slices = (
+        batch.slice(start, end - start)
+        for batch in filter(len, batches)
+        for start, end in pairwise([*group_starts(batch, keys), len(batch)])
+    )
+    for _, group in groupby(slices, key=lambda piece: [piece[key][0] for key in keys]):
+        yield group
 
-    def slices() -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            changes = np.zeros(len(batch) - 1, dtype=bool)
-            for key in keys:
-                changes |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
-            for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
-                yield batch.slice(start, end - start)
 
-    for _, group in groupby(slices(), key=lambda piece: [piece[key][0] for key in keys]):
-        yield group
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by ``keys`` so that each holds any number of keys, but all their rows."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_start = group_starts(batch, keys)[-1]
+        if last_start or (waiting and any(waiting[0][key][0] != batch[key][0] for key in keys)):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last_start)])
+            waiting = []
+        waiting.append(batch.slice(last_start))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def rebatched(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:

@@ -197,6 +197,10 @@ class SeriesFrame:
         """Run ``step`` in every task over its ordinary series, each one Arrow table in row order."""
         return self._map(self.whole, self.keys, step, schema)
 
+    def map_many(self, step: BlockStep, schema: StructType | str) -> DataFrame:
+        """Like ``map_whole``, but a table holds many series one after another, which suits a cheap step."""
+        return self._map(self.whole, self.keys, step, schema, singly=False)
+
     def map_split(self, step: BlockStep, schema: StructType | str) -> DataFrame:
         """Run ``step`` in every task over its blocks of long series, each one Arrow table in row order."""
         return self._map(self.split, [*self.keys, BLOCK], step, schema)
@@ -217,9 +221,13 @@ class SeriesFrame:
         """The key columns followed by columns given as DDL text."""
         return batches.schema_with(self.whole, self.keys, further_columns)
 
-    def _map(self, rows: DataFrame, group: list[str], step: BlockStep, schema: StructType | str) -> DataFrame:
+    def _map(
+        self, rows: DataFrame, group: list[str], step: BlockStep, schema: StructType | str, singly: bool = True
+    ) -> DataFrame:
         def over_groups(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return batches.rebatched(step(map(pa.Table.from_batches, batches.groups(incoming, group))))
+            if singly:
+                return batches.rebatched(step(map(pa.Table.from_batches, batches.groups(incoming, group))))
+            return batches.rebatched(step(batches.whole_groups(incoming, group)))
 
         # Spark skips the shuffle and the sort where earlier steps have done them.
         ordered = rows.repartition(self.partitions, *group).sortWithinPartitions(*self.keys, BLOCK, *self.spec.order)

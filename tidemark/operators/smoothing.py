@@ -67,10 +67,19 @@ def macd(
     keys, kept = series.keys, series.whole.columns
     schema = batches.schema_with(series.whole, kept, double_columns(added))
 
-    def extend(block: pa.Table, context: pa.Table) -> pa.Table:
-        result = exponential_averages(batches.to_vector(block[value])[:, None], spans, _start_of(context))
+    def with_averages(rows: pa.Table, result: Averages) -> pa.Table:
         columns = [batches.from_vector(column) for column in (*result, result.fast - result.slow)]
-        return pa.table([*block.select(kept).columns, *columns], names=[*kept, *added])
+        return pa.table([*rows.select(kept).columns, *columns], names=[*kept, *added])
+
+    def extend_series(rows: pa.Table) -> pa.Table:
+        firsts = batches.group_starts(rows, keys)
+        states = rows[START].take(firsts).to_pylist() if START in rows.column_names else [None] * len(firsts)
+        starts = np.array([state or NO_HISTORY for state in states], dtype=np.float64)
+        return with_averages(rows, _averages_of_many(batches.to_vector(rows[value]), firsts, starts, spans))
+
+    def extend_block(block: pa.Table, context: pa.Table) -> list[pa.Table]:
+        values = batches.to_vector(block[value])[:, None]
+        return [with_averages(block, exponential_averages(values, spans, _start_of(context)))]
 
     def summarise(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
         for block in blocks:
@@ -83,13 +92,13 @@ def macd(
         return rows.join(history.select(*keys, F.array(*spans.state).alias(START)), keys, "left")
 
     started = replace(series, whole=with_history(series.whole))
-    whole = started.map_whole(lambda all_series: (extend(rows, rows) for rows in all_series), schema)
+    whole = started.map_many(lambda tables: map(extend_series, tables), schema)
     if series.blocks is None:
         return replace(series, whole=whole)
     series = series.settled()
     effects = series.select(value).map_split(summarise, series.key_schema(f"{BLOCK} int, {EFFECT_SCHEMA}"))
     starts = chain_effects(with_history(effects), keys, spans)
-    blocks = series.map_beside(starts, lambda block, start: [extend(block, start)], schema)
+    blocks = series.map_beside(starts, extend_block, schema)
     return replace(series, whole=whole, blocks=blocks, stored=False)
 
 
@@ -141,6 +150,19 @@ def chain_effects(effects: DataFrame, keys: list[str], spans: Spans = STANDARD_S
     return spread.groupBy(*keys).applyInArrow(chain, schema)
 
 
+def _averages_of_many(values: np.ndarray, firsts: np.ndarray, starts: np.ndarray, spans: Spans) -> Averages:
+    """The averages of series that lie end to end. Those of similar length form the columns of one matrix."""
+    lengths = np.diff(firsts, append=len(values))
+    size_classes, result = np.ceil(np.log2(lengths)), np.empty((len(Averages._fields), len(values)))
+    for size_class in np.unique(size_classes):
+        chosen = size_classes == size_class
+        steps = np.arange(lengths[chosen].max())[:, None]
+        inside, places = steps < lengths[chosen], firsts[chosen] + steps
+        averages = exponential_averages(values.take(places, mode="clip"), spans, Averages(*starts[chosen].T))
+        result[:, places[inside]] = [matrix[inside] for matrix in averages]
+    return Averages(*result)
+
+
 def _newest_weight(span: int) -> float:
     return 2 / (span + 1)
 
