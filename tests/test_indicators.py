@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 
 from tidemark import SeriesSpec, order_series
 from tidemark.operators import indicators
-from tidemark.operators.filling import fill_gaps
+from tidemark.operators.filling import fill_gaps, without_gaps
 from tidemark.operators.frames import recipes
-from tidemark.operators.matrix_indicators import indicator_matrices, without_gaps
+from tidemark.operators.matrix_indicators import indicator_matrices
 from tidemark.operators.smoothing import Spans, exponential_averages, macd
 
 RISE_AND_FALL = [1, 2, 3, 4, 4, 3, 2, 1]

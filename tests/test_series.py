@@ -1,14 +1,19 @@
 """Long series are cut into even blocks, and every operation sees across the cuts."""
 
+import re
+
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, plan_of
 from tidemark import SeriesSpec, order_series
 from tidemark.operators import indicators
 from tidemark.operators.blocks import BLOCK, SAMPLES_PER_BLOCK, join_per_key
-from tidemark.queries import diagnostics, features
+from tidemark.operators.cleaning import quote_series
+from tidemark.queries import diagnostics, features, profiles
 from tidemark.queries import indicators as indicator_queries
+from tidemark.sources.tables import read_table
 
 SPEC = SeriesSpec(("key",), ("time", "id"))
 
@@ -60,6 +65,25 @@ def test_an_indicator_of_an_indicator_sees_across_blocks(spark, request):
     assert_same(stacked(), expected)
 
 
+@pytest.mark.usefixtures("split_series")
+def test_too_many_long_series_to_list_give_the_same_results(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.blocks.MOST_LISTED_SERIES", 3)
+    rows, own = skewed(spark, 12_000), Window.partitionBy("key")
+    series = order_series(rows, SPEC)
+    assert not series.layout.long.are_few
+    expected = rows.withColumns({"so_far": F.sum("x").over(own.orderBy(*SPEC.order)), "n": F.count("*").over(own)})
+    actual = series.running_sum({"so_far": "x"}).with_totals(n=F.count("*")).rows
+    assert_same(actual.select(*expected.columns), expected)
+
+
+@pytest.mark.usefixtures("split_series")
+def test_a_few_long_series_are_set_aside_in_the_scan(spark, odd_tables):
+    quotes = read_table(spark, odd_tables, "quotes").where("series_id NOT BETWEEN 2 AND 4")
+    plan = plan_of(quote_series(quotes).whole)
+    assert "Join" not in plan
+    assert re.search(r"NOT \(series_id#\d+L = 1\)", plan)
+
+
 def test_a_join_per_key_keeps_the_rows_of_hot_and_ordinary_keys(spark, either_layout):
     rows, names = skewed(spark, 900), spark.range(20).selectExpr("id AS key", "string(id) AS name")
     assert_same(join_per_key(rows, names, ["key"]), rows.join(names, "key"))
@@ -72,6 +96,9 @@ def test_a_join_per_key_keeps_the_rows_of_hot_and_ordinary_keys(spark, either_la
         indicator_queries.macd,
         indicator_queries.volatility,
         indicator_queries.fill_quote_gaps,
+        indicator_queries.series_head,
+        indicator_queries.daily_technical_indicators,
+        profiles.describe_series,
         diagnostics.linear_trend,
         diagnostics.partial_autocorrelation,
         diagnostics.cross_correlation,

@@ -1,10 +1,12 @@
 """Intermediate results go to the folder that the cluster shares."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
-from tidemark.session import materialize, run_concurrently, shared_folder
+from tidemark.files import path_exists
+from tidemark.session import materialize, run_concurrently, shared_folder, temporary_tables
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -13,6 +15,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_only_the_tables_written_within_a_block_are_removed_at_its_end(spark):
+    kept = materialize(spark.range(3))
+    with temporary_tables():
+        temporary = [materialize(kept), *run_concurrently(spark, [partial(materialize, kept)])]
+        files = [file for table in temporary for file in table.inputFiles()]
+        assert all(path_exists(spark, file) for file in files)
+    assert not any(path_exists(spark, file) for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=r"spark\.checkpoint\.dir"):

@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests import made_up
 from tests.helpers import assert_same, kept_days, run_sql
@@ -72,6 +73,29 @@ def test_quotes_that_arrive_very_late_revise_the_stored_features(spark, odd_tabl
     assert len(store.versions("quote_features")) == 3
 
 
+def test_old_periods_are_opened_only_for_a_late_quote_after_a_quiet_spell(spark, store, tmp_path, monkeypatch):
+    times = [*pd.date_range("2020-01-01", periods=30), *pd.date_range("2024-01-02", periods=20)]
+    times = [time.to_pydatetime() for time in (*times, pd.Timestamp("2024-01-03"))]
+    rows = [(number, 1, time, time, number * 7 % 11 + 1.0) for number, time in enumerate(times)]
+    quotes = made_up.table("quote_id long, series_id long, quoted_at time, received_at time, price double", rows)
+    folder, features = made_up.write_tables(tmp_path, {"quotes": quotes}), QuoteFeatures(store)
+    opened, read_parquet = [], DataFrameReader.parquet
+
+    def recording(reader, *paths):
+        opened.extend(paths)
+        return read_parquet(reader, *paths)
+
+    def opens_first_period(batch: str) -> bool:
+        opened.clear()
+        features.apply(read_table(spark, folder, "quotes").where(batch))
+        return any(path.endswith("period=2020-01-01") for path in opened)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    batches = ("quote_id < 30", "quote_id BETWEEN 30 AND 49", "quote_id = 50")
+    assert list(map(opens_first_period, batches)) == [False, False, True]
+    assert_same(features.read(), run_sql(streams_sql.INCREMENTAL_FEATURE_UPSERT, folder))
+
+
 def test_live_forecasts_fill_from_earlier_arrivals(spark, odd_tables, store, split_series):
     settings = Budget(most_trees={learner.name: 1 for learner in LEARNERS}).standard_settings()
     ensemble = fit_ensemble(filled_examples(read_days(spark, odd_tables)), settings)

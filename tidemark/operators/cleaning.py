@@ -45,6 +45,12 @@ def require_label(days: DataFrame) -> DataFrame:
     return days
 
 
+def as_cells(columns: Sequence[str], name: str = CELLS) -> Column:
+    """Numeric columns as one array with NaN for all that is not finite. Unlike null, NaN counts in a hash."""
+    cells = ", ".join(finite_sql(column, otherwise="double('nan')") for column in columns)
+    return F.expr(f"cast(array({cells}) AS array<double>)").alias(name)
+
+
 def comparable_rows(days: DataFrame, columns: Sequence[str] = (), packed: Sequence[str] | None = None) -> DataFrame:
     """The ids, the finite ``columns``, any ``packed`` ones as ``CELLS``, and a 128-bit fingerprint.
 
@@ -52,10 +58,10 @@ def comparable_rows(days: DataFrame, columns: Sequence[str] = (), packed: Sequen
     without comparing wide rows, and without shuffling the columns that it does not need.
     """
     others = [name for name in value_columns(days) if name not in (*columns, *(packed or ()))]
-    arrays = [f"{_finite_array(packed or ())} AS {CELLS}", f"{_finite_array(others)} AS _others"]
+    kept = [F.expr(finite_sql(name)).alias(name) for name in columns]
     halves = {name: F.xxhash64(F.lit(seed), CELLS, "_others") for seed, name in enumerate(FINGERPRINT)}
-    rows = days.selectExpr(*DAY_IDS, *_finite_columns(columns), *arrays).withColumns(halves).drop("_others")
-    return rows.drop(CELLS) if packed is None else rows
+    rows = days.select(*DAY_IDS, *kept, as_cells(packed or ()), as_cells(others, "_others")).withColumns(halves)
+    return rows.drop("_others", CELLS) if packed is None else rows.drop("_others")
 
 
 def first_copies(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -78,14 +84,10 @@ def day_series(
     return order_series(rows, DAYS, width, lambda repeated: first_copies(repeated).drop(*FINGERPRINT))
 
 
-def raw_cells(days: DataFrame) -> DataFrame:
-    """Every row, repeated and undated ones included, with its ``value_columns`` as ``CELLS``."""
-    return days.selectExpr(*DAY_IDS, f"{_finite_array(value_columns(days))} AS {CELLS}")
-
-
 def raw_series(days: DataFrame) -> SeriesFrame:
-    """``raw_cells`` by series in delivery order."""
-    return order_series(raw_cells(days), DELIVERIES, len(value_columns(days)))
+    """Every row, repeated and undated ones included, in delivery order and with its values as ``CELLS``."""
+    columns = value_columns(days)
+    return order_series(days.select(*DAY_IDS, as_cells(columns)), DELIVERIES, len(columns))
 
 
 def index_days(days: DataFrame) -> DataFrame:
@@ -107,13 +109,3 @@ def timed_quotes(quotes: DataFrame) -> DataFrame:
 def quote_series(quotes: DataFrame) -> SeriesFrame:
     """The timed quotes without repeats, in order of time and then of ``quote_id``."""
     return order_series(timed_quotes(quotes), QUOTES, deduplicate=lambda repeated: repeated.distinct())
-
-
-def _finite_columns(columns: Sequence[str]) -> list[str]:
-    return [f"{finite_sql(name)} AS {quoted(name)}" for name in columns]
-
-
-def _finite_array(columns: Sequence[str]) -> str:
-    # A hash skips nulls, whereas NaN holds the place of a missing cell.
-    cells = ", ".join(finite_sql(name, otherwise="double('nan')") for name in columns)
-    return f"cast(array({cells}) AS array<double>)"

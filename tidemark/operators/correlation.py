@@ -1,4 +1,4 @@
-"""Correlations between columns, and pruning of the nearly collinear ones. Rows hold them as ``CELLS``."""
+"""Correlations between columns, and pruning of the nearly collinear ones. Only finite values count."""
 
 from collections.abc import Iterator, Sequence
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import rounded
 from tidemark.functions.statistics import correlation_from_sums
 from tidemark.operators import batches
-from tidemark.operators.cleaning import CELLS
+from tidemark.operators.cleaning import CELLS, as_cells
 from tidemark.operators.pair_sums import PAIR_SUMS_DDL, PairSums, all_pair_sums
 from tidemark.operators.reshaping import POSITION, name_at, name_list, name_table
 from tidemark.operators.series import SeriesFrame
@@ -22,7 +22,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``r`` for every ordered pair ``col_a``, ``col_b``, over the rows where both are present."""
     # A row without values counts for no pair, but gives an empty table its full matrix.
     blank = rows.sparkSession.range(1, numPartitions=1).select(F.array_repeat(F.lit(np.nan), len(columns)))
-    return _named_correlations(all_pair_sums(rows.select(CELLS).union(blank), [], len(columns)), [], columns)
+    sums = all_pair_sums(rows.select(as_cells(columns)).union(blank), [], len(columns))
+    return _named_correlations(sums, [], columns)
 
 
 def high_correlations(matrix: DataFrame, threshold: float = HIGH_CORRELATION) -> DataFrame:
@@ -34,7 +35,7 @@ def high_correlations(matrix: DataFrame, threshold: float = HIGH_CORRELATION) ->
 def high_correlations_by_series(
     series: SeriesFrame, columns: Sequence[str], threshold: float = HIGH_CORRELATION
 ) -> DataFrame:
-    """``high_correlations`` within each series. An ordinary series sheds its weak pairs in its task."""
+    """``high_correlations`` of the ``CELLS`` within each series. An ordinary one sheds its weak pairs in its task."""
     keys, width = series.keys, len(columns)
 
     def strong_pairs(all_series: Iterator[pa.Table]) -> Iterator[pa.Table]:

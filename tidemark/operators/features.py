@@ -77,9 +77,12 @@ def feature_vectors(days: DataFrame, names: Sequence[str], backward: bool = True
 def binned_feature_vectors(days: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     """``feature_vectors`` that hold, in one byte per feature, how many of its ``edges`` the value exceeds.
 
-    Trees split only between bins, so they need no more than this eighth of the data.
+    Trees split only between bins, so they need no more than this eighth of the data. The lowest edge
+    counts as exceeded once it is reached, which sets rare values apart on both sides of a dominant one.
     """
-    return _vectors(days, list(edges), True, np.array(list(edges.values())))
+    bounds = np.array(list(edges.values()), dtype=np.float64)
+    bounds[:, 0] = np.nextafter(bounds[:, 0], -np.inf)
+    return _vectors(days, list(edges), backward=True, edges=bounds)
 
 
 def feature_columns(days: DataFrame, names: Sequence[str]) -> DataFrame:

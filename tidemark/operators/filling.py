@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.numeric import quoted
 from tidemark.operators import batches
 from tidemark.operators.blocks import BLOCK
 from tidemark.operators.cleaning import CELLS, day_series
@@ -25,12 +26,13 @@ _MatrixStep = Callable[[np.ndarray, np.ndarray | float, np.ndarray], dict[str, n
 
 
 def fill_gaps(series: SeriesFrame, columns: Sequence[str], backward: bool = True) -> SeriesFrame:
-    """Fill the nulls of a few columns."""
-    in_place = {name: name for name in columns}
-    series = series.carry_forward(in_place)
+    """Fill the nulls of a few columns. Only a leading gap is filled backward, so nothing is sorted in reverse."""
+    series, place = series.carry_forward({name: name for name in columns}), F.struct(*series.spec.order)
     if backward:
-        series = series.carry_backward(in_place)
-    return series.with_columns({name: F.coalesce(name, F.lit(0.0)) for name in columns})
+        firsts = {f"_first_{name}": F.min_by(name, F.when(F.isnotnull(name), place)) for name in columns}
+        leading = {name: f"coalesce({quoted(name)}, {quoted(f'_first_{name}')})" for name in columns}
+        series = series.with_totals(**firsts).with_sql(leading).drop(*firsts)
+    return series.with_sql({name: f"coalesce({quoted(name)}, 0)" for name in columns})
 
 
 def fill_cells(series: SeriesFrame, backward: bool = True) -> SeriesFrame:

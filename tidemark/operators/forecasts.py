@@ -5,12 +5,13 @@ series, however often its days were sent.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import finite, total
-from tidemark.functions.statistics import mean_squared_error
+from tidemark.functions.statistics import correlation, mean_squared_error
 from tidemark.operators.cleaning import LABEL, require_label
 from tidemark.operators.folds import EVALUATION_FOLDS, fold_of
 from tidemark.operators.regression import ridge_blend
@@ -56,6 +57,24 @@ def blend_weights(submissions: DataFrame, days: DataFrame, tags: Sequence[str])
     return weights.selectExpr("series_id", "feature AS model_tag", "n AS n_days", "x AS weight")
 
 
+def agreement(submissions: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """Per series and two of the given models, how alike they forecast the ``n_days`` that all of them cover.
+
+    ``r`` is their correlation; ``mean_gap`` and ``rms_gap`` measure the first forecast less the second.
+    """
+    pairs = [
+        F.struct(F.lit(one).alias("model_a"), F.lit(other).alias("model_b"), F.col(a).alias("a"), F.col(b).alias("b"))
+        for (one, a), (other, b) in combinations(zip(tags, _forecast_columns(tags), strict=True), 2)
+    ]
+    compared = _side_by_side(submissions, tags).select("series_id", F.inline(F.array(*pairs)))
+    return compared.groupBy("series_id", "model_a", "model_b").agg(
+        F.count("*").alias("n_days"),
+        correlation("a", "b").alias("r"),
+        F.avg(F.col("a") - F.col("b")).alias("mean_gap"),
+        F.sqrt(mean_squared_error("a", "b")).alias("rms_gap"),
+    )
+
+
 def blended_forecasts(submissions: DataFrame, days: DataFrame, tags: Sequence[str]) -> DataFrame:
     """One blend, fitted on all labelled days, applied to the unlabelled ones; null if nothing is labelled."""
     columns = _forecast_columns(tags)

@@ -2,15 +2,18 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import finite
 from tidemark.functions.statistics import scale_of
-from tidemark.operators.quantiles import QUARTILES, describe
+from tidemark.operators.blocks import measure_series
+from tidemark.operators.quantiles import QUARTILES, describe_counts
 from tidemark.operators.reshaping import POSITION, melt, name_at, name_table, packed, stack_splits, union
 from tidemark.operators.series import SeriesSpec
+from tidemark.session import materialize
 
 # Sketch sizes. The standard error is about 0.0001 of the ranks for quantiles (KLL) and 0.8% for counts (HLL).
 QUANTILE_SKETCH_SIZE = 12_000
@@ -22,9 +25,14 @@ _COLUMNS_AT_ONCE = 96
 
 
 def head(rows: DataFrame, spec: SeriesSpec, count: int = 5) -> DataFrame:
-    """The first rows of each series with their ``row_index``. Tasks drop the others before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(*spec.keys).orderBy(*spec.order))
-    first = rows.withColumn("_rank", rank).where(F.col("_rank") <= count)
+    """The first distinct rows of each series with their ``row_index``. Tasks drop the others before the shuffle.
+
+    Copies share a rank and would all pass, so the long series, which may hold any number, shed theirs first.
+    """
+    if long := measure_series(rows, spec.keys).long:
+        rows = long.without(rows).union(long.only(rows).distinct())
+    rank = F.dense_rank().over(Window.partitionBy(*spec.keys).orderBy(*spec.order))
+    first = rows.withColumn("_rank", rank).where(F.col("_rank") <= count).distinct()
     return first.withColumn("row_index", F.col("_rank") - 1).drop("_rank")
 
 
@@ -50,13 +58,44 @@ def missing_cells(splits: dict[str, DataFrame], columns: dict[str, Sequence[str]
     )
 
 
-def describe_columns(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
-    """The exact count, mean, sample deviation, range and quartiles of each column's finite values."""
-    cells = _cells(splits, columns).withColumn("x", finite("x"))
-    summary = describe(cells, [POSITION, "split"]).withColumn("split", name_at(list(splits), "split"))
-    every_column = stack_splits(dict.fromkeys(splits, name_table(cells.sparkSession, columns)))
-    described = every_column.join(summary, ["split", POSITION], "left").drop(POSITION, "n_rows", "n_distinct")
-    return described.fillna({"n": 0})
+@dataclass(frozen=True)
+class ValueCounts:
+    """How often each value ``x`` occurs in each column of each split. Null and NaN are not values."""
+
+    splits: dict[str, DataFrame]
+    columns: Sequence[str]
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, splits: dict[str, DataFrame], columns: Sequence[str]) -> "ValueCounts":
+        values = packed(columns).alias("_row")
+        # A split's number groups faster than its name.
+        rows = union(rows.select(F.lit(number).alias("split"), values) for number, rows in enumerate(splits.values()))
+        cells = melt(rows, ["split"], columns, "_row").where(F.col("x").isNotNull() & ~F.isnan("x"))
+        return cls(splits, columns, cells.groupBy("split", POSITION, "x").count())
+
+    def materialized(self) -> "ValueCounts":
+        """The same counts, stored. ``describe`` reads them several times."""
+        return replace(self, counts=materialize(self.counts))
+
+    def describe(self) -> DataFrame:
+        """The exact count, mean, sample deviation, range and quartiles of each column's finite values."""
+        summary = describe_counts(self.counts.where(finite("x").isNotNull()), [POSITION, "split"])
+        named = summary.withColumn("split", name_at(list(self.splits), "split")).drop("n_rows", "n_distinct")
+        every_column = stack_splits(dict.fromkeys(self.splits, self._names))
+        return every_column.join(named, ["split", POSITION], "left").drop(POSITION).fillna({"n": 0})
+
+    def distinct(self) -> DataFrame:
+        """Each column's type in the first split and its exact ``<split>_distinct``."""
+        first, split = next(iter(self.splits.values())), F.col("split")
+        counts = [F.count_if(split == number).alias(f"{name}_distinct") for number, name in enumerate(self.splits)]
+        types = [first.schema[name].dataType.simpleString() for name in self.columns]
+        named = self._names.withColumn("column_type", name_at(types))
+        return named.join(self.counts.groupBy(POSITION).agg(*counts), POSITION, "left").drop(POSITION).fillna(0)
+
+    @property
+    def _names(self) -> DataFrame:
+        return name_table(self.counts.sparkSession, self.columns)
 
 
 def describe_columns_approx(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
@@ -72,16 +111,6 @@ def describe_columns_approx(splits: dict[str, DataFrame], columns: Sequence[str]
     return per_column.selectExpr("split", "feature", "coalesce(n, 0) AS n", "mean", "min", *quartiles, "max")
 
 
-def distinct_counts(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
-    """Each column's type in the first split and its exact ``<split>_distinct``. Null and NaN are not values."""
-    first = next(iter(splits.values()))
-    values = _cells(splits, columns).where(F.col("x").isNotNull() & ~F.isnan("x")).distinct()
-    counts = [F.count_if(F.col("split") == number).alias(f"{name}_distinct") for number, name in enumerate(splits)]
-    types = [first.schema[name].dataType.simpleString() for name in columns]
-    named = name_table(first.sparkSession, columns).withColumn("column_type", name_at(types))
-    return named.join(values.groupBy(POSITION).agg(*counts), POSITION, "left").drop(POSITION).fillna(0)
-
-
 def distinct_counts_approx(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """HyperLogLog estimates per split, and ``all_distinct`` from the union of the same sketches."""
     value = F.when(F.col("x").isNotNull() & ~F.isnan("x"), F.xxhash64(F.col("x") + 0.0))
@@ -109,13 +138,6 @@ def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]
     )
 
 
-def _cells(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
-    """Every cell ``x`` with its position and its split's number, which groups faster than a name."""
-    values = packed(columns).alias("_row")
-    rows = union(rows.select(F.lit(number).alias("split"), values) for number, rows in enumerate(splits.values()))
-    return melt(rows, ["split"], columns, "_row").drop("feature")
-
-
 def _per_column(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregates of each column's cells ``x``, with the column's position and name."""
     slices = [

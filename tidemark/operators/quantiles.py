@@ -23,8 +23,13 @@ def describe(
 
     Values are finite or null. They are counted before any shuffle, which suits a few large groups.
     """
-    counts = materialize(rows.groupBy(*keys, _sortable(value)).count())
-    return _summary(order_series(counts, SeriesSpec(tuple(keys), ("_sorted",))), quantiles)
+    return describe_counts(materialize(rows.groupBy(*keys, F.col(value).alias("x")).count()), keys, quantiles)
+
+
+def describe_counts(counts: DataFrame, keys: Sequence[str], quantiles: dict[str, float] = QUARTILES) -> DataFrame:
+    """``describe`` from the ``count`` of each value ``x`` in each group."""
+    sortable = counts.select(*keys, _sortable("x"), "count")
+    return _summary(order_series(sortable, SeriesSpec(tuple(keys), ("_sorted",))), quantiles)
 
 
 def describe_distinct(rows: DataFrame, keys: Sequence[str], value: str = "x") -> DataFrame:

@@ -26,8 +26,9 @@ def latest_indicators(series: SeriesFrame) -> DataFrame:
     Only the averages and the last known price need the whole history. The frames are computed on the
     one month of rows that they can see.
     """
-    series = series.carry_backward({"_ahead": "x"}).where(F.col("_ahead").isNotNull()).drop("_ahead")
-    recent = tail(macd(series.carry_forward({"_known": "x"})).rows, series.spec, _MONTH_ROWS + 1)
+    place = F.struct(*series.spec.order)
+    series = series.carry_forward({"_known": "x"}).with_totals(_last=F.max(F.when(F.isnotnull("x"), place)))
+    recent = tail(macd(series.where(place <= F.col("_last")).drop("_last")).rows, series.spec, _MONTH_ROWS + 1)
     month = indicators.volatility(bounded_series(recent, series.spec), [_MONTH_ROWS], "_known")
     month = indicators.zscores(indicators.bollinger_bands(indicators.rsi(month)), [_MONTH_ROWS])
     x, upper, lower = F.col("x"), F.col("bb_upper"), F.col("bb_lower")

@@ -108,8 +108,8 @@ class SeriesFrame:
         return series.transform(lambda rows: rows.withColumns(columns))
 
     def with_sql(self, columns: dict[str, str]) -> SeriesFrame:
-        """``with_columns`` for row-wise SQL text."""
-        return self._own_rows().transform(lambda rows: _with_sql(rows, columns))
+        """``with_columns`` for SQL text that looks at one row only, and so is cheap to repeat."""
+        return replace(self._own_rows().transform(lambda rows: _with_sql(rows, columns)), stored=self.stored)
 
     def drop(self, *names: str) -> SeriesFrame:
         return replace(self.transform(lambda rows: rows.drop(*names)), stored=self.stored)
@@ -120,7 +120,7 @@ class SeriesFrame:
 
     def where(self, condition: Column) -> SeriesFrame:
         """Keep a leading or trailing stretch of each series. Holes would leave blocks too short to lend rows."""
-        return self._own_rows().transform(lambda rows: rows.where(condition))
+        return replace(self._own_rows().transform(lambda rows: rows.where(condition)), stored=self.stored)
 
     def long_series(self) -> SeriesFrame:
         """Only the series that are split into blocks."""
@@ -148,7 +148,8 @@ class SeriesFrame:
         for count, direction in ((back, 1), (ahead, -1)):
             if count:
                 blocks = blocks.unionByName(self._lent_rows(own, count, direction))
-        return replace(self, blocks=blocks, overlap=_Overlap(back, ahead, frozenset(own.columns)), stored=False)
+        overlap = _Overlap(back, ahead, frozenset(own.columns))
+        return replace(self, blocks=self._by_block(blocks), overlap=overlap, stored=False)
 
     def running_sum(self, sums: dict[str, str], within: Sequence[str] = ()) -> SeriesFrame:
         """Add running totals of SQL expressions, kept apart for each value of the ``within`` columns."""
@@ -233,6 +234,10 @@ class SeriesFrame:
         ordered = rows.repartition(self.partitions, *group).sortWithinPartitions(*self.keys, BLOCK, *self.spec.order)
         return ordered.mapInArrow(over_groups, schema)
 
+    def _by_block(self, blocks: DataFrame) -> DataFrame:
+        """Narrow rows cost more time than bytes, so adaptive execution must not merge their partitions."""
+        return blocks.repartition(self.partitions, *self.keys, BLOCK)
+
     def _own_rows(self) -> SeriesFrame:
         return replace(self, blocks=self.split, overlap=None)
 
@@ -267,7 +272,8 @@ class SeriesFrame:
         if self.blocks is None:
             return replace(self, whole=whole)
 
-        local = materialize(_with_sql(self.split, running | {"_is_end": f"lead(false, 1, true) OVER ({in_block})"}))
+        is_end = f"lead(false, 1, true) OVER ({in_block})"
+        local = materialize(_with_sql(self._by_block(self.split), running | {"_is_end": is_end}))
         earlier_blocks = f"{_window_sql(group, [BLOCK], reverse)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         earlier = {name: quoted(f"_earlier_{name}") for name in inputs}
         carried = local.where("_is_end").selectExpr(

@@ -1,21 +1,38 @@
 """The power spectrum of detrended series, and their strongest cycles."""
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.numeric import flag, total
 from tidemark.operators import batches
 from tidemark.operators.dependence import linear_trend
+from tidemark.operators.reshaping import name_at
 from tidemark.operators.series import SeriesFrame
 
 ROWS_PER_YEAR = 365
+BUSINESS_DAYS_PER_YEAR = 261
 
 # Powers up to this are what floating point leaves of a flat or straight series.
 NOISE_POWER = 1e-12
 
+# The cycles that have a name, in cycles per year.
+NAMED_CYCLES = {
+    "annual": 1,
+    "semiannual": 2,
+    "quarterly": 4,
+    "bimonthly": 6,
+    "monthly": 12,
+    "biweekly": 26,
+    "weekly": 52,
+    "semiweekly": 104,
+}
+
 # A lane step maps (series length, lane number, the lane's values) to the lane's new values.
 LaneStep = Callable[[int, int, np.ndarray], np.ndarray]
 
@@ -50,6 +67,18 @@ def strongest_cycles(spectrum: DataFrame, keys: list[str], count: int) -> DataFr
     return real_cycles.withColumn("peak_rank", rank).where(F.col("peak_rank") <= count)
 
 
+def power_by_named_cycle(spectrum: DataFrame, keys: list[str]) -> DataFrame:
+    """Per series and named ``cycle``, the ``power`` of the frequencies nearest to it on a logarithmic scale.
+
+    ``variance_share`` is its part of the series' total, and null for a flat or straight series.
+    """
+    passed = [flag(F.col("frequency") > math.sqrt(low * high)) for low, high in pairwise(NAMED_CYCLES.values())]
+    bands = spectrum.where("k > 0").groupBy(*keys, name_at(list(NAMED_CYCLES), total(passed)).alias("cycle"))
+    variance = F.sum("power").over(Window.partitionBy(*keys))
+    powers = bands.agg(F.count("*").alias("n_frequencies"), F.sum("power").alias("power"))
+    return powers.withColumn("variance_share", F.when(variance > NOISE_POWER, F.try_divide("power", variance)))
+
+
 def _energies_of_long_series(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The exact squared Fourier coefficients of series that no task could hold.
 

@@ -12,7 +12,6 @@ from tidemark.operators.cleaning import (
     LABEL,
     day_series,
     input_columns,
-    raw_cells,
     raw_series,
     require_label,
     value_columns,
@@ -34,12 +33,13 @@ def explore(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
     inputs, columns = input_columns(train), {name: value_columns(days) for name, days in splits.items()}
     labels = fill_gaps(day_series(train, [LABEL]).with_columns({"x": F.col(LABEL)}), ["x"]).materialized()
     seasonal = SeasonalModel.of(labels, LABEL)
-    coefficients = materialize(seasonal.coefficients())
+    shared = [partial(materialize, seasonal.coefficients()), profiling.ValueCounts.of(splits, inputs).materialized]
+    coefficients, values = run_concurrently(spark, shared)
     trend_columns = [*DAY_IDS, "x", "slope", "intercept", "trend", "moving_average"]
     builders = {
         "missing_cells": lambda: profiling.missing_cells(splits, columns),
-        "column_statistics": lambda: profiling.describe_columns(splits, inputs),
-        "distinct_counts": lambda: profiling.distinct_counts(splits, inputs),
+        "column_statistics": values.describe,
+        "distinct_counts": values.distinct,
         "trend": lambda: centered_average(dependence.linear_trend(labels)).rows.select(*trend_columns),
         "lag_lines": lambda: dependence.lag_regression(labels),
         "autocorrelation": lambda: dependence.autocorrelation(labels),
@@ -47,7 +47,7 @@ def explore(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
         "periodogram": lambda: spectrum.periodogram(labels),
         "seasonal_fit": lambda: seasonal.fitted(coefficients),
         "seasonal_forecast": lambda: seasonal.forecast(coefficients),
-        "correlation_matrix": lambda: correlation.correlation_matrix(raw_cells(train), columns["train"]),
+        "correlation_matrix": lambda: correlation.correlation_matrix(train, columns["train"]),
         "high_correlation_pairs": lambda: correlation.high_correlations_by_series(raw_series(train), columns["train"]),
     }
 
@@ -66,7 +66,7 @@ def prune_collinear(splits: dict[str, DataFrame], store: Store, keep_first: bool
     """
     train = splits["train"]
     columns = value_columns(train)
-    matrix = materialize(correlation.correlation_matrix(raw_cells(train), columns))
+    matrix = materialize(correlation.correlation_matrix(train, columns))
     verdicts = store.write("collinear_inputs", correlation.collinear_inputs(matrix, columns, input_columns(train)))
     dropped = [row.feature for row in verdicts.where("dropped_keep_first" if keep_first else "dropped").collect()]
     tables = {name: days.drop(*dropped) for name, days in splits.items()}

@@ -80,6 +80,12 @@ def periodogram(spark: SparkSession, folder: str) -> DataFrame:
     return spectrum.periodogram(fill_gaps(_labels(spark, folder), [LABEL]), LABEL).drop("n")
 
 
+def cycle_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """How each label's variance divides among yearly to twice-weekly cycles, to choose the seasonal terms."""
+    powers = spectrum.periodogram(fill_gaps(_labels(spark, folder), [LABEL]), LABEL, spectrum.BUSINESS_DAYS_PER_YEAR)
+    return spectrum.power_by_named_cycle(powers, ["series_id"])
+
+
 def seasonal_design(spark: SparkSession, folder: str) -> DataFrame:
     """Trend, weekly and yearly regressors for each series' days and its next 360, for use in any model."""
     design = seasonal.seasonal_design(day_series(read_days(spark, folder)))

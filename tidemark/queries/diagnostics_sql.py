@@ -82,6 +82,18 @@ points AS (SELECT series_id AS s, t, x FROM filled WHERE split = 'train' AND fea
 SELECT s AS series_id, k, frequency, power FROM spectrum
 """
 
+CYCLE_BANDS = f"""
+WITH named AS (
+    SELECT *, [abs(ln(frequency / 365 * 261 / yearly)) FOR yearly IN [1, 2, 4, 6, 12, 26, 52, 104]] AS distances,
+        ['annual', 'semiannual', 'quarterly', 'bimonthly', 'monthly', 'biweekly', 'weekly', 'semiweekly']
+            [list_position(distances, list_min(distances))] AS cycle
+    FROM ({PERIODOGRAM}) WHERE k > 0
+),
+bands AS (SELECT series_id, cycle, count(*) AS n_frequencies, sum(power) AS power FROM named GROUP BY ALL)
+SELECT *, CASE WHEN sum(power) OVER w > 1e-12 THEN power / sum(power) OVER w END AS variance_share
+FROM bands WINDOW w AS (PARTITION BY series_id)
+"""
+
 SEASONAL_DESIGN = f"""
 WITH {DAYS},
 ahead AS (

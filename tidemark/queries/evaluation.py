@@ -26,6 +26,11 @@ def evaluate_folds(spark: SparkSession, folder: str) -> DataFrame:
     return errors
 
 
+def forecast_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike the three blended models forecast each series. Models that agree gain little from a blend."""
+    return forecasts.agreement(read_table(spark, folder, "submissions"), BLENDED_MODELS)
+
+
 def ridge_blend(spark: SparkSession, folder: str) -> DataFrame:
     """The weights that best blend three submitted models, for each series on its own."""
     return forecasts.blend_weights(*_submissions_and_days(spark, folder), BLENDED_MODELS)
@@ -49,6 +54,11 @@ def best_trial(spark: SparkSession, folder: str) -> DataFrame:
     return Store.scratch(spark, "trials").write("best_settings", best)
 
 
+def search_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The lowest error after each logged trial, which shows how many trials a search really needs."""
+    return run_logs.search_progress(read_table(spark, folder, "run_log"))
+
+
 def fold_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The mean and spread of each run's logged fold errors, also recorded as metrics."""
     errors = materialize(run_logs.logged_fold_errors(read_table(spark, folder, "run_log")))

@@ -1,7 +1,7 @@
 """The queries of ``evaluation`` in DuckDB SQL."""
 
 from tidemark.operators.regression import RIDGE_ALPHA
-from tidemark.queries.shared_sql import DAYS, scale
+from tidemark.queries.shared_sql import DAYS, pearson, scale
 
 TIME_SERIES_SPLIT = f"""
 WITH {DAYS},
@@ -68,6 +68,18 @@ SELECT *, avg(mse) OVER w AS mean_mse, stddev_pop(mse) OVER w AS std_mse
 FROM errors WINDOW w AS (PARTITION BY model_tag, series_id)
 """
 
+FORECAST_AGREEMENT = f"""
+WITH {_FORECASTS},
+pairs AS (
+    SELECT series_id, unnest(['3.1', '3.1', '3.10']) AS model_a, unnest(['3.10', '4.0', '4.0']) AS model_b,
+        unnest([p1, p1, p2]) AS a, unnest([p2, p3, p3]) AS b
+    FROM together
+)
+SELECT series_id, model_a, model_b, count(*) AS n_days, {pearson("a", "b")} AS r, avg(a - b) AS mean_gap,
+    sqrt(avg((a - b) ** 2)) AS rms_gap
+FROM pairs GROUP BY ALL
+"""
+
 RIDGE_BLEND = f"""
 WITH {_FORECASTS}, {_weights("series_id")}
 SELECT pool AS series_id, unnest(['3.1', '3.10', '4.0']) AS model_tag, n_days, unnest([w1, w2, w3]) AS weight
@@ -120,6 +132,12 @@ SELECT run_id, learner, count(*) OVER w AS n_trials, line_id, trial, mse, settin
 WINDOW w AS (PARTITION BY run_id, learner) QUALIFY row_number() OVER (w ORDER BY mse, line_id) = 1
 """
 
+SEARCH_PROGRESS = f"""
+WITH {_TRIALS}
+SELECT run_id, learner, line_id, trial, mse, row_number() OVER w AS n_trials, min(mse) OVER w AS best_mse
+FROM trials WHERE mse IS NOT NULL WINDOW w AS (PARTITION BY run_id, learner ORDER BY line_id)
+"""
+
 FOLD_SUMMARY = rf"""
 WITH {_TIMED_LINES},
 folds AS (

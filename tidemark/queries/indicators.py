@@ -18,7 +18,7 @@ from tidemark.sources.tables import read_table
 
 def series_head(spark: SparkSession, folder: str) -> DataFrame:
     """A preview: the first five quotes of every series."""
-    return head(timed_quotes(read_table(spark, folder, "quotes")).distinct(), QUOTES)
+    return head(timed_quotes(read_table(spark, folder, "quotes")), QUOTES)
 
 
 def fill_quote_gaps(spark: SparkSession, folder: str) -> DataFrame:

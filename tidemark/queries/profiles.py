@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.numeric import finite
 from tidemark.operators import calendar, correlation, profiling
-from tidemark.operators.cleaning import input_columns, raw_cells, raw_series, value_columns
+from tidemark.operators.cleaning import input_columns, raw_series, value_columns
 from tidemark.operators.quantiles import describe_distinct
 from tidemark.operators.reshaping import POSITION, union
 from tidemark.plans.exploration import prune_collinear
@@ -20,7 +20,7 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The exact mean, deviation, range and quartiles of every input in both splits."""
-    return profiling.describe_columns(*_splits_and_inputs(spark, folder))
+    return profiling.ValueCounts.of(*_splits_and_inputs(spark, folder)).materialized().describe()
 
 
 def describe_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def describe_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many different values each input has in both splits, which tells categories from measurements."""
-    return profiling.distinct_counts(*_splits_and_inputs(spark, folder))
+    return profiling.ValueCounts.of(*_splits_and_inputs(spark, folder)).distinct()
 
 
 def distinct_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every pair of training columns, label included, with all series pooled."""
     days = read_days(spark, folder)
-    return correlation.correlation_matrix(raw_cells(days), value_columns(days))
+    return correlation.correlation_matrix(days, value_columns(days))
 
 
 def high_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:

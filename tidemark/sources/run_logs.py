@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DATE_PATTERN
 from tidemark.functions.numeric import DECIMAL_PATTERN, parse_decimal
+from tidemark.operators.series import SeriesSpec, order_series
+from tidemark.session import materialize
 from tidemark.sources.store import Store
 
 # The log format: a time, the level and one of the two messages that carry results.
@@ -67,6 +69,14 @@ def best_trials(log: DataFrame) -> DataFrame:
     )
 
 
+def search_progress(log: DataFrame) -> DataFrame:
+    """Each scored trial, in log order per run and learner, with the ``n_trials`` and the ``best_mse`` so far."""
+    scored = trial_lines(log).where("mse IS NOT NULL").select("run_id", "learner", "line_id", "trial", "mse")
+    searches = order_series(materialize(scored), SeriesSpec(("run_id", "learner"), ("line_id",)))
+    rows = searches.numbered("n_trials", start=1).running_max({"_negated": "-mse"}).rows
+    return rows.selectExpr(*scored.columns, "n_trials", "-_negated AS best_mse")
+
+
 def logged_fold_errors(log: DataFrame) -> DataFrame:
     """Per run and ``fold``, the ``mse`` logged last, so a restart overrides; null where it was nan."""
     lines = _matching(log, _FOLD_MESSAGE, "fold")

@@ -5,6 +5,7 @@ file exists. Readers see the newest version, so a rerun replaces a result at one
 changes nothing, and no file is ever overwritten or deleted.
 """
 
+import datetime
 import json
 import re
 import uuid
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.files import create_file, matching_paths, read_file
-from tidemark.session import local_table, materialize, run_concurrently, scratch_folder
+from tidemark.session import local_table, run_concurrently, scratch_folder
 
 _MARKER = "_PUBLISHED"
 _MANIFEST = "_periods.json"
@@ -112,23 +113,32 @@ class UpsertTable:
         periods = set(versions)
         if like is not None and periods:
             periods &= {period for (period,) in self._with_period(like).select("period").distinct().collect()}
-        folders = [f"{self.store.root}/{self.name}/{versions[period]}/period={period}" for period in sorted(periods)]
-        return _read_folders(self.store.spark, folders, self.schema)
+        return self._read_periods(versions, sorted(periods))
+
+    def read_since(self, day: datetime.date) -> DataFrame:
+        """The current rows of the periods that begin on or after a day."""
+        versions = self._versions_by_period()
+        return self._read_periods(versions, [period for period in sorted(versions) if period >= day.isoformat()])
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert the rows, replacing stored ones with the same key."""
-        changes = materialize(changes)
+    def upsert(self, changes: DataFrame, **parts: DataFrame) -> None:
+        """Insert the rows, which are read several times, replacing stored ones with the same key."""
         kept = self.read(like=changes).join(changes, list(self.keys), "left_anti")
-        self.replace_periods(kept.union(changes.select(*kept.columns)))
+        self.replace_periods(kept.union(changes.select(*kept.columns)), **parts)
 
-    def replace_periods(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make these rows the whole content of the periods that they fall in."""
+    def replace_periods(self, rows: DataFrame, version: int | None = None, **parts: DataFrame) -> None:
+        """Make these rows the whole content of their periods. Further ``parts`` are published in the same version."""
         with self.store.new_version(self.name, version) as folder:
             self._with_period(rows).hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+            for part, table in parts.items():
+                table.write.parquet(f"{folder}/{part}")
             written = [path.rpartition("=")[2] for path in matching_paths(self.store.spark, f"{folder}/period=*")]
             manifest = self._versions_by_period() | dict.fromkeys(written, folder.rpartition("/")[2])
             create_file(self.store.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
 
+    def _read_periods(self, versions: dict[str, str], periods: list[str]) -> DataFrame:
+        folders = [f"{self.store.root}/{self.name}/{versions[period]}/period={period}" for period in periods]
+        return _read_folders(self.store.spark, folders, self.schema)
+
     def _versions_by_period(self) -> dict[str, str]:
         versions = self.store.versions(self.name)
         return json.loads(read_file(self.store.spark, f"{versions[max(versions)]}/{_MANIFEST}")) if versions else {}

@@ -1,5 +1,6 @@
 """A stored table of quote features that late quotes revise."""
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,16 @@ from tidemark.operators.blocks import join_per_key
 from tidemark.operators.cleaning import QUOTE_COLUMNS, QUOTE_SCHEMA, QUOTES, timed_quotes
 from tidemark.operators.indicators import RSI_ROWS, lags, momentum, rolling_stats, rsi
 from tidemark.operators.profiling import tail
-from tidemark.operators.reshaping import double_columns
+from tidemark.operators.reshaping import double_columns, union
 from tidemark.operators.series import order_series
 from tidemark.operators.smoothing import STANDARD_SPANS, macd
 from tidemark.session import materialize, temporary_tables
 from tidemark.sources.store import Store, UpsertTable
 from tidemark.streaming.runner import start_stream
 
+_NAME = "quote_features"
+_LEAD_IN_ROWS = RSI_ROWS
+_LOOK_BACK_DAYS = 60
 _FRAMED = ("lag_1", "roll_mean_5", "rsi_14")
 _SCHEMA = f"{QUOTE_SCHEMA}, {double_columns([*_FRAMED, 'macd'])}, streak bigint, {double_columns(STANDARD_SPANS.state)}"
 
@@ -26,7 +30,8 @@ class QuoteFeatures:
     """One row per timed quote, with the values that a fresh run over all quotes so far would give.
 
     Every row also stores what is needed to continue from it, so a series is recomputed only from its
-    earliest new quote on, and only the periods from there are rewritten.
+    earliest new quote on, and only the periods from there are rewritten. The last rows of each series
+    are kept in a table of their own, so a batch costs the same however long the history has grown.
     """
 
     store: Store
@@ -40,21 +45,44 @@ class QuoteFeatures:
         """Add a batch of quotes. Those already stored are ignored, so applying a batch again changes nothing."""
         arrived = timed_quotes(quotes)
         new = materialize(arrived.distinct().join(self._table.read(like=arrived), "quote_id", "left_anti"))
-        if new.isEmpty():
+        (since,) = new.agg(F.trunc(F.date_sub(F.to_date(F.min("quoted_at")), _LOOK_BACK_DAYS), self.period)).first()
+        if since is None:
             return
-        place = F.struct(*QUOTES.order)
-        changes = new.groupBy(*QUOTES.keys).agg(F.min(place).alias("_first_new"))
-        touched = join_per_key(self._table.read(), changes, QUOTES.keys)
-        unchanged = materialize(tail(touched.where(place < F.col("_first_new")), QUOTES, RSI_ROWS))
-        outdated = touched.where(place > F.col("_first_new")).select(*QUOTE_COLUMNS)
-        self._table.upsert(_continued(unchanged, outdated.unionByName(new)))
+        changes = new.groupBy(*QUOTES.keys).agg(F.min(F.struct(*QUOTES.order)).alias("_first_new"))
+        tails = self.store.read_last(_NAME, _SCHEMA, "tails")
+        unchanged, outdated = self._stored_around(changes, tails, since)
+        revised = materialize(_continued(unchanged, outdated.unionByName(new)).select(*tails.columns))
+        untouched = tails.join(changes, list(QUOTES.keys), "left_anti")
+        self._table.upsert(revised, tails=tail(union([revised, unchanged, untouched]), QUOTES, _LEAD_IN_ROWS))
 
     def read(self) -> DataFrame:
         return self._table.read().drop(*STANDARD_SPANS.state)
 
     @property
     def _table(self) -> UpsertTable:
-        return UpsertTable(self.store, "quote_features", _SCHEMA, ("quote_id",), "quoted_at", self.period)
+        return UpsertTable(self.store, _NAME, _SCHEMA, ("quote_id",), "quoted_at", self.period)
+
+    def _stored_around(self, changes: DataFrame, tails: DataFrame, since: datetime.date) -> tuple[DataFrame, DataFrame]:
+        """The rows that lead up to each series' first new quote, and the stored quotes after it.
+
+        The periods from ``since`` on and the ``tails`` nearly always hold them. Older periods are searched
+        only for a series that was quiet before a late quote.
+        """
+
+        def marked(stored: DataFrame) -> DataFrame:
+            is_earlier = F.struct(*QUOTES.order) < F.col("_first_new")
+            return join_per_key(stored, changes, QUOTES.keys).select(*tails.columns, is_earlier.alias("_is_earlier"))
+
+        rows = materialize(marked(self._table.read_since(since).union(tails.where(F.col("quoted_at") < since))))
+        # Only the very first row of a series has streak 1, and nothing leads up to it.
+        falls_short = (F.count_if("_is_earlier") < _LEAD_IN_ROWS) & (F.min("streak") > 1)
+        quiet = rows.groupBy(*QUOTES.keys).agg(falls_short.alias("_falls_short")).where("_falls_short")
+        earlier = rows.where("_is_earlier")
+        if not quiet.isEmpty():
+            older = marked(self._table.read().join(materialize(quiet), list(QUOTES.keys), "left_semi"))
+            earlier = earlier.join(quiet, list(QUOTES.keys), "left_anti").unionByName(older.where("_is_earlier"))
+        unchanged = materialize(tail(earlier.drop("_is_earlier"), QUOTES, _LEAD_IN_ROWS))
+        return unchanged, rows.where("NOT _is_earlier").select(*QUOTE_COLUMNS)
 
 
 def _continued(unchanged: DataFrame, quotes: DataFrame) -> DataFrame:
