@@ -16,8 +16,8 @@ NEGLIGIBLE = 1e-12
 X_POWERS = 12
 XY_POWERS = 11
 
-# Below this weighted variance per point, in squared bandwidths, power sums have too few digits left.
-_WELL_SPREAD = 1e-5
+# Where weighting leaves less than this share of the points or of their squares, power sums have too few digits left.
+_LEAST_SHARE = 1e-5
 
 
 def neighbour_count(points: int) -> int:
@@ -69,8 +69,10 @@ def lines_from_power_sums(
         variance = square - centre * centre
         slope = (product - centre * height) / np.maximum(variance, NEGLIGIBLE / bandwidths**2)
         heights = height + (at - centre) * slope
-        floor = _WELL_SPREAD * np.maximum(left[:, 0] + right[:, 0], 1)
-        return np.where((moments[0] > floor) & (moments[0] * variance > floor) & np.isfinite(heights), heights, np.nan)
+        points, squares = np.maximum(left[:, 0] + right[:, 0], 1), (left[:, 2] + right[:, 2]) * units[:, 2]
+        weighty = moments[0] > _LEAST_SHARE * points
+        spread = moments[0] * variance > _LEAST_SHARE * np.maximum(squares, 1)
+        return np.where(weighty & spread & np.isfinite(heights), heights, np.nan)
 
 
 def _tricube_expansion(side: int) -> np.ndarray:
