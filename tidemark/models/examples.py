@@ -63,9 +63,10 @@ def stored_examples(rows: DataFrame, width: int, count: int) -> DataFrame:
     They are spread evenly and in a set order, which makes seeded fits repeatable. It also lets boosting,
     which matches rows to their residuals by position, recompute a lost partition safely.
     """
-    values = count * width
+    values = max(count * width, 1)
     busy = min(math.ceil(values / _SMALLEST_TASK_VALUES), rows.sparkSession.sparkContext.defaultParallelism)
-    partitions = max(busy, math.ceil(values / _LARGEST_TASK_VALUES), 1)
+    # Whole waves of tasks, since every level of a tree waits for the last of them.
+    partitions = busy * math.ceil(values / (busy * _LARGEST_TASK_VALUES))
     ordered = rows.select(*DAY_IDS, LABEL, "features").repartition(partitions, "row_id").sortWithinPartitions("row_id")
     return checkpoint(as_vector(ordered, width))
 
