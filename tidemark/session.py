@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -62,15 +62,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tidemark-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str | int] | None = None) -> DataFrame:
     """Compute ``rows`` once and keep them as a table in the shared folder, where they outlive any executor.
 
-    Readers of a table can skip columns and rows, and the optimizer learns its true size.
+    Readers of a table can skip columns and rows, and the optimizer learns its true size. ``options`` go to the
+    Parquet writer.
     """
     folder = scratch_folder(rows.sparkSession, "table")
     _temporary.get([]).append((rows.sparkSession, folder))
     # Measurements rarely repeat, so building dictionaries of them would only slow the write down.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    rows.write.option("parquet.enable.dictionary", False).options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
