@@ -5,13 +5,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, neighbours, sharding, token_files
+from tidemark.llm import (
+    decontamination,
+    extraction,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    sharding,
+    token_files,
+    toxicity,
+)
 from tidemark.session import materialize, scratch_folder
 from tidemark.sources.tables import read_table
 
 # In name order, sources weigh 5, 2, 1, 5, 2, 1 and so on. The mix is as large as the corpus.
 SOURCE_RECIPE = mixing.Recipe(mixing.repeating_weights([5, 2, 1]), share=1.0, max_epochs=3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
+TOXIC_FROM = 0.7
 
 
 def hash_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -21,6 +33,16 @@ def hash_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written.select("doc_id", "shard", F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"))
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and the evidence for the item that it overlaps most."""
+    docs = read_table(spark, sf_dir, "documents")
+    items = decontamination.benchmark_items(read_table(spark, sf_dir, "benchmark"))
+    leaks = decontamination.find_leaks(spread(docs), items)
+    evidence = F.max(F.struct("question_overlap", "answer_overlap", "score", "item_id")).alias("evidence")
+    checked = docs.select("doc_id").join(leaks.groupBy("doc_id").agg(evidence), "doc_id", "left")
+    return checked.select("doc_id", F.col("evidence").isNotNull().alias("contaminated"), "evidence.*")
+
+
 def projected_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner products."""
     vectors = read_table(spark, sf_dir, "embeddings")
@@ -38,6 +60,55 @@ def huffman_token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, without the menus, adverts and other furniture of its site."""
+    pages = extraction.extract_main_text(spread(read_table(spark, sf_dir, "pages")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predicted language of every document. A quarter of them is held out of training, to judge the model by."""
+    docs = spread(read_table(spark, sf_dir, "documents"))
+    held_out = _fold(4) == 2
+    model = language.fit_language_model(docs.where(~held_out))
+    identified = docs.select("doc_id", held_out.alias("held_out"), model.identify("text").alias("best"))
+    return identified.select("doc_id", "held_out", F.col("best.language").alias("lang_pred"), "best.score")
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies (five-word shingles, similarity 0.8), named by its first document."""
+    classes = near_duplicates.duplicate_classes(spread(read_table(spark, sf_dir, "documents")))
+    return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good, learned from heuristics alone, and whether to keep it."""
+    docs = spread(read_table(spark, sf_dir, "documents"))
+    scored = docs.select("doc_id", quality.fit_quality_model(docs).score("text").alias("score"))
+    return scored.withColumn("keep", F.col("score") >= quality.MIN_SCORE)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a third of them are held out, to judge the model by.
+
+    ``predicted`` applies one fixed cut to the score. ``flagged`` applies the ``threshold`` of the document's language.
+    """
+    docs = spread(read_table(spark, sf_dir, "documents"))
+    held_out = _fold(3) == 1
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    score = toxicity.fit_toxicity_model(docs, labels).score("text")
+    scored = docs.select(F.col("doc_id").alias("key"), F.col("lang").alias("language"), score.alias("score"))
+    scored = materialize(scored.join(toxicity.labels_by_key(labels), "key", "left").withColumnRenamed("key", "doc_id"))
+    return toxicity.calibrate_thresholds(scored, default=TOXIC_FROM).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "threshold",
+        (F.col("score") >= F.col("threshold")).alias("flagged"),
+    )
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix takes, repeats counted, beside its source's size and target."""
     docs = spread(read_table(spark, sf_dir, "documents"))
