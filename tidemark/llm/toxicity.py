@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import offsets_of, owners, ranges
+from tidemark.llm.arrays import offsets_of, owners, ranges, run_offsets, salted
 from tidemark.llm.convolution import PADDING, ConvNet, cut_windows
 from tidemark.llm.joins import look_up
 from tidemark.llm.sampling import Sample, SampleBound, draw_sample, text_identity
@@ -18,7 +18,7 @@ from tidemark.session import materialize
 WINDOW_WORDS = 32
 
 _BUCKET_BITS = 19
-_STEM_BYTES = 4
+_STEM_BYTES = 4, 6
 _WIDTHS = 1, 2, 3
 _FILTERS_PER_WIDTH = 16
 _DIMENSIONS = 8
@@ -52,7 +52,7 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     bound: SampleBound = SampleBound(),
-    steps: int = 300,
+    steps: int = 150,
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
@@ -131,13 +131,13 @@ def calibrate_thresholds(scored: DataFrame, default: float = 0.5, min_examples:
 
 
 def _word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Three embedding rows for each word, and the number of words in each text.
+    """Four embedding rows for each word, and the number of words in each text.
 
-    Two rows come from the word, so that no two words share both. One comes from its stem, which its other forms share.
+    Two come from the word, so that hardly any two words share both. Two come from stems, which its other forms share.
     """
     words = plain_words(texts)
-    whole = words.hashes()
-    rows = np.column_stack([whole, whole >> _BUCKET_BITS, words.hashes(_STEM_BYTES) >> 2 * _BUCKET_BITS])
+    whole, stems = words.hashes(), (salted(words.hashes(length), length) for length in _STEM_BYTES)
+    rows = np.column_stack([whole, whole >> _BUCKET_BITS, *stems])
     return np.maximum(rows.astype(np.int32) & ((1 << _BUCKET_BITS) - 1), PADDING + 1), words.counts
 
 
@@ -149,10 +149,11 @@ def _evidence(symbols: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> n
     """For each embedding row, the log ratio of its rates in toxic and in clean texts, less what chance explains."""
     texts_with = np.zeros((2, 1 << _BUCKET_BITS))
     for column in symbols.T:
-        pairs = np.unique_counts(owners(counts) << _BUCKET_BITS | column).values
+        pairs = np.sort(owners(counts) << _BUCKET_BITS | column)
+        pairs = pairs[run_offsets(pairs)[:-1]]
         cells = classes[pairs >> _BUCKET_BITS] << _BUCKET_BITS | pairs & ((1 << _BUCKET_BITS) - 1)
         texts_with += np.bincount(cells, minlength=texts_with.size).reshape(2, -1)
     clean, toxic = texts_with
     odds = (toxic.sum() + 1) / (clean.sum() + 1)
     least_toxic, most_expected = toxic - np.sqrt(toxic), odds * (clean + np.sqrt(clean))
-    return np.log((least_toxic + odds) / (most_expected + odds)).clip(min=0)
+    return np.log((least_toxic + 1) / (most_expected + 1)).clip(min=0)
