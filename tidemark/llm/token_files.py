@@ -11,6 +11,7 @@ A folder of token files holds three Parquet tables, so it can lie on any file sy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tidemark.session import local_table, materialize, temporary_tables
 
 _FRAMES = "offset long, n_tokens long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary"
 # The more text is encoded at once, the more of its words are repeats.
-_TEXT_AT_ONCE = 20 << 20
+_TEXT_AT_ONCE = 48 << 20
 _ROW_GROUP_BYTES = 16 << 20
 
 
@@ -61,14 +62,14 @@ def write_token_files(
     vocabulary = max(end_id, *tokenizer.get_vocab().values()) + 1
     dtype = "<u2" if vocabulary <= 1 << 16 else "<u4"
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    tokens = _tokenize(texts, tokenizer, end_id, dtype).withColumn("row", F.monotonically_increasing_id())
+    tokens = _tokenize(texts, tokenizer, end_id, vocabulary, dtype).withColumn("row", F.monotonically_increasing_id())
     tokens = materialize(tokens, {"compression": "zstd", "parquet.block.size": _ROW_GROUP_BYTES})
-    counts = _count_ids(tokens, vocabulary, dtype)
+    counts = _total_counts(tokens, vocabulary)
     lengths = code_lengths(counts, layout.max_bits)
 
     files = max(math.ceil(counts.sum() / layout.file_ids), spark.sparkContext.defaultParallelism)
     order = ["doc_id", F.xxhash64("ids"), "row"]
-    ordered = tokens.repartitionByRange(files, *order).sortWithinPartitions(*order).select("doc_id", "ids")
+    ordered = tokens.drop("counts").dropna(subset="ids").repartitionByRange(files, *order).sortWithinPartitions(*order)
     as_they_are = {"compression": "none", "parquet.enable.dictionary": False, "parquet.block.size": _ROW_GROUP_BYTES}
     _pack_frames(ordered, lengths, layout, dtype).write.options(**as_they_are).parquet(f"{path}/frames")
 
@@ -129,31 +130,31 @@ def _read_frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{_FRAMES}, file int").parquet(f"{path}/frames")
 
 
-def _tokenize(texts: DataFrame, tokenizer: Tokenizer, end_id: int, dtype: str) -> DataFrame:
+def _tokenize(texts: DataFrame, tokenizer: Tokenizer, end_id: int, vocabulary: int, dtype: str) -> DataFrame:
+    """A row with the ``ids`` of each document, and one with the ``counts`` of all ids of each task."""
     definition, by_word = tokenizer.to_str(), splits_into_words(tokenizer)
+    schema = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "counts": pa.list_(pa.int64())})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder, counts = None, np.zeros(vocabulary, np.int64)
         for batch in batches:
             encoder = encoder or TextEncoder(definition, by_word, dtype)
-            for chunk in chunks(from_binary(batch["text"])[1], _TEXT_AT_ONCE):
-                ids, offsets = encoder.encode(batch["text"][chunk])
-                ended = to_binary(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
-                yield pa.record_batch({"doc_id": batch["doc_id"][chunk], "ids": ended})
-
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
-
-
-def _count_ids(tokens: DataFrame, vocabulary: int, dtype: str) -> np.ndarray:
-    """How often each id occurs. A task sends one row per id, and so does the whole job."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(vocabulary, np.int64)
-        for chunk in (chunk for batch in batches for chunk in text_chunks(batch["ids"])):
-            seen += np.bincount(from_binary(chunk, dtype)[0], minlength=vocabulary)
-        yield pa.record_batch({"id": np.flatnonzero(seen), "n": seen[seen > 0]})
-
-    totals = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+            keys, parts = batch["doc_id"], map(encoder.encode, text_chunks(batch["text"], _TEXT_AT_ONCE))
+            for ids, offsets in chain.from_iterable(parts):
+                ids = np.insert(ids, offsets[1:], end_id)
+                counts += np.bincount(ids, minlength=vocabulary)
+                ended = to_binary(ids, offsets + np.arange(len(offsets)))
+                yield pa.record_batch([keys[: len(ended)], ended, [None] * len(ended)], schema)
+                keys = keys[len(ended) :]
+        if encoder:
+            yield pa.record_batch([[None], [None], [counts]], schema)
+
+    return texts.mapInArrow(encode, "doc_id long, ids binary, counts array<long>")
+
+
+def _total_counts(tokens: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often each id occurs in the whole corpus. The vocabulary bounds what is collected."""
+    totals = tokens.selectExpr("posexplode(counts) AS (id, n)").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(vocabulary, np.int64)
     counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
     return counts

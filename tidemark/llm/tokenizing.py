@@ -1,6 +1,7 @@
 """Token ids of many texts, exactly as the ``tokenizers`` library gives them, encoding each distinct word only once."""
 
 import os
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tidemark.llm.arrays import chunks, from_binary, offsets_of, ranges, to_binary, to_lists
+from tidemark.llm.arrays import from_binary, offsets_of, ranges, to_binary, to_lists
 from tidemark.llm.text import SPACE, character_classes, look_up_bytes, text_chunks
 
 # An optional space and Latin-1 letters, which the byte-level pre-tokenizer never divides.
@@ -21,7 +22,6 @@ _BYTE_SPELLING = np.array([0x100 + _INVISIBLE.index(code) if code in _INVISIBLE
 _DIVIDER = chr(_BYTE_SPELLING[0])
 
 _WORDS_PER_CALL = 48
-_IDS_AT_ONCE = 1 << 16
 
 
 def splits_into_words(tokenizer: Tokenizer) -> bool:
@@ -51,45 +51,41 @@ class TextEncoder:
         self.added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word, self.dtype = by_word, dtype
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few texts at a time, their ids end to end and their offsets."""
         if not self.by_word:
-            ids, counts = self._encode_whole(texts)
-            return ids, offsets_of(counts)
-        data, bounds = from_binary(texts)
-        cuts = np.flatnonzero(np.concatenate([*map(self._piece_starts, text_chunks(texts)), [True]]))
-        pieces = to_binary(data, cuts).view(pa.string()).dictionary_encode()
-        first_pieces = np.searchsorted(cuts, bounds)
-        known_ids, starts, counts = self._encode_pieces(pieces.dictionary)
-
-        numbers, ids, totals = pieces.indices.to_numpy(), [], []
-        for chunk in chunks(first_pieces, _IDS_AT_ONCE):
-            firsts = first_pieces[chunk.start : chunk.stop + 1]
-            used = numbers[firsts[0] : firsts[-1]].astype(np.intp)
+            yield from ((ids, offsets_of(counts)) for ids, counts in map(self._encode_whole, text_chunks(texts)))
+            return
+        pieces, offsets = zip(*map(self._cut, text_chunks(texts)), strict=True)
+        numbered = pa.chunked_array(pieces).dictionary_encode()
+        distinct = numbered.chunk(0).dictionary if len(numbered) else pa.array([], pa.string())
+        known_ids, starts, counts = self._encode_pieces(distinct)
+        numbers = pa.chunked_array([chunk.indices for chunk in numbered.chunks], pa.int32())
+        for own in offsets:
+            used, numbers = numbers[: own[-1]].to_numpy().astype(np.intp), numbers[own[-1] :]
             lengths = counts[used]
-            ids.append(known_ids[ranges(starts[used], lengths)])
-            totals.append(np.diff(offsets_of(lengths)[firsts - firsts[0]]))
-        return np.concatenate(ids), offsets_of(np.concatenate(totals))
+            yield known_ids[ranges(starts[used], lengths)], offsets_of(lengths)[own]
 
-    def _piece_starts(self, texts: pa.Array) -> np.ndarray:
-        """Mark bytes at which the pre-tokenizer is sure to divide, whatever comes before and after.
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts where the pre-tokenizer is sure to, and return the pieces with their offsets per text.
 
-        They are the start of a text, ASCII white space after anything else, and other ASCII after a Latin-1 letter.
-        A text that spells out one of the tokenizer's added tokens stays whole.
+        That is before a space or line feed that follows anything but white space, and before other ASCII that follows
+        a Latin-1 letter. A text that spells out one of the tokenizer's added tokens stays whole.
         """
         data, bounds = from_binary(texts)
         is_space, is_ascii = character_classes(data) == SPACE, data < 0x80
         ends_letter = look_up_bytes(data, _ASCII_LETTERS).view(bool)
         ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != "×".encode()[1]) & (data[1:] != "÷".encode()[1])
-        starts = np.zeros(len(data) + 1, bool)
-        starts[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~is_space[:-1]
-        starts[1:-1] |= ends_letter[:-1] & ~ends_letter[1:] & is_ascii[1:]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~is_space[:-1]
+        is_cut[1:-1] |= ends_letter[:-1] & ~ends_letter[1:] & is_ascii[1:]
         contents = data.tobytes()
         for token in (token for token in self.added_tokens if token.encode() in contents):
             for text in np.flatnonzero(pc.match_substring(texts, token)):
-                starts[bounds[text] : bounds[text + 1]] = False
-        starts[bounds] = True
-        return starts[:-1]
+                is_cut[bounds[text] : bounds[text + 1]] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all pieces, with each piece's start among them and its count."""
