@@ -74,7 +74,8 @@ class Mix:
         )
         start, end = "greatest(use_start, quota_start)", "least(use_end, quota_end)"
         meet = f"source <=> quota_source AND use_stretch = quota_stretch AND {start} < {end}"
-        return uses.join(quotas.drop("stretch"), F.expr(f"{meet} AND {start} div stretch = use_stretch"), "left").selectExpr(
+        met = uses.join(quotas.drop("stretch"), F.expr(f"{meet} AND {start} div stretch = use_stretch"), "left")
+        return met.where("shard IS NOT NULL OR use_start = use_end").selectExpr(
             "row",
             "source",
             "size",
