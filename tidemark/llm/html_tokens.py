@@ -86,6 +86,10 @@ class _Page:
             if len(self.open) >= _DEEPEST:
                 self.too_deep += tag != "p"
                 return
+            if tag == "main":
+                # Whatever encloses the main content, such as a form around the whole page, is no furniture.
+                for outer in self.open:
+                    outer.label = outer.label.removeprefix(FURNITURE)
             element = Term(_label(tag, attributes, "article" in self.tags))
             self.open[-1].children.append(element)
             self.open.append(element)

@@ -8,7 +8,7 @@ elements that come round again become a repeated group. Tags are balanced, so ea
 import json
 from collections import defaultdict
 from dataclasses import dataclass, field
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 
 TEXT = "#text"
 
@@ -17,7 +17,7 @@ _MOST_WITNESSES = 3
 _LONGEST_GROUP = 4
 
 # What an alignment pays for each way of resolving a mismatch, and how far behind the best it may fall.
-_NEW_OPTIONAL, _MADE_OPTIONAL, _NEW_GROUP, _POOR_FIT, _SAME_TEXT, _BEAM = 1.1, 1.0, 0.8, 0.5, -0.5, 4.0
+_NEW_OPTIONAL, _MADE_OPTIONAL, _NEW_GROUP, _POOR_FIT, _SAME_TEXT, _BEAM = 1.1, 1.0, 0.8, 1.0, -0.5, 4.0
 
 
 @dataclass(slots=True, eq=False)
@@ -114,11 +114,12 @@ def align(wrapper: Term, tokens: list[Term]) -> list[int | None]:
     skipping = list(accumulate((0.0 if term.optional else _MADE_OPTIONAL for term in terms), initial=0.0))
     group_start = {place: first for first, last in wrapper.groups for place in range(first, last + 1)}
 
+    present = {token.digest for token in tokens} - {None}
     ways: dict[int, tuple[float, tuple]] = {-1: (0.0, ())}
     for token in tokens:
         reached = {at: (cost + _NEW_OPTIONAL, (trail, None)) for at, (cost, trail) in ways.items()}
         for place in places.get(token.label) or places.get(_any_class(token), ()):
-            fit = _fit(terms[place], token)
+            fit = _fit(terms[place], token, present)
             for at, (cost, trail) in ways.items():
                 if place > at:
                     cost += fit + skipping[place] - skipping[at + 1]
@@ -144,10 +145,12 @@ def _any_class(term: Term) -> str:
     return TEXT if term.label == TEXT else f"{term.tag}.*"
 
 
-def _fit(term: Term, token: Term) -> float:
+def _fit(term: Term, token: Term, present: set[int]) -> float:
+    """A fixed text goes best with itself, above all if that is ``present`` among the other tokens."""
     if term.digest is not None and term.digest == token.digest:
         return _SAME_TEXT
-    return _POOR_FIT if term.is_landmark or token.is_landmark or not _built_alike(term, token) else 0.0
+    is_fixed = term.is_landmark or token.is_landmark or term.digest in present
+    return _POOR_FIT if is_fixed or not _built_alike(term, token) else 0.0
 
 
 def _built_alike(one: Term, other: Term) -> bool:
@@ -231,7 +234,10 @@ def _earlier_twins(wrapper: Term) -> list[Term]:
 def _move_to(wrapper: Term, homes: list[Term]) -> bool:
     """Merge each child into its home, and tell whether any had to move."""
     moving = [(home, term) for home, term in zip(homes, wrapper.children, strict=True) if home is not term]
+    interleaved = sum(1 for _ in groupby(homes)) > len(set(homes))
     for home, term in moving:
+        # Where only neighbours merge, a missing repeat just means one turn less.
+        term.optional &= interleaved
         generalise(home, term)
     if moving:
         wrapper.children = list(dict.fromkeys(homes))
