@@ -1,0 +1,4 @@
+import os
+
+# Tests run side by side, so NumPy's own threads would only compete with them.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

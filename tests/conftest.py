@@ -1,7 +1,9 @@
 """The Spark session and the tables that the tests share."""
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +13,41 @@ from tidemark.operators.blocks import TASK_ROWS_SETTING
 from tidemark.session import build_session
 from tidemark.sources.store import Store
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run a module's ``side_by_side`` tests together, since each one's tiny Spark jobs leave most cores idle.
+
+    The first of them runs all that want the same layout of series, and each then reports its own outcome.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        marked = [item for item in pyfuncitem.session.items if item.get_closest_marker("side_by_side")]
+        calls = {item: _arguments(item, pyfuncitem) for item in marked if _company(item) == _company(pyfuncitem)}
+        with ThreadPoolExecutor(os.cpu_count()) as pool:
+            for item, arguments in calls.items():
+                item.stash[_OUTCOME] = pool.submit(item.function, *arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _arguments(item: pytest.Function, running: pytest.Function) -> list:
+    """A test has its own parameters, folder and store, and shares all other fixtures with the running test."""
+    fixture = running._request.getfixturevalue
+    folder = fixture("tmp_path_factory").mktemp("side-by-side")
+    own = {"tmp_path": folder, "store": Store(fixture("spark"), f"{folder}/store"), **_parameters(item)}
+    return [own[name] if name in own else fixture(name) for name in inspect.signature(item.function).parameters]
+
+
+def _parameters(item: pytest.Function) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _company(item: pytest.Function) -> tuple:
+    return item.module, _parameters(item).get("either_layout") == "split" or "split_series" in item.fixturenames
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -32,13 +69,20 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_tables(sample_tables: str) -> str:
+    return f"{sample_tables}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_tables(sample_tables: str) -> str:
+    return f"{sample_tables}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +91,11 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.all_tables())
 
 
+@pytest.fixture(scope="session")
+def folders(odd_tables: str, medium_tables: str) -> dict[str, str]:
+    return {"odd_tables": odd_tables, "medium_tables": medium_tables}
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     no_rows = {name: table.slice(0, 0) for name, table in made_up.all_tables().items()}

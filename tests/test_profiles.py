@@ -14,6 +14,8 @@ from tidemark.plans.exploration import prune_collinear
 from tidemark.queries import profiles, profiles_sql
 from tidemark.sources.tables import read_splits
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_approximate_profiles_of_odd_rows(spark, odd_tables):
     approximate = profiles.describe_columns_approx(spark, odd_tables)

@@ -6,6 +6,8 @@ import pytest
 
 from tests.helpers import assert_same, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 MODULES = ("indicators", "features", "profiles", "diagnostics", "evaluation", "streams")
 
 

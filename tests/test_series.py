@@ -25,6 +25,7 @@ def skewed(spark, rows: int):
     )
 
 
+@pytest.mark.side_by_side
 def test_a_hot_series_is_cut_into_even_consecutive_blocks(spark):
     series = order_series(skewed(spark, 600_000), SPEC)
     place = F.struct(*SPEC.order)
@@ -39,17 +40,20 @@ def test_a_hot_series_is_cut_into_even_consecutive_blocks(spark):
     assert series.whole.count() == 400_000
 
 
+@pytest.mark.side_by_side
 def test_a_hot_group_of_copies_shrinks_to_one_row(spark, split_series):
     copies = spark.range(5_000).selectExpr("0 AS key", "1 AS time", "1 AS id")
     series = order_series(copies, SPEC, deduplicate=lambda rows: rows.distinct())
     assert [row.at for row in series.numbered("at").rows.collect()] == [0]
 
 
+@pytest.mark.side_by_side
 def test_a_table_without_keys_is_one_series(spark, either_layout):
     numbered = order_series(spark.range(1_000), SeriesSpec((), ("id",))).numbered("at").rows
     assert numbered.where("at = id").count() == 1_000
 
 
+@pytest.mark.side_by_side
 def test_null_keys_are_refused(spark):
     with pytest.raises(ValueError, match="must not be null"):
         order_series(spark.range(3).selectExpr("nullif(id, 1) AS key", "id AS time", "id"), SPEC)
@@ -66,16 +70,24 @@ def test_an_indicator_of_an_indicator_sees_across_blocks(spark, request):
 
 
 @pytest.mark.usefixtures("split_series")
-def test_too_many_long_series_to_list_give_the_same_results(spark, monkeypatch):
-    monkeypatch.setattr("tidemark.operators.blocks.MOST_LISTED_SERIES", 3)
+@pytest.mark.parametrize("limits", [{}, {"MOST_SPLIT_SERIES": 5, "MOST_CUTS": 12}])
+def test_too_many_long_series_to_list_or_broadcast_give_the_same_results(spark, monkeypatch, limits):
+    for name, limit in {"MOST_LISTED_SERIES": 3, **limits}.items():
+        monkeypatch.setattr(f"tidemark.operators.blocks.{name}", limit)
     rows, own = skewed(spark, 12_000), Window.partitionBy("key")
     series = order_series(rows, SPEC)
-    assert not series.layout.long.are_few
+    assert not series.layout.long.are_few and series.whole.isEmpty()
+    for _, sizes in series.split.toPandas().groupby("key")[BLOCK].value_counts().sort_index().groupby("key"):
+        assert list(sizes.index.get_level_values(BLOCK)) == list(range(len(sizes)))
+        assert SAMPLES_PER_BLOCK <= sizes.iloc[:-1].min() and sizes.max() <= 130
+    names = spark.range(60).selectExpr("id AS key", "string(id) AS name")
+    assert_same(join_per_key(rows, names, ["key"]), rows.join(names, "key"))
     expected = rows.withColumns({"so_far": F.sum("x").over(own.orderBy(*SPEC.order)), "n": F.count("*").over(own)})
     actual = series.running_sum({"so_far": "x"}).with_totals(n=F.count("*")).rows
     assert_same(actual.select(*expected.columns), expected)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.usefixtures("split_series")
 def test_a_few_long_series_are_set_aside_in_the_scan(spark, odd_tables):
     quotes = read_table(spark, odd_tables, "quotes").where("series_id NOT BETWEEN 2 AND 4")
@@ -84,11 +96,13 @@ def test_a_few_long_series_are_set_aside_in_the_scan(spark, odd_tables):
     assert re.search(r"NOT \(series_id#\d+L = 1\)", plan)
 
 
+@pytest.mark.side_by_side
 def test_a_join_per_key_keeps_the_rows_of_hot_and_ordinary_keys(spark, either_layout):
     rows, names = skewed(spark, 900), spark.range(20).selectExpr("id AS key", "string(id) AS name")
     assert_same(join_per_key(rows, names, ["key"]), rows.join(names, "key"))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "query",
     [
@@ -113,6 +127,7 @@ def test_ordinary_series_are_shuffled_once(spark, medium_tables, query):
     assert "BatchEvalPython" not in plan
 
 
+@pytest.mark.side_by_side
 def test_the_quote_scan_is_pruned_and_filtered(spark, medium_tables):
     plan = plan_of(indicator_queries.lag_features(spark, medium_tables))
     assert "received_at" not in plan

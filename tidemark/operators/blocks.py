@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -22,8 +22,10 @@ ROW_OVERHEAD = 7
 SMALLEST_TASK_VALUES = 50_000
 LARGEST_TASK_VALUES = 8_000_000
 
-# Heavy work gets up to so many times the usual number of partitions, which evens out uneven series.
-MOST_WAVES = 4
+# Heavy work gets so many times the usual number of partitions, which evens out uneven series, and
+# beyond that as many as keep each partition below this many values.
+EVENING_WAVES = 4
+LARGEST_PARTITION_VALUES = 128_000_000
 
 # Below either size, splitting a series costs more than it saves.
 SMALLEST_SPLIT_VALUES = 600_000
@@ -32,7 +34,7 @@ SMALLEST_SPLIT_ROWS = 8_192
 # Up to this many long series are named in a filter, which reaches the scan and needs no join.
 MOST_LISTED_SERIES = 500
 
-# Bounds on the two broadcast tables. Beyond them shorter series stay whole and blocks grow.
+# Bounds on the two broadcast tables. What lies beyond them is joined by shuffle.
 MOST_SPLIT_SERIES = 250_000
 MOST_CUTS = 250_000
 
@@ -45,9 +47,15 @@ SAMPLES_PER_BLOCK = 64
 
 @dataclass(frozen=True)
 class LongSeries:
-    """The series to split. ``members`` is a condition on the keys if they are few, else a table of keys."""
+    """The series to split, and how many ``rows`` they hold.
+
+    ``members`` is a condition on the keys if they are few, else a table of the keys of the longest. Any ``others``
+    are too many to broadcast, and so each of them is too small a share of the rows to skew a shuffle.
+    """
 
     members: Column | DataFrame
+    others: DataFrame | None
+    rows: int
     most_rows: int
     block_rows: int
 
@@ -56,14 +64,20 @@ class LongSeries:
         """Whether there are at most ``MOST_LISTED_SERIES``, so that a few rows for each can be broadcast."""
         return isinstance(self.members, Column)
 
+    @property
+    def have_few_blocks(self) -> bool:
+        """Whether a narrow row for each block can be broadcast."""
+        return self.rows <= MOST_CUTS * self.block_rows
+
     def only(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.members) if self.are_few else self._joined(rows, "left_semi")
+        longest = rows.where(self.members) if self.are_few else _joined(rows, F.broadcast(self.members), "left_semi")
+        if self.others is None:
+            return longest
+        return longest.union(_joined(replace(self, others=None).without(rows), self.others, "left_semi"))
 
     def without(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~self.members) if self.are_few else self._joined(rows, "left_anti")
-
-    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.members), self.members.columns, how).selectExpr(*map(quoted, rows.columns))
+        rest = rows.where(~self.members) if self.are_few else _joined(rows, F.broadcast(self.members), "left_anti")
+        return rest if self.others is None else _joined(rest, self.others, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -95,51 +109,91 @@ def measure_series(rows: DataFrame, keys: Sequence[str], width: int = 1, balance
     fair_values = max(values // slots, SMALLEST_SPLIT_VALUES) if balance else LARGEST_TASK_VALUES
     task_rows = max(min(fair_values, LARGEST_TASK_VALUES) // row_values, SMALLEST_SPLIT_ROWS)
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, None) or task_rows)
-    waves = min(math.ceil(values / (slots * LARGEST_TASK_VALUES)), MOST_WAVES)
+    evening = min(values / slots / LARGEST_TASK_VALUES, EVENING_WAVES)
+    waves = math.ceil(max(evening, values / slots / LARGEST_PARTITION_VALUES))
     partitions = min(slots * waves, math.ceil(values / SMALLEST_TASK_VALUES))
     if longest <= task_rows:
         return Layout(partitions)
-    members, long_rows = _identify(sizes.where(F.col("_rows") > task_rows).orderBy(F.desc("_rows")), keys)
-    block_rows = math.ceil(max(task_rows / BLOCKS_PER_TASK, long_rows / MOST_CUTS))
-    return Layout(partitions, LongSeries(members, longest, block_rows))
+    longest_first = sizes.where(F.col("_rows") > task_rows).orderBy(F.desc("_rows"))
+    block_rows = math.ceil(task_rows / BLOCKS_PER_TASK)
+    return Layout(partitions, LongSeries(*_identify(longest_first, keys), longest, block_rows))
 
 
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], long: LongSeries) -> DataFrame:
     """Number stretches of about ``long.block_rows`` consecutive rows from 0 within each series.
 
     The cuts come from a hash sample of the order columns, tie-breakers included, so even a burst of
-    rows at one instant is spread out. No row moves: each finds its block by bisecting the cuts.
+    rows at one instant is spread out. No row moves: each finds its block by bisecting the cuts. If those
+    would be too many to broadcast, coarser ones divide the series into sections, which are cut again by shuffle.
     """
-    stride = math.ceil(long.block_rows / SAMPLES_PER_BLOCK)
+    section_rows = max(long.block_rows, math.ceil(long.rows / MOST_CUTS))
+    cuts = materialize(_cuts(rows, keys, order, section_rows).select(*keys, *_cut_columns(order)))
+    # The bisection reaches twice as many cuts as the longest series can expect.
+    most_cuts = math.ceil(2 * long.most_rows / max(section_rows, SAMPLES_PER_BLOCK))
+    placed = _bisected(rows.join(F.broadcast(cuts), list(keys), "left"), order, most_cuts)
+    if not long.have_few_blocks:
+        sections = placed.selectExpr(*map(quoted, rows.columns), f"{BLOCK} AS _section")
+        return materialize(_cut_sections(sections, keys, order, long.block_rows))
+    return placed.selectExpr(*map(quoted, rows.columns), BLOCK)
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join one row per key. Only the bounded set of hot keys is broadcast; the rest is shuffled."""
+    keys = list(keys)
+    long = measure_series(rows, keys, len(rows.columns)).long
+    if long is None:
+        return rows.join(per_key, keys)
+    hot = replace(long, others=None)
+    return hot.without(rows).join(per_key, keys).unionByName(rows.join(F.broadcast(hot.only(per_key)), keys))
+
+
+def _joined(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(keys, keys.columns, how).selectExpr(*map(quoted, rows.columns))
+
+
+def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
+    """Per key that has any, the sorted array ``_cuts`` of the places at which its blocks end."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    cuts = materialize(
-        rows.where(F.pmod(F.xxhash64(*order), stride) == 0)
+    return (
+        rows.where(F.pmod(F.xxhash64(*order), math.ceil(block_rows / SAMPLES_PER_BLOCK)) == 0)
         .select(*keys, F.struct(*order).alias("_place"), rank.alias("_rank"))
         .where(F.col("_rank") % SAMPLES_PER_BLOCK == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-        .select(*keys, *[F.col("_cuts")[name].alias(f"_cuts_{index}") for index, name in enumerate(order)])
     )
-    # The bisection reaches twice as many cuts as the longest series can expect.
-    most_cuts = math.ceil(2 * long.most_rows / (stride * SAMPLES_PER_BLOCK))
-    placed = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(BLOCK, F.lit(0))
+
+
+def _cut_columns(order: Sequence[str]) -> list[Column]:
+    return [F.col("_cuts")[name].alias(f"_cuts_{index}") for index, name in enumerate(order)]
+
+
+def _bisected(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Set each row's block to the number of its cuts that it comes after."""
+    placed = rows.withColumn(BLOCK, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = f"{BLOCK} + {1 << bit}"
         placed = placed.withColumn(BLOCK, F.expr(f"if({_is_after_cut(order, f'{further} - 1')}, {further}, {BLOCK})"))
-    return placed.selectExpr(*map(quoted, rows.columns), BLOCK)
+    return placed
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join one row per key. Only the bounded set of hot keys is broadcast; the rest is shuffled."""
-    keys = list(keys)
-    hot = measure_series(rows, keys, len(rows.columns)).long
-    if hot is None:
-        return rows.join(per_key, keys)
-    return hot.without(rows).join(per_key, keys).unionByName(rows.join(F.broadcast(hot.only(per_key)), keys))
+def _cut_sections(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
+    """Cut each ``_section`` into blocks, and number them on through the series."""
+    section, blocks = [*keys, "_section"], F.zeroifnull(F.array_size("_cuts")) + 1
+    cuts = materialize(
+        rows.select(*section)
+        .distinct()
+        .join(_cuts(rows, section, order, block_rows), section, "left")
+        # Without its last cut, a section does not end in a block that is too short to lend rows.
+        .withColumn("_cuts", F.slice("_cuts", 1, F.array_size("_cuts") - 1))
+        .withColumn("_first", F.sum(blocks).over(Window.partitionBy(*keys).orderBy("_section")) - blocks)
+        .select(*section, "_first", blocks.alias("_blocks"), *_cut_columns(order))
+    )
+    placed = _bisected(rows.join(cuts, section), order, cuts.agg(F.max("_blocks")).first()[0] or 0)
+    return placed.selectExpr(*map(quoted, rows.drop("_section").columns), f"int(_first + {BLOCK}) AS {BLOCK}")
 
 
-def _identify(longest_first: DataFrame, keys: Sequence[str]) -> tuple[Column | DataFrame, int]:
-    """``LongSeries.members`` and how many rows they hold.
+def _identify(longest_first: DataFrame, keys: Sequence[str]) -> tuple[Column | DataFrame, DataFrame | None, int]:
+    """The ``members``, ``others`` and ``rows`` of ``LongSeries``.
 
     With several keys the condition admits every combination of their listed values. A short series that
     is caught that way simply has one block.
@@ -149,9 +203,13 @@ def _identify(longest_first: DataFrame, keys: Sequence[str]) -> tuple[Column | D
         choices = {key: sorted({series[key] for series in listed}) for key in keys}
         if math.prod(map(len, choices.values())) <= MOST_LISTED_SERIES:
             condition = reduce(and_, [F.col(key).isin(values) for key, values in choices.items()])
-            return condition, sum(series["_rows"] for series in listed)
-    table = materialize(longest_first.limit(MOST_SPLIT_SERIES))
-    return table.select(*keys), table.agg(F.sum("_rows")).first()[0]
+            return condition, None, sum(series["_rows"] for series in listed)
+    table = materialize(longest_first)
+    count, rows = table.agg(F.count("*"), F.sum("_rows")).first()
+    if count <= MOST_SPLIT_SERIES:
+        return table.select(*keys), None, rows
+    members = materialize(table.orderBy(F.desc("_rows")).limit(MOST_SPLIT_SERIES).select(*keys))
+    return members, materialize(table.select(*keys).join(members, list(keys), "left_anti")), rows
 
 
 def _is_after_cut(order: Sequence[str], number: str) -> str:

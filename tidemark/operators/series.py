@@ -20,7 +20,6 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.functions.numeric import quoted
@@ -208,15 +207,15 @@ class SeriesFrame:
 
     def map_beside(self, per_block: DataFrame, step: ContextStep, schema: StructType) -> DataFrame:
         """Run ``step`` on every block of long series, any borrowed rows included, and its row of ``per_block``."""
-        group, order = [*self.keys, BLOCK], [(name, "ascending") for name in self.spec.order]
-        no_rows = to_arrow_schema(schema).empty_table()
+        own, beside, time = self.blocks.columns, per_block.columns, self.spec.order[0]
 
-        def run(rows: pa.Table, context: pa.Table) -> pa.Table:
-            results = list(step(rows.sort_by(order), context)) if len(rows) and len(context) else []
-            return pa.concat_tables(results or [no_rows])
+        def run(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            # The row of ``per_block`` has no time, and so comes first in its block.
+            for both in blocks:
+                if len(both) > 1 and not both[time][0].is_valid:
+                    yield from step(both.slice(1).select(own), both.slice(0, 1).select(beside))
 
-        own, beside = (side.repartition(self.partitions, *group).groupBy(*group) for side in (self.blocks, per_block))
-        return own.cogroup(beside).applyInArrow(run, schema)
+        return self._map(self.blocks.unionByName(per_block, allowMissingColumns=True), [*self.keys, BLOCK], run, schema)
 
     def key_schema(self, further_columns: str) -> StructType:
         """The key columns followed by columns given as DDL text."""
@@ -280,8 +279,7 @@ class SeriesFrame:
             *map(quoted, [*group, BLOCK]),
             *[f"{aggregate.format(quoted(name))} OVER ({earlier_blocks}) AS {earlier[name]}" for name in inputs],
         )
-        if self.layout.long.are_few:
-            # One narrow row per block, so the bound on the cuts holds for this table too.
+        if self.layout.long.have_few_blocks:
             carried = F.broadcast(carried)
         merged = {name: merge.format(own=quoted(name), earlier=earlier[name]) for name in inputs}
         blocks = _with_sql(local.join(carried, [*group, BLOCK]), merged, keep=whole.columns)
