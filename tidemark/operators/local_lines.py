@@ -53,7 +53,7 @@ def lines_from_power_sums(
     """The same heights from the power sums of the points within the bandwidth on each side of the anchor.
 
     On either side the tricube weight is a polynomial in x, so no point needs a visit of its own. The
-    height is NaN where the sums cannot give it accurately; ``lines_from_points`` settles those anchors.
+    height is NaN where the sums cannot give it accurately.
     """
     with np.errstate(all="ignore"):
         at = anchors / bandwidths

@@ -30,10 +30,11 @@ from tidemark.operators.local_lines import (
 from tidemark.operators.quantiles import describe
 from tidemark.operators.reshaping import packed
 from tidemark.operators.series import SeriesFrame, SeriesSpec, order_series
+from tidemark.operators.stretches import lines_across_tasks, lines_in_task
 from tidemark.session import materialize
 
-_CELLS_AT_ONCE = 1_000_000
-_SALTS = 256
+# Anchors that the power sums leave unsettled are weighed point by point only up to this many pairs in all.
+MOST_DIRECT_PAIRS = 50_000
 
 
 def lowess(points: DataFrame, keys: Sequence[str], point_id: str) -> DataFrame:
@@ -44,7 +45,7 @@ def lowess(points: DataFrame, keys: Sequence[str], point_id: str) -> DataFrame:
 
     def add_curves(curves: Iterator[pa.Table]) -> Iterator[pa.Table]:
         for curve in curves:
-            smooth = _curve(batches.to_vector(curve["x"]), batches.to_vector(curve["y"]))
+            smooth = curve_through(batches.to_vector(curve["x"]), batches.to_vector(curve["y"]))
             yield curve.select(kept).append_column("smooth", batches.from_vector(smooth))
 
     smoothed = series.map_whole(add_curves, batches.schema_with(points, kept, "smooth double"))
@@ -53,7 +54,7 @@ def lowess(points: DataFrame, keys: Sequence[str], point_id: str) -> DataFrame:
     return smoothed.unionByName(_long_curves(series.long_series()).select(*kept, "smooth"))
 
 
-def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def curve_through(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The curve through points that are sorted by x and fit in one task."""
     if len(x) < LEAST_POINTS:
         return np.full(len(x), np.nan)
@@ -74,8 +75,8 @@ def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         low, at, high = (totals[edge] for edge in edges)
         heights = level + lines_from_power_sums(anchors - x[middle], bandwidths, at - low, high - at)
         unsettled = np.flatnonzero(np.isnan(heights) & (bandwidths > 0))
-        for some in np.array_split(unsettled, 1 + len(unsettled) * len(x) // _CELLS_AT_ONCE):
-            heights[some] = lines_from_points(anchors[some], bandwidths[some], x, y, trust)
+        settle = lines_from_points if len(unsettled) * len(x) <= MOST_DIRECT_PAIRS else lines_in_task
+        heights[unsettled] = settle(anchors[unsettled], bandwidths[unsettled], x, y, trust)
         return np.where(np.isnan(heights[anchor_of]), y, heights[anchor_of])
 
     smooth = fit(np.ones(len(x)))
@@ -88,7 +89,7 @@ def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def _long_curves(series: SeriesFrame) -> DataFrame:
-    """The same steps as ``_curve`` with running sums and joins, for curves that no task could hold."""
+    """The same steps as ``curve_through`` with running sums and joins, for curves that no task could hold."""
     keys = series.keys
     points = materialize(_fit_long(materialize(_with_bandwidths(series).withColumn("_trust", F.lit(1.0))), keys))
     for _ in range(REFITS):
@@ -147,7 +148,7 @@ def _fit_long(points: DataFrame, keys: list[str]) -> DataFrame:
     unsettled = fitted.where("_height IS NULL AND _h > 0").groupBy(*keys, "x").agg(F.min("_h").alias("_h"))
     if unsettled.isEmpty():
         return fitted.select(*points.columns, F.coalesce("_height", "y").alias("smooth"))
-    settled = fitted.join(_weigh_points(unsettled, fitted, keys), [*keys, "x"], "left")
+    settled = fitted.join(lines_across_tasks(unsettled, fitted, keys), [*keys, "x"], "left")
     return settled.select(*points.columns, F.coalesce("_height", "_weighed", "y").alias("smooth"))
 
 
@@ -155,23 +156,3 @@ def _heights(anchors: pa.Array, bandwidths: pa.Array, low: pa.Array, at: pa.Arra
     low, at, high = map(batches.to_matrix, (low, at, high))
     heights = lines_from_power_sums(batches.to_vector(anchors), batches.to_vector(bandwidths), at - low, high - at)
     return batches.from_vector(heights)
-
-
-def _weigh_points(anchors: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
-    """``_weighed``: the height at the rare anchors, such as far outliers, that power sums cannot settle."""
-    salted = points.selectExpr(*keys, f"int(_rank % {_SALTS}) AS _salt", "x AS _x", "y", "_trust")
-
-    def neighbours(of: DataFrame) -> DataFrame:
-        near = of.withColumn("_salt", F.explode(F.lit(list(range(_SALTS))))).join(salted, [*keys, "_salt"])
-        weight = F.expr("_trust * pow(1 - pow(abs(_x - x) / _h, 3), 3)")
-        return near.where("abs(_x - x) < _h").withColumn("_w", weight)
-
-    centres = neighbours(anchors).groupBy(*keys, "x", "_h").agg(
-        F.expr("try_divide(sum(_w * (_x - x)), sum(_w)) AS _centre"),
-        F.expr("try_divide(sum(_w * y), sum(_w)) AS _mean"),
-        F.count_if(F.col("_w") > NEGLIGIBLE).alias("_counting"),
-    )
-    covariance = "try_divide(sum(_w * (_x - x - _centre) * (y - _mean)), sum(_w))"
-    variance = f"greatest(try_divide(sum(_w * pow(_x - x - _centre, 2)), sum(_w)), {NEGLIGIBLE})"
-    line = F.expr(f"first(_mean) - first(_centre) * {covariance} / {variance} AS _weighed")
-    return neighbours(centres.where("_counting >= 2")).groupBy(*keys, "x").agg(line)
