@@ -1,10 +1,13 @@
 """Reading input tables from a folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.files import path_exists
+from tidemark.functions.numeric import quoted
 from tidemark.operators.cleaning import LABEL
 from tidemark.operators.reshaping import POSITION
 from tidemark.session import materialize
@@ -13,6 +16,11 @@ from tidemark.session import materialize
 TIME_HEADER = "Dates"
 LABEL_HEADER = "ToPredict"
 
+# How spreadsheets and data frame libraries write a missing value, in lower case.
+_NO_VALUE = ("", "na", "n/a", "#n/a", "<na>", "nan", "-nan", "none", "null")
+
+logger = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,11 +41,14 @@ def read_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def read_series_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """One trusted, headed CSV file as the daily rows of series 0. A date that cannot be read is an error.
 
-    Types are inferred unless a schema is given. For files of doubtful quality see ``csv_files``.
+    Unless a schema is given, a column is numeric if each of its cells is a number, an infinity or a mark
+    for a missing value. Columns that stay text are reported. For files of doubtful quality see ``csv_files``.
     """
-    raw = spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, mode="FAILFAST")
+    raw = spark.read.csv(path, schema=schema, header=True, escape='"', mode="FAILFAST")
     names = [{TIME_HEADER: "dates", LABEL_HEADER: LABEL}.get(name, name.lower()) for name in raw.columns]
     days = raw.toDF(*names).withColumn("dates", F.to_date("dates"))
+    if schema is None:
+        days = _with_numbers(days, path)
     ids = [F.monotonically_increasing_id().alias("row_id"), F.lit(0).cast("bigint").alias("series_id")]
     return materialize(days.select(*ids, "*"))
 
@@ -55,3 +66,15 @@ def feature_list(lines: DataFrame) -> DataFrame:
     """A hand-kept list of names, trimmed and in lower case: each ``feature`` with its first ``line_no``."""
     named = lines.select("line_no", F.lower(F.trim("feature_name")).alias("feature")).where("feature != ''")
     return named.groupBy("feature").agg(F.min("line_no").alias("line_no"))
+
+
+def _with_numbers(days: DataFrame, path: str) -> DataFrame:
+    cells = {name: F.trim(F.col(quoted(name))) for name in days.columns if name != "dates"}
+    is_text = [~F.lower(cell).isin(*_NO_VALUE) & cell.try_cast("double").isNull() for cell in cells.values()]
+    _, *found = days.agg(F.count("*"), *map(F.bool_or, is_text)).first()
+    text = [name for name, holds_text in zip(cells, found, strict=True) if holds_text]
+    if LABEL in text:
+        raise ValueError(f"The label {LABEL_HEADER} in {path} is not numeric.")
+    if text:
+        logger.warning("These columns of %s hold text and give no features: %s", path, ", ".join(text))
+    return days.withColumns({name: cell.try_cast("double") for name, cell in cells.items() if name not in text})
