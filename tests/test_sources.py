@@ -14,13 +14,15 @@ from tidemark.queries import deliveries
 from tidemark.sources import run_logs
 from tidemark.sources.csv_files import lay_out_files
 from tidemark.sources.reports import METRICS, record_fold_errors, write_submissions
-from tidemark.sources.store import MissingResult, UpsertTable
+from tidemark.sources.store import MissingResult, Store, UpsertTable
 from tidemark.sources.tables import read_days, read_table
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
-def test_every_delivered_line_gets_its_status_and_values(spark, request, tables, either_layout):
-    folder = request.getfixturevalue(tables)
+def test_every_delivered_line_gets_its_status_and_values(spark, folders, tables, either_layout):
+    folder = folders[tables]
     rows = [
         (*file, *brute_force.checked_line(file[1], header, fields))
         for file, (header, *lines) in brute_force.delivered_files(folder).items()
@@ -31,8 +33,8 @@ def test_every_delivered_line_gets_its_status_and_values(spark, request, tables,
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
-def test_column_types_are_inferred_per_file(spark, request, tables, either_layout):
-    folder, rows = request.getfixturevalue(tables), []
+def test_column_types_are_inferred_per_file(spark, folders, tables, either_layout):
+    folder, rows = folders[tables], []
     for file, (header, *lines) in brute_force.delivered_files(folder).items():
         for index, name in enumerate(header):
             cells = [fields[index] for fields in lines if fields and len(fields) == len(header)]
@@ -73,6 +75,16 @@ def test_a_plain_csv_file_is_read_as_one_series(spark, tmp_path):
     assert days.collect() == [(0, dt.date(2020, 1, 3), 1.5, 0.1), (0, dt.date(2020, 1, 2), None, 0.2)]
 
 
+def test_cells_without_a_value_cost_a_plain_csv_file_no_column(spark, tmp_path, caplog):
+    cells = ["inf", "-inf", "NA", "nan", " 1e3 ", "N/A"]
+    lines = [f"2020-01-0{day},{cell},{cell},remark {day}" for day, cell in enumerate(cells, start=1)]
+    (tmp_path / "train.csv").write_text("\n".join(["Dates,Tin.Price,ToPredict,Remark", *lines]))
+    days = read_days(spark, str(tmp_path)).orderBy("dates")
+    assert days.dtypes[3:] == [("tin.price", "double"), ("to_predict", "double"), ("remark", "string")]
+    assert [str(row.to_predict) for row in days.collect()] == ["inf", "-inf", "None", "nan", "1000.0", "None"]
+    assert "give no features: remark" in caplog.text
+
+
 def test_an_unreadable_date_in_a_plain_csv_file_is_an_error(spark, tmp_path):
     (tmp_path / "test.csv").write_text("Dates,Features_0\nsoon,1.5\n")
     with pytest.raises(DateTimeException):
@@ -115,13 +127,27 @@ def test_a_rerun_replaces_a_result_and_a_failed_run_does_not(spark, store):
     assert store.read("numbers").count() == 5
 
 
-def test_an_upsert_rewrites_only_the_periods_it_touches(spark, store):
+def test_an_upsert_writes_only_to_the_periods_it_touches(spark, store):
     table = UpsertTable(store, "days", "id int, day date, x int", ("id",), "day")
     table.upsert(spark.sql("VALUES (1, date'2020-01-05', 1), (2, date'2020-02-05', 1) AS t(id, day, x)"))
     table.upsert(spark.sql("VALUES (3, date'2020-02-06', 1) AS t(id, day, x)"))
     table.upsert(spark.sql("VALUES (2, date'2020-02-05', 9) AS t(id, day, x)"))
     assert sorted(table.read().select("id", "x").collect()) == [(1, 1), (2, 9), (3, 1)]
-    assert [path.name for path in local_path(store.latest("days")).glob("period=*")] == ["period=2020-02-01"]
+    assert [path.name for path in local_path(store.latest("days")).glob("*/period=*")] == ["period=2020-02-01"]
+
+
+def test_pieces_merge_and_a_run_removes_only_those_that_it_wrote_itself(spark, store):
+    def table(store: Store) -> UpsertTable:
+        return UpsertTable(store, "days", "id int, day date, x int", ("id",), "day")
+
+    for step in range(10):
+        changes = spark.sql(f"VALUES ({step % 3}, date'2020-01-05', {step}) AS t(id, day, x)")
+        table(store if step else Store(spark, store.root)).upsert(changes, notes=changes)
+    assert sorted(table(store).read().select("id", "x").collect()) == [(0, 9), (1, 7), (2, 8)]
+    folders = {number: local_path(folder) for number, folder in store.versions("days").items()}
+    left = {part: [number for number in folders if any(folders[number].glob(part))] for part in ("*/period=*", "notes")}
+    assert left == {"*/period=*": [0, 7, 8, 9], "notes": [0, 8, 9]}
+    assert table(store).superseded() == [f"{store.versions('days')[0]}/rows/period=2020-01-01"]
 
 
 def local_path(folder: str) -> Path:

@@ -1,12 +1,16 @@
 """The streaming jobs survive repeats in later batches, disorder and crashes."""
 
+from pathlib import Path
+
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
 from tests import made_up
 from tests.helpers import assert_same, kept_days, run_sql
+from tidemark.cli import main
 from tidemark.models.examples import filled_examples, with_vector
 from tidemark.models.learners import LEARNERS, Budget
 from tidemark.models.stacking import fit_ensemble
@@ -20,7 +24,10 @@ from tidemark.streaming.indicators import LiveIndicators
 from tidemark.streaming.runner import deliveries, start_stream
 from tidemark.streaming.scaler import RunningScaler
 
+side_by_side = pytest.mark.side_by_side
+
 
+@side_by_side
 def test_deliveries_hold_every_row_once_in_order_of_arrival(spark, odd_tables):
     quotes = read_table(spark, odd_tables, "quotes")
     first, second, third = (part.toPandas().received_at for part in deliveries(quotes, "received_at"))
@@ -28,6 +35,7 @@ def test_deliveries_hold_every_row_once_in_order_of_arrival(spark, odd_tables):
     assert first.max() < second.min() <= second.max() < third.min()
 
 
+@side_by_side
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_is_stored_once_whenever_the_job_crashes(spark, store, published):
     def crash(rows, batch):
@@ -42,6 +50,7 @@ def test_a_batch_is_stored_once_whenever_the_job_crashes(spark, store, published
     assert store.read_all("numbers", "id bigint").count() == 10
 
 
+@side_by_side
 def test_daily_closes_do_not_depend_on_arrival_order_or_repeats(spark, odd_tables, store):
     closes = DailyCloses(store)
     first, second, third = deliveries(read_table(spark, odd_tables, "quotes"), "received_at")
@@ -50,6 +59,43 @@ def test_daily_closes_do_not_depend_on_arrival_order_or_repeats(spark, odd_table
     assert_same(closes.read(), run_sql(streams_sql.STREAM_DAILY_CLOSE, odd_tables))
 
 
+def test_the_daily_close_query_counts_every_quote_once_when_the_newest_come_first(spark, odd_tables, monkeypatch):
+    def newest_first(rows, arrival):
+        first, second, third = deliveries(rows, arrival)
+        return [third, first.union(third), second.union(first)]
+
+    monkeypatch.setattr("tidemark.streaming.runner.deliveries", newest_first)
+    assert_same(streams.stream_daily_close(spark, odd_tables), run_sql(streams_sql.STREAM_DAILY_CLOSE, odd_tables))
+
+
+@side_by_side
+def test_following_indicators_keeps_every_quote_once_when_the_newest_come_first(spark, odd_tables, store):
+    first, second, third = deliveries(read_table(spark, odd_tables, "quotes"), "received_at")
+    for batch in (third, first.union(third), second.union(first), first):
+        deliver(store, batch)
+        main(["follow", "indicators", f"{store.root}/inbox", store.root])
+    expected = run_sql(streams_sql.STREAM_INDICATORS, odd_tables).select(["quote_id", "x"])
+    assert_same(LiveIndicators(store).read().select("quote_id", "x"), expected)
+
+
+@side_by_side
+@pytest.mark.parametrize("live_table", [DailyCloses, LiveIndicators, QuoteFeatures])
+def test_the_rows_written_for_one_day_do_not_grow_with_the_history(spark, tmp_path, live_table):
+    def quotes(first_day: int, end_day: int):
+        time = "timestamp_ntz'2024-12-31 12:00:00' + make_dt_interval(floor(id / 4))"
+        columns = ["id AS quote_id", "pmod(id, 4) AS series_id", f"{time} AS quoted_at", f"{time} AS received_at"]
+        return spark.range(4 * first_day, 4 * end_day).selectExpr(*columns, "sin(id) AS price")
+
+    def rows_written(history: int) -> int:
+        store = Store(spark, f"{tmp_path}/{history}")
+        for batch in (quotes(-history, 0), quotes(0, 1)):
+            live_table(store, "year").start(deliver(store, batch)).awaitTermination()
+        return sum(pq.read_metadata(file).num_rows for file in Path(store.root).glob("*/v000001-*/**/*.parquet"))
+
+    assert 0 < rows_written(30) == rows_written(700)
+
+
+@side_by_side
 def test_live_indicators_ignore_repeats_in_a_later_batch(spark, odd_tables, store):
     first, second = deliveries(read_table(spark, odd_tables, "quotes"), "received_at", 2)
     for batch in (first, first.union(second)):
@@ -57,6 +103,7 @@ def test_live_indicators_ignore_repeats_in_a_later_batch(spark, odd_tables, stor
     assert_same(LiveIndicators(store).read(), run_sql(streams_sql.STREAM_INDICATORS, odd_tables))
 
 
+@side_by_side
 def test_the_running_scaler_ignores_rows_sent_again_and_is_saved_after_each_batch(spark, odd_tables, store):
     first, second = deliveries(read_days(spark, odd_tables), "row_id", 2)
     for batch in (first, second.union(first.withColumn("row_id", first.row_id + 10_000))):
@@ -65,6 +112,7 @@ def test_the_running_scaler_ignores_rows_sent_again_and_is_saved_after_each_batc
     assert list(store.versions("running_scaler")) == [0, 1]
 
 
+@side_by_side
 def test_quotes_that_arrive_very_late_revise_the_stored_features(spark, odd_tables, store):
     first, second, third = deliveries(read_table(spark, odd_tables, "quotes"), "received_at")
     for batch in (third, first, second, second):
@@ -96,6 +144,7 @@ def test_old_periods_are_opened_only_for_a_late_quote_after_a_quiet_spell(spark,
     assert_same(features.read(), run_sql(streams_sql.INCREMENTAL_FEATURE_UPSERT, folder))
 
 
+@side_by_side
 def test_live_forecasts_fill_from_earlier_arrivals(spark, odd_tables, store, split_series):
     settings = Budget(most_trees={learner.name: 1 for learner in LEARNERS}).standard_settings()
     ensemble = fit_ensemble(filled_examples(read_days(spark, odd_tables)), settings)
@@ -112,6 +161,7 @@ def test_live_forecasts_fill_from_earlier_arrivals(spark, odd_tables, store, spl
     assert_same(forecasts.at_once(read_days(spark, odd_tables, "test")).select(*expected.columns), expected)
 
 
+@side_by_side
 def test_streamed_forecasts_equal_those_made_outside_the_stream(spark, odd_tables):
     forecasts = streams.stream_scoring(spark, odd_tables).toPandas()
     assert sorted(forecasts.row_id) == sorted(kept_days(odd_tables, "test").row_id)

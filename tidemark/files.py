@@ -29,6 +29,12 @@ def read_file(spark: SparkSession, path: str) -> str:
         return file.readAllBytes().decode()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    file_system, located = locate(spark, path)
+    file_system.delete(located, True)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as that system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

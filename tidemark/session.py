@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemark.files import locate
+from tidemark.files import remove_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
@@ -62,14 +62,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tidemark-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A ``scratch_folder`` that is removed at the end of any enclosing ``temporary_tables``."""
+    folder = scratch_folder(spark, label)
+    _temporary.get([]).append((spark, folder))
+    return folder
+
+
 def materialize(rows: DataFrame, options: Mapping[str, str | int] | None = None) -> DataFrame:
     """Compute ``rows`` once and keep them as a table in the shared folder, where they outlive any executor.
 
     Readers of a table can skip columns and rows, and the optimizer learns its true size. ``options`` go to the
     Parquet writer.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    _temporary.get([]).append((rows.sparkSession, folder))
+    folder = temporary_folder(rows.sparkSession, "table")
     # Measurements rarely repeat, so building dictionaries of them would only slow the write down.
     rows.write.option("parquet.enable.dictionary", False).options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -88,8 +94,7 @@ def temporary_tables() -> Iterator[None]:
     finally:
         _temporary.reset(token)
         for spark, folder in written:
-            file_system, table = locate(spark, folder)
-            file_system.delete(table, True)
+            remove_folder(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -106,8 +111,10 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return table.coalesce(1) if records else table
 
 
-def run_concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently[T](
+    spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS
+) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

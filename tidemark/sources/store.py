@@ -2,27 +2,32 @@
 
 Every write goes to a new version folder, ``<name>/v<number>-<random>``, and counts only once its marker
 file exists. Readers see the newest version, so a rerun replaces a result at one stroke, a failed run
-changes nothing, and no file is ever overwritten or deleted.
+changes nothing, and no file is ever overwritten.
 """
 
 import datetime
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidemark.files import create_file, matching_paths, read_file
+from tidemark.files import create_file, matching_paths, read_file, remove_folder
 from tidemark.session import local_table, run_concurrently, scratch_folder
 
 _MARKER = "_PUBLISHED"
 _MANIFEST = "_periods.json"
 _VERSION = re.compile(rf"(?P<folder>.*/v(?P<number>\d+)-[0-9a-f]+)/{_MARKER}")
+_TIER_PIECES = 7
+
+# By period, the version and tier of each of its pieces, oldest first.
+type _Pieces = dict[str, list[tuple[str, int]]]
 
 
 class MissingResult(FileNotFoundError):
@@ -35,12 +40,18 @@ class Store:
 
     spark: SparkSession
     root: str
+    _published: dict[str, list[str]] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Store":
         """An empty store in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, label))
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None) -> "Store":
+        """The store in a folder, or a scratch store if none is named."""
+        return cls(spark, folder) if folder else cls.scratch(spark, "results")
+
     def versions(self, name: str) -> dict[int, str]:
         """The folders of the published versions by number, oldest first."""
         found = filter(None, map(_VERSION.fullmatch, matching_paths(self.spark, f"{self.root}/{name}/v*/{_MARKER}")))
@@ -64,6 +75,11 @@ class Store:
         folder = f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         yield folder
         create_file(self.spark, f"{folder}/{_MARKER}")
+        self.published_here(name).append(folder)
+
+    def published_here(self, name: str) -> list[str]:
+        """The folders of the versions that this very object has published, oldest first."""
+        return self._published.setdefault(name, [])
 
     def write(self, name: str, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Publish a Parquet table and return it as read back."""
@@ -96,8 +112,10 @@ class Store:
 class UpsertTable:
     """A table with one current row per key, partitioned by a calendar ``period`` of its ``time`` column.
 
-    An upsert rewrites only the periods that it touches, and lists where every period now lies, so that
-    readers need not look into older versions. A row's time must not change.
+    An upsert writes only its own rows, as a new piece of each period that they fall in, and readers take a
+    key's newest row. Every eighth piece of a tier absorbs the seven before it, which keeps the pieces few.
+    Each version lists where all pieces lie. A row's time must not change. Without keys, rows are only added.
+    Tables that share a ``name`` are published together, each in its own ``part``.
     """
 
     store: Store
@@ -106,45 +124,96 @@ class UpsertTable:
     keys: tuple[str, ...]
     time: str
     period: str = "month"
+    part: str = "rows"
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or only the periods in which ``like`` has rows."""
-        versions = self._versions_by_period()
-        periods = set(versions)
-        if like is not None and periods:
-            periods &= {period for (period,) in self._with_period(like).select("period").distinct().collect()}
-        return self._read_periods(versions, sorted(periods))
+        """The current rows: all of them, or only those on the days on which ``like`` has rows."""
+        pieces = self._current_pieces()
+        if like is None or not pieces:
+            return self._newest(pieces)
+        # The calendar bounds the number of days.
+        days = dict(like.select(F.to_date(self.time), self._period).distinct().collect())
+        touched = self._newest({period: pieces[period] for period in pieces.keys() & set(days.values())})
+        listed = ", ".join(["NULL", *(f"DATE'{day}'" for day in days)])
+        return touched.where(f"to_date({self.time}) IN ({listed})")
 
     def read_since(self, day: datetime.date) -> DataFrame:
         """The current rows of the periods that begin on or after a day."""
-        versions = self._versions_by_period()
-        return self._read_periods(versions, [period for period in sorted(versions) if period >= day.isoformat()])
-
-    def upsert(self, changes: DataFrame, **parts: DataFrame) -> None:
-        """Insert the rows, which are read several times, replacing stored ones with the same key."""
-        kept = self.read(like=changes).join(changes, list(self.keys), "left_anti")
-        self.replace_periods(kept.union(changes.select(*kept.columns)), **parts)
-
-    def replace_periods(self, rows: DataFrame, version: int | None = None, **parts: DataFrame) -> None:
-        """Make these rows the whole content of their periods. Further ``parts`` are published in the same version."""
+        return self._newest({period: own for period, own in self._current_pieces().items() if period >= str(day)})
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        version: int | None = None,
+        also: Mapping["UpsertTable", DataFrame] | None = None,
+        **snapshots: DataFrame,
+    ) -> None:
+        """Publish as one version the changes, any to ``also`` make, and ``snapshots``, which are replaced whole."""
+        tables = {self: changes, **(also or {})}
         with self.store.new_version(self.name, version) as folder:
-            self._with_period(rows).hint("rebalance", "period").write.partitionBy("period").parquet(folder)
-            for part, table in parts.items():
-                table.write.parquet(f"{folder}/{part}")
-            written = [path.rpartition("=")[2] for path in matching_paths(self.store.spark, f"{folder}/period=*")]
-            manifest = self._versions_by_period() | dict.fromkeys(written, folder.rpartition("/")[2])
-            create_file(self.store.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
-
-    def _read_periods(self, versions: dict[str, str], periods: list[str]) -> DataFrame:
-        folders = [f"{self.store.root}/{self.name}/{versions[period]}/period={period}" for period in periods]
-        return _read_folders(self.store.spark, folders, self.schema)
-
-    def _versions_by_period(self) -> dict[str, str]:
+            writes = [partial(table._write, rows, folder) for table, rows in tables.items()]
+            writes += [partial(rows.write.parquet, f"{folder}/{part}") for part, rows in snapshots.items()]
+            run_concurrently(self.store.spark, writes)
+        # Readers may still be busy with the version before this one, but not with the one before that.
+        own = self.store.published_here(self.name)
+        if len(own) > 2:
+            outdated = [f"{own[-3]}/{part}" for part in snapshots]
+            for table in tables:
+                gone = _flat(table._pieces(own[-3])) - _flat(table._pieces(own[-2]))
+                outdated += [table._path(made, period) for period, old in gone for made in own if made.endswith(old)]
+            for path in outdated:
+                remove_folder(self.store.spark, path)
+
+    def superseded(self) -> list[str]:
+        """The pieces that the table no longer reads. A run removes its own; those of earlier runs are left to you."""
+        pieces = matching_paths(self.store.spark, self._path(f"{self.store.root}/{self.name}/v*", "*"))
+        current = tuple(self._path(version, period) for period, version in _flat(self._current_pieces()))
+        published = tuple(self.store.versions(self.name).values())
+        return [path for path in pieces if path.startswith(published) and not path.endswith(current)]
+
+    @property
+    def _period(self) -> Column:
+        return F.trunc(F.to_date(self.time), self.period).cast("string")
+
+    def _write(self, changes: DataFrame, folder: str) -> None:
+        spark, version, pieces = self.store.spark, folder.rpartition("/")[2], self._current_pieces()
+        merges = {period: _next_merge(own) for period, own in pieces.items()}
+        absorbed = {period: pieces[period][kept:] for period, (kept, tier) in merges.items() if tier}
+        rows = changes.select(*StructType.fromDDL(self.schema).names, F.expr(f"{_number(version)}L AS _version"))
+        if absorbed:
+            touched = {period for (period,) in changes.select(self._period).distinct().collect()}
+            earlier = self._stored({period: absorbed[period] for period in touched & absorbed.keys()})
+            rows = self._resolved(rows.union(earlier))
+        by_period = rows.withColumn("period", self._period).hint("rebalance", "period")
+        by_period.write.partitionBy("period").parquet(f"{folder}/{self.part}")
+        for path in matching_paths(spark, self._path(folder, "*")):
+            period = path.rpartition("=")[2]
+            kept, tier = merges.get(period, (0, 0))
+            pieces[period] = [*pieces.get(period, [])[:kept], (version, tier)]
+        create_file(spark, f"{folder}/{self.part}/{_MANIFEST}", json.dumps(pieces))
+
+    def _newest(self, pieces: _Pieces) -> DataFrame:
+        revised = {period: own for period, own in pieces.items() if self.keys and len(own) > 1}
+        rows = self._stored({period: own for period, own in pieces.items() if period not in revised})
+        return (rows.union(self._resolved(self._stored(revised))) if revised else rows).drop("_version")
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*{*self.keys, self.time}).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age") if self.keys else rows
+
+    def _stored(self, pieces: _Pieces) -> DataFrame:
+        folders = [self._path(f"{self.store.root}/{self.name}/{version}", period) for period, version in _flat(pieces)]
+        return _read_folders(self.store.spark, sorted(folders), f"{self.schema}, _version bigint")
+
+    def _path(self, folder: str, period: str) -> str:
+        return f"{folder}/{self.part}/period={period}"
+
+    def _current_pieces(self) -> _Pieces:
         versions = self.store.versions(self.name)
-        return json.loads(read_file(self.store.spark, f"{versions[max(versions)]}/{_MANIFEST}")) if versions else {}
+        return self._pieces(versions[max(versions)]) if versions else {}
 
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", F.trunc(F.to_date(self.time), self.period).cast("string"))
+    def _pieces(self, folder: str) -> _Pieces:
+        return json.loads(read_file(self.store.spark, f"{folder}/{self.part}/{_MANIFEST}"))
 
 
 def write_lines(spark: SparkSession, folder: str, lines: Sequence[str]) -> None:
@@ -158,3 +227,19 @@ def read_lines(spark: SparkSession, folder: str) -> list[str]:
 
 def _read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)
+
+
+def _flat(pieces: _Pieces) -> set[tuple[str, str]]:
+    return {(period, version) for period, own in pieces.items() for version, _ in own}
+
+
+def _number(version: str) -> int:
+    return int(version.removeprefix("v").partition("-")[0])
+
+
+def _next_merge(pieces: list[tuple[str, int]]) -> tuple[int, int]:
+    """How many of a period's pieces stay as they are beside its next one, and the tier of that one."""
+    kept, tier = len(pieces), 0
+    while kept >= _TIER_PIECES and pieces[kept - _TIER_PIECES][1] == tier:
+        kept, tier = kept - _TIER_PIECES, tier + 1
+    return kept, tier

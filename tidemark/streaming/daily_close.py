@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.resampling import last_quote_of_day, tradable_quotes
 from tidemark.sources.store import Store, UpsertTable
-from tidemark.streaming.runner import start_stream, without_repeats
+from tidemark.streaming.runner import start_stream, unseen
 
 _NAME = "daily_closes"
 _DAY = ("series_id", "dates")
@@ -21,11 +21,9 @@ class DailyCloses:
 
     store: Store
     period: str = "month"
-    repeat_horizon: str | None = None
 
     def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-        usable = tradable_quotes(without_repeats(quotes, self.repeat_horizon))
-        return start_stream(usable, self.store, _NAME, self._merge, every=every)
+        return start_stream(tradable_quotes(quotes), self.store, _NAME, self._merge, every)
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(*_DAY, "n_quotes", "x AS close", "quoted_at AS closed_at")
@@ -36,5 +34,8 @@ class DailyCloses:
 
     def _merge(self, quotes: DataFrame, batch: int) -> None:
         """A stored day competes for the close like one more quote that stands for all its earlier ones."""
-        candidates = quotes.withColumn("n_quotes", F.lit(1)).unionByName(self._table.read(like=quotes))
-        self._table.replace_periods(last_quote_of_day(candidates, F.col("n_quotes")), batch)
+        counted = UpsertTable(self.store, _NAME, "quote_id bigint, dates date", (), "dates", self.period, "counted")
+        new = unseen(quotes, counted, ["quote_id"])
+        stored = self._table.read(like=new).join(new.select(*_DAY).distinct(), list(_DAY), "left_semi")
+        candidates = new.withColumn("n_quotes", F.lit(1)).unionByName(stored)
+        self._table.upsert(last_quote_of_day(candidates, F.col("n_quotes")), batch, also={counted: new})

@@ -1,7 +1,7 @@
 """A stored table of quote features that late quotes revise."""
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tidemark.operators.series import order_series
 from tidemark.operators.smoothing import STANDARD_SPANS, macd
 from tidemark.session import materialize, temporary_tables
 from tidemark.sources.store import Store, UpsertTable
-from tidemark.streaming.runner import start_stream
+from tidemark.streaming.runner import start_stream, unseen
 
 _NAME = "quote_features"
 _LEAD_IN_ROWS = RSI_ROWS
@@ -30,7 +30,7 @@ class QuoteFeatures:
     """One row per timed quote, with the values that a fresh run over all quotes so far would give.
 
     Every row also stores what is needed to continue from it, so a series is recomputed only from its
-    earliest new quote on, and only the periods from there are rewritten. The last rows of each series
+    earliest new quote on, and only those rows are written. The last rows of each series
     are kept in a table of their own, so a batch costs the same however long the history has grown.
     """
 
@@ -38,13 +38,12 @@ class QuoteFeatures:
     period: str = "month"
 
     def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(quotes, self.store, "quote_feed", lambda batch, _: self.apply(batch), every=every)
+        return start_stream(quotes, self.store, "quote_feed", lambda batch, _: self.apply(batch), every)
 
     @temporary_tables()
     def apply(self, quotes: DataFrame) -> None:
         """Add a batch of quotes. Those already stored are ignored, so applying a batch again changes nothing."""
-        arrived = timed_quotes(quotes)
-        new = materialize(arrived.distinct().join(self._table.read(like=arrived), "quote_id", "left_anti"))
+        new = unseen(timed_quotes(quotes), replace(self._table, keys=()), ["quote_id"])
         (since,) = new.agg(F.trunc(F.date_sub(F.to_date(F.min("quoted_at")), _LOOK_BACK_DAYS), self.period)).first()
         if since is None:
             return
@@ -77,9 +76,9 @@ class QuoteFeatures:
         # Only the very first row of a series has streak 1, and nothing leads up to it.
         falls_short = (F.count_if("_is_earlier") < _LEAD_IN_ROWS) & (F.min("streak") > 1)
         quiet = rows.groupBy(*QUOTES.keys).agg(falls_short.alias("_falls_short")).where("_falls_short")
-        earlier = rows.where("_is_earlier")
+        earlier = tail(rows.where("_is_earlier"), QUOTES, _LEAD_IN_ROWS)
         if not quiet.isEmpty():
-            older = marked(self._table.read().join(materialize(quiet), list(QUOTES.keys), "left_semi"))
+            older = marked(join_per_key(self._table.read(), materialize(quiet), QUOTES.keys))
             earlier = earlier.join(quiet, list(QUOTES.keys), "left_anti").unionByName(older.where("_is_earlier"))
         unchanged = materialize(tail(earlier.drop("_is_earlier"), QUOTES, _LEAD_IN_ROWS))
         return unchanged, rows.where("NOT _is_earlier").select(*QUOTE_COLUMNS)

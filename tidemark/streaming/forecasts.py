@@ -14,8 +14,8 @@ from tidemark.operators.filling import fill_cells
 from tidemark.operators.profiling import tail
 from tidemark.operators.series import order_series
 from tidemark.session import materialize
-from tidemark.sources.store import Store
-from tidemark.streaming.runner import start_stream
+from tidemark.sources.store import Store, UpsertTable
+from tidemark.streaming.runner import start_stream, unseen
 
 _NAME = "live_forecasts"
 _IDENTITY = ["series_id", "id", *FINGERPRINT]
@@ -37,32 +37,28 @@ class LiveForecasts:
     inputs: Sequence[str]
 
     def start(self, days: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(self._compact(days), self.store, _NAME, self._append, every=every)
+        return start_stream(self._compact(days), self.store, _NAME, self._append, every)
 
     def read(self) -> DataFrame:
-        return self._stored().drop(*FINGERPRINT)
+        return self._table.read().drop(*FINGERPRINT)
 
     def at_once(self, days: DataFrame) -> DataFrame:
         """The forecasts that the stream should hold after these rows, computed without it."""
         return self._forecast(self._filled(first_copies(self._compact(days)))).drop(*FINGERPRINT)
 
-    def _stored(self) -> DataFrame:
-        return self.store.read_all(_NAME, _ROWS_SCHEMA, "rows")
+    @property
+    def _table(self) -> UpsertTable:
+        return UpsertTable(self.store, _NAME, _ROWS_SCHEMA, (), "id")
 
     def _compact(self, days: DataFrame) -> DataFrame:
         return comparable_rows(days.where("dates IS NOT NULL"), packed=self.inputs).withColumnRenamed("dates", "id")
 
     def _append(self, days: DataFrame, batch: int) -> None:
-        # A repeat has the date of its original, so only the stored rows of these dates need reading.
-        seen = self._stored().where(F.col("id").between(*days.agg(F.min("id"), F.max("id")).first()))
-        new = first_copies(days).join(seen, _IDENTITY, "left_anti")
+        new = unseen(first_copies(days), self._table, _IDENTITY)
         latest = self.store.read_last(_NAME, _LATEST_SCHEMA, "latest")
         filled = materialize(self._filled(new.unionByName(latest, allowMissingColumns=True)))
-        parts = {
-            "rows": self._forecast(filled.where("id IS NOT NULL")),
-            "latest": tail(filled.select(*latest.columns), DELIVERIES, 1),
-        }
-        self.store.write_parts(_NAME, parts, batch)
+        latest = tail(filled.select(*latest.columns), DELIVERIES, 1)
+        self._table.upsert(self._forecast(filled.where("id IS NOT NULL")), batch, latest=latest)
 
     def _filled(self, rows: DataFrame) -> DataFrame:
         counted = rows.withColumn("n_filled", F.expr(f"size({CELLS}) - size(array_remove({CELLS}, double('nan')))"))

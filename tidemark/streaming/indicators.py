@@ -19,8 +19,8 @@ from tidemark.operators.reshaping import double_columns
 from tidemark.operators.series import SeriesSpec, order_series
 from tidemark.operators.smoothing import STANDARD_SPANS, macd
 from tidemark.session import materialize
-from tidemark.sources.store import Store
-from tidemark.streaming.runner import start_stream, without_repeats
+from tidemark.sources.store import Store, UpsertTable
+from tidemark.streaming.runner import start_stream, unseen
 
 _NAME = "live_indicators"
 _INDICATORS = ("macd", "macd_signal", "rsi_14", "bb_upper", "bb_lower")
@@ -32,24 +32,28 @@ _ARRIVAL_COLUMNS = (*QUOTE_COLUMNS, "batch", "received_at")
 
 @dataclass(frozen=True)
 class LiveIndicators:
-    """An append-only table with one row per usable quote.
+    """An append-only table with one row per usable quote, in whatever order and however often it arrives.
 
     A quote is ``late`` if one with a later time came before it. It gets no indicators and affects none.
     """
 
     store: Store
-    repeat_horizon: str | None = "1 day"
+    period: str = "month"
 
     def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
         usable = quotes.withColumn("x", finite("price")).dropna(subset=["quoted_at", "x"])
-        return start_stream(without_repeats(usable, self.repeat_horizon), self.store, _NAME, self._append, every=every)
+        return start_stream(usable, self.store, _NAME, self._append, every)
 
     def read(self) -> DataFrame:
-        return self.store.read_all(_NAME, _ROWS_SCHEMA, "rows")
+        return self._table.read()
+
+    @property
+    def _table(self) -> UpsertTable:
+        return UpsertTable(self.store, _NAME, _ROWS_SCHEMA, (), "quoted_at", self.period)
 
     def _append(self, quotes: DataFrame, batch: int) -> None:
         tails = self.store.read_last(_NAME, _TAIL_SCHEMA, "tails")
-        arrived = quotes.withColumn("batch", F.lit(batch)).select(*_ARRIVAL_COLUMNS)
+        arrived = unseen(quotes, self._table, ["quote_id"]).withColumn("batch", F.lit(batch)).select(*_ARRIVAL_COLUMNS)
         clocked = order_series(arrived.union(tails.select(*_ARRIVAL_COLUMNS)), _ARRIVALS)
         clocked = clocked.running_max({"_newest": "quoted_at"})
         marked = materialize(clocked.rows.selectExpr(*_ARRIVAL_COLUMNS, "quoted_at < _newest AS late"))
@@ -58,8 +62,4 @@ class LiveIndicators:
         on_time = materialize(macd(framed.where(F.col("batch") == batch), history=tail(tails, _ARRIVALS, 1)).rows)
 
         rows = on_time.unionByName(marked.where("late"), allowMissingColumns=True)
-        parts = {
-            "rows": rows.select(*QUOTE_COLUMNS, "late", *_INDICATORS),
-            "tails": tail(tails.union(on_time.select(*tails.columns)), _ARRIVALS, BAND_ROWS),
-        }
-        self.store.write_parts(_NAME, parts, batch)
+        self._table.upsert(rows, batch, tails=tail(tails.union(on_time.select(*tails.columns)), _ARRIVALS, BAND_ROWS))

@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Callable
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.session import materialize, task_slots, temporary_tables
-from tidemark.sources.store import Store
+from tidemark.session import materialize, task_slots, temporary_folder, temporary_tables
+from tidemark.sources.store import Store, UpsertTable
 
 # A replay has at least so many deliveries, and more if each task would otherwise get more rows than this.
 LEAST_DELIVERIES = 3
@@ -17,12 +16,7 @@ MOST_ROWS_PER_TASK = 2_000_000
 
 
 def start_stream(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-    every: str | None = None,
+    stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
     """Start or resume a stream whose batches ``apply_batch`` publishes as the versions of ``name``.
 
@@ -32,36 +26,46 @@ def start_stream(
 
     @temporary_tables()
     def apply_once(rows: DataFrame, batch: int) -> None:
-        # Running the batch, and only once, is what commits the state of the operators before it.
-        rows = materialize(rows)
-        if not store.has_version(name, batch) and not rows.isEmpty():
+        if not store.has_version(name, batch) and not (rows := materialize(rows)).isEmpty():
             apply_batch(rows, batch)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoints/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).foreachBatch(apply_once).start()
 
 
-def without_repeats(quotes: DataFrame, horizon: str | None) -> DataFrame:
-    """Each quote of a stream once.
+def unseen(rows: DataFrame, seen: UpsertTable, identity: list[str]) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch has put into ``seen``, however long ago that was.
 
-    Without a horizon every id is remembered and any order of arrival is fine. With one, such as
-    "1 day", state stays bounded, but the feed must come in order of ``received_at`` to within it.
+    A repeat has the time of its original, so only the stored rows of the batch's own days are read. No row
+    is too late, and the stream needs neither a watermark nor state.
     """
-    if horizon is None:
-        return quotes.dropDuplicates(["quote_id"])
-    clocked = quotes.withColumn("_clock", F.col("received_at").cast("timestamp")).withWatermark("_clock", horizon)
-    return clocked.dropDuplicates(["quote_id", "_clock"]).drop("_clock")
+    new = rows.dropDuplicates(identity).join(seen.read(like=rows), identity, "left_anti")
+    return materialize(new.select(rows.columns))
 
 
 def deliveries(rows: DataFrame, arrival: str, count: int | None = None) -> list[DataFrame]:
-    """All rows in parts of similar size that follow each other in the non-null ``arrival`` column."""
+    """All rows in parts of similar size that follow each other in the non-null ``arrival`` column.
+
+    One pass sorts the rows into a folder for each part.
+    """
+    spark = rows.sparkSession
     if count is None:
-        count = max(LEAST_DELIVERIES, math.ceil(rows.count() / (task_slots(rows.sparkSession) * MOST_ROWS_PER_TASK)))
+        count = max(LEAST_DELIVERIES, math.ceil(rows.count() / (task_slots(spark) * MOST_ROWS_PER_TASK)))
     quantiles = F.percentile_approx(arrival, [part / count for part in range(1, count)], 30 * count)
     (cuts,) = rows.agg(quantiles.cast("array<string>")).first()
     reached = [F.col(arrival) >= F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts or []]
-    return [rows.where(begun & ~ended) for begun, ended in pairwise([F.lit(True), *reached, F.lit(False)])]
+
+    def bisected(first: int, last: int) -> Column:
+        middle = (first + last) // 2
+        if first == last:
+            return F.lit(first)
+        return F.when(reached[middle], bisected(middle + 1, last)).otherwise(bisected(first, middle))
+
+    tagged, folder = rows.withColumn("delivery", bisected(0, len(reached))), temporary_folder(spark, "deliveries")
+    tagged.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(folder)
+    stored = spark.read.schema(tagged.schema).parquet(folder)
+    return [stored.where(F.col("delivery") == number).drop("delivery") for number in range(len(reached) + 1)]
 
 
 def replay(rows: DataFrame, arrival: str, store: Store, start: Callable[[DataFrame], StreamingQuery]) -> None:

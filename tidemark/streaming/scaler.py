@@ -1,45 +1,57 @@
 """The pooled scaler and missing-value counts, kept current while training rows stream in."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.statistics import scale_of
 from tidemark.operators.cleaning import CELLS, FINGERPRINT, comparable_rows, value_columns
 from tidemark.operators.reshaping import POSITION, melt, name_at
-from tidemark.sources.store import Store
-from tidemark.streaming.runner import start_stream
+from tidemark.sources.store import Store, UpsertTable
+from tidemark.streaming.runner import start_stream, unseen
 
 _NAME = "running_scaler"
-_SCHEMA = "feature string, n bigint, n_missing bigint, mean double, scale double"
+_IDENTITY = {"series_id": "bigint", "dates": "date", **dict.fromkeys(FINGERPRINT, "bigint")}
+_SCHEMA = "feature string, n bigint, n_missing bigint, mean double, variance double, low double, high double"
 
 
 @dataclass(frozen=True)
 class RunningScaler:
     """One row per value column, over the dated rows without repeats. Missing cells count as 0.
 
-    State holds a fingerprint of each row, to know it when it comes again, and a few sums per column.
+    Each batch publishes the fingerprints of its new rows, to know them when they come again, and the merged moments.
     """
 
     store: Store
+    period: str = "month"
 
     def start(self, days: DataFrame, every: str | None = None) -> StreamingQuery:
-        columns, identity = value_columns(days), ["series_id", "dates", *FINGERPRINT]
-        distinct = comparable_rows(days.where("dates IS NOT NULL"), packed=columns).dropDuplicates(identity)
-        x, per_column = F.nanvl("x", F.lit(0.0)), melt(distinct, [], columns, CELLS).groupBy(POSITION)
-        statistics = per_column.agg(
-            F.count("*").alias("n"),
-            F.count_if(F.isnan("x")).alias("n_missing"),
-            F.avg(x).alias("mean"),
-            scale_of(x).alias("scale"),
-        )
-        named = statistics.withColumn("feature", name_at(columns)).drop(POSITION)
-        return start_stream(named, self.store, _NAME, self._save, "complete", every)
+        columns = value_columns(days)
+        rows = comparable_rows(days.where("dates IS NOT NULL"), packed=columns)
+        return start_stream(rows, self.store, _NAME, partial(self._merge, columns), every)
 
     def read(self) -> DataFrame:
-        return self.store.read_last(_NAME, _SCHEMA)
-
-    def _save(self, scaler: DataFrame, batch: int) -> None:
-        self.store.write(_NAME, scaler, batch)
+        scale = "if(low < high, sqrt(variance), 1) AS scale"
+        return self._moments().selectExpr("feature", "n", "n_missing", "mean", scale)
+
+    def _moments(self) -> DataFrame:
+        return self.store.read_last(_NAME, _SCHEMA, "moments")
+
+    def _merge(self, columns: list[str], days: DataFrame, batch: int) -> None:
+        counted = UpsertTable(self.store, _NAME, ", ".join(map(" ".join, _IDENTITY.items())), (), "dates", self.period)
+        new, x = unseen(days, counted, list(_IDENTITY)), F.nanvl("x", F.lit(0.0))
+        moments = F.struct(F.count("*"), F.count_if(F.isnan("x")), F.avg(x), F.var_pop(x), F.min(x), F.max(x))
+        own = melt(new, [], columns, CELLS).groupBy(POSITION).agg(moments.alias("moments"))
+        both, column = self._moments().union(own.select(name_at(columns), "moments.*")), Window.partitionBy("feature")
+        pooled = F.sum(F.col("n") * F.col("mean")).over(column) / F.sum("n").over(column)
+        merged = both.withColumn("pooled", pooled).groupBy("feature").agg(
+            F.sum("n").alias("n"),
+            F.sum("n_missing").alias("n_missing"),
+            F.max("pooled").alias("mean"),
+            F.expr("sum(n * (variance + pow(mean - pooled, 2))) / sum(n)").alias("variance"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+        counted.upsert(new, batch, moments=merged)
