@@ -4,17 +4,92 @@ import csv
 import datetime as dt
 import math
 import re
+import statistics
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
 RIDGE_ALPHA = 0.896002688408722
+PERIOD_EDGES = "is_month_start", "is_month_end", "is_quarter_start", "is_quarter_end"
 
 
 def filled(values: pd.Series) -> np.ndarray:
     return values.ffill().bfill().fillna(0).to_numpy()
 
 
+def with_calendar(days: pd.DataFrame) -> pd.DataFrame:
+    """The ordered days of one series with all their calendar columns."""
+    day = pd.to_datetime(days.dates).dt
+    in_year, in_month = (days.groupby(period).cumcount() + 1 for period in (day.year, day.to_period("M")))
+    counts = {
+        "year": day.year,
+        **{name: getattr(day, name) for name in PERIOD_EDGES},
+        **dict.fromkeys(("fin_day_of_year", "trading_day_of_year"), in_year),
+        "day_of_month": day.day,
+        "trading_day_of_month": in_month,
+        "is_first_week": in_month <= 5,
+        "is_last_week": in_month >= 16,
+        "is_monday": day.weekday == 0,
+        "is_friday": day.weekday == 4,
+        "is_january": day.month == 1,
+        "is_december": day.month == 12,
+        "is_quarter_end_month": day.month % 3 == 0,
+    }
+    turns = {"weekday": day.weekday / 5, "day": day.day / 21, "fin_day_of_year": in_year / 260}
+    turns |= {"week": day.isocalendar().week.astype(int) / 52, "month": day.month / 12, "quarter": day.quarter / 4}
+    waves = {f"{name}_{wave.__name__}": wave(2 * np.pi * turns[name]) for name in turns for wave in (np.sin, np.cos)}
+    return days.assign(**pd.DataFrame(counts).astype(int), **waves, trading_year_percentile=in_year / 260)
+
+
+def indicators(
+    x: pd.Series, lags=(1, 2, 5), rolling=(3, 5), volatility=(5, 21, 63), zscore=(5, 21, 63)
+) -> pd.DataFrame:
+    """The unfilled indicators of one series. Each frame is added up afresh, so that flat ones come out exact."""
+
+    def mean(values: pd.Series, n: int) -> pd.Series:
+        return values.rolling(n).apply(statistics.mean, raw=True)
+
+    def deviation(values: pd.Series, n: int) -> pd.Series:
+        return values.rolling(n).apply(lambda frame: np.std(frame - frame[0], ddof=1), raw=True)
+
+    change, direction, level = x.diff().fillna(0), np.sign(x.diff()), x.ffill()
+    macd = x.ewm(span=12, adjust=False).mean() - x.ewm(span=26, adjust=False).mean()
+    swings = {n: deviation(level / level.shift() - 1, n) * 252**0.5 for n in volatility}
+    centre, spread = mean(x, 20), 2 * deviation(x, 20)
+    columns = {
+        "x": x,
+        "rsi_14": 100 - 100 / (1 + mean(change.clip(lower=0), 14) / (mean(-change.clip(upper=0), 14) + 1e-8)),
+        "macd": macd,
+        "macd_signal": macd.ewm(span=9, adjust=False).mean(),
+        "bb_upper": centre + spread,
+        "bb_lower": centre - spread,
+        "bb_width": 2 * spread / (centre + 1e-8),
+        **{f"roc_{k}": (level / level.shift(k) - 1) * 100 for k in (5, 21)},
+        **{f"volatility_{n}d": swing for n, swing in swings.items()},
+        **{f"vol_ratio_{a}_{b}": swings[a] / (swings[b] + 1e-8) for a, b in pairwise(swings)},
+        **{f"zscore_{n}d": (x - mean(x, n)) / (deviation(x, n) + 1e-8) for n in zscore},
+        "direction": direction,
+        "streak": direction.ne(direction.shift()).cumsum(),
+        "up_days": direction.rolling(3).sum().eq(3).astype(int),
+        "down_days": direction.rolling(3).sum().eq(-3).astype(int),
+        "log_diff": np.log((x + 1e-6).where(x + 1e-6 > 0)).diff(),
+        **{f"lag_{k}": x.shift(k) for k in lags},
+        **{f"roll_mean_{n}": mean(x, n) for n in rolling},
+        **{f"roll_std_{n}": deviation(x, n) for n in rolling},
+    }
+    return pd.DataFrame(columns).replace([np.inf, -np.inf], np.nan)
+
+
+def feature_table(days: pd.DataFrame, bases: list[str], backward: bool = True, **look_backs) -> pd.DataFrame:
+    """One row per base column and day of one ordered series."""
+    days, tables = with_calendar(days.assign(to_predict=filled(days.to_predict)) if backward else days), []
+    for base in bases:
+        measures = indicators(days[base].astype(float), **look_backs).ffill()
+        tables.append(days.assign(feature=base, **(measures.bfill() if backward else measures).fillna(0)))
+    return pd.concat(tables)
+
+
 def partial_autocorrelations(x: np.ndarray) -> list[float]:
     if len(x) < 12 or x.min() == x.max():
         return [math.nan] * 7
@@ -125,3 +200,19 @@ def column_type(name: str, cells: list[str]) -> str:
     if all(re.fullmatch(r"[+-]?\d{1,18}", cell) for cell in cells):
         return "bigint"
     return "double" if all(cell in ("inf", "-inf") or is_number(cell) for cell in present) else "string"
+
+
+def typed_days(file_name: str, header: list[str], lines: list[list[str] | None]) -> pd.DataFrame | None:
+    """The distinct dated lines of a file in order, with its numeric columns; None if the file is unusable."""
+    fitting = [fields for fields in lines if fields and len(fields) == len(header) and "Dates" in header]
+    table = pd.DataFrame([fields for fields in fitting if as_date(fields[header.index("Dates")])])
+    numeric = [at for at in table if column_type(header[at], list(table[at])) in ("bigint", "double")]
+    for at in numeric:
+        table[at] = [float(cell) if is_number(cell) else math.nan for cell in table[at]]
+    places = {header[at]: at for at in reversed(numeric)}
+    if table.empty or (file_name == "train.csv" and "ToPredict" not in places):
+        return None
+    table = table.drop_duplicates().sort_values(header.index("Dates"), kind="stable")
+    label = table.get(places.pop("ToPredict", None), math.nan)
+    inputs = {name: table[at] for name, at in places.items()}
+    return pd.DataFrame({"dates": table[header.index("Dates")].map(as_date), "to_predict": label, **inputs})

@@ -1,5 +1,7 @@
 """The diagnostics that need linear algebra, against brute force."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,6 +15,8 @@ from tidemark.operators.spectrum import periodogram, strongest_cycles
 from tidemark.plans.exploration import explore
 from tidemark.queries import diagnostics, diagnostics_sql, profiles_sql
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_partial_autocorrelation(spark, odd_tables, either_layout):
     rows = [
@@ -39,6 +43,7 @@ def test_lowess_on_awkward_shapes(spark, either_layout):
     shapes = {
         "bent": (noise, np.sin(noise) + random.standard_cauchy(300) / 20),
         "far outliers": (np.append(noise[3:], [-40.0, 55.0, 56.0]), random.normal(size=300)),
+        "two clusters": (np.arange(300) % 2 + noise * 1e-5, np.arange(300) % 2 + random.normal(size=300)),
         "few values": (noise.round(), random.normal(size=300)),
         "mostly tied": (np.where(noise < 1, 0.5, noise), random.normal(size=300)),
         "straight": (noise + 1_000, 3 * noise),
@@ -146,6 +151,10 @@ def test_the_exploration_job_summarises_every_series_and_publishes_its_tables(sp
     assert_same(store.read("column_statistics"), run_sql(profiles_sql.DESCRIBE_COLUMNS, odd_tables))
     assert_same(store.read("seasonal_forecast"), seasonal_forecasts(odd_tables))
     assert store.read("trend").where("moving_average IS NOT NULL").count() > 0
+    curve = store.read("lag_curves").where("series_id = 2 AND lag = 6").toPandas()
+    np.testing.assert_allclose(curve.smooth, brute_force.lowess(curve.x.to_numpy(), curve.y.to_numpy()), atol=1e-8)
+    kept = {*run_sql(profiles_sql.PRUNE_CORRELATED, odd_tables).to_pandas().query("not dropped").feature, "to_predict"}
+    assert set(store.read("pruned_correlation_matrix").select("col_a", "col_b").collect()) == set(product(kept, kept))
 
 
 def seasonal_forecasts(folder: str) -> pd.DataFrame:

@@ -7,6 +7,8 @@ import pytest
 from tests import made_up
 from tidemark.queries import deliveries, diagnostics, evaluation, features, indicators, models, profiles, streams
 
+pytestmark = pytest.mark.side_by_side
+
 INPUTS = len(made_up.INPUTS)
 ONE_ROW_PER_COLUMN = {
     profiles.null_counts: 2 * INPUTS + 1,
@@ -18,7 +20,13 @@ ONE_ROW_PER_COLUMN = {
     profiles.prune_correlated: INPUTS,
     profiles.correlation_matrix: (INPUTS + 1) ** 2,
 }
-NEED_TRAINING_ROWS = [features.prepare_datasets, deliveries.score_delivered_files, streams.stream_scoring]
+NEED_TRAINING_ROWS = [
+    features.prepare_datasets,
+    deliveries.score_delivered_files,
+    deliveries.forecast_from_csv_files,
+    models.leak_free_forecast,
+    streams.stream_scoring,
+]
 QUERIES = [
     query
     for module in (deliveries, diagnostics, evaluation, features, indicators, profiles, streams)

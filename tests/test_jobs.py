@@ -6,24 +6,27 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests import made_up
+from tests import brute_force, made_up
 from tests.helpers import assert_same, kept_days, run_sql
 from tidemark.cli import main
 from tidemark.models.examples import filled_examples
 from tidemark.models.learners import LEARNERS, Budget
-from tidemark.models.selection import ENGINEERED_SELECTOR
+from tidemark.models.selection import SELECTOR
 from tidemark.models.tuning import Study
 from tidemark.operators.features import feature_catalog
 from tidemark.operators.reshaping import melt, stack_splits
-from tidemark.plans.preparation import load_prepared, prepare
+from tidemark.plans.datasets import LEAK_FREE
+from tidemark.plans.preparation import listed_features, load_prepared, prepare
 from tidemark.plans.scoring import score
 from tidemark.plans.training import find_study, train
 from tidemark.queries import deliveries, features, features_sql, models
 from tidemark.sources.csv_files import lay_out_files
 from tidemark.sources.store import MissingResult, Store
-from tidemark.sources.tables import read_days, read_table
+from tidemark.sources.tables import feature_list, read_days, read_splits, read_table
 
-FEW_TREES = ENGINEERED_SELECTOR | {"trees": 12}
+pytestmark = pytest.mark.side_by_side
+
+FEW_TREES = SELECTOR | {"trees": 12}
 SMALL_BUDGET = Budget(trials=1, most_trees={learner.name: 1 for learner in LEARNERS})
 HEADERS = {"dates": "Dates", "to_predict": "ToPredict"} | {name: name.capitalize() for name in made_up.INPUTS}
 
@@ -58,6 +61,23 @@ def test_preparing_again_replaces_the_datasets(spark, odd_tables, store):
     assert load_prepared(spark, store.root).test_rows().columns == ["row_id", "series_id", "dates"]
 
 
+def test_wide_data_gives_up_a_planted_engineered_feature_and_a_planted_interaction(spark, tmp_path):
+    inputs = pd.DataFrame(np.random.default_rng(0).normal(size=(2_000, 40))).add_prefix("features_")
+    days = inputs.assign(row_id=inputs.index, series_id=1, dates=pd.bdate_range("2015", periods=len(inputs)).date)
+    all_high = (inputs[["features_11", "features_22", "features_33"]] > 0).all(axis=1)
+    days.assign(to_predict=inputs.features_7.shift(5) + 3 * all_high).to_parquet(tmp_path / "train_days.parquet")
+    days.head().to_parquet(tmp_path / "test_days.parquet")
+    selected = prepare(spark, str(tmp_path), f"{tmp_path}/output", selector=SELECTOR | {"trees": 5}).features
+    assert {"features_7_lag_5", "features_11", "features_22", "features_33"} <= set(selected)
+    assert len(selected) < 30
+
+
+def test_listed_names_that_match_no_feature_are_reported(spark, odd_tables, store):
+    wanted = feature_list(read_table(spark, odd_tables, "wanted_features"))
+    listed_features(read_splits(spark, odd_tables), wanted, store)
+    assert dict(store.read("unknown_features").collect()) == {"features_0_lag_9": 7, "to_predict": 8}
+
+
 def test_training_data_without_a_label_is_refused(spark, tmp_path):
     unlabelled = made_up.all_tables()["test_days"]
     folder = made_up.write_tables(tmp_path, {"train_days": unlabelled, "test_days": unlabelled})
@@ -107,6 +127,14 @@ def test_a_study_is_reused_only_when_asked_for_and_complete(spark, odd_tables, s
     assert searched == [True, False, True]
 
 
+def test_a_study_made_under_another_budget_is_not_reused(spark, odd_tables, store):
+    examples, other = filled_examples(read_days(spark, odd_tables)), Budget.of(1, 2)
+    Study(other.standard_settings(), dict.fromkeys(other.most_trees, 0.0), other).save(store, "1.0")
+    assert not find_study(examples, store, "1.0", other, reuse=True)[1]
+    assert find_study(examples, store, "1.0", SMALL_BUDGET, reuse=True)[1]
+    assert Study.load(store, "1.0").budget == SMALL_BUDGET
+
+
 def test_a_label_that_never_varies_is_forecast_as_it_is(spark, tmp_path):
     tables = made_up.all_tables()
     unlabelled = tables["train_days"].drop_columns("to_predict")
@@ -132,6 +160,31 @@ def test_the_training_query_beats_the_mean_on_held_out_days(spark, odd_tables):
     assert ((actual - forecasts) ** 2).mean() < 0.8 * actual.var(ddof=0)
 
 
+def test_the_leak_free_query_blends_on_the_past_and_scores_from_history(spark, odd_tables, store, tmp_path):
+    forecasts = models.leak_free_forecast(spark, odd_tables, output_folder=store.root).toPandas()
+    labelled, names = kept_days(odd_tables).dropna(subset="to_predict"), [learner.name for learner in LEARNERS]
+    (_, test), (_, folds) = forecasts.set_index("row_id").groupby("split")
+    dates, mean, scale = np.sort(labelled.dates.unique()), labelled.to_predict.mean(), labelled.to_predict.std(ddof=0)
+    blocks = np.split(dates[-5 * (len(dates) // 6) :], 5)
+    expected = [set(labelled.row_id[labelled.dates.isin(block)]) for block in blocks]
+    assert [set(rows.index) for _, rows in folds.groupby("fold")] == expected
+    assert sorted(test.index) == sorted(kept_days(odd_tables, "test").row_id)
+    weights = brute_force.ridge(((folds[names] - mean) / scale).to_numpy(), (folds.actual - mean) / scale)
+    np.testing.assert_allclose(forecasts.filter(regex="^w_").iloc[0], weights, atol=1e-8)
+    np.testing.assert_allclose(forecasts.predicted, mean + (forecasts[names] - mean) @ weights, atol=1e-8)
+    assert ((folds.actual - folds.predicted) ** 2).sum() < 0.8 * ((folds.actual - mean) ** 2).sum()
+    assert load_prepared(spark, store.root).options == LEAK_FREE
+
+    early = kept_days(odd_tables, "test").query("series_id == 3").head(4)
+    (file := tmp_path / "inbox/series_id=3/file_name=test.csv/delivery.csv").parent.mkdir(parents=True)
+    early[["dates", *made_up.INPUTS]].rename(columns=HEADERS).to_csv(file, index=False)
+    folders = f"{tmp_path}/inbox", store.root, store.root, f"{tmp_path}/scored", models.MODEL_ID
+    scored = score(spark, *folders, history_folder=odd_tables).orderBy("id").toPandas()
+    assert list(scored.to_predict) == pytest.approx(list(test.predicted[early.row_id]))
+    with pytest.raises(ValueError, match="training days"):
+        score(spark, *folders)
+
+
 def test_the_scoring_query_forecasts_every_distinct_accepted_line(spark, odd_tables):
     forecasts = deliveries.score_delivered_files(spark, odd_tables).toPandas()
     assert forecasts.series_id.value_counts().to_dict() == {1: 262, 2: 2}
@@ -139,13 +192,24 @@ def test_the_scoring_query_forecasts_every_distinct_accepted_line(spark, odd_tab
 
 
 def test_the_command_line_goes_from_plain_csv_files_to_a_submission(spark, odd_tables, tmp_path):
+    headers = HEADERS | {"features_0": "Wool", "features_1": "Tin price"}
     for split, label in (("train", ["to_predict"]), ("test", [])):
-        days = kept_days(odd_tables, split).query("series_id == 1")[["dates", *made_up.INPUTS[:2], *label]]
-        days.rename(columns=HEADERS).to_csv(tmp_path / f"{split}.csv", index=False)
+        days = kept_days(odd_tables, split).query("series_id == 1")
+        days = days[["dates", *made_up.INPUTS[:2], *label]].astype(object)
+        if label:
+            # Cells without a finite value, made up for the test.
+            days.iloc[20:24, 1:] = [[cell] * 3 for cell in ("inf", "-inf", "NA", "nan")]
+        days.rename(columns=headers).to_csv(tmp_path / f"{split}.csv", index=False)
     output = f"{tmp_path}/output"
-    main(["prepare", str(tmp_path), output])
-    main(["train", output, output, "1.0", "--trials", "1", "--most-trees", "1", "--adaptive"])
+    main(["prepare", str(tmp_path), output, "--lags", "1", "7", "--forward-only"])
+    main(["train", output, output, "1.0", "--trials", "1", "--most-trees", "1", "--adaptive", "--past-only"])
+    assert {"wool_lag_7", "tin price"} <= load_prepared(spark, output).feature_scaler.keys()
     (file,) = Path(output).glob("submissions/1.0/*/series_id=0/*.csv")
     submission = pd.read_csv(file)
     assert list(submission) == ["ID", "ToPredict"]
     assert list(submission.ID) == list(map(str, days.dates))
+
+    (delivered := tmp_path / "inbox/series_id=0/file_name=test.csv/delivery.csv").parent.mkdir(parents=True)
+    delivered.write_text((tmp_path / "test.csv").read_text())
+    main(["score", f"{tmp_path}/inbox", output, output, f"{tmp_path}/scored", "1.0"])
+    assert [again.read_text() for again in tmp_path.glob("scored/submissions/1.0/*/*/*.csv")] == [file.read_text()]

@@ -1,6 +1,7 @@
 """The models learn a learnable label, and never see the rows that score them."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.helpers import assert_same, kept_days
-from tidemark.models.examples import causal_examples, filled_examples
+from tidemark.models.examples import Sample, causal_examples, filled_examples, with_vector
 from tidemark.models.learners import BOOSTED, FOREST, LEARNERS, SHALLOW_BOOSTED, Budget
+from tidemark.models.selection import importances
 from tidemark.models.stacking import fit_ensemble, out_of_fold_predictions
-from tidemark.models.tuning import Trial
+from tidemark.models.tuning import Study, Trial, propose
 from tidemark.models.validation import walk_forward
 from tidemark.queries import models
+from tidemark.sources.store import read_lines
+
+pytestmark = pytest.mark.side_by_side
 
 NAMES = [learner.name for learner in LEARNERS]
 ONE_TREE_EACH = Budget(most_trees=dict.fromkeys(NAMES, 1)).standard_settings()
@@ -79,28 +84,44 @@ def test_the_weights_are_the_ridge_fit_of_the_out_of_fold_predictions(examples):
     assert list(fit_ensemble(examples, ONE_TREE_EACH).weights.values()) == pytest.approx(expected, abs=1e-9)
 
 
-def test_the_planted_inputs_are_important_and_the_constant_is_not(spark, tmp_path):
+def test_the_planted_inputs_are_important_and_the_constant_is_not(spark, tmp_path, store):
     days = made_up.days({1: ("2019-01-01", 600)}, 6).to_pandas().assign(features_4=0.3).query("series_id == 1")
     days.to_parquet(tmp_path / "train_days.parquet", index=False)
-    ranking = models.feature_importance(spark, str(tmp_path)).toPandas().set_index("feature")
+    ranking = models.feature_importance(spark, str(tmp_path), store.root).toPandas().set_index("feature")
     assert list(ranking.index) == made_up.INPUTS
     assert ranking.importance.sum() == pytest.approx(1)
     assert ranking.importance.idxmax() in ("features_0", "features_2")
     assert ranking.importance["features_4"] == 0
     assert list(ranking.selected) == list(ranking.importance > 0.001)
+    assert read_lines(spark, store.latest("selected_features")) == list(ranking.index[ranking.selected])
+
+
+def test_the_gains_of_the_first_and_of_later_trees_are_on_one_scale(spark):
+    grid = spark.range(400).selectExpr("id % 2 AS a", "id div 2 % 2 AS b", "2D * a + b AS to_predict")
+    stumps = {"trees": 2, "max_depth": 1, "learning_rate": 1.0}
+    assert list(importances(Sample.of(with_vector(grid, ["a", "b"])), stumps)) == pytest.approx([0.8, 0.2])
+
+
+def test_large_samples_are_fitted_one_at_a_time(examples):
+    sample = Sample.of(examples)
+    assert sample.fits_at_once > 1 == replace(sample, n=10**11).fits_at_once
 
 
 @pytest.mark.parametrize(
     ("query", "learner"),
     [(models.tune_boosted, BOOSTED), (models.tune_forest, FOREST), (models.tune_shallow_boosted, SHALLOW_BOOSTED)],
 )
-def test_a_search_stays_in_range_and_marks_its_best_trial(spark, odd_tables, days, query, learner):
-    trials = query(spark, odd_tables).toPandas()
+def test_a_search_covers_its_ranges_and_saves_its_best_trial(spark, odd_tables, days, store, query, learner):
+    trials = query(spark, odd_tables, output_folder=store.root).toPandas()
+    saved = Study.load(store, models.MODEL_ID).settings[learner.name]
     assert list(trials.trial) == list(range(len(trials)))
     for name, bounds in learner.space.items():
         if name != "trees":
-            assert (trials[name].between(*bounds) if bounds else trials[name].isna()).all()
-    assert not trials.duplicated(list(learner.space)).any()
+            values = trials[name] if name in trials else pd.Series([saved[name]])
+            assert (values.between(*bounds) if bounds else values.isna()).all()
+    assert trials.max_depth.min() < np.mean(learner.space["max_depth"]) < trials.max_depth.max()
+    assert not trials.filter(learner.space).duplicated().any()
+    assert trials[trials.is_best].filter(saved).iloc[0].to_dict().items() <= saved.items()
     np.testing.assert_allclose(trials.mse, trials[["mse_0", "mse_1", "mse_2"]].mean(axis=1))
     assert list(trials.trial[trials.is_best]) == [trials.mse.idxmin()]
     plain = [mse(later.assign(guess=earlier.actual.mean()), "guess") for earlier, later in expanding_folds(days, 3)]
@@ -115,6 +136,15 @@ def test_the_full_budget_reaches_both_ends_of_every_range(learner):
         assert settings == pytest.approx({name: bounds[end] for name, bounds in ranges.items()})
 
 
+def test_proposals_move_towards_a_planted_optimum():
+    random, optimum, trials = np.random.default_rng(0), np.array([0.2, 0.9, 0.7, 0.1]), []
+    for number in range(50):
+        point = random.random(4) if number < 10 else propose(FOREST, trials, random)
+        trials.append(replace(Trial.at(FOREST, number, point, Budget()), errors=[np.sum((point - optimum) ** 2)] * 3))
+    assert np.mean([trial.mse for trial in trials[-10:]]) < np.mean([trial.mse for trial in trials[:10]]) / 3
+    assert np.median([trial.settings["max_depth"] for trial in trials[-10:]]) >= 16
+
+
 def test_pruning_stops_weak_trials_and_leaves_each_learner_a_complete_winner(spark, odd_tables):
     for _, trials in models.tune_with_pruning(spark, odd_tables).toPandas().groupby("learner"):
         assert trials.pruned.any()
@@ -124,8 +154,8 @@ def test_pruning_stops_weak_trials_and_leaves_each_learner_a_complete_winner(spa
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
-def test_the_linear_benchmark_is_refitted_for_every_fold(spark, request, tables):
-    folder, rows = request.getfixturevalue(tables), []
+def test_the_linear_benchmark_is_refitted_for_every_fold(spark, folders, tables):
+    folder, rows = folders[tables], []
     for fold, (earlier, later) in enumerate(expanding_folds(filled_from_the_past(folder), 5)):
         inputs, later_inputs = earlier.filter(like="features_"), later.filter(like="features_")
         mean, scale = earlier.actual.mean(), inputs.std(ddof=0).where(inputs.nunique() > 1, 1)
@@ -152,12 +182,15 @@ def test_the_forest_beats_the_training_mean_walking_forward(spark, odd_tables):
     assert errors.mse.sum() < sum(mse(later.assign(guess=earlier.actual.mean()), "guess") for earlier, later in folds)
 
 
-def test_the_backtest_covers_every_fold_and_beats_its_baseline(spark, odd_tables):
-    forecasts = models.ensemble_backtest(spark, odd_tables)
+def test_the_backtest_covers_every_fold_and_beats_its_baseline(spark, odd_tables, store):
+    forecasts = models.ensemble_backtest(spark, odd_tables, output_folder=store.root)
     folds = enumerate(expanding_folds(filled_from_the_past(odd_tables), 5))
     expected = pd.concat(later.assign(fold=fold, baseline=earlier.actual.mean()) for fold, (earlier, later) in folds)
     assert_same(forecasts.select("row_id", "fold", "actual", "baseline"), expected)
     assert mse(forecasts.toPandas(), "predicted") < mse(expected, "baseline")
+    errors = [mse(rows, "predicted") for _, rows in forecasts.toPandas().groupby("fold")]
+    recorded = store.read("metrics").orderBy("tag", "step").toPandas()
+    assert list(recorded.value) == pytest.approx([*errors, np.mean(errors), np.std(errors)])
 
 
 def test_a_restart_reuses_the_saved_study(spark, odd_tables, days):

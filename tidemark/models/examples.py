@@ -13,7 +13,7 @@ from tidemark.operators.cleaning import CELLS, DAY_IDS, LABEL, day_series, input
 from tidemark.operators.filling import fill_cells, filled_days
 from tidemark.operators.reshaping import packed
 from tidemark.operators.scaling import Scale
-from tidemark.session import checkpoint
+from tidemark.session import CONCURRENT_JOBS, checkpoint
 
 # Growing a tree takes one job per level, so tasks with fewer values than this are mostly overhead.
 _SMALLEST_TASK_VALUES = 2_500_000
@@ -35,6 +35,17 @@ class Sample:
             raise ValueError("There are no rows to train on.")
         return cls(rows, n, Scale(mean, scale))
 
+    @property
+    def width(self) -> int:
+        known = self.rows.schema["features"].metadata.get("ml_attr", {}).get("num_attrs")
+        return known or len(self.rows.first().features)
+
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits may run side by side. Each caches its own copy of the sample, so large ones take turns."""
+        room = self.rows.sparkSession.sparkContext.defaultParallelism * _LARGEST_TASK_VALUES
+        return max(1, min(CONCURRENT_JOBS, room // (self.n * self.width)))
+
     @property
     def standardized(self) -> DataFrame:
         """``features`` and the standardised ``label``, as MLlib expects them."""
@@ -61,14 +72,15 @@ def stored_examples(rows: DataFrame, width: int, count: int) -> DataFrame:
     """About ``count`` labelled days with an array of ``features`` as examples, stored for the passes to come.
 
     They are spread evenly and in a set order, which makes seeded fits repeatable. It also lets boosting,
-    which matches rows to their residuals by position, recompute a lost partition safely.
+    which matches rows to their residuals by position, recompute a lost partition safely. The arrays are
+    stored as they come, and widen to vectors of doubles only when read.
     """
     values = max(count * width, 1)
     busy = min(math.ceil(values / _SMALLEST_TASK_VALUES), rows.sparkSession.sparkContext.defaultParallelism)
     # Whole waves of tasks, since every level of a tree waits for the last of them.
     partitions = busy * math.ceil(values / (busy * _LARGEST_TASK_VALUES))
     ordered = rows.select(*DAY_IDS, LABEL, "features").repartition(partitions, "row_id").sortWithinPartitions("row_id")
-    return checkpoint(as_vector(ordered, width))
+    return as_vector(checkpoint(ordered), width)
 
 
 def filled_examples(days: DataFrame) -> DataFrame:

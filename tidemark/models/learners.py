@@ -37,28 +37,23 @@ class Learner:
     name: str
     space: dict[str, tuple[float, float] | None]
     standard: Settings
-    estimator: Callable[[Settings, int], Estimator]
+    estimator: Callable[[Settings], Estimator]
     model_type: type[Model]
 
     def fit(self, sample: Sample, settings: Settings) -> Fitted:
-        return Fitted(self.estimator(settings, sample.n).fit(sample.standardized), sample.label)
+        return Fitted(self.estimator(settings).fit(sample.standardized), sample.label)
 
 
-def boosted_trees(settings: Settings, rows: int) -> GBTRegressor:
-    """Gradient boosting with squared loss.
-
-    MLlib fits each later tree to twice the residual, so the step is half the learning rate and gains
-    are four times as large. It also bounds a split's gain per row, where the setting is a sum over rows.
-    """
+def boosted_trees(settings: Settings) -> GBTRegressor:
+    """Gradient boosting with squared loss. MLlib fits later trees to twice the residual, hence half the step."""
     return GBTRegressor(
         maxIter=settings["trees"],
         maxDepth=settings["max_depth"],
         stepSize=settings["learning_rate"] / 2,
         subsamplingRate=settings.get("row_share", 1.0),
         featureSubsetStrategy=str(float(settings.get("column_share", 1.0))),
-        minInfoGain=4 * settings.get("min_split_gain", 0.0) / rows,
         minInstancesPerNode=settings.get("min_leaf_rows", 1),
-        maxBins=settings.get("bins", BINS),
+        maxBins=BINS,
         seed=SEED,
     )
 
@@ -82,7 +77,7 @@ BOOSTED = Learner(
         "learning_rate": (0.01, 0.1),
         "row_share": (0.2, 1.0),
         "column_share": (0.5, 1.0),
-        "min_split_gain": (1.0, 4.0),
+        "min_split_gain": None,
         "min_leaf_rows": (5, 12),
     },
     standard={
@@ -91,7 +86,6 @@ BOOSTED = Learner(
         "learning_rate": 0.1,
         "row_share": 0.8,
         "column_share": 0.5,
-        "min_split_gain": 2.0,
         "min_leaf_rows": 12,
     },
     estimator=boosted_trees,
@@ -107,9 +101,11 @@ FOREST = Learner(
         "column_share": (0.1, 1.0),
     },
     standard={"trees": 400, "max_depth": 7, "min_leaf_rows": 8, "column_share": 0.3},
-    estimator=lambda settings, _: random_forest(settings),
+    estimator=random_forest,
     model_type=RandomForestRegressionModel,
 )
+# Leaf size and row share restrain the shallow booster in place of the three settings that MLlib lacks.
+SHALLOW_STAND_INS = {"min_leaf_rows": (1, 20), "row_share": (0.5, 1.0)}
 SHALLOW_BOOSTED = Learner(
     name="shallow_boosted",
     space={
@@ -119,6 +115,7 @@ SHALLOW_BOOSTED = Learner(
         "leaf_l2": None,
         "split_noise": None,
         "bagging_temperature": None,
+        **SHALLOW_STAND_INS,
     },
     standard={"trees": 300, "max_depth": 3, "learning_rate": 0.2},
     estimator=boosted_trees,
@@ -129,11 +126,19 @@ LEARNERS = (BOOSTED, FOREST, SHALLOW_BOOSTED)
 
 @dataclass(frozen=True)
 class Budget:
-    """How much work to spend: the trials per learner and, by learner name, any limit on its trees."""
+    """How much work to spend: the trials per learner and, by learner name, any limit on its trees.
+
+    The default is the full budget. A smaller one changes nothing else: depths, rows and columns stay as they are.
+    """
 
     trials: int = 50
     most_trees: Mapping[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, trials: int = trials, most_trees: int | None = None) -> "Budget":
+        """A budget with one limit, or none, for all learners."""
+        return cls(trials, {learner.name: most_trees for learner in LEARNERS if most_trees})
+
     def afford(self, learner: Learner, settings: Settings) -> Settings:
         """The settings with their tree count lowered in proportion, so that the top of its range is the limit."""
         _, most = learner.space["trees"]

@@ -59,7 +59,7 @@ def walk_forward(examples: DataFrame, estimator: Estimator, count: int = EVALUAT
         return Fitted(estimator.copy().fit(sample.standardized), sample.label)
 
     folds = expanding_folds(examples, count)
-    return run_concurrently(examples.sparkSession, [partial(fold.error, fit) for fold in folds])
+    return run_concurrently(examples.sparkSession, [partial(fold.error, fit) for fold in folds], _fits_at_once(folds))
 
 
 def ridge_walk_forward(days: DataFrame, width: int, folds: DateFolds, alpha: float = RIDGE_ALPHA) -> DataFrame:
@@ -96,9 +96,13 @@ def ensemble_backtest(
         predicted = fit_ensemble(checkpoint(training), settings).predict(validation)
         return predicted.withColumns(known).select(*DAY_IDS, *known, "predicted")
 
-    spark = examples.sparkSession
-    jobs = [partial(forecast, number, fold) for number, fold in enumerate(expanding_folds(examples, count))]
-    return union([local_table(spark, [], _BACKTEST_SCHEMA), *run_concurrently(spark, jobs)])
+    spark, folds = examples.sparkSession, expanding_folds(examples, count)
+    jobs = [partial(forecast, number, fold) for number, fold in enumerate(folds)]
+    return union([local_table(spark, [], _BACKTEST_SCHEMA), *run_concurrently(spark, jobs, _fits_at_once(folds))])
+
+
+def _fits_at_once(folds: list[Fold]) -> int:
+    return min((fold.training.fits_at_once for fold in folds), default=1)
 
 
 def _ridge_errors(training: PairSums, validation: PairSums, alpha: float) -> tuple[float, float]:

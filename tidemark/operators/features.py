@@ -1,4 +1,4 @@
-"""The engineered features: every input and calendar column, and 28 indicators of each.
+"""The engineered features: every input and calendar column, and by default 28 indicators of each.
 
 Indicators see the unfilled values; gaps are filled only afterwards. A feature is named by its base
 column, or by base and indicator, like ``features_3_rsi_14``. With 133 inputs there are 4,698.
@@ -7,74 +7,138 @@ Rows are shuffled while they still hold only their base columns, and grow 29-fol
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.statistics import correlation_from_sums
 from tidemark.operators import batches
 from tidemark.operators.blocks import join_per_key
 from tidemark.operators.calendar import CALENDAR_COLUMNS, TIME_COLUMNS, calendar_features, time_features
-from tidemark.operators.cleaning import CELLS, DAY_IDS, DAYS, LABEL, day_series, input_columns, require_label
-from tidemark.operators.expansion import Expansion, Finish, map_expansions
+from tidemark.operators.cleaning import CELLS, DAYS, LABEL, day_series, input_columns, require_label
+from tidemark.operators.expansion import LACKING, Expansion, Finish, map_expansions
 from tidemark.operators.filling import fill_gaps
-from tidemark.operators.matrix_indicators import FAMILIES, MEASURES
+from tidemark.operators.matrix_indicators import STANDARD_LOOK_BACKS, LookBacks
 from tidemark.operators.pair_sums import PAIR_SUMS_DDL, PairSums, merge_partial_sums
-from tidemark.operators.reshaping import POSITION, name_at, packed, unpacked
-from tidemark.operators.series import SeriesFrame
+from tidemark.operators.quantile_sketch import POINTS, QuantileSketch, Summary
+from tidemark.operators.reshaping import POSITION, name_at, name_list, packed, unpacked
+from tidemark.operators.series import SeriesFrame, SeriesSpec, order_series
+from tidemark.session import materialize
 
 # A feature whose deviation is below this is constant but for floating-point noise.
 NOISE_DEVIATION = 1e-9
 
-_CALENDAR = [*TIME_COLUMNS, *CALENDAR_COLUMNS]
+CALENDAR_BASES = (*TIME_COLUMNS, *CALENDAR_COLUMNS)
+
 _COUNTS = {"direction": "int", "streak": "bigint", "up_days": "int", "down_days": "int"}
-_SQL_TYPES = dict.fromkeys(MEASURES, "double") | _COUNTS
 _NUMPY_TYPES = {"double": np.float64, "tinyint": np.int8, "int": np.int32, "bigint": np.int64}
-_IS_HISTORY = "_is_history"
-_IS_SAMPLED = "_is_sampled"
+_IS_WANTED = "_is_wanted"
+
+
+@dataclass(frozen=True)
+class Engineering:
+    """How features are made.
+
+    Filling ``backward`` lets warm-up rows see later values, and fills the label too. Without it a leading
+    gap is 0, and days without a label of their own shape later features but are not returned.
+    """
+
+    look_backs: LookBacks = STANDARD_LOOK_BACKS
+    backward: bool = True
+
+
+STANDARD = Engineering()
+
+
+@dataclass(frozen=True)
+class TableDays:
+    """A table of daily rows. With a ``history``, each series continues from its earlier days there."""
+
+    rows: DataFrame
+    history: DataFrame | None = None
+
+    @property
+    def inputs(self) -> list[str]:
+        return input_columns(self.rows)
+
+    def series(self, inputs: Sequence[str], width: int) -> SeriesFrame:
+        """The kept days in order, with some inputs as ``CELLS``, any label, and whether each day is wanted."""
+        label = _label_of(self.rows)
+        if self.history is None:
+            return day_series(self.rows, label, inputs, width).with_columns({_IS_WANTED: F.lit(True)})
+        starts = self.rows.groupBy(*DAYS.keys).agg(F.min("dates").alias("_first_day"))
+        earlier = join_per_key(self.history, starts, DAYS.keys).where("dates < _first_day").drop("_first_day")
+        series = day_series(earlier.unionByName(self.rows, allowMissingColumns=True), label, inputs, width)
+        return series.join(starts).with_columns({_IS_WANTED: F.expr("dates >= _first_day")}).drop("_first_day")
+
+
+@dataclass(frozen=True)
+class RaggedDays:
+    """Distinct, dated rows of series that each have inputs of their own, seen as having the given ``inputs``.
+
+    ``rows`` hold their values as ``CELLS``, and ``columns`` has the keys of each series with their ``names``.
+    An input that a series lacks gives features of 0.
+    """
+
+    rows: DataFrame
+    columns: DataFrame
+    inputs: Sequence[str] = ()
 
-# The edges between a feature's bins are quantiles of about this many days.
-_EDGE_SAMPLE = 2_000
+    def own_series(self, width: int) -> SeriesFrame:
+        """The days in order, with the series' own ``CELLS`` and their ``names``."""
+        spec = SeriesSpec(tuple(self.columns.drop("names").columns), DAYS.order)
+        return order_series(self.rows, spec, width).join(self.columns).with_columns({_IS_WANTED: F.lit(True)})
 
+    def series(self, inputs: Sequence[str], width: int) -> SeriesFrame:
+        """Like ``TableDays.series``. Names are matched once per series, not for every row."""
+        places = F.transform(name_list(inputs), lambda name: F.array_position("names", name).cast("int") - 1)
+        located = RaggedDays(self.rows, self.columns.withColumn("names", places)).own_series(width)
+        columns = {
+            CELLS: f"transform(names, at -> coalesce(get({CELLS}, at), double('nan')))",
+            LACKING: "array_compact(transform(names, (at, position) -> if(at < 0, position, NULL)))",
+        }
+        return located.with_sql(columns).drop("names")
 
-def feature_catalog(inputs: Sequence[str]) -> dict[str, tuple[str, str]]:
+
+type Days = DataFrame | TableDays | RaggedDays
+
+
+def feature_catalog(inputs: Sequence[str], engineering: Engineering = STANDARD) -> dict[str, tuple[str, str]]:
     """Every feature's base column and measure by name, in column order: the bases, then each family."""
-    pairs = [(base, measure) for family in (("x",), *FAMILIES) for base in (*inputs, *_CALENDAR) for measure in family]
+    bases, families = (*inputs, *CALENDAR_BASES), engineering.look_backs.families
+    pairs = [(base, measure) for family in families for base in bases for measure in family]
     return {_feature_name(*pair): pair for pair in pairs}
 
 
-def feature_table(days: DataFrame, bases: set[str] | None = None, backward: bool = True) -> DataFrame:
-    """One row per kept day and base column ``feature``, with ``MEASURES`` and any label, free of gaps.
+def feature_table(days: Days, engineering: Engineering = STANDARD, bases: set[str] | None = None) -> DataFrame:
+    """One row per kept day and base column ``feature``, with its measures and any label, free of gaps.
 
-    All inputs and calendar columns are expanded unless ``bases`` names some. Filling ``backward`` lets
-    warm-up rows see later values.
+    All inputs and calendar columns are expanded unless ``bases`` names some.
     """
-    return _Bases.of(days, bases, backward).table()
+    return _Bases.of(days, engineering, bases).table()
 
 
-def warm_feature_table(history: DataFrame, days: DataFrame) -> DataFrame:
-    """The feature table of ``days``, continued from each series' earlier ``history`` and never looking ahead."""
-    inputs = input_columns(days)
-    starts = days.groupBy(*DAYS.keys).agg(F.min("dates").alias("_first_day"))
-    earlier = join_per_key(history, starts, DAYS.keys).where("dates < _first_day").drop("_first_day")
-    both = earlier.unionByName(days, allowMissingColumns=True)
-    series = day_series(both, packed=inputs, width=len(inputs) * len(MEASURES))
-    series = series.join(starts).with_columns({_IS_HISTORY: F.expr("dates < _first_day")})
-    return _Bases.packing(series, inputs, _CALENDAR, backward=False).table()
+def own_feature_table(days: RaggedDays, engineering: Engineering = STANDARD) -> DataFrame:
+    """``feature_table`` of the calendar columns and of whatever inputs each series has."""
+    (most_inputs,) = days.columns.agg(F.zeroifnull(F.max(F.size("names")))).first()
+    series = days.own_series((most_inputs + len(CALENDAR_BASES)) * len(engineering.look_backs.measures))
+    return _Bases.packing(series, engineering, [], CALENDAR_BASES).table()
 
 
-def feature_vectors(days: DataFrame, names: Sequence[str], backward: bool = True) -> DataFrame:
-    """One row per kept day with any filled label and the named features as the array ``features``.
+def feature_vectors(days: Days, names: Sequence[str], engineering: Engineering = STANDARD) -> DataFrame:
+    """One row per kept day with any label and the named features as the array ``features``.
 
-    Only the base columns behind these features are shuffled and expanded.
+    Only the base columns behind these features are expanded.
     """
-    return _vectors(days, names, backward)
+    return _vectors(days, names, engineering)
 
 
-def binned_feature_vectors(days: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+def binned_feature_vectors(
+    days: Days, edges: Mapping[str, Sequence[float]], engineering: Engineering = STANDARD
+) -> DataFrame:
     """``feature_vectors`` that hold, in one byte per feature, how many of its ``edges`` the value exceeds.
 
     Trees split only between bins, so they need no more than this eighth of the data. The lowest edge
@@ -82,148 +146,187 @@ def binned_feature_vectors(days: DataFrame, edges: Mapping[str, Sequence[float]]
     """
     bounds = np.array(list(edges.values()), dtype=np.float64)
     bounds[:, 0] = np.nextafter(bounds[:, 0], -np.inf)
-    return _vectors(days, list(edges), backward=True, edges=bounds)
+    return _vectors(days, list(edges), engineering, bounds)
 
 
-def feature_columns(days: DataFrame, names: Sequence[str]) -> DataFrame:
+def feature_columns(days: Days, names: Sequence[str], engineering: Engineering = STANDARD) -> DataFrame:
     """``feature_vectors`` with one column per feature."""
-    vectors = feature_vectors(days, names)
+    vectors = feature_vectors(days, names, engineering)
     return vectors.selectExpr(*vectors.drop("features").columns, *unpacked("features", names))
 
 
-def feature_statistics(days: DataFrame, bins: int | None = None) -> DataFrame:
+def feature_statistics(days: Days, engineering: Engineering = STANDARD, bins: int | None = None) -> DataFrame:
     """Per ``feature``, over all ``n`` kept days: its ``mean`` and population ``std``, the label's, and their ``r``.
 
-    Given a number of ``bins``, the same pass also estimates the ``edges`` that fill them evenly.
+    Given a number of ``bins``, the same pass sketches every value, for the ``edges`` that fill them evenly.
     """
+    require_label(_source(days).rows)
     std, label_std = (F.sqrt(F.col(f"squares_{side}") / F.col("n")) for side in "ab")
     r = correlation_from_sums(F.col("products"), F.col("squares_a"), F.col("squares_b"))
+    bases = _Bases.of(days, engineering)
     columns = {
+        "feature": name_at([_feature_name(base, measure) for base in bases.names for measure in bases.measures]),
+        "n": F.col("n"),
         "mean": F.col("mean_a"),
         "std": std,
         "label_mean": F.col("mean_b"),
         "label_std": label_std,
         "r": F.when(F.least(std, label_std) >= NOISE_DEVIATION, r),
     }
-    sampled = F.lit(False)
-    if bins:
-        sampled = F.pmod(F.xxhash64("row_id"), 1 + days.count() // _EDGE_SAMPLE) == 0
-        edge = f"coalesce(get(sample, int(number * size(sample) div {bins})), mean_a)"
-        columns["edges"] = F.expr(f"transform(sequence(1, {bins - 1}), number -> {edge})")
-    return _Bases.of(require_label(days)).label_sums(sampled).withColumns(columns).select("feature", "n", *columns)
+    if not bins:
+        return merge_partial_sums(bases.partial_sums(sketched=False), [POSITION]).withColumns(columns).select(*columns)
+    partial = materialize(bases.partial_sums(sketched=True))
+    sums = merge_partial_sums(partial, [POSITION]).join(_edges(partial, bins), POSITION)
+    return sums.withColumns(columns).select(*columns, "edges")
 
 
 @dataclass(frozen=True)
 class _Bases:
-    """Ordered days with their base columns packed in one array, and the three forms of their expansion."""
+    """Ordered days with their base columns packed in one array, and the three forms of their expansion.
+
+    The array holds first any columns that a series ``names`` itself, and then those that all series have.
+    """
 
     series: SeriesFrame
     names: list[str]
-    label: list[str]
-    backward: bool
+    engineering: Engineering
 
     @classmethod
-    def of(cls, days: DataFrame, only: set[str] | None = None, backward: bool = True) -> "_Bases":
-        inputs = [name for name in input_columns(days) if only is None or name in only]
-        calendar = [name for name in _CALENDAR if only is None or name in only]
-        label = [LABEL] if LABEL in days.columns else []
-        series = day_series(days, label, inputs, len(inputs + calendar) * len(MEASURES))
-        return cls.packing(series.with_columns({_IS_HISTORY: F.lit(False)}), inputs, calendar, backward)
+    def of(cls, days: Days, engineering: Engineering, only: set[str] | None = None) -> "_Bases":
+        inputs = [name for name in _source(days).inputs if only is None or name in only]
+        calendar = [name for name in CALENDAR_BASES if only is None or name in only]
+        series = _source(days).series(inputs, len(inputs + calendar) * len(engineering.look_backs.measures))
+        return cls.packing(series, engineering, inputs, calendar)
 
     @classmethod
-    def packing(cls, series: SeriesFrame, inputs: list[str], calendar: list[str], backward: bool) -> "_Bases":
-        label = [LABEL] if LABEL in series.whole.columns else []
-        series = series.select(CELLS, _IS_HISTORY, *label)
-        if label:
-            series = fill_gaps(series, label, backward)
+    def packing(
+        cls, series: SeriesFrame, engineering: Engineering, inputs: Sequence[str], calendar: Sequence[str]
+    ) -> "_Bases":
+        kept = [name for name in (_IS_WANTED, LABEL, LACKING, "names") if name in series.whole.columns]
+        if LABEL in kept and engineering.backward:
+            series = fill_gaps(series, [LABEL])
+        elif LABEL in kept:
+            series = series.with_sql({_IS_WANTED: f"{_IS_WANTED} AND {LABEL} IS NOT NULL"})
         if calendar:
             series = calendar_features(time_features(series))
-            series = series.select(F.concat(CELLS, packed(calendar)).alias(CELLS), _IS_HISTORY, *label)
-        return cls(series, inputs + calendar, label, backward)
+            series = series.select(F.concat(CELLS, packed(calendar)).alias(CELLS), *kept)
+        return cls(series, [*inputs, *calendar], engineering)
+
+    @property
+    def measures(self) -> tuple[str, ...]:
+        return self.engineering.look_backs.measures
+
+    @property
+    def ids(self) -> list[str]:
+        return ["row_id", *self.series.keys, "dates"]
 
     def table(self) -> DataFrame:
         """One row per day and base column."""
-        ids = [*DAY_IDS, *self.label]
+        label, common = _label_of(self.series.whole), self.names
+        kept, kinds = [*self.ids, *label], dict.fromkeys(self.measures, "double") | _COUNTS
 
         def as_cells(expansions: Iterable[Expansion]) -> Iterator[pa.Table]:
-            for expansion in expansions:
-                first = np.count_nonzero(expansion.days[_IS_HISTORY])
-                days = expansion.days.select(ids).slice(first)
-                for positions, matrices in expansion.parts() if len(days) else ():
-                    repeated = days.take(np.repeat(np.arange(len(days)), len(positions)))
-                    columns = {name: repeated[name] for name in ids}
-                    columns[POSITION] = np.tile(np.int32(positions), len(days))
-                    for name, kind in _SQL_TYPES.items():
-                        columns[name] = matrices[name][first:].astype(_NUMPY_TYPES[kind], copy=False).ravel()
+            for expansion, wanted, days in _with_wanted_days(expansions):
+                names = pa.array([*(days["names"][0].as_py() if "names" in days.column_names else ()), *common])
+                for positions, matrices in expansion.parts():
+                    repeated = days.select(kept).take(np.repeat(np.arange(len(days)), len(positions)))
+                    columns = {name: repeated[name] for name in kept}
+                    columns["feature"] = names.take(np.tile(positions, len(days)))
+                    for name, kind in kinds.items():
+                        columns[name] = matrices[name][wanted].astype(_NUMPY_TYPES[kind], copy=False).ravel()
                     yield pa.table(columns)
 
-        measures = ", ".join(f"{name} {kind}" for name, kind in _SQL_TYPES.items())
-        cells = self._map(as_cells, ids, f"{POSITION} int, {measures}")
-        return cells.select(*DAY_IDS, name_at(self.names).alias("feature"), *self.label, *MEASURES)
-
-    def vectors(self, wanted: list[tuple[str, str]], edges: np.ndarray | None) -> DataFrame:
-        """One row per day, with the wanted measures of base columns in one array, binned if there are ``edges``."""
-        ids = [*DAY_IDS, *self.label]
-        if not wanted:
-            return self.series.rows.select(*ids, packed([]).alias("features"))
-        bases = np.array([self.names.index(base) for base, _ in wanted])
-        measures = np.array([MEASURES.index(measure) for _, measure in wanted])
+        cells = self._map(as_cells, kept, ", ".join(["feature string", *map(" ".join, kinds.items())]))
+        return cells.select(*self.ids, "feature", *label, *kinds)
+
+    def vectors(self, chosen: list[tuple[str, str]], edges: np.ndarray | None) -> DataFrame:
+        """One row per day, with the chosen measures of base columns in one array, binned if there are ``edges``."""
+        kept = [*self.ids, *_label_of(self.series.whole)]
+        if not chosen:
+            return self.series.rows.where(_IS_WANTED).select(*kept, packed([]).alias("features"))
+        bases = np.array([self.names.index(base) for base, _ in chosen])
+        names, measures = self.measures, np.array([self.measures.index(measure) for _, measure in chosen])
         kind = "double" if edges is None else "tinyint"
 
         def as_vectors(expansions: Iterable[Expansion]) -> Iterator[pa.Table]:
-            for expansion in expansions:
-                features = np.empty((len(bases), len(expansion.days)), _NUMPY_TYPES[kind])
+            for expansion, wanted, days in _with_wanted_days(expansions):
+                features = np.empty((len(bases), len(days)), _NUMPY_TYPES[kind])
                 for positions, matrices in expansion.parts():
                     at_hand = np.isin(bases, positions)
                     for measure in np.unique(measures[at_hand]):
                         slots = np.flatnonzero(at_hand & (measures == measure))
-                        values = matrices[MEASURES[measure]].T[bases[slots] - positions[0]]
+                        values = matrices[names[measure]][wanted].T[bases[slots] - positions[0]]
                         features[slots] = values if edges is None else _bin_numbers(values, edges[slots])
-                yield expansion.days.select(ids).append_column("features", batches.from_matrix(features.T))
-
-        return self._map(as_vectors, ids, f"features array<{kind}>")
-
-    def label_sums(self, sampled: Column) -> DataFrame:
-        """Per ``feature``, its pair sums (side a) with the label (side b), and its sorted ``sample``.
+                yield days.select(kept).append_column("features", batches.from_matrix(features.T))
 
-        Only the values of the ``sampled`` days leave their task.
-        """
-        width = len(self.names) * len(MEASURES)
+        return self._map(as_vectors, kept, f"features array<{kind}>")
 
-        def summarise(expansion: Expansion) -> tuple[PairSums, np.ndarray]:
-            label, chosen = batches.to_vector(expansion.days[LABEL]), np.flatnonzero(expansion.days[_IS_SAMPLED])
-            sums, samples = [], []
-            for _, matrices in expansion.parts():
-                sums.append(np.stack([PairSums.against(matrices[name], label) for name in MEASURES], axis=-1))
-                samples.append(np.stack([matrices[name][chosen] for name in MEASURES], axis=-1))
-            return PairSums(*np.hstack(sums).reshape(-1, width)), np.hstack(samples).reshape(-1, width)
+    def partial_sums(self, sketched: bool) -> DataFrame:
+        """Per task and feature, its pair sums (side a) with the label (side b), and any sketch's ``points``."""
+        measures, width = self.measures, len(self.names) * len(self.measures)
 
         def as_sums(expansions: Iterable[Expansion]) -> Iterator[pa.Table]:
-            sums, samples = PairSums(), []
-            for own, sample in map(summarise, expansions):
-                sums = sums.merge(own)
-                samples.append(sample)
-            if samples:
-                sample = batches.from_matrix(np.vstack(samples).T)
-                yield pa.table({POSITION: np.arange(width, dtype=np.int32), "sample": sample} | sums._asdict())
-
-        marked = replace(self, series=self.series.with_columns({_IS_SAMPLED: sampled}))
-        partial = marked._map(as_sums, [], f"{POSITION} int, sample array<double>, {PAIR_SUMS_DDL}")
-        sums = merge_partial_sums(partial, [POSITION], F.expr("sort_array(flatten(collect_list(sample))) AS sample"))
-        names = [_feature_name(base, measure) for base in self.names for measure in MEASURES]
-        return sums.withColumn("feature", name_at(names))
+            total, sketch = PairSums(), QuantileSketch()
+            for expansion, wanted, days in _with_wanted_days(expansions):
+                label, sums, values = batches.to_vector(days[LABEL]), [], []
+                for _, matrices in expansion.parts():
+                    sums.append(np.stack([PairSums.against(matrices[name][wanted], label) for name in measures], -1))
+                    if sketched:
+                        values.append(np.stack([matrices[name][wanted].T for name in measures], axis=1))
+                total = total.merge(PairSums(*np.hstack(sums).reshape(-1, width)))
+                if sketched:
+                    sketch.add(np.concatenate(values).reshape(width, -1))
+            if np.any(total.n):
+                points = batches.from_matrix(sketch.summary().points if sketched else np.empty((width, 0)))
+                yield pa.table({POSITION: np.arange(width, dtype=np.int32), "points": points} | total._asdict())
+
+        return self._map(as_sums, [], f"{POSITION} int, points array<double>, {PAIR_SUMS_DDL}")
 
     def _map(self, finish: Finish, kept: list[str], further_columns: str) -> DataFrame:
         schema = batches.schema_with(self.series.whole, kept, further_columns)
-        return map_expansions(self.series, self.backward, finish, schema)
+        return map_expansions(self.series, self.engineering.look_backs, self.engineering.backward, finish, schema)
 
 
-def _vectors(days: DataFrame, names: Sequence[str], backward: bool, edges: np.ndarray | None = None) -> DataFrame:
-    catalog = feature_catalog(input_columns(days))
+def _source(days: Days) -> TableDays | RaggedDays:
+    return TableDays(days) if isinstance(days, DataFrame) else days
+
+
+def _label_of(rows: DataFrame) -> list[str]:
+    return [LABEL] if LABEL in rows.columns else []
+
+
+def _with_wanted_days(expansions: Iterable[Expansion]) -> Iterator[tuple[Expansion, np.ndarray | slice, pa.Table]]:
+    """The expansions that have wanted days, with an index of those days and the days themselves."""
+    for expansion in expansions:
+        wanted = np.flatnonzero(expansion.days[_IS_WANTED])
+        if len(wanted) == len(expansion.days) > 0:
+            yield expansion, slice(None), expansion.days
+        elif len(wanted):
+            yield expansion, wanted, expansion.days.take(wanted)
+
+
+def _vectors(days: Days, names: Sequence[str], engineering: Engineering, edges: np.ndarray | None = None) -> DataFrame:
+    catalog = feature_catalog(_source(days).inputs, engineering)
     if unknown := [name for name in names if name not in catalog]:
         raise ValueError(f"These features cannot be built from the given columns: {unknown}")
-    wanted = [catalog[name] for name in names]
-    return _Bases.of(days, {base for base, _ in wanted}, backward).vectors(wanted, edges)
+    chosen = [catalog[name] for name in names]
+    return _Bases.of(days, engineering, {base for base, _ in chosen}).vectors(chosen, edges)
+
+
+def _edges(partial: DataFrame, bins: int) -> DataFrame:
+    """Merge the tasks' sketches of each feature, one after another, and read the edges of its bins."""
+
+    def merge(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for group in batches.groups(incoming, [POSITION]):
+            sketch = QuantileSketch()
+            for batch in group:
+                for rows, points in zip(batch["n"].to_pylist(), batches.to_matrix(batch["points"]), strict=True):
+                    sketch.merge(Summary(rows, points[None]))
+            edges = sketch.summary().points[:, np.arange(1, bins) * POINTS // bins]
+            yield batches.with_keys(batch, [POSITION], {"edges": batches.from_matrix(edges)})
+
+    ordered = partial.repartition(POSITION).sortWithinPartitions(POSITION, "n", "points")
+    return ordered.mapInArrow(lambda rows: batches.rebatched(merge(rows)), f"{POSITION} int, edges array<double>")
 
 
 def _bin_numbers(values: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -6,7 +6,8 @@ many times faster from shifted slices of one matrix. The tests hold this module
 the same SQL.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -28,31 +29,67 @@ from tidemark.operators.indicators import (
 from tidemark.operators.screening import TECHNICAL_INDICATORS
 from tidemark.operators.smoothing import NO_HISTORY, Averages, exponential_averages
 
-# The indicators of one base column, by family, in column order.
-FAMILIES = (
-    TECHNICAL_INDICATORS,
-    ("volatility_5d", "volatility_21d", "volatility_63d", "vol_ratio_5_21", "vol_ratio_21_63"),
-    ("zscore_5d", "zscore_21d", "zscore_63d", "direction", "streak", "up_days", "down_days"),
-    ("log_diff",),
-    ("lag_1", "lag_2", "lag_5"),
-    ("roll_mean_3", "roll_std_3", "roll_mean_5", "roll_std_5"),
-)
-MEASURES = ("x", *(name for family in FAMILIES for name in family))
+
+@dataclass(frozen=True)
+class LookBacks:
+    """The lags, and the frames of the rolling statistics, volatilities and z-scores, in rows."""
+
+    lags: Sequence[int] = LAGS
+    rolling: Sequence[int] = ROLLING_ROWS
+    volatility: Sequence[int] = WEEK_MONTH_QUARTER
+    zscore: Sequence[int] = WEEK_MONTH_QUARTER
+
+    def __post_init__(self) -> None:
+        for name, sizes in vars(self).items():
+            object.__setattr__(self, name, tuple(dict.fromkeys(sizes)))
+        if min(self.lags, default=1) < 1 or min([*self.rolling, *self.volatility, *self.zscore], default=2) < 2:
+            raise ValueError("A lag must be at least 1 row, and a frame at least 2.")
+
+    @property
+    def families(self) -> tuple[Sequence[str], ...]:
+        """The value ``x`` and the indicators of one base column, by family, in column order."""
+        ratios = [f"vol_ratio_{short}_{long}" for short, long in pairwise(self.volatility)]
+        return (
+            ["x"],
+            TECHNICAL_INDICATORS,
+            [*(f"volatility_{n}d" for n in self.volatility), *ratios],
+            [*(f"zscore_{n}d" for n in self.zscore), "direction", "streak", "up_days", "down_days"],
+            ["log_diff"],
+            [f"lag_{k}" for k in self.lags],
+            [f"roll_{statistic}_{n}" for n in self.rolling for statistic in ("mean", "std")],
+        )
+
+    @property
+    def measures(self) -> tuple[str, ...]:
+        return tuple(name for family in self.families for name in family)
+
+    @property
+    def reach(self) -> int:
+        """How many rows back the furthest frame looks."""
+        return max(*self.lags, *self.rolling, *self.volatility, *self.zscore, *CHANGE_ROWS, BAND_ROWS, RSI_ROWS)
+
+
+STANDARD_LOOK_BACKS = LookBacks()
+MEASURES = STANDARD_LOOK_BACKS.measures
 
 
 def indicator_matrices(
-    x: np.ndarray, borrowed: int = 0, last_value: np.ndarray | float = np.nan, start: Averages = NO_HISTORY
+    x: np.ndarray,
+    look_backs: LookBacks = STANDARD_LOOK_BACKS,
+    borrowed: int = 0,
+    last_value: np.ndarray | float = np.nan,
+    start: Averages = NO_HISTORY,
 ) -> dict[str, np.ndarray]:
-    """The ``MEASURES`` of ``x`` by name. Rows are time steps, and any non-finite cell means missing.
+    """The measures of ``x`` by name. Rows are time steps, and any non-finite cell means missing.
 
     A block begins with ``borrowed`` rows, which are left out of the result. It also passes each column's
     ``last_value`` before those rows, and the averages from which its own rows ``start``.
     """
     with np.errstate(all="ignore"):
         level, change = carried(x, last_value), x - _earlier(x, 1)
-        mean, deviation = _moments(x, (*ROLLING_ROWS, BAND_ROWS, *WEEK_MONTH_QUARTER))
-        _, swing = _moments(level / _earlier(level, 1) - 1, WEEK_MONTH_QUARTER)
-        annual = {n: swing[n] * np.sqrt(TRADING_DAYS) for n in WEEK_MONTH_QUARTER}
+        mean, deviation = _moments(x, (*look_backs.rolling, BAND_ROWS, *look_backs.zscore))
+        _, swing = _moments(level / _earlier(level, 1) - 1, look_backs.volatility)
+        annual = {n: swing[n] * np.sqrt(TRADING_DAYS) for n in look_backs.volatility}
         gain, loss = (_mean(np.fmax(move, 0), RSI_ROWS) for move in (change, -change))
         centre = sum(_mean(half, BAND_ROWS) for half in split_digits(x))
         upper, lower = (centre + side * BAND_DEVIATIONS * deviation[BAND_ROWS] for side in (1, -1))
@@ -67,14 +104,14 @@ def indicator_matrices(
             **{f"roc_{k}": (level / _earlier(level, k) - 1) * 100 for k in CHANGE_ROWS},
             **{f"volatility_{n}d": annual[n] for n in annual},
             **{f"vol_ratio_{a}_{b}": annual[a] / (annual[b] + EPSILON) for a, b in pairwise(annual)},
-            **{f"zscore_{n}d": (x - mean[n]) / (deviation[n] + EPSILON) for n in WEEK_MONTH_QUARTER},
+            **{f"zscore_{n}d": (x - mean[n]) / (deviation[n] + EPSILON) for n in look_backs.zscore},
             "direction": direction,
             "up_days": last_three == 3,
             "down_days": last_three == -3,
             "log_diff": logarithm - _earlier(logarithm, 1),
-            **{f"lag_{k}": _earlier(x, k) for k in LAGS},
-            **{f"roll_mean_{n}": mean[n] for n in ROLLING_ROWS},
-            **{f"roll_std_{n}": deviation[n] for n in ROLLING_ROWS},
+            **{f"lag_{k}": _earlier(x, k) for k in look_backs.lags},
+            **{f"roll_mean_{n}": mean[n] for n in look_backs.rolling},
+            **{f"roll_std_{n}": deviation[n] for n in look_backs.rolling},
         }
     averages = exponential_averages(x[borrowed:], start=start)
     return {name: values[borrowed:] for name, values in framed.items()} | {
@@ -99,7 +136,7 @@ def _mean(values: np.ndarray, size: int) -> np.ndarray:
     return _ending_at(len(values), sums[size] / size)
 
 
-def _moments(values: np.ndarray, sizes: tuple[int, ...]) -> tuple[dict, dict]:
+def _moments(values: np.ndarray, sizes: Sequence[int]) -> tuple[dict, dict]:
     """Trailing means and sample deviations by frame size, merged from shorter frames as in ``frames``."""
     means, squares = {1: values}, {1: values * 0}
     for size, pieces in _pieces(len(values), sizes):
@@ -112,7 +149,7 @@ def _moments(values: np.ndarray, sizes: tuple[int, ...]) -> tuple[dict, dict]:
     )
 
 
-def _pieces(rows: int, sizes: tuple[int, ...]) -> Iterator[tuple[int, list[tuple[int, slice]]]]:
+def _pieces(rows: int, sizes: Sequence[int]) -> Iterator[tuple[int, list[tuple[int, slice]]]]:
     """Each frame size to build, with the shorter sizes and the slices of their full frames that form it."""
     for size, lengths in recipes(sizes).items():
         count = max(rows - size + 1, 0)

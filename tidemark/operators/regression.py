@@ -12,6 +12,7 @@ from tidemark.functions.numeric import quoted
 from tidemark.functions.statistics import scale_of
 from tidemark.operators import batches
 from tidemark.operators.reshaping import packed
+from tidemark.operators.scaling import Scale
 
 # The penalty on the squared weights of a blend.
 RIDGE_ALPHA = 0.896002688408722
@@ -52,19 +53,26 @@ def linear_prediction(regressors: Sequence[str], coefficients: str = "coefficien
 
 
 def ridge_blend(
-    rows: DataFrame, keys: Sequence[str], forecasts: Sequence[str], target: str, alpha: float = RIDGE_ALPHA
+    rows: DataFrame,
+    keys: Sequence[str],
+    forecasts: Sequence[str],
+    target: str,
+    alpha: float = RIDGE_ALPHA,
+    scale: Scale | None = None,
 ) -> DataFrame:
     """Per key, the array of ``weights`` that best blends a few gap-free forecasts, without an intercept.
 
-    Target and forecasts alike are standardised by the target's ``mean`` and ``scale`` over the ``n`` rows.
+    Target and forecasts alike are standardised by the target's ``mean`` and ``scale`` over the ``n`` rows,
+    unless another scale is given.
     """
     names, size = [quoted(name) for name in (*forecasts, target)], len(forecasts)
     pairs = list(combinations_with_replacement(range(size + 1), 2))
+    mean, deviation = (F.lit(scale.mean), F.lit(scale.scale)) if scale else (F.avg(target), scale_of(target))
     moments = rows.groupBy(*keys).agg(
         F.count("*").alias("n"),
-        F.avg(target).alias("mean"),
-        scale_of(target).alias("scale"),
-        *[F.expr(f"avg({name}) - avg({names[-1]}) AS _bias_{i}") for i, name in enumerate(names)],
+        mean.alias("mean"),
+        deviation.alias("scale"),
+        *[(F.avg(name) - mean).alias(f"_bias_{i}") for i, name in enumerate(names)],
         *[F.expr(f"covar_pop({names[i]}, {names[j]}) AS _cov_{i}_{j}") for i, j in pairs],
     )
 

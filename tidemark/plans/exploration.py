@@ -18,6 +18,7 @@ from tidemark.operators.cleaning import (
 )
 from tidemark.operators.filling import fill_gaps
 from tidemark.operators.indicators import centered_average
+from tidemark.operators.lowess import lowess
 from tidemark.operators.reshaping import name_list, stack_splits
 from tidemark.operators.seasonal import SeasonalModel
 from tidemark.session import materialize, run_concurrently, temporary_tables
@@ -42,6 +43,7 @@ def explore(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
         "distinct_counts": values.distinct,
         "trend": lambda: centered_average(dependence.linear_trend(labels)).rows.select(*trend_columns),
         "lag_lines": lambda: dependence.lag_regression(labels),
+        "lag_curves": lambda: lowess(dependence.lagged_pairs(labels).dropna(), ["series_id", "lag"], "row_id"),
         "autocorrelation": lambda: dependence.autocorrelation(labels),
         "partial_autocorrelation": lambda: dependence.partial_autocorrelation(labels),
         "periodogram": lambda: spectrum.periodogram(labels),
@@ -55,6 +57,9 @@ def explore(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
         return name, store.write(name, builders[name]())
 
     tables = dict(run_concurrently(spark, [partial(publish, name) for name in builders]))
+    matrix = tables["correlation_matrix"]
+    verdicts = store.write("collinear_inputs", correlation.collinear_inputs(matrix, columns["train"], inputs))
+    store.write("pruned_correlation_matrix", _without(matrix, _dropped(verdicts)))
     return store.write("summary", _summary(splits, tables))
 
 
@@ -68,13 +73,21 @@ def prune_collinear(splits: dict[str, DataFrame], store: Store, keep_first: bool
     columns = value_columns(train)
     matrix = materialize(correlation.correlation_matrix(train, columns))
     verdicts = store.write("collinear_inputs", correlation.collinear_inputs(matrix, columns, input_columns(train)))
-    dropped = [row.feature for row in verdicts.where("dropped_keep_first" if keep_first else "dropped").collect()]
+    dropped = _dropped(verdicts, keep_first)
     tables = {name: days.drop(*dropped) for name, days in splits.items()}
-    tables["correlation_matrix"] = matrix.where(~F.arrays_overlap(F.array("col_a", "col_b"), name_list(dropped)))
+    tables["correlation_matrix"] = _without(matrix, dropped)
     store.write_parts("pruned", tables)
     return verdicts
 
 
+def _dropped(verdicts: DataFrame, keep_first: bool = False) -> list[str]:
+    return [row.feature for row in verdicts.where("dropped_keep_first" if keep_first else "dropped").collect()]
+
+
+def _without(matrix: DataFrame, columns: list[str]) -> DataFrame:
+    return matrix.where(~F.arrays_overlap(F.array("col_a", "col_b"), name_list(columns)))
+
+
 def _summary(splits: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
     peaks = spectrum.strongest_cycles(tables["periodogram"], ["series_id"], 1)
     findings = (

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.models.learners import Budget
 from tidemark.queries import deliveries, diagnostics, evaluation, features, indicators, models, profiles, streams
 from tidemark.session import temporary_tables
 from tidemark.sources.store import Store
@@ -18,6 +19,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 @temporary_tables()
-def query(spark: SparkSession, name: str, input_folder: str, output_folder: str) -> DataFrame:
-    """Run one ready-made query and publish its result under its name."""
-    return Store(spark, output_folder).write(name, QUERIES[name](spark, input_folder))
+def query(
+    spark: SparkSession, name: str, input_folder: str, output_folder: str, budget: Budget | None = None
+) -> DataFrame:
+    """Run one ready-made query and publish its result under its name. A budget applies to those that fit trees."""
+    arguments = {"budget": budget} if budget and "budget" in inspect.signature(QUERIES[name]).parameters else {}
+    return Store(spark, output_folder).write(name, QUERIES[name](spark, input_folder, **arguments))

@@ -1,6 +1,6 @@
 """The queries of ``features`` in DuckDB SQL."""
 
-from tidemark.operators.features import MEASURES
+from tidemark.operators.matrix_indicators import MEASURES
 from tidemark.queries.shared_sql import (
     AVERAGED,
     CALENDAR_COLUMNS,

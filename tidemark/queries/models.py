@@ -1,10 +1,12 @@
 """Models pooled over all series.
 
-The tree queries are previews: they use every row, but few trials and trees. The ``train`` job takes any
-budget, and on the command line spends the full one by default.
+Every tree query takes a ``budget`` of trials and trees. It defaults to a quick one, because MLlib runs a job for
+each level of each boosted tree; ``Budget()`` is the full one, which the jobs default to. Queries that save
+something take an ``output_folder``, and otherwise use a new one in the shared folder.
 """
 
 import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,26 +14,27 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import finite
 from tidemark.functions.statistics import mean_squared_error
 from tidemark.models import stacking, validation
-from tidemark.models.examples import Sample, causal_days, causal_examples, filled_examples
-from tidemark.models.learners import BOOSTED, FOREST, LEARNERS, SHALLOW_BOOSTED, Budget, Learner, random_forest
+from tidemark.models.examples import Sample, causal_days, causal_examples, filled_examples, with_vector
+from tidemark.models.learners import BOOSTED, FOREST, LEARNERS, SHALLOW_BOOSTED, SHALLOW_STAND_INS, Budget, Learner
 from tidemark.models.selection import importances, important_positions, standardize_features
 from tidemark.models.tuning import Study, adaptive_search, random_search, trial_table
 from tidemark.operators.cleaning import DAY_IDS, LABEL, input_columns
 from tidemark.operators.folds import EVALUATION_FOLDS, DateFolds
-from tidemark.plans.preparation import prepare
-from tidemark.plans.training import find_study, fit_and_save, train
-from tidemark.session import local_table, materialize, scratch_folder
+from tidemark.plans.datasets import LEAK_FREE
+from tidemark.plans.preparation import load_prepared, prepare
+from tidemark.plans.training import find_study, fit_and_save, load_model, train
+from tidemark.session import local_table, materialize
 from tidemark.sources.reports import record_fold_errors
 from tidemark.sources.store import Store, write_lines
 from tidemark.sources.tables import read_days
 
-MODEL_ID = "preview"
+MODEL_ID = "1.0"
 
 # The more fits a query needs, the smaller each of them is.
-PREVIEW_FIT = Budget(most_trees={"boosted": 15, "forest": 30, "shallow_boosted": 25})
-PREVIEW_STACK = Budget(most_trees={"boosted": 4, "forest": 10, "shallow_boosted": 5})
-PREVIEW_SEARCH = Budget(trials=4, most_trees={"boosted": 4, "forest": 8, "shallow_boosted": 6})
-PREVIEW_TRAINING = Budget(trials=2, most_trees={"boosted": 3, "forest": 8, "shallow_boosted": 5})
+QUICK_FIT = Budget(most_trees={"boosted": 60, "forest": 150, "shallow_boosted": 100})
+QUICK_STACK = Budget(most_trees={"boosted": 8, "forest": 20, "shallow_boosted": 10})
+QUICK_SEARCH = Budget(trials=4, most_trees={"boosted": 4, "forest": 8, "shallow_boosted": 10})
+QUICK_TRAINING = Budget(trials=2, most_trees={"boosted": 4, "forest": 8, "shallow_boosted": 8})
 
 _ATTEMPTS_SCHEMA = (
     "attempt int, learner string, reused boolean, trials_run int, settings string,"
@@ -39,68 +42,79 @@ _ATTEMPTS_SCHEMA = (
 )
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Each input's share of the gain in 100 boosted trees. The selected names are written in column order."""
     days = read_days(spark, folder)
     (examples,) = standardize_features(filled_examples(days))
     inputs, shares = input_columns(days), importances(Sample.of(examples))
     chosen = important_positions(shares)
-    with Store.scratch(spark, "importance").new_version("selected_features") as path:
+    with Store.at(spark, output_folder).new_version("selected_features") as path:
         write_lines(spark, path, [inputs[index] for index in chosen])
     rows = [(name, index, shares[index], index in chosen) for index, name in enumerate(inputs)]
     return local_table(spark, rows, "feature string, column_index int, importance double, selected boolean")
 
 
-def boosted_regression(spark: SparkSession, folder: str) -> DataFrame:
+def boosted_regression(spark: SparkSession, folder: str, budget: Budget = QUICK_FIT) -> DataFrame:
     """Deep boosted trees' forecasts for the last quarter of the dates, trained on the days before."""
-    return _held_out_forecasts(spark, folder, BOOSTED)
+    return _held_out_forecasts(spark, folder, BOOSTED, budget)
 
 
-def forest_regression(spark: SparkSession, folder: str) -> DataFrame:
+def forest_regression(spark: SparkSession, folder: str, budget: Budget = QUICK_FIT) -> DataFrame:
     """A random forest's forecasts for the last quarter of the dates, trained on the days before."""
-    return _held_out_forecasts(spark, folder, FOREST)
+    return _held_out_forecasts(spark, folder, FOREST, budget)
 
 
-def shallow_boosted_regression(spark: SparkSession, folder: str) -> DataFrame:
+def shallow_boosted_regression(spark: SparkSession, folder: str, budget: Budget = QUICK_FIT) -> DataFrame:
     """Shallow, fast-learning boosted trees' forecasts for the last quarter of the dates."""
-    return _held_out_forecasts(spark, folder, SHALLOW_BOOSTED)
+    return _held_out_forecasts(spark, folder, SHALLOW_BOOSTED, budget)
 
 
-def tune_boosted(spark: SparkSession, folder: str) -> DataFrame:
+def tune_boosted(
+    spark: SparkSession, folder: str, budget: Budget = QUICK_SEARCH, output_folder: str | None = None
+) -> DataFrame:
     """Trials of the deep booster on three time-ordered folds. The best settings are saved."""
-    return _trials(spark, folder, BOOSTED)
+    return _trials(spark, folder, BOOSTED, budget, output_folder)
 
 
-def tune_forest(spark: SparkSession, folder: str) -> DataFrame:
+def tune_forest(
+    spark: SparkSession, folder: str, budget: Budget = QUICK_SEARCH, output_folder: str | None = None
+) -> DataFrame:
     """Trials of the random forest on three time-ordered folds. The best settings are saved."""
-    return _trials(spark, folder, FOREST)
+    return _trials(spark, folder, FOREST, budget, output_folder)
 
 
-def tune_shallow_boosted(spark: SparkSession, folder: str) -> DataFrame:
-    """Trials of the shallow booster on three time-ordered folds. The best settings are saved."""
-    return _trials(spark, folder, SHALLOW_BOOSTED)
+def tune_shallow_boosted(
+    spark: SparkSession, folder: str, budget: Budget = QUICK_SEARCH, output_folder: str | None = None
+) -> DataFrame:
+    """Trials of the shallow booster on three time-ordered folds. The best settings are saved.
 
+    They include the leaf size and row share that stand in for the settings that MLlib lacks.
+    """
+    return _trials(spark, folder, SHALLOW_BOOSTED, budget, output_folder).drop(*SHALLOW_STAND_INS)
 
-def tune_with_pruning(spark: SparkSession, folder: str) -> DataFrame:
+
+def tune_with_pruning(
+    spark: SparkSession, folder: str, budget: Budget = QUICK_SEARCH, output_folder: str | None = None
+) -> DataFrame:
     """Trials of all three learners, proposed from earlier results and stopped when worse than the median."""
-    trials = adaptive_search(_examples(spark, folder), LEARNERS, PREVIEW_SEARCH, wave_size=PREVIEW_SEARCH.trials // 2)
-    Study.of(trials).save(Store.scratch(spark, "study"), MODEL_ID)
+    trials = adaptive_search(_examples(spark, folder), LEARNERS, budget, wave_size=min(8, math.ceil(budget.trials / 2)))
+    Study.of(trials, budget).save(Store.at(spark, output_folder), MODEL_ID)
     return trial_table(spark, trials)
 
 
-def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def out_of_fold_predictions(spark: SparkSession, folder: str, budget: Budget = QUICK_STACK) -> DataFrame:
     """Each training day with a forecast from every learner that never saw it: the input of the stack."""
-    predictions = stacking.out_of_fold_predictions(_examples(spark, folder), PREVIEW_STACK.standard_settings())
+    predictions = stacking.out_of_fold_predictions(_examples(spark, folder), budget.standard_settings())
     return predictions.select(*DAY_IDS, "block", F.col(LABEL).alias("actual"), *[learner.name for learner in LEARNERS])
 
 
-def stacking_ensemble(spark: SparkSession, folder: str) -> DataFrame:
+def stacking_ensemble(
+    spark: SparkSession, folder: str, budget: Budget = QUICK_STACK, output_folder: str | None = None
+) -> DataFrame:
     """The saved and reloaded stack's forecasts for the last quarter of the dates, with its parts and weights."""
     training, held_out = validation.hold_out_last_quarter(_examples(spark, folder))
-    ensemble = fit_and_save(training, PREVIEW_STACK.standard_settings(), Store.scratch(spark, "ensemble"), MODEL_ID)
-    weights = [F.lit(weight).alias(f"w_{name}") for name, weight in ensemble.weights.items()]
-    forecasts = ensemble.predict(held_out)
-    return forecasts.select(*DAY_IDS, F.col(LABEL).alias("actual"), *ensemble.members, *weights, "predicted")
+    ensemble = fit_and_save(training, budget.standard_settings(), Store.at(spark, output_folder), MODEL_ID)
+    return ensemble.predict(held_out).select(*DAY_IDS, F.col(LABEL).alias("actual"), *ensemble.parts())
 
 
 def walk_forward_cv(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,29 +124,31 @@ def walk_forward_cv(spark: SparkSession, folder: str) -> DataFrame:
     return validation.ridge_walk_forward(causal_days(days), len(input_columns(days)), folds)
 
 
-def forest_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+def forest_walk_forward(spark: SparkSession, folder: str, budget: Budget = QUICK_STACK) -> DataFrame:
     """The random forest's error on the linear benchmark's folds, which shows whether trees earn their cost."""
-    forest = random_forest(PREVIEW_STACK.afford(FOREST, FOREST.standard))
+    forest = FOREST.estimator(budget.afford(FOREST, FOREST.standard))
     errors = validation.walk_forward(causal_examples(read_days(spark, folder)), forest)
     return local_table(spark, enumerate(errors), "fold int, mse double")
 
 
-def ensemble_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def ensemble_backtest(
+    spark: SparkSession, folder: str, budget: Budget = QUICK_STACK, output_folder: str | None = None
+) -> DataFrame:
     """Out-of-sample forecasts of the whole ensemble on five expanding folds, whose errors are recorded."""
     examples = causal_examples(read_days(spark, folder))
-    forecasts = materialize(validation.ensemble_backtest(examples, PREVIEW_STACK.standard_settings()))
+    forecasts = materialize(validation.ensemble_backtest(examples, budget.standard_settings()))
     errors = forecasts.groupBy("fold").agg(mean_squared_error("actual", "predicted").alias("mse"))
-    record_fold_errors(errors.withColumn("in_sample", F.lit(False)), ["in_sample"], Store.scratch(spark, "backtest"))
+    record_fold_errors(errors.withColumn("in_sample", F.lit(False)), ["in_sample"], Store.at(spark, output_folder))
     return forecasts
 
 
-def retrain_from_saved_study(spark: SparkSession, folder: str) -> DataFrame:
+def retrain_from_saved_study(spark: SparkSession, folder: str, budget: Budget = QUICK_TRAINING) -> DataFrame:
     """A restart: the first attempt searches, saves its study and stops; the second reuses it and fits the stack."""
     store = Store.scratch(spark, "restart")
 
     def attempt(number: int, finish: bool) -> list[tuple]:
         examples, error = _examples(spark, folder), None
-        study, trials = find_study(examples, store, MODEL_ID, PREVIEW_TRAINING, reuse=True)
+        study, trials = find_study(examples, store, MODEL_ID, budget, reuse=True)
         if finish:
             fitted = fit_and_save(examples, study.settings, store, MODEL_ID).predict(examples)
             error = fitted.agg(mean_squared_error(LABEL, "predicted")).first()[0]
@@ -145,26 +161,47 @@ def retrain_from_saved_study(spark: SparkSession, folder: str) -> DataFrame:
     return local_table(spark, attempt(1, finish=False) + attempt(2, finish=True), _ATTEMPTS_SCHEMA)
 
 
-def train_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def train_and_forecast(
+    spark: SparkSession, folder: str, budget: Budget = QUICK_TRAINING, output_folder: str | None = None
+) -> DataFrame:
     """Run the preparation and training jobs, and return the forecast for every test day."""
-    output = scratch_folder(spark, "training")
+    output = Store.at(spark, output_folder).root
     prepare(spark, folder, output)
-    return train(spark, output, output, MODEL_ID, PREVIEW_TRAINING)
+    return train(spark, output, output, MODEL_ID, budget)
+
+
+def leak_free_forecast(
+    spark: SparkSession, folder: str, budget: Budget = QUICK_TRAINING, output_folder: str | None = None
+) -> DataFrame:
+    """Prepare and train without look-ahead, and return the forecasts of the blend's folds and of every test day.
+
+    Nothing is filled backward, test features continue from the training days, and each fold is forecast by
+    learners that saw only earlier dates.
+    """
+    store = Store.at(spark, output_folder)
+    prepare(spark, folder, store.root, options=LEAK_FREE)
+    train(spark, store.root, store.root, MODEL_ID, budget)
+    datasets = load_prepared(spark, store.root)
+    ensemble = load_model(datasets, store, MODEL_ID)
+    folds = store.read(f"fold_forecasts/{MODEL_ID}").withColumnsRenamed({"block": "fold", LABEL: "actual"})
+    test = ensemble.predict(with_vector(datasets.test_rows(), datasets.features)).withColumn("split", F.lit("test"))
+    both = folds.withColumn("split", F.lit("train")).unionByName(test, allowMissingColumns=True)
+    return both.select("split", *DAY_IDS, "fold", "actual", *ensemble.parts())
 
 
 def _examples(spark: SparkSession, folder: str) -> DataFrame:
     return filled_examples(read_days(spark, folder))
 
 
-def _held_out_forecasts(spark: SparkSession, folder: str, learner: Learner) -> DataFrame:
+def _held_out_forecasts(spark: SparkSession, folder: str, learner: Learner, budget: Budget) -> DataFrame:
     training, held_out = validation.hold_out_last_quarter(_examples(spark, folder))
-    settings = PREVIEW_FIT.afford(learner, learner.standard)
+    settings = budget.afford(learner, learner.standard)
     forecasts = learner.fit(Sample.of(training), settings).predict(held_out)
     trees = F.lit(settings["trees"]).alias("trees")
     return forecasts.select(*DAY_IDS, F.col(LABEL).alias("actual"), "predicted", trees)
 
 
-def _trials(spark: SparkSession, folder: str, learner: Learner) -> DataFrame:
-    trials = random_search(_examples(spark, folder), [learner], PREVIEW_SEARCH)
-    Study.of(trials).save(Store.scratch(spark, "study"), MODEL_ID)
+def _trials(spark: SparkSession, folder: str, learner: Learner, budget: Budget, output_folder: str | None) -> DataFrame:
+    trials = random_search(_examples(spark, folder), [learner], budget)
+    Study.of(trials, budget).save(Store.at(spark, output_folder), MODEL_ID)
     return trial_table(spark, trials).drop("learner", "pruned")

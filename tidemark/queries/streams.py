@@ -1,15 +1,16 @@
 """The streaming jobs, backfilled from the stored tables in several deliveries with a restart after each.
 
-A delivery spans years, so the upserted tables are partitioned by year here and not by month.
+A delivery spans years, so the tables are partitioned by year here and not by month.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.models.examples import filled_examples
+from tidemark.models.learners import Budget
 from tidemark.operators.cleaning import LABEL, input_columns
 from tidemark.plans.training import fit_and_save
-from tidemark.queries.models import MODEL_ID, PREVIEW_STACK
+from tidemark.queries.models import MODEL_ID, QUICK_STACK
 from tidemark.sources.store import Store
 from tidemark.sources.tables import read_days, read_table
 from tidemark.streaming.daily_close import DailyCloses
@@ -22,30 +23,30 @@ from tidemark.streaming.scaler import RunningScaler
 
 def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' close per quoted business day, as maintained from the feed."""
-    closes = DailyCloses(Store.scratch(spark, "daily-closes"), period="year", repeat_horizon="1 day")
+    closes = DailyCloses(Store.scratch(spark, "daily-closes"), period="year")
     replay(read_table(spark, folder, "quotes"), "received_at", closes.store, closes.start)
     return closes.read()
 
 
 def stream_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Each quote's indicators as they were emitted on its arrival; late quotes have none."""
-    indicators = LiveIndicators(Store.scratch(spark, "live-indicators"))
+    indicators = LiveIndicators(Store.scratch(spark, "live-indicators"), period="year")
     replay(read_table(spark, folder, "quotes"), "received_at", indicators.store, indicators.start)
     return indicators.read()
 
 
 def stream_scaler_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The pooled scaler and missing-value counts after all training rows have streamed in."""
-    scaler = RunningScaler(Store.scratch(spark, "running-scaler"))
+    scaler = RunningScaler(Store.scratch(spark, "running-scaler"), period="year")
     replay(read_days(spark, folder), "row_id", scaler.store, scaler.start)
     return scaler.read()
 
 
-def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, folder: str, budget: Budget = QUICK_STACK) -> DataFrame:
     """Each test day's forecast from the stream, beside what the same saved ensemble gives outside it."""
     train, test = read_days(spark, folder, "train"), read_days(spark, folder, "test")
     store = Store.scratch(spark, "live-forecasts")
-    ensemble = fit_and_save(filled_examples(train), PREVIEW_STACK.standard_settings(), store, MODEL_ID)
+    ensemble = fit_and_save(filled_examples(train), budget.standard_settings(), store, MODEL_ID)
     forecasts = LiveForecasts(store, ensemble, input_columns(train))
     replay(test, "row_id", store, forecasts.start)
     expected = forecasts.at_once(test).select("row_id", F.col(LABEL).alias(f"batch_{LABEL}"))
