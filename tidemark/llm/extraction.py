@@ -20,7 +20,9 @@ _MERGE_SALTS = 256
 # Elements that only lay a page out, and those that say where its article is.
 _CONTAINERS = frozenset("article center div main section table tbody td tr".split())
 _SIGNPOSTS = frozenset(("article", "main", "h1"))
-_DOMINANT_SHARE = 0.6
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_DOMINANT_SHARE = 0.5
+_SIGNPOSTED_SHARE = 0.3
 _TEMPLATE_PAGES = 3
 
 
@@ -58,13 +60,15 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     return materialize(merged.groupBy("host").applyInArrow(align_wrappers, schema))
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None, url: str = "url", html: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, wrappers: DataFrame | None = None, url: str = "url", html: str = "html"
+) -> DataFrame:
     """Every row with the blocks of its article as ``text``, one to a line. Wrappers are inferred unless given.
 
     Pages are read whole, however long. Null or empty markup, or a page of nothing but furniture, gives an empty text.
     A page without a host or a wrapper is its own wrapper. Copies of a page never make its text count as template, and
-    of equally heavy regions the first is taken. An empty table gives no rows. Other columns pass through, but one called
-    ``text`` is replaced.
+    of equally heavy regions the first is taken. An empty table gives no rows. Other columns pass through, but one
+    called ``text`` is replaced.
     """
 
     @F.arrow_udf("string")
@@ -107,8 +111,8 @@ class SlotReader:
             if place is None:
                 _weigh(token, element, in_article)
             matches.append((token if place is None else term.children[place], token))
-        filled = [match for match, _ in matches if match.weight]
-        wanted = set(filled if in_article else _towards_article(list(dict.fromkeys(filled))))
+        filled = _without_appendices(list(dict.fromkeys(match for match, _ in matches if match.weight)))
+        wanted = set(filled if in_article else _towards_article(filled))
         for match, token in matches:
             if match in wanted:
                 yield from [token.text] if token.label == TEXT else self._blocks(match, token, in_article)
@@ -142,11 +146,27 @@ def _is_template(term: Term, parent: Term) -> bool:
 def _towards_article(siblings: list[Term]) -> list[Term]:
     """Among siblings, those on the way to the article: the one that markup points to, or else a dominant container."""
     containers = sorted((term for term in siblings if term.tag in _CONTAINERS), key=lambda term: -term.weight)
+    total = sum(term.weight for term in siblings)
     for term in containers:
-        if term.signposts - {"h1"} and (term.tag != "div" or 3 * term.weight >= containers[0].weight):
+        if term.tag in _SIGNPOSTS or term.signposts and term.weight >= _SIGNPOSTED_SHARE * total:
             return [term]
-    if containers and containers[0].weight >= _DOMINANT_SHARE * sum(term.weight for term in siblings):
-        return [term for term in siblings if term not in containers[1:] or "h1" in term.signposts]
+    if not containers or containers[0].weight < _DOMINANT_SHARE * total:
+        return siblings
+    # A container of one plain text may be just the longest of several paragraphs.
+    paragraphs = [term for term in containers if term.is_plain and term.label == containers[0].label]
+    kept = paragraphs if containers[0].is_plain else containers[:1]
+    return [term for term in siblings if term in kept or term not in containers or term.signposts]
+
+
+def _without_appendices(siblings: list[Term]) -> list[Term]:
+    """Drop from the end the boxes that follow heavier text and hold records or open with a fixed heading: comments."""
+    while len(siblings) > 1 and (box := siblings[-1]).tag in ("div", "section") and not box.signposts:
+        has_fixed_heading = box.children[0].tag in _HEADINGS and not box.children[0].weight
+        records = [part for part in box.children if len(part.children) > 1 and part.children[0].tag not in _HEADINGS]
+        has_records = any(record.count > box.count and record.tag in _CONTAINERS for record in records)
+        if not (has_fixed_heading or has_records) or box.weight > sum(term.weight for term in siblings[:-1]):
+            break
+        siblings = siblings[:-1]
     return siblings
 
 

@@ -126,6 +126,7 @@ class _Page:
     def close_from(self, depth: int) -> Term:
         closing = self.open[depth:]
         for element in reversed(closing):
+            element.chars = sum(child.chars for child in element.children)
             element.digest = hash(tuple(child.digest for child in element.children))
         del self.open[depth:], self.tags[depth:]
         return closing[0]

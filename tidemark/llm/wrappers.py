@@ -6,6 +6,7 @@ elements that come round again become a repeated group. Tags are balanced, so ea
 """
 
 import json
+import math
 from collections import defaultdict
 from dataclasses import dataclass, field
 from itertools import accumulate, groupby, pairwise
@@ -15,6 +16,8 @@ TEXT = "#text"
 _MOST_CHILDREN = 48
 _MOST_WITNESSES = 3
 _LONGEST_GROUP = 4
+_TWIN_UNLIKENESS = 0.5
+_UNLIKE_LENGTHS = 16
 
 # What an alignment pays for each way of resolving a mismatch, and how far behind the best it may fall.
 _NEW_OPTIONAL, _MADE_OPTIONAL, _NEW_GROUP, _POOR_FIT, _SAME_TEXT, _BEAM = 1.1, 1.0, 0.8, 1.0, -0.5, 4.0
@@ -46,6 +49,11 @@ class Term:
     def tag(self) -> str:
         return self.label.partition(".")[0]
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether it holds one text at most, and no further element."""
+        return not self.children or (len(self.children) == 1 and self.children[0].label == TEXT and not self.groups)
+
     @property
     def is_landmark(self) -> bool:
         """Whether different pages have agreed on its text."""
@@ -150,13 +158,17 @@ def _fit(term: Term, token: Term, present: set[int]) -> float:
     if term.digest is not None and term.digest == token.digest:
         return _SAME_TEXT
     is_fixed = term.is_landmark or token.is_landmark or term.digest in present
-    return _POOR_FIT if is_fixed or not _built_alike(term, token) else 0.0
+    return _POOR_FIT * max(is_fixed, _unlikeness(term, token))
 
 
-def _built_alike(one: Term, other: Term) -> bool:
-    if not one.children or not other.children or one.children[0].label == other.children[0].label:
-        return True
-    return not {child.label for child in one.children}.isdisjoint(child.label for child in other.children)
+def _unlikeness(one: Term, other: Term) -> float:
+    """0 for plain texts. Other elements differ by up to 1 in the kinds of their children, and up to 1 in length."""
+    if one.is_plain and other.is_plain:
+        return 0.0
+    kinds, other_kinds = ({child.label for child in term.children} for term in (one, other))
+    needed = {child.label for term in (one, other) for child in term.children if 2 * child.count > term.count}
+    growth = abs(math.log((one.chars / one.count + 1) / (other.chars / other.count + 1), _UNLIKE_LENGTHS))
+    return len(needed - (kinds & other_kinds)) / max(1, len(needed)) + min(1, growth)
 
 
 def _generalise_children(wrapper: Term, other: Term) -> None:
@@ -182,7 +194,7 @@ def _loops(groups: tuple[tuple[int, int], ...], homes: list[Term]) -> list[tuple
 
 
 def _admit(wrapper: Term, path: list[Term], loops: list[tuple[Term, Term]]) -> None:
-    """Let a walk along ``path`` and round ``loops`` pass: steps back form groups, and what is passed over is optional."""
+    """Let a walk along ``path`` and round ``loops`` pass: steps back form groups, and what is skipped is optional."""
     terms = wrapper.children
     places = {term: place for place, term in enumerate(terms)}
     steps = {*pairwise([-1, *map(places.get, path), len(terms)]), *((places[at], places[to]) for at, to in loops)}
@@ -223,8 +235,8 @@ def _earlier_twins(wrapper: Term) -> list[Term]:
     varying.update(term for term in terms if term.optional or len(terms) > _MOST_CHILDREN)
     homes, recent = [], []
     for term in terms:
-        twins = [] if term.is_landmark else [old for old in recent if old.label == term.label and _built_alike(old, term)]
-        twins = [twin for twin in twins if term in varying or twin in varying]
+        twins = [old for old in recent if old.label == term.label and (old in varying or term in varying)]
+        twins = [twin for twin in twins if not term.is_landmark and _unlikeness(twin, term) < _TWIN_UNLIKENESS]
         homes.append(twins[-1] if twins else term)
         if not twins:
             recent = [] if term.is_landmark else [*recent, term][-_LONGEST_GROUP:]
