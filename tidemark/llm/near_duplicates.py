@@ -1,55 +1,25 @@
 """Classes of near-duplicate documents, from DartMinHash signatures of word shingles.
 
 Similarity is the weighted Jaccard similarity of shingle counts. Words are what stands between white space, in lower
-case. Candidates come from bands of the signatures, and every link is confirmed exactly.
-
-1. Documents with the same shingles collapse into one node, so exact copies cost nothing further.
-2. Each band bucket is led by its smallest node. All buckets of one leader form its circle, so that a text travels
-   once per leader and not once per band.
-3. A circle is compared in blocks of bounded size, each with its leader. A task returns a spanning forest, not pairs.
-4. In circles of several blocks, the nodes left unconnected to the leader meet all the other blocks. A group of close
-   copies leaves none, and then costs no more than its size.
+case. Documents with the same shingles collapse into one node, so exact copies cost nothing further. Nodes that agree
+in a band of their signatures share a bucket, within which every link is confirmed exactly.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import dart_minhash
-from tidemark.llm.arrays import offsets_of, owners, ranges, run_offsets, run_sums, salted, to_binary, to_lists
+from tidemark.llm.arrays import offsets_of, run_sums, salted, to_binary, to_lists
+from tidemark.llm.bucket_links import Similarity, confirmed_links
 from tidemark.llm.components import connected_components
 from tidemark.llm.joins import look_up
-from tidemark.llm.text import map_texts, shingles, split_at_spaces, text_chunks, whole_text
+from tidemark.llm.shingle_sets import shingle_counts
+from tidemark.llm.text import map_texts, whole_text
 from tidemark.session import materialize
 
 _SKETCH = "fingerprint binary, shingles long, bands array<long>"
-_LINKS = pa.schema({"leader": pa.int64(), "node": pa.int64(), "root": pa.int64()})
-_MATRIX_CELLS = 1 << 22
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """What counts as a near copy, and how it is searched for.
-
-    A pair exactly at the threshold shares none of 32 bands of 5 rows once in 330,000 times; at 0.85, once in 140
-    million. A block holds about ``block_nodes`` texts or ``block_shingles`` shingles, whichever is less.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    band_rows: int = 5
-    block_nodes: int = 512
-    block_shingles: int = 1 << 19
-
-    def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.bands, self.band_rows, self.block_nodes, self.block_shingles
-        if min(sizes) < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Sizes must be at least 1, and the threshold must be above 0 and at most 1.")
 
 
 def duplicate_classes(
@@ -58,9 +28,9 @@ def duplicate_classes(
     """Each row's ``doc_id`` and ``class_id``: the smallest id that a chain of near copies connects it to.
 
     Texts are compared whole, however long, and a pair exactly at the threshold is linked. A text shorter than a shingle
-    is one shingle. Null, empty and blank texts form one class. Rows that share an id are versions of one document,
-    and a link of any version links it. A row with a null id takes no part and gets no class. An empty table gives no
-    rows. Other columns are ignored.
+    is one shingle. Null, empty and blank texts form one class. Repeated rows each get their row, and different texts
+    that first occur under the same id count as linked. A row with a null id takes no part and gets no class. An empty
+    table gives no rows. Other columns are ignored.
     """
     texts = docs.select(F.col(key).cast("long").alias("node"), whole_text(text).alias("text"))
     sketch = map_texts(lambda chunk: _sketch(chunk, similarity), _SKETCH, "text")
@@ -68,7 +38,8 @@ def duplicate_classes(
     firsts = [F.min("doc_id").alias("node"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")]
     nodes = materialize(sketches.dropna().groupBy("fingerprint").agg(*firsts, F.count("*").alias("copies")))
 
-    roots = connected_components(_confirmed_links(_circles(nodes, similarity), texts, similarity))
+    filed = nodes.select(F.explode("bands").alias("bucket"), "node", similarity.load(F.col("shingles")).alias("load"))
+    roots = connected_components(confirmed_links(filed, texts, similarity))
     copied = nodes.where("copies > 1").select("fingerprint", "node")
     members = look_up(sketches.select("doc_id", "fingerprint"), copied, "fingerprint", "left")
     members = members.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id")).alias("node"))
@@ -93,20 +64,6 @@ def drop_near_duplicates(
     return kept.union(rows.where("stays").select("row.*").dropDuplicates([key, text]))
 
 
-def shingle_counts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct shingles, how often each occurs in it, and their number per text."""
-    words = split_at_spaces(pc.utf8_lower(texts))
-    hashes, counts = shingles(words.hashes(), words.counts, width)
-    offsets = offsets_of(counts)
-    for own in np.split(hashes, offsets[1:-1]):
-        own.sort()
-    is_first = np.ones(len(hashes) + 1, bool)
-    is_first[1:-1] = hashes[1:] != hashes[:-1]
-    is_first[offsets] = True
-    firsts = np.flatnonzero(is_first)
-    return hashes[firsts[:-1]], np.diff(firsts), np.diff(np.searchsorted(firsts, offsets))
-
-
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
     """Each text's 128-bit fingerprint of its shingles, their number and the keys of its band buckets."""
     elements, weights, counts = shingle_counts(texts, similarity.shingle_words)
@@ -122,87 +79,3 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
         ],
         ["fingerprint", "shingles", "bands"],
     )
-
-
-def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``leader`` with every ``node`` of the buckets it leads, and the share of a block that the node fills."""
-    load = F.greatest(F.col("shingles") / similarity.block_shingles, F.lit(1 / similarity.block_nodes))
-    filed = nodes.select(F.explode("bands").alias("bucket"), "node", F.least(load, F.lit(1.0)).alias("load"))
-    shared = filed.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = materialize(shared.where("leader < last").drop("last"))
-    circles = look_up(filed, leaders, "bucket").groupBy("leader", "node").agg(F.max("load").alias("load"))
-    return materialize(circles)
-
-
-def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect all pairs of near copies within each circle."""
-    wanted = materialize(circles.select("node").distinct())
-    texts = materialize(look_up(texts, wanted, "node", "semi").distinct())
-
-    def connect(tile: pa.Table) -> pa.Table:
-        return _spanning_forest(tile, similarity)
-
-    def compare(placed: DataFrame) -> DataFrame:
-        tiles = placed.select("leader", "node", "tiles").join(texts, "node").withColumn("tile", F.explode("tiles"))
-        return materialize(tiles.drop("tiles").groupBy("leader", "tile").applyInArrow(connect, "leader long, node long, root long"))
-
-    large = materialize(circles.groupBy("leader").agg(_blocks("true").alias("blocks")).where("blocks > 1"))
-    placed = look_up(circles, large, "leader", "left").fillna({"blocks": 1})
-    own_block = "if(node = leader, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    links = compare(placed.withColumn("tiles", F.expr(own_block)))
-    if not large.isEmpty():
-        attached = links.where("root = leader").select("leader", "node", F.lit(True).alias("attached"))
-        members = placed.where("blocks > 1 AND node != leader").join(attached, ["leader", "node"], "left")
-        links = links.union(compare(_tiles_of_outsiders(materialize(members.fillna({"attached": False})))))
-    return links.select("node", "root")
-
-
-def _tiles_of_outsiders(members: DataFrame) -> DataFrame:
-    """Deal circles into new blocks, the outsiders' first, and pair each block of outsiders with every later block."""
-    counts = _blocks("NOT attached").alias("outside"), _blocks("attached").alias("inside")
-    plans = materialize(members.groupBy("leader").agg(*counts).where("outside > 0"))
-    block = "if(attached, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
-    partners = "sequence(0, if(attached, outside, outside + inside) - 1)"
-    tiles = f"transform({partners}, other -> least(block, other) * (outside + inside) + greatest(block, other))"
-    return look_up(members, plans, "leader").withColumn("block", F.expr(block)).withColumn("tiles", F.expr(tiles))
-
-
-def _blocks(condition: str) -> Column:
-    """How many blocks the nodes that meet a condition fill."""
-    return F.expr(f"ceil(sum(if({condition}, load, 0)))")
-
-
-def _spanning_forest(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Link each node of a tile to the smallest node that near copies within the tile connect it to."""
-    nodes = tile["node"].to_numpy()
-    shared, sizes = _shared_shingles(tile["text"].combine_chunks(), similarity.shingle_words)
-    unions = np.maximum(sizes[:, None] + sizes - shared, 1)
-    linked = (shared / unions >= similarity.threshold) | (nodes[:, None] == nodes)
-    roots, unvisited = nodes.copy(), linked.sum(axis=1) > 1
-    while unvisited.any():
-        component = frontier = linked[unvisited.argmax()]
-        while frontier.any():
-            frontier = linked[frontier].any(axis=0) & ~component
-            component = component | frontier
-        roots[component], unvisited[component] = nodes[component].min(), False
-    node, first = np.unique(nodes[nodes > roots], return_index=True)
-    return pa.table([np.full(len(node), tile["leader"][0].as_py()), node, roots[nodes > roots][first]], schema=_LINKS)
-
-
-def _shared_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many shingles any two different texts share, and how many each has, repeats counted."""
-    counted = (shingle_counts(chunk, width) for chunk in text_chunks(texts))
-    elements, weights, counts = map(np.concatenate, zip(*counted, strict=True))
-    # Numbering the repeats of a shingle turns counts into a plain set, with the same similarity.
-    occurrences = salted(np.repeat(elements, weights), ranges(0, weights))
-    order = np.argsort(occurrences)
-    holders, runs = np.repeat(owners(counts), weights)[order], run_offsets(occurrences[order])
-    common = np.flatnonzero(np.diff(runs) > 1)
-
-    shared, at_once = np.zeros((len(texts), len(texts))), max(1, _MATRIX_CELLS // len(texts))
-    for columns in (common[first : first + at_once] for first in range(0, len(common), at_once)):
-        lengths = runs[columns + 1] - runs[columns]
-        holds = np.zeros((len(texts), len(columns)), np.float32)
-        holds[holders[ranges(runs[columns], lengths)], owners(lengths)] = 1
-        shared += holds @ holds.T
-    return shared, run_sums(weights, offsets_of(counts))
