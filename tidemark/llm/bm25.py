@@ -11,6 +11,8 @@ from tidemark.llm.arrays import offsets_of, owners, ranges, run_offsets
 FULL_SCORE = 1 << 24
 
 _LOW_HALF = (1 << 32) - 1
+_TERM_BITS = (1 << 63) - 1
+_SLOTS_PER_KEY = 8
 
 
 def bm25_postings(entries: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -32,6 +34,22 @@ def bm25_postings(entries: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataF
     return counts.join(spread, "term").select("entry", "term", impact.alias("impact"))
 
 
+class _SkipTable:
+    """Sorted, evenly spread keys. A table by their leading bits finds most places without a binary search."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        top = int(keys.max(initial=0))
+        self.keys, self.shift = keys, (top // (_SLOTS_PER_KEY * len(keys) + 1)).bit_length()
+        self.places = np.searchsorted(keys, np.arange((top >> self.shift) + 1) << self.shift)
+
+    def seek(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of the first key at or after each wanted one, which must not exceed the last key."""
+        places = self.places[wanted >> self.shift]
+        behind = np.flatnonzero(self.keys[places] < wanted)
+        places[behind] = np.searchsorted(self.keys, wanted[behind])
+        return places
+
+
 class BlockMaxIndex:
     """Posting lists in entry order, cut into blocks that know their last entry and their largest impact.
 
@@ -39,27 +57,31 @@ class BlockMaxIndex:
     its posting's rank in entry order, so that sorting cursors as integers orders them by their current entries.
     """
 
-    def __init__(self, postings: pa.Table, block_size: int = 8) -> None:
-        self.terms, term = np.unique(postings["term"].to_numpy(), return_inverse=True)
+    def __init__(self, postings: pa.Table, block_size: int = 4) -> None:
+        terms, term = np.unique(np.append(postings["term"].to_numpy() & _TERM_BITS, _TERM_BITS), return_inverse=True)
         self.entries, entry = np.unique(postings["entry"].to_numpy(), return_inverse=True)
-        self.past_last, self.postings = len(self.entries), len(term)
-        term = np.append(term, np.arange(len(self.terms)))
-        entry = np.append(entry, np.full(len(self.terms), self.past_last))
-        impact = np.append(postings["impact"].to_numpy(), np.zeros(len(self.terms), np.int64))
+        self.terms, self.past_last, self.postings = _SkipTable(terms), len(self.entries), len(entry)
+        term = np.append(term[:-1], np.arange(len(terms)))
+        entry = np.append(entry, np.full(len(terms), self.past_last))
+        impact = np.append(postings["impact"].to_numpy(), np.zeros(len(terms), np.int64))
         in_lists = np.lexsort((entry, term))
         term, entry, impact = term[in_lists], entry[in_lists], impact[in_lists]
 
-        lists, list_keys = run_offsets(term), term * (self.past_last + 1)
-        self.keys = list_keys + entry
-        blocks = np.flatnonzero(ranges(0, np.diff(lists)) % block_size == 0)
-        block_ends = np.append(blocks, len(term))[1:] - 1
-        self.block_keys, self.block_last = self.keys[block_ends], entry[block_ends]
-        self.block_max = np.maximum.reduceat(impact, blocks)
+        # A list's share of the keys follows its length, which spreads them evenly.
+        lists = run_offsets(term)
+        first_key, key_step = lists[term] * (self.past_last + 1), np.diff(lists)[term]
+        self.lists = _SkipTable(first_key + entry * key_step)
+        opens_block = ranges(0, np.diff(lists)) % block_size == 0
+        self.block_last, self.block_max = (
+            np.maximum.reduceat(values, np.flatnonzero(opens_block))[opens_block.cumsum() - 1]
+            for values in (entry, impact)
+        )
 
         ranked = np.argsort(entry, kind="stable")
         self.rank_of = np.argsort(ranked)
         self.first_rank_of_term = self.rank_of[lists[:-1]]
-        self.entry_at, self.impact_at, self.list_key_at = entry[ranked], impact[ranked], list_keys[ranked]
+        self.entry_at, self.impact_at = entry[ranked], impact[ranked]
+        self.first_key_at, self.key_step_at = first_key[ranked], key_step[ranked]
         self.bound_at = np.maximum.reduceat(impact, lists[:-1])[term[ranked]]
         self.first_rank_of_entry = np.searchsorted(self.entry_at, np.arange(self.past_last + 1))
 
@@ -69,7 +91,7 @@ class BlockMaxIndex:
         All queries take their WAND steps together: find the pivot, test the block maxima, then score or skip.
         """
         needed = max(1, round(threshold * FULL_SCORE))
-        cursors = self._open_cursors(terms, counts)
+        cursors = self._open_cursors(terms & _TERM_BITS, counts)
         found = [np.zeros((3, 0), np.int64)]
         while len(cursors):
             ranks, offsets = cursors & _LOW_HALF, run_offsets(cursors >> 32)
@@ -81,32 +103,30 @@ class BlockMaxIndex:
             pivot = self.entry_at[ranks[pivots[alive]]]
             stops = np.searchsorted(cursors, query << 32 | self.first_rank_of_entry[pivot + 1])
             widths = stops - firsts
-            leading, starts = ranks[ranges(firsts, widths)], offsets_of(widths)[:-1]
-            list_keys = self.list_key_at[leading]
+            starts, own = offsets_of(widths)[:-1], owners(widths)
+            leading = ranks[np.arange(len(own)) + (firsts - starts)[own]]
+            first_keys, key_steps = self.first_key_at[leading], self.key_step_at[leading]
 
-            blocks = np.searchsorted(self.block_keys, list_keys + np.repeat(pivot, widths))
-            promising = np.add.reduceat(self.block_max[blocks], starts) >= needed
+            at_pivot = self.lists.seek(first_keys + pivot[own] * key_steps)
+            promising = np.add.reduceat(self.block_max[at_pivot], starts) >= needed
             aligned = self.entry_at[ranks[firsts]] == pivot
-            scored = np.flatnonzero(promising & aligned)
-            impacts = self.impact_at[ranks[ranges(firsts[scored], widths[scored])]]
-            scores = np.add.reduceat(impacts, offsets_of(widths[scored])[:-1])
-            found.append(np.stack([query[scored], pivot[scored], scores])[:, scores >= needed])
+            if len(scored := np.flatnonzero(promising & aligned)):
+                scores = np.add.reduceat(self.impact_at[leading], starts)[scored]
+                found.append(np.stack([query[scored], pivot[scored], scores])[:, scores >= needed])
 
             # If the blocks fall short, so does every entry until one of them ends or another list joins in.
             joining = np.where(stops < ends, self.entry_at[ranks[stops.clip(max=len(ranks) - 1)]], self.past_last)
-            beyond_blocks = np.minimum(np.minimum.reduceat(self.block_last[blocks], starts) + 1, joining)
+            beyond_blocks = np.minimum(np.minimum.reduceat(self.block_last[at_pivot], starts) + 1, joining)
             goal = np.where(promising, pivot + aligned, beyond_blocks)
-            moved = self.rank_of[np.searchsorted(self.keys, list_keys + np.repeat(goal, widths))]
-            advanced = (np.repeat(query << 32, widths) | moved)[moved < self.postings]
+            moved = self.rank_of[self.lists.seek(first_keys + goal[own] * key_steps)]
+            advanced = ((query << 32)[own] | moved)[moved < self.postings]
             cursors = np.sort(np.concatenate([advanced, cursors[ranges(stops, ends - stops)]]))
         query, entry, scores = np.concatenate(found, axis=1)
         return query, self.entries[entry], np.minimum(scores / FULL_SCORE, 1)
 
     def _open_cursors(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A cursor, as query and rank in one integer, at the head of the list of each distinct term of each query."""
-        if not len(self.terms):
-            return np.zeros(0, np.int64)
-        places = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
-        known = np.flatnonzero(self.terms[places] == terms)
+        places = self.terms.seek(terms)
+        known = np.flatnonzero(self.terms.keys[places] == terms)
         cursors = np.sort(owners(counts)[known] << 32 | self.first_rank_of_term[places[known]])
         return cursors[run_offsets(cursors)[:-1]]

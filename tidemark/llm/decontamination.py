@@ -20,7 +20,7 @@ from tidemark.llm.text import map_texts, plain_words
 from tidemark.session import materialize
 
 _LEAKS = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
-_LEAK_FIELDS = {"item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
+_LEAK_FIELDS = {"item_id": pa.int64()} | dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class LeakFinder:
             text, item = text_of[passage], self.entry_items[np.searchsorted(self.index.entries, entry)]
             question, answer = (self.items[part][item].values.to_numpy().tolist() for part in ("question", "answer"))
             margin = len(question) + len(answer) + size
-            first, end = max(starts[passage] - margin, words.offsets[text]), min(ends[passage] + margin, words.offsets[text + 1])
+            first, end = np.clip([starts[passage] - margin, ends[passage] + margin], *words.offsets[text : text + 2])
             if overlaps := self._verify(question, answer, hashes[first:end].tolist()):
                 item_id = self.items["item_id"][item].as_py()
                 best[text][item_id] = max(best[text].get(item_id, ()), (sum(overlaps), float(score), *overlaps))
@@ -79,7 +79,7 @@ class LeakFinder:
         return pa.array(leaks, pa.list_(pa.struct(_LEAK_FIELDS)))
 
     def _verify(self, question: list[int], answer: list[int], nearby: list[int]) -> list[float] | None:
-        """The overlaps of question and answer, if they amount to a leak. A part without words overlaps like the other."""
+        """The overlaps of question and answer, if they amount to a leak. An empty part overlaps like the other."""
         parts = [part for part in (question, answer) if part]
         recurring = [_recurring_words(part, nearby, self.rule.run_words) for part in parts]
         overlaps = [count / len(part) for count, part in zip(recurring, parts, strict=True)]
@@ -87,7 +87,9 @@ class LeakFinder:
         return [overlaps[0], overlaps[-1]] if deciding >= self.rule.min_overlap else None
 
 
-def benchmark_items(benchmark: DataFrame, key: str = "item_id", question: str = "text", answer: str | None = None) -> DataFrame:
+def benchmark_items(
+    benchmark: DataFrame, key: str = "item_id", question: str = "text", answer: str | None = None
+) -> DataFrame:
     """Each item's ``item_id`` and the hashed words of its ``question`` and ``answer``.
 
     Without an answer column, the last quarter of the words is taken for the answer. Items without words are left out,
@@ -100,7 +102,7 @@ def benchmark_items(benchmark: DataFrame, key: str = "item_id", question: str =
     )
     if not answer:
         length = F.ceil(F.size("question") * 0.75).cast("int")
-        parts = {"question": F.slice("question", 1, length), "answer": F.slice("question", length + 1, F.size("question"))}
+        parts = {"question": F.slice("question", 1, length), "answer": F.slice("question", length + 1, length)}
         asked = asked.withColumns(parts)
     return asked.where(F.size("question") + F.size("answer") > 0).distinct()
 
@@ -135,7 +137,8 @@ def find_leaks(
     """
     found = None
     for finder in leak_finders(items, rule):
-        leaks = docs.select(F.col(key).alias("doc_id"), finder.leaks(text).alias("leaks")).select("doc_id", F.inline("leaks"))
+        searched = docs.select(F.col(key).alias("doc_id"), finder.leaks(text).alias("leaks"))
+        leaks = searched.select("doc_id", F.inline("leaks"))
         found = leaks if found is None else materialize(found).unionByName(leaks)
     return found
 
