@@ -8,7 +8,7 @@ import numpy as np
 class KdTree:
     """A box around some points. Unless it is a leaf, it is halved at the median of its widest side."""
 
-    def __init__(self, points: np.ndarray, leaf_size: int = 128, members: np.ndarray | None = None) -> None:
+    def __init__(self, points: np.ndarray, leaf_size: int = 256, members: np.ndarray | None = None) -> None:
         self.members = np.arange(len(points)) if members is None else members
         inside = points[self.members]
         self.low, self.high = inside.min(axis=0), inside.max(axis=0)
@@ -41,8 +41,10 @@ class KdTree:
             yield from half.shell(queries, asking, inner, outer)
         if not self.halves:
             distances = self._distances(queries[asking])
-            query, point = np.nonzero((distances > inner[asking, None]) & (distances <= outer[asking, None]))
-            yield asking[query], self.members[point]
+            within = (distances > inner[asking, None]) & (distances <= outer[asking, None])
+            pairs = np.flatnonzero(within)
+            query = pairs // len(self.members)
+            yield asking[query], self.members[pairs - query * len(self.members)]
 
     def _gaps(self, queries: np.ndarray) -> np.ndarray:
         outside = queries - queries.clip(self.low, self.high)

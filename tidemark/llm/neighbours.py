@@ -67,7 +67,8 @@ def nearest_neighbours(
         return pa.concat_tables(index.nearest(ids[batch], vectors[batch]) for batch in batches)
 
     task = ["length", "cell", "block"]
-    found = points.groupBy(task).cogroup(asked.groupBy(task)).applyInArrow(answer, "query_id long, vec_id long, score double")
+    paired = points.groupBy(task).cogroup(asked.groupBy(task))
+    found = paired.applyInArrow(answer, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
 
@@ -103,7 +104,7 @@ class ProjectedIndex:
             best.settle()
             enough = self.stopping_ratio * (2 - 2 * best.scores[:, -1] / norms / self.longest)
             asking = asking[(outer[asking] < enough[asking]) & (drawn[asking] < len(self.ids))]
-            inner, outer = outer, np.minimum(1.5 * outer, enough)
+            inner, outer = outer, np.minimum(2 * outer, enough)
         query, place = np.nonzero(best.points >= 0)
         return pa.table([ids[query], self.ids[best.points[query, place]], best.scores[query, place]], schema=_FOUND)
 
