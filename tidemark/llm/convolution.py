@@ -52,9 +52,7 @@ class ConvNet:
         peaks = np.concatenate([responses.max(axis=0) for responses in self._responses(windows)])
         return self._classify(peaks if offsets is None else np.maximum.reduceat(peaks, offsets[:-1]))[1]
 
-    def train(
-        self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], steps: int, rate: float, embedding_rate: float
-    ) -> None:
+    def train(self, batches: Iterable[tuple[np.ndarray, ...]], steps: int, rate: float, embedding_rate: float) -> None:
         """Adam on batches of windows, offsets and classes. Only embeddings that won a pooling are touched."""
         parameters = self.embeddings, self.filters, self.filter_bias, self.weights, self.bias
         moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in parameters]

@@ -5,7 +5,8 @@ The mix consists of blocks of equally many tokens. Each block goes to the source
 to the targets. A source fills its blocks from its documents, laid end to end in a seeded order: the seed decides what
 each block holds, and so what is selected. A source that runs out starts its next epoch.
 
-Steps over sources see one row per source. Steps over documents are sliced, so that no task holds a whole source.
+Targets are worked out on one row per source, and quotas on a few rows per source and shard. Steps over documents are
+sliced, so that no task holds a whole source.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -24,7 +25,7 @@ _SLICES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Recipe:
-    """``share`` is the size of the mix as a multiple of the corpus. No document is used more than ``max_epochs`` times."""
+    """The mix is ``share`` times as large as the corpus, and uses no document more than ``max_epochs`` times."""
 
     weights: Weights
     share: float = 1.0
@@ -186,7 +187,8 @@ def shard_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
         .agg((F.first("sure") + F.count_if("wins")).alias("won"))
         .withColumn("first_block", F.lag("won", 1, 0).over(Window.partitionBy("source").orderBy("shard")))
     )
-    return won.selectExpr("shard", "source", "first_block", "won - first_block AS blocks", "stretch").where("blocks > 0")
+    quotas = won.selectExpr("shard", "source", "first_block", "won - first_block AS blocks", "stretch")
+    return quotas.where("blocks > 0")
 
 
 def _stretch(recipe: Recipe) -> Column:

@@ -55,9 +55,10 @@ def huffman_token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    docs = spread(read_table(spark, sf_dir, "documents"))
-    files = token_files.write_token_files(docs, scratch_folder(spark, "tokens"), tokenizer_file, end_id=0)
-    return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    docs, path = spread(read_table(spark, sf_dir, "documents")), scratch_folder(spark, "tokens")
+    token_files.write_token_files(docs, path, tokenizer_file, end_id=0)
+    decoded = token_files.TokenFiles(spark, path).documents()
+    return decoded.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix takes, repeats counted, beside its source's size and target."""
-    docs = spread(read_table(spark, sf_dir, "documents"))
+    docs = read_table(spark, sf_dir, "documents")
     sizes = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
     sizes = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
     spans = mixing.mix_sources(sizes, SOURCE_RECIPE, F.col("size")).spans()

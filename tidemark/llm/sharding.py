@@ -35,7 +35,7 @@ class Directory:
     has_overflow: bool
 
     def slots(self) -> DataFrame:
-        """Each ``slot`` with the bucket that it points to. A bucket has two slots for each bit that it leaves unused."""
+        """Each ``slot`` with the bucket that it points to. Every bit that a bucket does not use doubles its slots."""
         unused = f"{self.index_bits} - depth"
         own_slots = f"sequence(shiftleft(prefix, {unused}), shiftleft(prefix + 1, {unused}) - 1)"
         shared_slot = f"array(shiftright(prefix, -({unused})))"
@@ -46,7 +46,9 @@ def key_hash(key: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS)
 
 
-def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> Directory:
+def build_directory(
+    docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id", text: str = "text"
+) -> Directory:
     """Split buckets until each fits ``max_bytes`` or holds a single hash. Only sums per hash prefix are shuffled."""
     if max_bytes < 1:
         raise ValueError("A shard must be allowed at least one byte.")

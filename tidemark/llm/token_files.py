@@ -26,7 +26,9 @@ from tidemark.llm.text import text_chunks, whole_text
 from tidemark.llm.tokenizing import TextEncoder, splits_into_words
 from tidemark.session import local_table, materialize, temporary_tables
 
-_FRAMES = "offset long, n_tokens long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary"
+_FRAMES = (
+    "offset long, n_tokens long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary"
+)
 # The more text is encoded at once, the more of its words are repeats.
 _TEXT_AT_ONCE = 48 << 20
 _ROW_GROUP_BYTES = 16 << 20
@@ -51,7 +53,7 @@ def write_token_files(
     layout: Layout = Layout(),
     key: str = "doc_id",
     text: str = "text",
-) -> "TokenFiles":
+) -> None:
     """Tokenize every whole text once, append ``end_id``, and code all ids by their counts in the whole corpus.
 
     A null or empty text is its end id alone, and a document longer than a frame gets a frame to itself. Null keys come
@@ -76,9 +78,8 @@ def write_token_files(
     sizes = _read_frames(spark, path).groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
     before = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     sizes.select("file", before.alias("file_start")).write.parquet(f"{path}/files")
-    header = local_table(spark, [(layout.block_ids, lengths.astype(np.uint8).tobytes())], "block_ids int, lengths binary")
+    header = local_table(spark, [(layout.block_ids, bytes(lengths.tolist()))], "block_ids int, lengths binary")
     header.write.parquet(f"{path}/code")
-    return TokenFiles(spark, path)
 
 
 class TokenFiles:
@@ -123,7 +124,7 @@ class TokenFiles:
                 yield pa.record_batch({"start": [frame["start"] + first], "ids": [ids.astype("<u4").tobytes()]})
 
         touched = self.frames.where(f"greatest(start, {start}) < least(start + n_tokens, {end})")
-        return touched.select("start", "n_tokens", "checkpoints", "payload").mapInArrow(unpack, "start long, ids binary")
+        return touched.drop("doc_ids", "lengths").mapInArrow(unpack, "start long, ids binary")
 
 
 def _read_frames(spark: SparkSession, path: str) -> DataFrame:
@@ -161,7 +162,7 @@ def _total_counts(tokens: DataFrame, vocabulary: int) -> np.ndarray:
 
 
 def _pack_frames(ordered: DataFrame, lengths: np.ndarray, layout: Layout, dtype: str) -> DataFrame:
-    """Each partition's documents as the frames of one ``file``; ``offset`` counts the ids before a frame in its file."""
+    """Each partition's documents as the frames of one ``file``, with their ``offset`` in it, counted in ids."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, offset = HuffmanCode(lengths), 0

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ _ASCII_LETTERS = bytes(code < 128 and chr(code).isalpha() for code in range(256)
 
 # Byte-level vocabularies spell the bytes without a visible Latin-1 character as U+0100 and onwards.
 _INVISIBLE = [code for code in range(256) if code == 0x20 or not chr(code).isprintable()]
-_BYTE_SPELLING = np.array([0x100 + _INVISIBLE.index(code) if code in _INVISIBLE else code for code in range(256)], "<u2")
+_BYTE_SPELLING = np.array([0x100 + _INVISIBLE.index(n) if n in _INVISIBLE else n for n in range(256)], "<u2")
 _DIVIDER = chr(_BYTE_SPELLING[0])
 
 _WORDS_PER_CALL = 48
@@ -69,8 +69,8 @@ class TextEncoder:
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts where the pre-tokenizer is sure to, and return the pieces with their offsets per text.
 
-        That is before a space or line feed that follows anything but white space, and before other ASCII that follows
-        a Latin-1 letter. A text that spells out one of the tokenizer's added tokens stays whole.
+        That is before a space or line feed that follows anything but white space, after a lone line feed, and before
+        other ASCII that follows a Latin-1 letter. A text that spells out a special token stays whole.
         """
         data, bounds = from_binary(texts)
         is_space, is_ascii = character_classes(data) == SPACE, data < 0x80
@@ -78,6 +78,7 @@ class TextEncoder:
         ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != "×".encode()[1]) & (data[1:] != "÷".encode()[1])
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~is_space[:-1]
+        is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & ~is_space[1:]
         is_cut[1:-1] |= ends_letter[:-1] & ~ends_letter[1:] & is_ascii[1:]
         contents = data.tobytes()
         for token in (token for token in self.added_tokens if token.encode() in contents):
@@ -101,7 +102,7 @@ class TextEncoder:
         rows = pc.binary_join(to_lists(ended, np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))), "")
         data, bounds = from_binary(rows)
         spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
-        ids, _ = self._run(self.merger, [spelled[start:end] for start, end in zip(bounds[:-1], bounds[1:], strict=True)])
+        ids, _ = self._run(self.merger, [spelled[start:end] for start, end in pairwise(bounds)])
         is_divider = ids == self.merger.token_to_id(_DIVIDER)
         return ids[~is_divider], np.diff(np.flatnonzero(is_divider), prepend=-1) - 1
 

@@ -22,7 +22,8 @@ _STEM_BYTES = 4, 6
 _WIDTHS = 1, 2, 3
 _FILTERS_PER_WIDTH = 16
 _DIMENSIONS = 8
-_BATCH_TEXTS = 32
+# A batch is full once it has this many texts or this many words.
+_BATCH_TEXTS, _BATCH_WORDS = 32, 1 << 18
 _SYMBOL_DROPOUT = 0.15
 _SCORE_BINS = 1000
 
@@ -86,6 +87,7 @@ def train_toxicity_model(sample: Sample, steps: int, seed: int = 0) -> ToxicityM
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         while True:
             picked = random.choice(len(classes), _BATCH_TEXTS, p=chances)
+            picked = picked[offsets_of(counts[picked])[:-1] < _BATCH_WORDS]
             words = symbols[ranges(starts[picked], counts[picked])]
             words[random.random(words.shape, np.float32) < _SYMBOL_DROPOUT] = PADDING
             yield *_word_windows(words, counts[picked]), classes[picked]
