@@ -69,7 +69,7 @@ def test_wide_data_gives_up_a_planted_engineered_feature_and_a_planted_interacti
     days.head().to_parquet(tmp_path / "test_days.parquet")
     selected = prepare(spark, str(tmp_path), f"{tmp_path}/output", selector=SELECTOR | {"trees": 5}).features
     assert {"features_7_lag_5", "features_11", "features_22", "features_33"} <= set(selected)
-    assert len(selected) < 30
+    assert len(selected) < len(feature_catalog(list(inputs))) / 20
 
 
 def test_listed_names_that_match_no_feature_are_reported(spark, odd_tables, store):

@@ -29,10 +29,20 @@ def read_file(spark: SparkSession, path: str) -> str:
         return file.readAllBytes().decode()
 
 
+def create_folder_for_this_run(spark: SparkSession, path: str) -> None:
+    """Make a new folder that is removed when the application ends."""
+    file_system, located = locate(spark, path)
+    if file_system.exists(located):
+        raise FileExistsError(path)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run has made."""
     file_system, located = locate(spark, path)
     file_system.delete(located, True)
+    file_system.cancelDeleteOnExit(located)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -13,18 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemark.files import remove_folder
+from tidemark.files import create_folder_for_this_run, remove_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 _temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary tables")
 
 
 def build_session(name: str = "tidemark", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC, stream state off the heap and no web page; ``settings`` win."""
+    """A session with adaptive execution, UTC and no web page; ``settings`` win."""
     defaults = {
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,8 +30,6 @@ def build_session(name: str = "tidemark", settings: dict[str, str] | None = None
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
@@ -63,10 +59,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, label: str) -> str:
-    """A ``scratch_folder`` that is removed at the end of any enclosing ``temporary_tables``."""
+    """An unused path whose files go at the end of any enclosing ``temporary_tables``, or else of the application."""
     folder = scratch_folder(spark, label)
+    create_folder_for_this_run(spark, folder)
     _temporary.get([]).append((spark, folder))
-    return folder
+    return f"{folder}/files"
 
 
 def materialize(rows: DataFrame, options: Mapping[str, str | int] | None = None) -> DataFrame:
