@@ -16,6 +16,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or []]
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, located = locate(spark, pattern)
+    return bool(file_system.globStatus(located))
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text. Fails if the file exists."""
     file_system, located = locate(spark, path)

@@ -215,7 +215,10 @@ class SeriesFrame:
                 if len(both) > 1 and not both[time][0].is_valid:
                     yield from step(both.slice(1).select(own), both.slice(0, 1).select(beside))
 
-        return self._map(self.blocks.unionByName(per_block, allowMissingColumns=True), [*self.keys, BLOCK], run, schema)
+        # Spark shuffles no union of like-partitioned sides, so adaptive execution must not be free to change one.
+        group = [*self.keys, BLOCK]
+        rows, contexts = (side.repartition(self.partitions, *group) for side in (self.blocks, materialize(per_block)))
+        return self._map(rows.unionByName(contexts, allowMissingColumns=True), group, run, schema)
 
     def key_schema(self, further_columns: str) -> StructType:
         """The key columns followed by columns given as DDL text."""
