@@ -10,6 +10,7 @@ from tests import made_up
 from tests.helpers import assert_same, run_sql
 from tidemark.operators import profiling
 from tidemark.operators.correlation import correlation_matrix
+from tidemark.operators.quantiles import bracketed_quartiles
 from tidemark.plans.exploration import prune_collinear
 from tidemark.queries import profiles, profiles_sql
 from tidemark.sources.tables import read_splits
@@ -32,6 +33,26 @@ def test_approximate_quartiles_survive_the_merging_of_many_sketches(spark):
         assert_close_in_rank(row, values[row.feature])
 
 
+def test_value_counts_describe_odd_rows_exactly(spark, odd_tables):
+    counted = profiling.ValueCounts.of(read_splits(spark, odd_tables), made_up.INPUTS).materialized()
+    assert_same(counted.describe(), run_sql(profiles_sql.DESCRIBE_COLUMNS, odd_tables))
+
+
+def test_bracketed_quartiles_are_exact_for_many_values_and_for_ties(spark):
+    rows = spark.range(0, 100_002, numPartitions=5).selectExpr("sqrt(id) AS many", "double(id % 2) AS tied")
+    values = rows.toPandas()
+    for row in profiling.describe_columns({"all": rows}, rows.columns).collect():
+        assert row[2:] == pytest.approx(tuple(values[row.feature].describe()), abs=1e-9)
+
+
+@pytest.mark.parametrize("misleading", ["x / 2", "x + 100"])
+def test_brackets_widen_until_they_hold_the_quartiles(spark, misleading):
+    values = spark.range(1_002).selectExpr("int(id < 0) AS key", "double(id) AS x")
+    statistics = "count(x) AS n", "min(x) AS min", "max(x) AS max", f"kll_sketch_agg_double({misleading}) AS _sketch"
+    sketched = values.selectExpr("max(key) AS key", *statistics)
+    assert bracketed_quartiles(values, sketched, ["key"], margin=0.03).collect() == [(0, 250.25, 500.5, 750.75)]
+
+
 def test_approximate_distinct_counts_of_odd_rows(spark, odd_tables):
     tables = {split: pd.read_parquet(f"{odd_tables}/{split}_days.parquet") for split in ("train", "test")}
     tables["all"] = pd.concat(tables.values())

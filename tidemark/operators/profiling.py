@@ -1,16 +1,16 @@
 """Profiles of the numeric columns of whole tables. Every named column gets a row, even in an empty table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import finite
-from tidemark.functions.statistics import scale_of
+from tidemark.functions.statistics import scale_of, varies
 from tidemark.operators.blocks import measure_series
-from tidemark.operators.quantiles import QUARTILES, describe_counts
+from tidemark.operators.quantiles import QUARTILES, bracketed_quartiles, describe_counts
 from tidemark.operators.reshaping import POSITION, melt, name_at, name_table, packed, stack_splits, union
 from tidemark.operators.series import SeriesSpec
 from tidemark.session import materialize
@@ -68,10 +68,7 @@ class ValueCounts:
 
     @classmethod
     def of(cls, splits: dict[str, DataFrame], columns: Sequence[str]) -> "ValueCounts":
-        values = packed(columns).alias("_row")
-        # A split's number groups faster than its name.
-        rows = union(rows.select(F.lit(number).alias("split"), values) for number, rows in enumerate(splits.values()))
-        cells = melt(rows, ["split"], columns, "_row").where(F.col("x").isNotNull() & ~F.isnan("x"))
+        cells = _cells(splits, columns).where(F.col("x").isNotNull() & ~F.isnan("x"))
         return cls(splits, columns, cells.groupBy("split", POSITION, "x").count())
 
     def materialized(self) -> "ValueCounts":
@@ -98,6 +95,23 @@ class ValueCounts:
         return name_table(self.counts.sparkSession, self.columns)
 
 
+def describe_columns(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """What ``ValueCounts.describe`` gives, from two passes that shuffle only sketches and the values near quartiles."""
+    x, column = finite("x"), [POSITION, "split"]
+    aggregates = [
+        F.count(x).alias("n"),
+        F.when(varies(x), F.avg(x)).otherwise(F.min(x)).alias("mean"),
+        F.when(varies(x), F.stddev_samp(x)).when(F.count(x) > 1, 0.0).alias("std"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+        F.kll_sketch_agg_double(x, QUANTILE_SKETCH_SIZE).alias("_sketch"),
+    ]
+    sketched = materialize(_numbered_splits(_per_column(rows, columns, *aggregates) for rows in splits.values()))
+    quartiles = bracketed_quartiles(_cells(splits, columns).where(x.isNotNull()), sketched, column)
+    described = sketched.join(quartiles, column, "left").withColumn("split", name_at(list(splits), "split"))
+    return described.select("split", "feature", F.zeroifnull("n").alias("n"), "mean", "std", "min", *QUARTILES, "max")
+
+
 def describe_columns_approx(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """Exact counts, means and ranges with sketched quartiles, in one pass that shuffles only sketches."""
     x, exact = finite("x"), {"n": F.count, "mean": F.avg, "min": F.min, "max": F.max}
@@ -138,6 +152,17 @@ def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]
     )
 
 
+def _numbered_splits(splits: Iterable[DataFrame]) -> DataFrame:
+    """Like ``stack_splits``, but with each split's number, which groups faster than its name."""
+    return union(rows.withColumn("split", F.lit(number)) for number, rows in enumerate(splits))
+
+
+def _cells(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Every cell ``x`` with its column's position and its split's number."""
+    rows = _numbered_splits(rows.select(packed(columns).alias("_row")) for rows in splits.values())
+    return melt(rows, ["split"], columns, "_row")
+
+
 def _per_column(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregates of each column's cells ``x``, with the column's position and name."""
     slices = [

@@ -14,6 +14,9 @@ from tidemark.operators.series import SeriesFrame, SeriesSpec, order_series
 from tidemark.session import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+BRACKET_MARGIN = 0.001
+
+_WIDENING = 16
 
 
 def describe(
@@ -41,6 +44,39 @@ def describe_distinct(rows: DataFrame, keys: Sequence[str], value: str = "x") ->
     return _summary(order_series(rows, SeriesSpec(tuple(keys), ("_sorted",)), deduplicate=count_values), QUARTILES)
 
 
+def bracketed_quartiles(
+    values: DataFrame, sketched: DataFrame, keys: Sequence[str], margin: float = BRACKET_MARGIN
+) -> DataFrame:
+    """The exact quartiles of the finite values ``x`` of each group, shuffling only the values close to them.
+
+    ``sketched`` is a stored table with each group's ``n``, ``min``, ``max`` and KLL ``_sketch``. It is broadcast
+    without the sketches, so the groups must be few, as a table's columns are. A bracket reaches ``margin`` of the
+    ranks to either side of a quartile. Values outside count as the edge of a bracket, which changes no rank inside.
+    Should the counts show that a sketch missed a quartile, the brackets widen, at worst to the whole range.
+    """
+    if margin <= 0:
+        raise ValueError("The margin must be above 0.")
+    x, edges, beyond, holds = F.col("x"), {}, [], []
+    for name, share in QUARTILES.items():
+        low, high, rank = f"_low_{name}", f"_high_{name}", (F.sum("count") - 1) * share
+        edges |= {low: _sketched_quantile(share - margin), high: _sketched_quantile(share + margin)}
+        beyond += [F.count_if(x < F.col(low)).alias(low), F.count_if(x <= F.col(high)).alias(high)]
+        holds.append((F.sum(low) <= F.floor(rank)) & (F.sum(high) > F.ceil(rank)))
+    raised = [F.when(x <= F.col(f"_high_{name}"), F.greatest(x, f"_low_{name}")) for name in QUARTILES]
+    brackets = F.broadcast(sketched.where("n > 0").withColumns(edges).select(*keys, *edges))
+    clamped = values.join(brackets, list(keys)).groupBy(*keys, F.coalesce(*raised, "_high_q75").alias("x"))
+    counts = materialize(clamped.agg(F.count("*").alias("count"), *beyond))
+    if not counts.groupBy(*keys).agg(F.least(*holds).alias("_holds")).where("NOT _holds").isEmpty():
+        return bracketed_quartiles(values, sketched, keys, margin * _WIDENING)
+    return describe_counts(counts, keys).select(*keys, *QUARTILES)
+
+
+def _sketched_quantile(share: float) -> Column:
+    if 0 < share < 1:
+        return F.kll_sketch_get_quantile_double("_sketch", F.lit(share))
+    return F.col("min" if share <= 0 else "max")
+
+
 def _sortable(value: str) -> Column:
     """Nulls sort last as infinity, where they weigh nothing."""
     return F.coalesce(value, F.lit(float("inf"))).alias("_sorted")
