@@ -165,11 +165,16 @@ class SeriesFrame:
 
     def carry_forward(self, columns: dict[str, str]) -> SeriesFrame:
         """Set each named column to the last non-null value of its source at or before the row."""
-        return self._carry(columns, reverse=False)
+        return self.carry(columns, {})
 
     def carry_backward(self, columns: dict[str, str]) -> SeriesFrame:
         """Set each named column to the first non-null value of its source at or after the row."""
-        return self._carry(columns, reverse=True)
+        return self.carry({}, columns)
+
+    def carry(self, forward: dict[str, str], backward: dict[str, str]) -> SeriesFrame:
+        """``carry_forward`` and ``carry_backward`` in one pass over the blocks of long series."""
+        sources = {name: quoted(source) for name, source in (forward | backward).items()}
+        return self._accumulate(sources, "last({}, true)", "coalesce({own}, {earlier})", backward=list(backward))
 
     def with_totals(self, **aggregates: Column) -> SeriesFrame:
         """Repeat aggregates over the whole series on each of its rows. Each is one aggregate function."""
@@ -256,32 +261,41 @@ class SeriesFrame:
             .drop("_distance")
         )
 
-    def _carry(self, columns: dict[str, str], reverse: bool) -> SeriesFrame:
-        sources = {name: quoted(source) for name, source in columns.items()}
-        return self._accumulate(sources, "last({}, true)", "coalesce({own}, {earlier})", reverse=reverse)
-
     def _accumulate(
-        self, inputs: dict[str, str], aggregate: str, merge: str, within: Sequence[str] = (), reverse: bool = False
+        self,
+        inputs: dict[str, str],
+        aggregate: str,
+        merge: str,
+        within: Sequence[str] = (),
+        backward: Sequence[str] = (),
     ) -> SeriesFrame:
-        """Run an associative SQL aggregate along each block, then merge in the earlier blocks' result."""
+        """Run an associative SQL aggregate that skips nulls along each block, then merge in the earlier blocks' result.
+
+        The inputs named in ``backward`` run from the end of the series to its start.
+        """
         group = [*self.keys, *within]
-        in_block = _window_sql([*group, BLOCK], self.spec.order, reverse)
+        in_block = {name: _window_sql([*group, BLOCK], self.spec.order, name in backward) for name in inputs}
         running = {
-            name: f"{aggregate.format(value)} OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
+            name: f"{aggregate.format(value)} OVER ({in_block[name]} ROWS UNBOUNDED PRECEDING)"
             for name, value in inputs.items()
         }
         whole = _with_sql(self.whole, running)
         if self.blocks is None:
             return replace(self, whole=whole)
 
-        is_end = f"lead(false, 1, true) OVER ({in_block})"
-        local = materialize(_with_sql(self._by_block(self.split), running | {"_is_end": is_end}))
-        earlier_blocks = f"{_window_sql(group, [BLOCK], reverse)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        ends = {name: "_is_first" if name in backward else "_is_last" for name in inputs}
+        marks = {ends[name]: f"lead(false, 1, true) OVER ({in_block[name]})" for name in inputs}
+        local = materialize(_with_sql(self._by_block(self.split), running | marks))
         earlier = {name: quoted(f"_earlier_{name}") for name in inputs}
-        carried = local.where("_is_end").selectExpr(
-            *map(quoted, [*group, BLOCK]),
-            *[f"{aggregate.format(quoted(name))} OVER ({earlier_blocks}) AS {earlier[name]}" for name in inputs],
-        )
+
+        def over_earlier_blocks(name: str) -> str:
+            of_ends = aggregate.format(f"if({ends[name]}, {quoted(name)}, NULL)")
+            by_block = _window_sql(group, [BLOCK], name in backward)
+            return f"{of_ends} OVER ({by_block} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS {earlier[name]}"
+
+        edges, one_per_block = local.where(" OR ".join(marks)), min(marks)
+        carried = edges.selectExpr(*map(quoted, [*group, BLOCK]), one_per_block, *map(over_earlier_blocks, inputs))
+        carried = carried.where(one_per_block).drop(one_per_block)
         if self.layout.long.have_few_blocks:
             carried = F.broadcast(carried)
         merged = {name: merge.format(own=quoted(name), earlier=earlier[name]) for name in inputs}

@@ -23,7 +23,7 @@ def series_head(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_quote_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each quote's nearest price before and after it, and the one that fills it, over gaps of any length."""
-    series = _quotes(spark, folder).carry_forward({"forward": "x"}).carry_backward({"backward": "x"})
+    series = _quotes(spark, folder).carry({"forward": "x"}, {"backward": "x"})
     return series.rows.withColumn("filled", F.coalesce("forward", "backward", F.lit(0.0)))
 
 
