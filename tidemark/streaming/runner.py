@@ -16,17 +16,23 @@ MOST_ROWS_PER_TASK = 2_000_000
 
 
 def start_stream(
-    stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, int], None], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    on_reading: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start or resume a stream whose batches ``apply_batch`` publishes as the versions of ``name``.
 
     After a crash Spark offers the last batch again; it is skipped if its version was published. The
     query stops once it has caught up, unless it is to look for more ``every`` so often ("1 minute").
+    Each batch passes through ``on_reading`` and is stored before it is applied.
     """
 
     @temporary_tables()
     def apply_once(rows: DataFrame, batch: int) -> None:
-        if not store.has_version(name, batch) and not (rows := materialize(rows)).isEmpty():
+        if not store.has_version(name, batch) and not (rows := materialize(on_reading(rows))).isEmpty():
             apply_batch(rows, batch)
 
     writer = stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoints/{name}")
