@@ -120,8 +120,7 @@ def _with_bandwidths(series: SeriesFrame) -> DataFrame:
     both = ranked.withColumn("_is_point", F.lit(True)).unionByName(stretches, allowMissingColumns=True)
     return (
         order_series(materialize(both), SeriesSpec(tuple(keys), ("x", "_is_point", "_rank")))
-        .carry_forward({"_low": "_low"})
-        .carry_backward({"_high": "_high"})
+        .carry(forward={"_low": "_low"}, backward={"_high": "_high"})
         .with_totals(_middle=F.expr("max(if(_rank = _n div 2, x, NULL))"))
         .rows.where("_is_point")
         .selectExpr(*ranked.columns, "least(x - _low, _high - x) AS _h", "x - _middle AS _z")
