@@ -34,7 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``shard``, and bring each shard's rows together."""
-    return sharding.assign_shards(docs).repartition("shard").sortWithinPartitions("shard")
+    return sharding.gather_shards(docs)
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """Extendible hashing against a recursive split."""
 
 from collections import Counter
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import documents, odd_rows, prose, rows_of, sample
 from tidemark.llm import queries
-from tidemark.llm.sharding import HASH_BITS, assign_shards, build_directory, key_hash, write_shards
+from tidemark.llm.sharding import HASH_BITS, assign_shards, build_directory, gather_shards, key_hash, write_shards
 
 pytestmark = pytest.mark.side_by_side
 
@@ -61,3 +62,14 @@ def test_an_empty_table_has_no_shards(spark, tmp_path):
 def test_the_query_lists_every_document_with_its_bytes(spark, small_tables):
     expected = {row.doc_id: len(row.text.encode()) for row in sample(small_tables).itertuples()}
     assert dict(queries.hash_shards(spark, small_tables).select("doc_id", "n_bytes").collect()) == expected
+
+
+@pytest.mark.parametrize(("rows", "key"), [(0, "id"), (3, "id"), (400, "id"), (400, "if(id % 3 = 0, NULL, id)")])
+def test_gathered_shards_lie_in_one_run_of_one_partition(spark, rows, key):
+    docs = spark.range(0, rows, numPartitions=3).selectExpr(f"{key} AS doc_id", "repeat('x', int(id % 40)) AS text")
+    gathered = gather_shards(docs, 500).selectExpr("*", "spark_partition_id() AS part").collect()
+    assert Counter(row[:3] for row in gathered) == Counter(map(tuple, assign_shards(docs, 500).collect()))
+    runs = [run for run, _ in groupby((row.part, row.shard) for row in gathered)]
+    assert len(runs) == len({shard for _, shard in runs})
+    if key == "id":
+        assert len(runs) == len({part for part, _ in runs})

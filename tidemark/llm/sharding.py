@@ -32,6 +32,7 @@ class Directory:
 
     buckets: DataFrame
     index_bits: int
+    greatest_depth: int
     has_overflow: bool
 
     def slots(self) -> DataFrame:
@@ -67,7 +68,7 @@ def build_directory(
     buckets = reduce(DataFrame.unionByName, settled)
     overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_rows") > 1)
     deepest, has_overflow = buckets.agg(F.max("depth"), F.bool_or(overflows)).first()
-    return Directory(buckets, min(deepest or 0, expected_bits), bool(has_overflow))
+    return Directory(buckets, min(deepest or 0, expected_bits), deepest or 0, bool(has_overflow))
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -78,7 +79,30 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc
     shards such as ``h0110-3-0``. Only a single row larger than the limit, which gets a shard to itself, can exceed it.
     An empty table gives no shards. Other columns pass through, but one called ``shard`` is replaced.
     """
+    return _with_shards(docs, build_directory(docs, max_bytes, key, text), max_bytes, key, text)
+
+
+def gather_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``assign_shards``, arranged so that those of a shard follow each other in one partition.
+
+    A shard goes to the partition with the number of its first slot, so it streams into a file of its own and nothing
+    is sorted. Only if shards share a slot are they dealt out by name and sorted apart.
+    """
     directory = build_directory(docs, max_bytes, key, text)
+    sharded, bits = _with_shards(docs, directory, max_bytes, key, text), directory.index_bits
+    if directory.has_overflow or directory.greatest_depth > bits:
+        return sharded.repartition("shard").sortWithinPartitions("shard")
+    first_slot = F.expr(f"int(conv(rpad(replace(shard, 'h', '0'), {bits + 1}, '0'), 2, 10))")
+    return sharded.repartitionById(1 << bits, first_slot)
+
+
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write each shard as one Parquet file under ``path/shard=<name>/``, and return the written rows."""
+    sharded.repartition("shard").write.partitionBy("shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+
+
+def _with_shards(docs: DataFrame, directory: Directory, max_bytes: int, key: str, text: str) -> DataFrame:
     hashed = docs.select(F.struct("*").alias("row"), key_hash(key).alias("hash"), F.col(text).alias("text"))
     placed = look_up(hashed.withColumn("slot", _prefix(directory.index_bits)), directory.slots(), "slot")
     placed = placed.where(_prefix("depth") == F.col("prefix"))
@@ -89,12 +113,6 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc
     return named.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
 
 
-def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write each shard as one Parquet file under ``path/shard=<name>/``, and return the written rows."""
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path)
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
-
-
 def _size(text: str) -> Column:
     return F.zeroifnull(F.octet_length(text)).cast("long")
 
