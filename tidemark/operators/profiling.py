@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import finite
 from tidemark.functions.statistics import scale_of, varies
 from tidemark.operators.blocks import measure_series
-from tidemark.operators.quantiles import QUARTILES, bracketed_quartiles, describe_counts
+from tidemark.operators.quantiles import BRACKET_SKETCH_SIZE, QUARTILES, bracketed_quartiles, describe_counts
 from tidemark.operators.reshaping import POSITION, melt, name_at, name_table, packed, stack_splits, union
 from tidemark.operators.series import SeriesSpec
 from tidemark.session import materialize
@@ -97,17 +97,18 @@ class ValueCounts:
 
 def describe_columns(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """What ``ValueCounts.describe`` gives, from two passes that shuffle only sketches and the values near quartiles."""
-    x, column = finite("x"), [POSITION, "split"]
+    x, is_finite, column = F.col("x"), finite("x").isNotNull(), [POSITION, "split"]
     aggregates = [
         F.count(x).alias("n"),
         F.when(varies(x), F.avg(x)).otherwise(F.min(x)).alias("mean"),
         F.when(varies(x), F.stddev_samp(x)).when(F.count(x) > 1, 0.0).alias("std"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
-        F.kll_sketch_agg_double(x, QUANTILE_SKETCH_SIZE).alias("_sketch"),
+        F.kll_sketch_agg_double(x, BRACKET_SKETCH_SIZE).alias("_sketch"),
     ]
-    sketched = materialize(_numbered_splits(_per_column(rows, columns, *aggregates) for rows in splits.values()))
-    quartiles = bracketed_quartiles(_cells(splits, columns).where(x.isNotNull()), sketched, column)
+    per_split = (_per_column(rows, columns, *aggregates, only=is_finite) for rows in splits.values())
+    sketched = materialize(_numbered_splits(per_split))
+    quartiles = bracketed_quartiles(_cells(splits, columns).where(is_finite), sketched, column)
     described = sketched.join(quartiles, column, "left").withColumn("split", name_at(list(splits), "split"))
     return described.select("split", "feature", F.zeroifnull("n").alias("n"), "mean", "std", "min", *QUARTILES, "max")
 
@@ -163,10 +164,12 @@ def _cells(splits: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     return melt(rows, ["split"], columns, "_row")
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregates of each column's cells ``x``, with the column's position and name."""
+def _per_column(rows: DataFrame, columns: Sequence[str], *aggregates: Column, only: Column | str = "true") -> DataFrame:
+    """Aggregates of each column's cells ``x``, or of ``only`` some of them, with the column's position and name."""
     slices = [
-        melt(rows, [], columns[first : first + _COLUMNS_AT_ONCE]).groupBy((F.col(POSITION) + first).alias(POSITION))
+        melt(rows, [], columns[first : first + _COLUMNS_AT_ONCE])
+        .where(only)
+        .groupBy((F.col(POSITION) + first).alias(POSITION))
         for first in range(0, len(columns), _COLUMNS_AT_ONCE)
     ]
     results = union(cells.agg(*aggregates) for cells in slices)

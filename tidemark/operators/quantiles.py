@@ -14,7 +14,8 @@ from tidemark.operators.series import SeriesFrame, SeriesSpec, order_series
 from tidemark.session import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-BRACKET_MARGIN = 0.001
+# A KLL sketch of this size is seldom off by more than half this margin of the ranks.
+BRACKET_SKETCH_SIZE, BRACKET_MARGIN = 1_000, 0.005
 
 _WIDENING = 16
 
