@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.made_up import documents, odd_rows, prose, rows_of, sample, with_clashing_columns, words
 from tidemark.llm import queries
 from tidemark.llm.bm25 import FULL_SCORE, BlockMaxIndex, bm25_postings
-from tidemark.llm.decontamination import LeakRule, benchmark_items, drop_leaked, find_leaks
+from tidemark.llm.decontamination import LeakRule, benchmark_items, drop_leaked, find_leaks, leak_finders
 from tidemark.session import local_table
 
 ITEMS = {n: words(500 + n, length) for n, length in enumerate([6, 20, 40, 64, 200, *[30] * 20])}
@@ -56,6 +56,43 @@ def test_a_copy_is_found_wherever_the_passages_cut_it(spark, rule):
     assert sorted(row.doc_id for row in drop_leaked(docs, items(spark), rule).collect()) == list(range(-99, 0))
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("item", "copied"),
+    [(2, ITEMS[2][:20]), (3, ITEMS[3][48:]), (4, ITEMS[4][150:180])],
+    ids=["half an item", "a lone answer", "part of a long answer"],
+)
+def test_a_partial_copy_is_found_at_every_offset(spark, item, copied):
+    rows = [(at, " ".join([*["before"] * at, *copied, *["after"] * (at % 3 * 400)])) for at in range(1300)]
+    docs = documents(spark, rows)
+    leaks = find_leaks(docs, items(spark)).collect()
+    assert len(leaks) == len({leak.doc_id for leak in leaks if leak.item_id == item}) == len(rows)
+    assert len({leak[1:] for leak in leaks}) == 1
+    assert drop_leaked(docs, items(spark)).isEmpty()
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("rule", [LeakRule(passage_words=4), LeakRule(passage_words=2, run_words=2, min_words=5)])
+def test_scattered_pieces_are_judged_as_if_every_stretch_were_verified(spark, rule):
+    random = np.random.default_rng(0)
+    sizes = [(1, 0), (0, 3), (5, 1), (3, 2), (12, 3), (20, 8), (8, 22)]
+    parts = [[[f"w{word}" for word in random.integers(0, 30, size)] for size in pair] for pair in sizes]
+    parts.append([["la", "di"] * 10, ["la"] * 5])
+    rows = [(n, *map(" ".join, pair)) for n, pair in enumerate(parts)]
+    quiz = local_table(spark, rows, "item_id long, text string, answer string")
+    (finder,) = leak_finders(benchmark_items(quiz, answer="answer"), rule)
+    for question, answer in parts * 12:
+        text, expected = [], {}
+        for first in random.integers(0, len(question + answer), 14):
+            text += ["gap"] * random.integers(0, 16) + (question + answer)[first : first + random.integers(1, 12)]
+        for n, pair in enumerate(parts):
+            size = 2 * sum(map(len, pair)) + 3 * rule.passage_words
+            if passed := [*filter(None, (finder._verify(*pair, text[at : at + size]) for at in range(len(text))))]:
+                expected[n] = max(map(sum, passed))
+        (leaks,) = finder.search(pa.array([" ".join(text)])).to_pylist()
+        assert {leak["item_id"]: leak["question_overlap"] + leak["answer_overlap"] for leak in leaks} == expected
+
+
 @pytest.mark.side_by_side
 def test_verification_accepts_edited_copies_and_refuses_shared_vocabulary(spark):
     item = ITEMS[2]

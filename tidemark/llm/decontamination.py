@@ -1,11 +1,12 @@
 """Finding benchmark items in training text.
 
-The items are indexed, in entries no longer than a passage. Every passage of every document is a BM25 query, and each
-item that it retrieves is verified against the words around the passage. Words are runs of letters and digits in
-lower case, so changed case, punctuation or spacing hide nothing. The corpus is never shuffled.
+The items are indexed by their runs of words. Overlapping windows of every document are BM25 queries, and an item is
+verified wherever it reaches the least score that a leak of it can have, so retrieval loses no leak. Words are letters
+and digits in lower case, so changed case, punctuation or spacing hide nothing. The corpus is never shuffled.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import owners, ranges, to_lists
-from tidemark.llm.bm25 import BlockMaxIndex, bm25_postings
-from tidemark.llm.text import map_texts, plain_words
+from tidemark.llm.arrays import offsets_of, owners, ranges, run_offsets, to_lists
+from tidemark.llm.bm25 import FULL_SCORE, BlockMaxIndex, bm25_postings
+from tidemark.llm.text import map_texts, plain_words, shingles
 from tidemark.session import materialize
 
+_PARTS = ("question", "answer")
 _LEAKS = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
 _LEAK_FIELDS = {"item_id": pa.int64()} | dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())
 
@@ -27,32 +29,46 @@ _LEAK_FIELDS = {"item_id": pa.int64()} | dict.fromkeys(("score", "question_overl
 class LeakRule:
     """When an item counts as leaked.
 
-    A passage retrieves the entries of which it reaches ``min_score`` of the full BM25 score. A copy lies in at most two
-    passages, so any share below one half finds every copy. The overlap of a question or an answer is the share of its
-    words that recur in runs of ``run_words``. An item has leaked if both overlaps reach ``min_overlap``, or if one does
-    and ``min_words`` words recur in all. An index holds about ``index_words`` words; a larger benchmark is divided
-    among several, and the corpus is read once for each.
+    The overlap of a question or an answer is the share of its words that recur in runs of ``run_words`` within one
+    stretch of text. A stretch begins anywhere, and is twice as long as the item plus three times ``passage_words``. An
+    item has leaked if both overlaps reach ``min_overlap``, or if one does and ``min_words`` words recur in all. An
+    index holds about ``index_words`` words; a larger benchmark is divided among several, and the corpus is read once
+    for each.
     """
 
     passage_words: int = 64
-    min_score: float = 0.35
     run_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 13
     index_words: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if min(self.passage_words, self.run_words, self.index_words) < 1 or min(self.min_score, self.min_overlap) <= 0:
-            raise ValueError("Lengths must be at least 1, and the least score and overlap must be positive.")
+        if min(self.passage_words, self.run_words, self.index_words) < 1 or self.min_overlap <= 0:
+            raise ValueError("Lengths must be at least 1, and the least overlap must be positive.")
+
+    def stretch_words(self, item_words: int) -> int:
+        return 2 * item_words + 3 * self.passage_words
+
+    def least_runs(self, *part_words: int) -> int:
+        """No leak of an item whose question and answer have these lengths shows fewer of its runs."""
+        needed = [max(1, int(self.min_overlap * length)) for length in part_words if length]
+        by_both = sum(math.ceil(count / self.run_words) for count in needed)
+        return min(by_both, math.ceil(max(self.min_words, min(needed)) / self.run_words))
 
 
 @dataclass(frozen=True)
 class LeakFinder:
-    """One index, with each entry's ``item_id``, ``question`` and ``answer`` in the order of the entries' numbers."""
+    """One index, with each entry's ``item_id``, ``question`` and ``answer`` in the order of the entries' numbers.
+
+    ``least_scores`` has each entry's threshold, ``widths`` the lengths of the indexed runs, and ``stride`` the longest
+    stretch of any entry. Windows are two strides long, so every stretch lies whole in one of them.
+    """
 
     index: BlockMaxIndex
-    entry_items: np.ndarray
     items: pa.Table
+    least_scores: np.ndarray
+    widths: tuple[int, ...]
+    stride: int
     rule: LeakRule
 
     def leaks(self, text: Column | str) -> Column:
@@ -60,24 +76,47 @@ class LeakFinder:
         return map_texts(self.search, _LEAKS, text)
 
     def search(self, texts: pa.Array) -> pa.Array:
-        words, size = plain_words(texts), self.rule.passage_words
-        hashes, passages = words.hashes().view(np.int64), -(-words.counts // size)
-        text_of = owners(passages)
-        starts = words.offsets[text_of] + size * ranges(0, passages)
-        ends = np.minimum(starts + size, words.offsets[text_of + 1])
+        words = plain_words(texts)
+        hashes, windows = words.hashes(), np.maximum((words.counts - 1) // self.stride, 1)
+        text_of = owners(windows)
+        starts = words.offsets[text_of] + self.stride * ranges(0, windows)
+        ends = np.minimum(starts + 2 * self.stride, words.offsets[text_of + 1])
 
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for passage, entry, score in zip(*self.index.retrieve(hashes, ends - starts, self.rule.min_score), strict=True):
-            text, item = text_of[passage], self.entry_items[np.searchsorted(self.index.entries, entry)]
-            question, answer = (self.items[part][item].values.to_numpy().tolist() for part in ("question", "answer"))
-            margin = len(question) + len(answer) + size
-            first, end = np.clip([starts[passage] - margin, ends[passage] + margin], *words.offsets[text : text + 2])
-            if overlaps := self._verify(question, answer, hashes[first:end].tolist()):
+        for window, item, score in self._retrieve(hashes[ranges(starts, ends - starts)], ends - starts):
+            text, nearby = text_of[window], hashes[starts[window] : ends[window]].view(np.int64).tolist()
+            question, answer = (self.items[part][item].values.to_numpy().tolist() for part in _PARTS)
+            if overlaps := self._best_stretch(question, answer, nearby):
                 item_id = self.items["item_id"][item].as_py()
                 best[text][item_id] = max(best[text].get(item_id, ()), (sum(overlaps), float(score), *overlaps))
         leaks = [[(item_id, *evidence[1:]) for item_id, evidence in found.items()] for found in best]
         return pa.array(leaks, pa.list_(pa.struct(_LEAK_FIELDS)))
 
+    def _retrieve(self, hashes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """Each window, item and score for which the score reaches the item's threshold."""
+        runs, counts = zip(*(shingles(hashes, lengths, width) for width in self.widths), strict=True)
+        terms = np.concatenate(runs).view(np.int64)[np.argsort(np.concatenate([*map(owners, counts)]), kind="stable")]
+        window, entry, score = self.index.retrieve(terms, sum(counts), self.least_scores.min(initial=1))
+        item = np.searchsorted(self.index.entries, entry)
+        enough = score >= self.least_scores[item]
+        return zip(window[enough], item[enough], score[enough], strict=True)
+
+    def _best_stretch(self, question: list[int], answer: list[int], window: list[int]) -> list[float] | None:
+        """The largest overlaps that amount to a leak in any stretch of a window."""
+        size, most = self.rule.stretch_words(len(question) + len(answer)), self._verify(question, answer, window)
+        if not most or len(window) <= size:
+            return most
+        runs = sorted(run for part in (question, answer) for run in _runs_in(window, part, self.rule.run_words))
+        ends, reached, passed = sorted(end for _, end in runs), 0, []
+        for first, _ in runs:
+            # A stretch that takes in no further run holds nothing that the one before it lacked.
+            before, reached = reached, bisect_right(ends, first + size)
+            if reached > before and (overlaps := self._verify(question, answer, window[first : first + size])):
+                if overlaps == most:
+                    return most
+                passed.append(overlaps)
+        return max(passed, key=lambda overlaps: (sum(overlaps), overlaps), default=None)
+
     def _verify(self, question: list[int], answer: list[int], nearby: list[int]) -> list[float] | None:
         """The overlaps of question and answer, if they amount to a leak. An empty part overlaps like the other."""
         parts = [part for part in (question, answer) if part]
@@ -109,22 +148,15 @@ def benchmark_items(
 
 def leak_finders(items: DataFrame, rule: LeakRule = LeakRule()) -> Iterator[LeakFinder]:
     """Indexes of bounded size that together hold all ``benchmark_items``. Term statistics are those of all items."""
-    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
-    entries = materialize(
-        items.selectExpr("item", "concat(question, answer) AS words")
-        .withColumn("length", F.expr(f"int(ceil(size(words) / ceil(size(words) / {rule.passage_words})))"))
-        .withColumn("first", F.expr("explode(sequence(1, size(words), length))"))
-        .selectExpr("item", "slice(words, first, length) AS terms", "monotonically_increasing_id() AS entry")
-    )
-    postings = bm25_postings(entries).join(entries.select("entry", "item"), "entry")
-    parts = max(1, math.ceil((entries.agg(F.sum(F.size("terms"))).first()[0] or 0) / rule.index_words))
+    terms = F.concat(*(_run_hashes(part, rule.run_words) for part in _PARTS))
+    entries = materialize(items.withColumns({"terms": terms, "entry": F.monotonically_increasing_id()}))
+    postings = bm25_postings(entries)
+    (total_words,) = entries.agg(F.sum(F.size("question") + F.size("answer"))).first()
+    parts = max(1, math.ceil((total_words or 0) / rule.index_words))
     for part in range(parts):
-        in_part = F.pmod(F.xxhash64("item"), F.lit(parts)) == part
-        own_items = items.where(in_part).toArrow().sort_by("item").combine_chunks()
-        own_postings = postings.where(in_part).toArrow()
-        first_postings = np.unique(own_postings["entry"].to_numpy(), return_index=True)[1]
-        entry_items = np.searchsorted(own_items["item"].to_numpy(), own_postings["item"].to_numpy()[first_postings])
-        yield LeakFinder(BlockMaxIndex(own_postings), entry_items, own_items, rule)
+        in_part = F.pmod(F.xxhash64("entry"), F.lit(parts)) == part
+        own_items = entries.where(in_part).toArrow().sort_by("entry").combine_chunks()
+        yield _leak_finder(own_items, postings.where(in_part).toArrow(), rule)
 
 
 def find_leaks(
@@ -150,6 +182,22 @@ def drop_leaked(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(),
     return docs
 
 
+def _leak_finder(items: pa.Table, postings: pa.Table, rule: LeakRule) -> LeakFinder:
+    """An item's threshold is the score of as few of its lightest runs as a leak can show."""
+    postings = postings.sort_by([("entry", "ascending"), ("term", "ascending")])
+    impacts, offsets = postings["impact"].to_numpy(), run_offsets(postings["entry"].to_numpy())
+    lengths = [[len(items[part][item]) for part in _PARTS] for item in range(len(items))]
+    least_scores = np.zeros(len(items))
+    for item, terms in enumerate(items["terms"]):
+        # A run that the item repeats scores once, but recurs in all of its places.
+        repeats = np.unique(terms.values.to_numpy(), return_counts=True)[1]
+        shares = np.sort(np.repeat(impacts[offsets[item] : offsets[item + 1]] // repeats, repeats))
+        least_scores[item] = min(shares[: rule.least_runs(*lengths[item])].sum() / FULL_SCORE, 1)
+    widths = {rule.run_words, *(length for pair in lengths for length in pair if 0 < length < rule.run_words)}
+    stride = rule.stretch_words(max(map(sum, lengths), default=0))
+    return LeakFinder(BlockMaxIndex(postings), items.drop_columns("terms"), least_scores, tuple(widths), stride, rule)
+
+
 def _word_hashes(text: str) -> Column:
     def hashes(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
@@ -158,9 +206,29 @@ def _word_hashes(text: str) -> Column:
     return map_texts(hashes, "array<long>", text)
 
 
+def _run_hashes(part: str, run_words: int) -> Column:
+    @F.arrow_udf("array<long>")
+    def hashes(parts: pa.Array) -> pa.Array:
+        words, lengths = parts.flatten().to_numpy().view(np.uint64), parts.value_lengths().to_numpy()
+        runs, counts = shingles(words, lengths, run_words)
+        return to_lists(runs.view(np.int64), offsets_of(counts))
+
+    return hashes(part)
+
+
+def _runs_in(window: list[int], part: list[int], run_words: int) -> list[tuple[int, int]]:
+    """The start and end of each place where ``window`` has a run of ``part``."""
+    width = min(run_words, len(part))
+    wanted = set(_runs(part, width))
+    return [(first, first + width) for first, run in enumerate(_runs(window, width)) if run in wanted]
+
+
 def _recurring_words(part: list[int], nearby: list[int], run_words: int) -> int:
     """How many words of ``part`` lie in a run that ``nearby`` has too. A short part must recur whole."""
     width = min(run_words, len(part))
-    present = set(zip(*(nearby[shift:] for shift in range(width)), strict=False))
-    runs = zip(*(part[shift:] for shift in range(width)), strict=False)
+    present, runs = set(_runs(nearby, width)), _runs(part, width)
     return len({first + shift for first, run in enumerate(runs) if run in present for shift in range(width)})
+
+
+def _runs(words: list[int], width: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[shift:] for shift in range(width)), strict=False)
