@@ -122,6 +122,28 @@ def test_markup_is_read_as_a_browser_would(page, article):
     assert articles([page]) == [article]
 
 
+@pytest.mark.parametrize("count", [1, 8])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{headline}<section class=lead>{lead}</section><section class=body>{body}</section>{remarks}</main>",
+        "<div>{headline}<div><div class=lead>{lead}</div><div class=body>{body}</div></div></div><div>{other}</div>",
+        "<div><div class=top>{headline}</div><div class=lead>{lead}</div><div class=body>{body}</div></div>",
+        "<main><section class=lead>{headline}{lead}</section><section class=body>{body}</section></main>{other}",
+    ],
+    ids=range(4),
+)
+def test_an_article_split_over_unlike_sections_is_read_whole(layout, count):
+    pages, expected = [], []
+    for seed in range(1, count + 1):
+        blocks = [prose(seed, 5), *(prose(100 * seed + n, 40) for n in range(5))]
+        lead, body = ("".join(f"<p>{block}</p>" for block in part) for part in (blocks[1:3], blocks[3:]))
+        rest = {"remarks": f"<div class=comments><p>{prose(seed + 20, 30)}</div>", "other": prose(seed + 40, 9)}
+        pages.append(layout.format(headline=f"<h1>{blocks[0]}</h1>", lead=lead, body=body, **rest))
+        expected.append("\n".join(blocks))
+    assert articles(pages) == expected
+
+
 def test_copies_of_a_page_do_not_make_its_text_a_template():
     pages = [f"<nav>{n}</nav><h1>Same</h1><p>{prose(1, 30)}" for n in range(9)] + ["<h1>Other</h1><p>text"]
     assert articles(pages) == [f"Same\n{prose(1, 30)}"] * 9 + ["Other\ntext"]

@@ -102,9 +102,10 @@ class SlotReader:
         _weigh(wrapper, wrapper, in_article=False)
 
     def read(self, page: Term) -> str:
-        return "\n".join(self._blocks(self.wrapper, page, in_article=False))
+        return "\n".join(self._blocks(self.wrapper, page, in_article=False, arrived=False))
 
-    def _blocks(self, term: Term, element: Term, in_article: bool) -> Iterator[str]:
+    def _blocks(self, term: Term, element: Term, in_article: bool, arrived: bool) -> Iterator[str]:
+        """Walk towards the article. Once the walk has ``arrived``, no prose is left out for being the lesser part."""
         in_article = in_article or term.tag == "article"
         matches = []
         for token, place in zip(element.children, align(term, element.children), strict=True):
@@ -112,10 +113,11 @@ class SlotReader:
                 _weigh(token, element, in_article)
             matches.append((token if place is None else term.children[place], token))
         filled = _without_appendices(list(dict.fromkeys(match for match, _ in matches if match.weight)))
-        wanted = set(filled if in_article else _towards_article(filled))
+        parts = filled if in_article or arrived else _article_parts(term, filled)
+        wanted = set(parts or _towards_article(filled))
         for match, token in matches:
             if match in wanted:
-                yield from [token.text] if token.label == TEXT else self._blocks(match, token, in_article)
+                yield from [token.text] if token.label == TEXT else self._blocks(match, token, in_article, bool(parts))
 
 
 def _weigh(term: Term, parent: Term, in_article: bool) -> None:
@@ -143,13 +145,31 @@ def _is_template(term: Term, parent: Term) -> bool:
     return term.count >= parent.count * (0.8 if beside_slot else 0.2)
 
 
+def _signposted(siblings: list[Term]) -> Term | None:
+    """The heaviest container that markup points to."""
+    least = _SIGNPOSTED_SHARE * sum(term.weight for term in siblings)
+    marked = (term for term in siblings if term.tag in _SIGNPOSTS or term.signposts and term.weight >= least)
+    return max((term for term in marked if term.tag in _CONTAINERS), key=lambda term: term.weight, default=None)
+
+
+def _article_parts(parent: Term, siblings: list[Term]) -> list[Term]:
+    """The siblings that make up the article, if the headline or an enclosing ``main`` shows that it begins here."""
+    inner = _signposted(siblings)
+    if inner is None:
+        return siblings if parent.tag == "main" or any(term.signposts == {"h1"} for term in siblings) else []
+    if inner.tag != "section" or inner.signposts != {"h1"}:
+        return []
+    # A headline in one of several sections heads the others too.
+    parts = [term for term in siblings if term.tag == "section" or term.tag not in _CONTAINERS]
+    return parts if sum(term.tag == "section" for term in parts) > 1 else []
+
+
 def _towards_article(siblings: list[Term]) -> list[Term]:
     """Among siblings, those on the way to the article: the one that markup points to, or else a dominant container."""
+    if inner := _signposted(siblings):
+        return [inner]
     containers = sorted((term for term in siblings if term.tag in _CONTAINERS), key=lambda term: -term.weight)
     total = sum(term.weight for term in siblings)
-    for term in containers:
-        if term.tag in _SIGNPOSTS or term.signposts and term.weight >= _SIGNPOSTED_SHARE * total:
-            return [term]
     if not containers or containers[0].weight < _DOMINANT_SHARE * total:
         return siblings
     # A container of one plain text may be just the longest of several paragraphs.
