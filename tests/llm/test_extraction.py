@@ -72,6 +72,30 @@ def test_a_wrapper_does_not_grow_with_pages_whose_classes_all_differ():
     assert articles(pages) == [prose(seed, 9) for seed in range(400)]
 
 
+def page_with_a_class_of_its_own(seed: int, story: str = "story", side: str = "side") -> tuple[str, str]:
+    own = "".join(chr(ord("a") + int(digit)) for digit in str(seed))
+    blocks = [prose(10 * seed + n, 40) for n in range(3)]
+    body = "".join(f"<p>{block}</p>" for block in blocks)
+    page = f"<div class=x{own}></div><div class={story}>{body}</div><div class={side}><p>{prose(-seed, 9)}</div>"
+    return page, "\n".join(blocks)
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+@pytest.mark.parametrize("count", [20, 300])
+def test_recurring_classes_keep_their_slots_however_many_pages_a_host_has(count, tasks):
+    pages, expected = zip(*map(page_with_a_class_of_its_own, range(1, count + 1)), strict=True)
+    wrapper = reduce(generalise, (inferred(pages[task::tasks]) for task in range(tasks)))
+    reader = SlotReader(wrapper)
+    assert sum(reader.read(page_tokens(page)[0]) == text for page, text in zip(pages, expected, strict=True)) == count
+    assert {"div.story", "div.side"} <= {term.label for term in wrapper.children}
+    assert len(wrapper.children) < 30
+
+
+def test_classes_first_seen_after_the_rare_ones_merged_are_still_told_apart():
+    late, expected = page_with_a_class_of_its_own(100, "essay", "margin")
+    assert articles([*(page_with_a_class_of_its_own(seed)[0] for seed in range(1, 100)), late])[-1] == expected
+
+
 def test_the_wrapper_alone_finds_the_article_where_markup_gives_no_hint():
     pages, expected = zip(*map(unmarked_page, range(1, 13)), strict=True)
     assert articles(pages) == list(expected)

@@ -108,7 +108,7 @@ class SlotReader:
         """Walk towards the article. Once the walk has ``arrived``, no prose is left out for being the lesser part."""
         in_article = in_article or term.tag == "article"
         matches = []
-        for token, place in zip(element.children, align(term, element.children), strict=True):
+        for token, place in zip(element.children, _own_places(term, element.children), strict=True):
             if place is None:
                 _weigh(token, element, in_article)
             matches.append((token if place is None else term.children[place], token))
@@ -120,6 +120,16 @@ class SlotReader:
                 yield from [token.text] if token.label == TEXT else self._blocks(match, token, in_article, bool(parts))
 
 
+def _own_places(term: Term, tokens: list[Term]) -> list[int | None]:
+    """As ``align``, but different classes that would share one wildcard's weight are left to weigh for themselves."""
+    places = align(term, tokens)
+    for shared in {place for place in places if place is not None and term.children[place].is_wildcard}:
+        labels = {token.label for token, place in zip(tokens, places, strict=True) if place == shared and token.chars}
+        if len(labels) > 1 and term.children[shared].weight:
+            places = [None if place == shared else place for place in places]
+    return places
+
+
 def _weigh(term: Term, parent: Term, in_article: bool) -> None:
     """Set the weight and signposts of a term and of all within it."""
     if term.label[0] == FURNITURE or _is_template(term, parent):

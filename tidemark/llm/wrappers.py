@@ -7,7 +7,7 @@ elements that come round again become a repeated group. Tags are balanced, so ea
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from itertools import accumulate, groupby, pairwise
 
@@ -54,6 +54,11 @@ class Term:
         """Whether it holds one text at most, and no further element."""
         return not self.children or (len(self.children) == 1 and self.children[0].label == TEXT and not self.groups)
 
+    @property
+    def is_wildcard(self) -> bool:
+        """Whether it stands for the rare classes of its tag."""
+        return self.label.endswith(".*")
+
     @property
     def is_landmark(self) -> bool:
         """Whether different pages have agreed on its text."""
@@ -126,7 +131,7 @@ def align(wrapper: Term, tokens: list[Term]) -> list[int | None]:
     ways: dict[int, tuple[float, tuple]] = {-1: (0.0, ())}
     for token in tokens:
         reached = {at: (cost + _NEW_OPTIONAL, (trail, None)) for at, (cost, trail) in ways.items()}
-        for place in places.get(token.label) or places.get(_any_class(token), ()):
+        for place in places.get(token.label) or (places.get(_any_class(token), ()) if token.count == 1 else ()):
             fit = _fit(terms[place], token, present)
             for at, (cost, trail) in ways.items():
                 if place > at:
@@ -187,6 +192,8 @@ def _generalise_children(wrapper: Term, other: Term) -> None:
     _admit(wrapper, homes, loops + _loops(other.groups, homes))
     if before != ([term.optional for term in wrapper.children], wrapper.groups):
         _fold(wrapper)
+    if any(term.is_wildcard for term in wrapper.children):
+        _merge_rare_classes(wrapper)
 
 
 def _loops(groups: tuple[tuple[int, int], ...], homes: list[Term]) -> list[tuple[Term, Term]]:
@@ -216,18 +223,34 @@ def _admit(wrapper: Term, path: list[Term], loops: list[tuple[Term, Term]]) -> N
 def _fold(wrapper: Term) -> None:
     """Merge like children into repeated groups once their number has been seen to vary.
 
-    If too many remain, as when classes differ from page to page, all of one tag merge. A wrapper's size therefore
-    does not follow the number of its pages.
+    If too many remain, as when classes differ from page to page, the rare classes of a tag merge into a wildcard, and
+    each recurring class keeps a term of its own. A wrapper's size therefore does not follow the number of its pages.
     """
     while _move_to(wrapper, _earlier_twins(wrapper)):
         pass
+    if len(wrapper.children) > _MOST_CHILDREN:
+        _merge_rare_classes(wrapper)
     if len(wrapper.children) > _MOST_CHILDREN:
         firsts: dict[str, Term] = {}
-        for term in wrapper.children:
-            term.label = _any_class(term)
         _move_to(wrapper, [firsts.setdefault(term.label, term) for term in wrapper.children])
 
 
+def _merge_rare_classes(wrapper: Term) -> None:
+    """Merge into the wildcard of its tag each class that was seen only once, or on a very small share of the pages.
+
+    A tag that comes once per page, mostly with a rare class, is one element by many names, and all of them merge.
+    """
+    terms, seen, of_tag, firsts = wrapper.children, Counter(), Counter(), {}
+    for term in terms:
+        seen[term.label] += term.count
+        of_tag[term.tag] += term.count
+    for term in terms:
+        is_alias = of_tag[term.tag] == wrapper.count < 2 * seen[_any_class(term)]
+        if term.label != term.tag and (is_alias or seen[term.label] <= max(1, wrapper.count / _MOST_CHILDREN)):
+            term.label = _any_class(term)
+    _move_to(wrapper, [firsts.setdefault(term.label, term) if term.is_wildcard else term for term in terms])
+
+
 def _earlier_twins(wrapper: Term) -> list[Term]:
     """For each child, a close predecessor that it repeats, or else itself. No group reaches across a landmark."""
     terms = wrapper.children
