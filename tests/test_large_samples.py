@@ -10,6 +10,7 @@ from tidemark.models.binning import BINS, vector_values
 from tidemark.models.examples import Sample, fitting, stored_examples
 from tidemark.models.learners import BOOSTED, FOREST, Budget, boosted_trees
 from tidemark.models.nodes import add_to_histograms
+from tidemark.models.selection import SELECTOR, importances
 from tidemark.models.stacking import Ensemble, fit_ensemble
 
 ROWS, WIDTH = 4_000, 5
@@ -56,6 +57,22 @@ def test_boosted_trees_without_draws_equal_those_of_mllib(examples, all_are_larg
     np.testing.assert_allclose(actual, expected, rtol=0, atol=1e-10)
 
 
+def test_selection_on_a_wide_sample_shuffles_nothing_for_its_trees(spark):
+    sample, shuffled = large_sample(spark, 3_000, 2_000), []
+    for count in (1, 3):
+        before = shuffled_bytes(spark)
+        assert importances(sample, SELECTOR | {"trees": count}).argmax() == 3
+        shuffled.append(shuffled_bytes(spark) - before)
+    assert shuffled[1] == pytest.approx(shuffled[0], rel=0.01)
+
+
+def test_importances_are_the_same_on_large_and_small_samples(examples, monkeypatch):
+    sample, settings = Sample.of(examples), SELECTOR | {"trees": 3, "min_leaf_rows": 15}
+    expected = importances(sample, settings)
+    monkeypatch.setattr("tidemark.models.examples.LARGEST_MLLIB_VALUES", 0)
+    np.testing.assert_allclose(importances(sample, settings), expected, rtol=1e-9)
+
+
 def test_a_forest_forecasts_as_well_as_that_of_mllib(examples, monkeypatch):
     sample, later = Sample.of(examples.where("row_id < 3000")), examples.where("row_id >= 3000")
     settings = {"trees": 30, "max_depth": 7, "min_leaf_rows": 8, "column_share": 0.8}
