@@ -15,13 +15,14 @@ from tidemark.models.examples import filled_examples, with_vector
 from tidemark.models.learners import LEARNERS, Budget
 from tidemark.models.stacking import fit_ensemble
 from tidemark.queries import streams, streams_sql
+from tidemark.session import materialize
 from tidemark.sources.store import Store
 from tidemark.sources.tables import read_days, read_table
 from tidemark.streaming.daily_close import DailyCloses
 from tidemark.streaming.feature_store import QuoteFeatures
 from tidemark.streaming.forecasts import LiveForecasts
 from tidemark.streaming.indicators import LiveIndicators
-from tidemark.streaming.runner import deliveries, start_stream
+from tidemark.streaming.runner import MOST_FILTERED_DELIVERIES, deliveries, start_stream
 from tidemark.streaming.scaler import RunningScaler
 
 side_by_side = pytest.mark.side_by_side
@@ -35,6 +36,31 @@ def test_deliveries_hold_every_row_once_in_order_of_arrival(spark, odd_tables):
     assert first.max() < second.min() <= second.max() < third.min()
 
 
+@side_by_side
+@pytest.mark.parametrize("count", [MOST_FILTERED_DELIVERIES, MOST_FILTERED_DELIVERIES + 1])
+def test_the_table_is_copied_only_for_many_deliveries(spark, odd_tables, count):
+    quotes = read_table(spark, odd_tables, "quotes")
+    parts = deliveries(quotes, "received_at", count)
+    assert sum(part.count() for part in parts) == quotes.count()
+    assert (parts[0].inputFiles() == quotes.inputFiles()) == (count == MOST_FILTERED_DELIVERIES)
+
+
+def test_live_indicators_keep_one_working_copy_of_a_batch(spark, store, monkeypatch):
+    copied = []
+
+    def counting(rows):
+        copied.append((stored := materialize(rows)).count())
+        return stored
+
+    for module in ("runner", "indicators"):
+        monkeypatch.setattr(f"tidemark.streaming.{module}.materialize", counting)
+    time = "timestamp_ntz'2024-01-01 12:00:00' + make_dt_interval(0, 0, id)"
+    columns = ["id AS quote_id", "id % 4 AS series_id", f"{time} AS quoted_at", f"{time} AS received_at"]
+    quotes = spark.range(200).selectExpr(*columns, "sin(id) AS price")
+    LiveIndicators(store).start(deliver(store, quotes)).awaitTermination()
+    assert sum(copied) == LiveIndicators(store).read().count() == 200
+
+
 @side_by_side
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_is_stored_once_whenever_the_job_crashes(spark, store, published):

@@ -5,22 +5,23 @@ the ordinary, splittable operators behind the last few quotes of every series, w
 together with the batch's output.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.numeric import finite
+from tidemark.operators.blocks import BLOCK
 from tidemark.operators.cleaning import QUOTE_COLUMNS, QUOTE_SCHEMA
 from tidemark.operators.indicators import BAND_ROWS, bollinger_bands, rsi
 from tidemark.operators.profiling import tail
 from tidemark.operators.reshaping import double_columns
-from tidemark.operators.series import SeriesSpec, order_series
+from tidemark.operators.series import SeriesFrame, SeriesSpec, order_series
 from tidemark.operators.smoothing import STANDARD_SPANS, macd
 from tidemark.session import materialize
 from tidemark.sources.store import Store, UpsertTable
-from tidemark.streaming.runner import start_stream, unseen
+from tidemark.streaming.runner import not_stored, start_stream
 
 _NAME = "live_indicators"
 _INDICATORS = ("macd", "macd_signal", "rsi_14", "bb_upper", "bb_lower")
@@ -42,24 +43,39 @@ class LiveIndicators:
 
     def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
         usable = quotes.withColumn("x", finite("price")).dropna(subset=["quoted_at", "x"])
-        return start_stream(usable, self.store, _NAME, self._append, every)
+        return start_stream(usable, self.store, _NAME, self._append, every, store_batches=False)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     @property
     def _table(self) -> UpsertTable:
-        return UpsertTable(self.store, _NAME, _ROWS_SCHEMA, (), "quoted_at", self.period)
+        return UpsertTable(self.store, _NAME, _ROWS_SCHEMA, (), "quoted_at", self.period, gather=False)
 
     def _append(self, quotes: DataFrame, batch: int) -> None:
         tails = self.store.read_last(_NAME, _TAIL_SCHEMA, "tails")
-        arrived = unseen(quotes, self._table, ["quote_id"]).withColumn("batch", F.lit(batch)).select(*_ARRIVAL_COLUMNS)
-        clocked = order_series(arrived.union(tails.select(*_ARRIVAL_COLUMNS)), _ARRIVALS)
-        clocked = clocked.running_max({"_newest": "quoted_at"})
-        marked = materialize(clocked.rows.selectExpr(*_ARRIVAL_COLUMNS, "quoted_at < _newest AS late"))
+        arrived = not_stored(quotes, self._table, ["quote_id"]).withColumn("batch", F.lit(batch))
+        marked = _marked(arrived.select(*_ARRIVAL_COLUMNS).union(tails.select(*_ARRIVAL_COLUMNS)))
 
-        framed = bollinger_bands(rsi(order_series(marked.where("NOT late"), _ARRIVALS))).drop("bb_width")
-        on_time = materialize(macd(framed.where(F.col("batch") == batch), history=tail(tails, _ARRIVALS, 1)).rows)
+        def with_indicators(series: SeriesFrame) -> DataFrame:
+            framed = bollinger_bands(rsi(series)).drop("bb_width").where(F.col("batch") == batch)
+            return macd(framed, history=tail(tails, _ARRIVALS, 1)).rows
 
-        rows = on_time.unionByName(marked.where("late"), allowMissingColumns=True)
-        self._table.upsert(rows, batch, tails=tail(tails.union(on_time.select(*tails.columns)), _ARRIVALS, BAND_ROWS))
+        # An ordinary series stays in its task: its late quotes form a second block, behind all that they might affect.
+        set_aside = marked.whole.withColumn(BLOCK, F.col("late").cast("int"))
+        rows = with_indicators(replace(marked, whole=set_aside, blocks=None))
+        if marked.blocks is not None:
+            long_rows = marked.split.drop(BLOCK)
+            rows = rows.unionByName(with_indicators(order_series(long_rows.where("NOT late"), _ARRIVALS)))
+            rows = rows.unionByName(long_rows.where("late"), allowMissingColumns=True)
+        unless_late = {name: F.when(~F.col("late"), F.col(name)) for name in (*_INDICATORS, *STANDARD_SPANS.state)}
+        rows = materialize(rows.withColumns(unless_late))
+
+        on_time = rows.where("NOT late").select(*tails.columns)
+        self._table.upsert(rows, batch, tails=tail(tails.union(on_time), _ARRIVALS, BAND_ROWS))
+
+
+def _marked(quotes: DataFrame) -> SeriesFrame:
+    """The quotes without repeats, in order of arrival, with whether each is ``late``."""
+    series = order_series(quotes, _ARRIVALS, deduplicate=lambda rows: rows.dropDuplicates(["series_id", "quote_id"]))
+    return series.running_max({"_newest": "quoted_at"}).with_sql({"late": "quoted_at < _newest"}).drop("_newest")
