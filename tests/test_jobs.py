@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force, made_up
-from tests.helpers import assert_same, kept_days, run_sql
+from tests.helpers import assert_same, kept_days, plan_of, run_sql
 from tidemark.cli import main
 from tidemark.models.examples import filled_examples
 from tidemark.models.learners import LEARNERS, Budget
@@ -16,7 +16,7 @@ from tidemark.models.tuning import Study
 from tidemark.operators.features import feature_catalog
 from tidemark.operators.reshaping import melt, stack_splits
 from tidemark.plans.datasets import LEAK_FREE
-from tidemark.plans.preparation import listed_features, load_prepared, prepare
+from tidemark.plans.preparation import export_training_csv, listed_features, load_prepared, prepare
 from tidemark.plans.scoring import score
 from tidemark.plans.training import find_study, train
 from tidemark.queries import deliveries, features, features_sql, models
@@ -72,6 +72,15 @@ def test_wide_data_gives_up_a_planted_engineered_feature_and_a_planted_interacti
     assert len(selected) < len(feature_catalog(list(inputs))) / 20
 
 
+def test_exported_rows_are_compressed_csv_and_meet_their_labels_unsorted(spark, odd_tables, store):
+    datasets = export_training_csv(read_days(spark, odd_tables), store)
+    for table, values in (("train_features", made_up.INPUTS), ("train_labels", ["y_scaled"])):
+        files = [pd.read_csv(file, compression="gzip") for file in Path(datasets.folder, table).glob("part-*")]
+        assert all(list(rows) == ["row_id", "series_id", "dates", *values] for rows in files)
+        assert sum(map(len, files)) == len(kept_days(odd_tables))
+    assert "ShuffledHashJoin" in plan_of(datasets.training_rows())
+
+
 def test_listed_names_that_match_no_feature_are_reported(spark, odd_tables, store):
     wanted = feature_list(read_table(spark, odd_tables, "wanted_features"))
     listed_features(read_splits(spark, odd_tables), wanted, store)
