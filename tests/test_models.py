@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.helpers import assert_same, kept_days
+from tidemark.models import validation
 from tidemark.models.examples import Sample, causal_examples, filled_examples, with_vector
 from tidemark.models.learners import BOOSTED, FOREST, LEARNERS, SHALLOW_BOOSTED, Budget
 from tidemark.models.selection import importances
 from tidemark.models.stacking import fit_ensemble, out_of_fold_predictions
-from tidemark.models.tuning import Study, Trial, propose
+from tidemark.models.tuning import Study, Trial, propose, random_search
 from tidemark.models.validation import walk_forward
 from tidemark.queries import models
 from tidemark.sources.store import read_lines
@@ -128,6 +129,13 @@ def test_a_search_covers_its_ranges_and_saves_its_best_trial(spark, odd_tables,
     assert trials.mse.min() < np.mean(plain)
 
 
+def test_trials_that_are_scored_together_keep_their_own_errors(examples):
+    trials = random_search(examples, [FOREST], Budget.of(2, 1))
+    for number, fold in enumerate(validation.expanding_folds(examples, 3)):
+        alone = [fold.errors([FOREST.fit(fold.training, trial.settings)])[0] for trial in trials]
+        assert [trial.errors[number] for trial in trials] == pytest.approx(alone, rel=1e-12)
+
+
 @pytest.mark.parametrize("learner", LEARNERS, ids=NAMES)
 def test_the_full_budget_reaches_both_ends_of_every_range(learner):
     ranges = {name: bounds for name, bounds in learner.space.items() if bounds}
