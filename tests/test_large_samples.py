@@ -123,6 +123,21 @@ def test_sparse_and_dense_vectors_give_the_same_values(spark):
     assert [values for (values,) in rows.select(vector_values("features")).collect()] == [[0, 2, 0]] * 2
 
 
+def test_few_rows_of_many_features_are_counted_by_one_task(spark):
+    sample = large_sample(spark, 3_000, 2_000)
+    with fitting(sample):
+        assert sample.binned().blocks.getNumPartitions() == 1
+
+
+def test_many_tasks_grow_the_same_trees_as_one(examples, all_are_large, monkeypatch):
+    monkeypatch.setattr(growth, "AGGREGATED_LEVELS", 2)
+    monkeypatch.setattr(growth, "MOST_COLLECTED_PARTS", 2)
+    sample, settings = Sample.of(examples), SELECTOR | {"trees": 2, "min_leaf_rows": 15}
+    expected = importances(sample, settings)
+    monkeypatch.setattr("tidemark.models.binning.task_count", lambda *_: 4)
+    np.testing.assert_allclose(importances(sample, settings), expected, rtol=1e-10)
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
