@@ -4,14 +4,16 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tidemark.models import growth, trees
 from tidemark.models.binning import BINS, vector_values
-from tidemark.models.examples import Sample, fitting, stored_examples
+from tidemark.models.examples import BinnedSample, Sample, fitting, stored_examples
 from tidemark.models.learners import BOOSTED, FOREST, Budget, boosted_trees
 from tidemark.models.nodes import add_to_histograms
 from tidemark.models.selection import SELECTOR, importances
 from tidemark.models.stacking import Ensemble, fit_ensemble
+from tidemark.operators.scaling import Scale
 
 ROWS, WIDTH = 4_000, 5
 
@@ -138,6 +140,17 @@ def test_many_tasks_grow_the_same_trees_as_one(examples, all_are_large, monkeypa
     np.testing.assert_allclose(importances(sample, settings), expected, rtol=1e-10)
 
 
+def test_bin_numbers_reach_the_trees_without_being_binned_again(spark, examples, monkeypatch):
+    bins = F.transform(vector_values("features"), lambda value: (value * 3 + 16).cast("tinyint"))
+    sample = BinnedSample.stored(examples.withColumn("features", bins), WIDTH, ROWS, Scale(0.1, 2.0))
+    settings = SELECTOR | {"trees": 2, "max_depth": 3, "min_leaf_rows": 15}
+    expected = importances(sample, settings)
+    monkeypatch.setattr("tidemark.models.examples.LARGEST_MLLIB_VALUES", 0)
+    before = shuffled_bytes(spark)
+    np.testing.assert_allclose(importances(sample, settings), expected, rtol=1e-9)
+    assert shuffled_bytes(spark) == before
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
