@@ -1,5 +1,8 @@
 """Trees on large samples: they equal MLlib's, and they do not shuffle a histogram for every node."""
 
+import tracemalloc
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +13,7 @@ from tidemark.models import growth, trees
 from tidemark.models.binning import BINS, vector_values
 from tidemark.models.examples import BinnedSample, Sample, fitting, stored_examples
 from tidemark.models.learners import BOOSTED, FOREST, Budget, boosted_trees
-from tidemark.models.nodes import add_to_histograms
+from tidemark.models.nodes import NODE, Routes, add_to_histograms
 from tidemark.models.selection import SELECTOR, importances
 from tidemark.models.stacking import Ensemble, fit_ensemble
 from tidemark.operators.scaling import Scale
@@ -151,6 +154,17 @@ def test_bin_numbers_reach_the_trees_without_being_binned_again(spark, examples,
     assert shuffled_bytes(spark) == before
 
 
+def test_forecasting_a_batch_does_not_copy_the_nodes_of_deep_trees():
+    depth, cells = 17, np.random.default_rng(0).normal(size=(17, 100))
+    nodes, inner = np.zeros(2 ** (depth + 1) - 1, NODE), np.arange(2**depth - 1)
+    nodes["depth"], nodes["value"] = np.log2(np.arange(len(nodes)) + 1), np.arange(len(nodes)) - len(inner)
+    nodes["left"][inner], nodes["column"][inner] = 2 * inner + 1, nodes["depth"][inner]
+    routes = Routes.of([nodes, np.zeros(1, NODE), nodes], binned=False)
+    forecasts, peak = with_peak_bytes(lambda: routes.summed_values(cells, np.arange(100)))
+    np.testing.assert_array_equal(forecasts, 2 * (2 ** np.arange(depth)[::-1] @ (cells > 0)))
+    assert peak < len(nodes)
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
@@ -165,5 +179,13 @@ def shuffled_bytes(spark) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def with_peak_bytes[T](work: Callable[[], T]) -> tuple[T, int]:
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def in_order(rows, value: str) -> np.ndarray:
     return rows.selectExpr("row_id", f"{value} AS value").toPandas().sort_values("row_id").value.to_numpy()
