@@ -165,6 +165,16 @@ def test_forecasting_a_batch_does_not_copy_the_nodes_of_deep_trees():
     assert peak < len(nodes)
 
 
+def test_boosting_does_not_copy_wide_rows_every_few_trees(spark, all_are_large, monkeypatch):
+    sample, settings, copies = large_sample(spark, 300, 500), SELECTOR | {"trees": 7, "max_depth": 1}, []
+    monkeypatch.setattr(trees, "cached", lambda blocks: copies.append(blocks) or blocks)
+    shares = importances(sample, settings)
+    assert not copies
+    monkeypatch.setattr(trees, "_FEATURES_PER_WAITING_TREE", sample.width)
+    np.testing.assert_allclose(importances(sample, settings), shares, rtol=1e-10)
+    assert len(copies) == 1
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
