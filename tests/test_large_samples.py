@@ -175,6 +175,20 @@ def test_boosting_does_not_copy_wide_rows_every_few_trees(spark, all_are_large,
     assert len(copies) == 1
 
 
+@pytest.mark.parametrize(("share", "count"), [(1.0, 1), (1.0, 70), (0.5, 3), (0.1, 3)])
+def test_counting_in_pairs_holds_one_wide_index_per_row(share, count):
+    random = np.random.default_rng(0)
+    cells = random.integers(BINS, size=(WIDTH, 500_000), dtype=np.uint8)
+    rows = np.flatnonzero(random.random(cells.shape[1]) < share)
+    slots, amounts = random.integers(count, size=len(rows)), 1 + 1j * random.normal(size=len(rows))
+    actual, expected = np.zeros((2, count, WIDTH, BINS), complex)
+    _, peak = with_peak_bytes(lambda: add_to_histograms(actual, cells, rows, slots, amounts))
+    for column in range(WIDTH):
+        np.add.at(expected, (slots, column, cells[column, rows]), amounts)
+    np.testing.assert_allclose(actual, expected, atol=1e-10)
+    assert peak < 15 * cells.shape[1] + 100 * count * BINS**2
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
