@@ -189,6 +189,14 @@ def test_counting_in_pairs_holds_one_wide_index_per_row(share, count):
     assert peak < 15 * cells.shape[1] + 100 * count * BINS**2
 
 
+def test_many_rows_of_few_selected_features_shuffle_no_histograms(spark):
+    sample = large_sample(spark, 60_000, 10)
+    before = shuffled_bytes(spark)
+    with fitting(sample):
+        FOREST.fit(sample, FOREST.standard | {"trees": 20})
+    assert shuffled_bytes(spark) - before < sample.n * sample.width
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
