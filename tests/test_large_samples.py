@@ -197,6 +197,15 @@ def test_many_rows_of_few_selected_features_shuffle_no_histograms(spark):
     assert shuffled_bytes(spark) - before < sample.n * sample.width
 
 
+def test_a_small_fold_of_a_large_table_shuffles_less_than_its_values(spark):
+    table = large_sample(spark, 10_000, 100).rows.repartition(8, "row_id").checkpoint()
+    fold = Sample.of(table.where("row_id < 5000"))
+    before = shuffled_bytes(spark)
+    with fitting(fold):
+        BOOSTED.fit(fold, BOOSTED.standard | {"trees": 1, "max_depth": 12, "column_share": 1.0})
+    assert shuffled_bytes(spark) - before < 8 * fold.n * fold.width
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
