@@ -206,6 +206,13 @@ def test_a_small_fold_of_a_large_table_shuffles_less_than_its_values(spark):
     assert shuffled_bytes(spark) - before < 8 * fold.n * fold.width
 
 
+def test_passes_over_stored_examples_do_not_convert_their_arrays_again(spark, capsys):
+    rows = large_sample(spark, 10, 4).rows
+    rows.explain()
+    assert "UDF" not in capsys.readouterr().out
+    assert len(rows.first().features) == rows.schema["features"].metadata["ml_attr"]["num_attrs"] == 4
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
