@@ -213,6 +213,21 @@ def test_passes_over_stored_examples_do_not_convert_their_arrays_again(spark, ca
     assert len(rows.first().features) == rows.schema["features"].metadata["ml_attr"]["num_attrs"] == 4
 
 
+def test_a_stack_that_takes_turns_caches_one_training_set_at_a_time(spark, examples, all_are_large, monkeypatch):
+    earlier, held, binned = set(spark.sparkContext._jsc.getPersistentRDDs()), [], Sample.binned
+
+    def recording(sample: Sample):
+        rows = binned(sample)
+        held.append(len(set(spark.sparkContext._jsc.getPersistentRDDs()) - earlier))
+        return rows
+
+    monkeypatch.setattr(Sample, "binned", recording)
+    monkeypatch.setattr(Sample, "fits_at_once", 1)
+    stumps = {name: own | {"max_depth": 1} for name, own in Budget.of(most_trees=1).standard_settings().items()}
+    fit_ensemble(examples, stumps)
+    assert set(held) == {1}
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
