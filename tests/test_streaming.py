@@ -6,7 +6,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests import made_up
 from tests.helpers import assert_same, kept_days, run_sql
@@ -147,6 +147,22 @@ def test_quotes_that_arrive_very_late_revise_the_stored_features(spark, odd_tabl
     assert len(store.versions("quote_features")) == 3
 
 
+def test_a_batch_is_written_only_as_new_quotes_as_features_and_into_the_table(spark, store, monkeypatch):
+    time = "timestampadd(MINUTE, id, TIMESTAMP_NTZ'2024-01-02 08:00') AS quoted_at"
+    quotes = spark.range(3_000).selectExpr("id AS quote_id", "id % 2 AS series_id", time, "1D + id % 11 AS price")
+    written, write_parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        write_parquet(writer, path)
+        written.extend(pq.read_metadata(file).num_rows for file in Path(path.removeprefix("file:")).rglob("*.parquet"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    QuoteFeatures(store).apply(quotes)
+    assert sum(written) // 3_000 == 3
+    tails = store.read_last("quote_features", "quote_id bigint", "tails")
+    assert sorted(row.quote_id for row in tails.collect()) == list(range(3_000 - 2 * 14, 3_000))
+
+
 def test_old_periods_are_opened_only_for_a_late_quote_after_a_quiet_spell(spark, store, tmp_path, monkeypatch):
     times = [*pd.date_range("2020-01-01", periods=30), *pd.date_range("2024-01-02", periods=20)]
     times = [time.to_pydatetime() for time in (*times, pd.Timestamp("2024-01-03"))]

@@ -47,19 +47,20 @@ class QuoteFeatures:
         (since,) = new.agg(F.trunc(F.date_sub(F.to_date(F.min("quoted_at")), _LOOK_BACK_DAYS), self.period)).first()
         if since is None:
             return
-        changes = new.groupBy(*QUOTES.keys).agg(F.min(F.struct(*QUOTES.order)).alias("_first_new"))
+        changes = materialize(new.groupBy(*QUOTES.keys).agg(F.min(F.struct(*QUOTES.order)).alias("_first_new")))
         tails = self.store.read_last(_NAME, _SCHEMA, "tails")
         unchanged, outdated = self._stored_around(changes, tails, since)
-        revised = materialize(_continued(unchanged, outdated.unionByName(new)).select(*tails.columns))
+        revised = materialize(_continued(unchanged, outdated.unionByName(new)).select(*tails.columns, "_may_end"))
         untouched = tails.join(changes, list(QUOTES.keys), "left_anti")
-        self._table.upsert(revised, tails=tail(union([revised, unchanged, untouched]), QUOTES, _LEAD_IN_ROWS))
+        ends = union([revised.where("_may_end").drop("_may_end"), unchanged, untouched])
+        self._table.upsert(revised, tails=tail(ends, QUOTES, _LEAD_IN_ROWS))
 
     def read(self) -> DataFrame:
         return self._table.read().drop(*STANDARD_SPANS.state)
 
     @property
     def _table(self) -> UpsertTable:
-        return UpsertTable(self.store, _NAME, _SCHEMA, ("quote_id",), "quoted_at", self.period)
+        return UpsertTable(self.store, _NAME, _SCHEMA, ("quote_id",), "quoted_at", self.period, gather=False)
 
     def _stored_around(self, changes: DataFrame, tails: DataFrame, since: datetime.date) -> tuple[DataFrame, DataFrame]:
         """The rows that lead up to each series' first new quote, and the stored quotes after it.
@@ -85,14 +86,18 @@ class QuoteFeatures:
 
 
 def _continued(unchanged: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The features of ``quotes``, which follow the last ``unchanged`` rows of their series."""
+    """The features of ``quotes``, which follow the last ``unchanged`` rows of their series.
+
+    ``_may_end`` marks the last rows of each series or block, so that only those need be sorted for the new tails.
+    """
     lead_in = unchanged.select(*QUOTE_COLUMNS, F.col("streak").alias("_stored_streak"))
-    series = order_series(materialize(lead_in.unionByName(quotes, allowMissingColumns=True)), QUOTES)
+    series = order_series(lead_in.unionByName(quotes, allowMissingColumns=True), QUOTES).reaching("x", _LEAD_IN_ROWS)
+    series = series.with_columns({"_may_end": F.lead(F.lit(False), _LEAD_IN_ROWS, True).over(series.window)})
     series = (
         momentum(rsi(rolling_stats(lags(series, [1]), [5])))
         .with_sql({"_earlier_runs": "_stored_streak - streak"})
         .carry_forward({"_earlier_runs": "_earlier_runs"})
         .where(F.col("_stored_streak").isNull())
-        .select("x", *_FRAMED, F.expr("streak + coalesce(_earlier_runs, 0) AS streak"))
+        .select("x", "_may_end", *_FRAMED, F.expr("streak + coalesce(_earlier_runs, 0) AS streak"))
     )
     return macd(series, history=tail(unchanged, QUOTES, 1)).rows
