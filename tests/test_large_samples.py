@@ -1,5 +1,6 @@
 """Trees on large samples: they equal MLlib's, and they do not shuffle a histogram for every node."""
 
+import gc
 import tracemalloc
 from collections.abc import Callable
 
@@ -13,7 +14,7 @@ from tidemark.models import growth, trees
 from tidemark.models.binning import BINS, vector_values
 from tidemark.models.examples import BinnedSample, Sample, fitting, stored_examples
 from tidemark.models.learners import BOOSTED, FOREST, Budget, boosted_trees
-from tidemark.models.nodes import NODE, Routes, add_to_histograms
+from tidemark.models.nodes import NODE, Routes, Shape, add_to_histograms
 from tidemark.models.selection import SELECTOR, importances
 from tidemark.models.stacking import Ensemble, fit_ensemble
 from tidemark.operators.scaling import Scale
@@ -228,6 +229,18 @@ def test_a_stack_that_takes_turns_caches_one_training_set_at_a_time(spark, examp
     assert set(held) == {1}
 
 
+def test_workers_that_grow_trees_keep_their_modules_out_of_garbage_collection(spark):
+    walked = spark.sparkContext.accumulator(0)
+
+    def blocks(_):
+        yield (0, 0), np.array([[0, 1]], np.uint8), np.array([0.0, 1.0])
+        walked.add(sum(found is np for found in gc.get_objects()))
+
+    rows = spark.sparkContext.parallelize([0], 1).flatMap(blocks)
+    (stump,) = growth.Growth(Shape(1, 1, 1.0, 1.0), 1).trees(rows, [0])
+    assert (list(stump["value"]), walked.value) == ([0.5, 0, 1], 0)
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
