@@ -241,6 +241,30 @@ def test_workers_that_grow_trees_keep_their_modules_out_of_garbage_collection(sp
     assert (list(stump["value"]), walked.value) == ([0.5, 0, 1], 0)
 
 
+def test_a_forest_counts_only_the_features_that_it_tries_and_fills_its_passes(spark, all_are_large, monkeypatch):
+    sample, sizes, added_up = large_sample(spark, 4_000, 100), [], growth._added_up
+    monkeypatch.setattr(growth, "_added_up", lambda parts, size: sizes.append(size) or added_up(parts, size))
+    with fitting(sample):
+        assert len(FOREST.fit(sample, FOREST.standard | {"trees": 40}).model.trees) == 40
+    assert {width for _, width, _ in sizes} == {30}
+    assert len(sizes) < 30
+    assert np.prod(sizes, axis=1).max() <= growth.BINS_PER_PASS
+
+
+@pytest.mark.parametrize("shape", [Shape(7, 50, 0.3, None), Shape(10, 50, 0.25, 0.8), Shape(3, 1, 0.01, 1.0)])
+def test_counting_only_the_tried_features_grows_the_same_trees(spark, monkeypatch, shape):
+    random = np.random.default_rng(0)
+    cells = random.integers(BINS, size=(2, 20, 30_000), dtype=np.uint8)
+    labels = cells.mean(axis=1) + random.normal(size=(2, 30_000))
+    blocks = spark.sparkContext.parallelize(list(zip([(0, 0), (1, 0)], cells, labels, strict=True)), 2)
+    monkeypatch.setattr(growth, "BINS_PER_PASS", 20_000)
+    narrow = np.concatenate(growth.Growth(shape, 20).trees(blocks, range(2)))
+    monkeypatch.setattr(growth, "LARGEST_NARROW_SHARE", 0)
+    whole = np.concatenate(growth.Growth(shape, 20).trees(blocks, range(2)))
+    for name in NODE.names:
+        np.testing.assert_allclose(narrow[name], whole[name], rtol=1e-8)
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
