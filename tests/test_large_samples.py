@@ -16,7 +16,7 @@ from tidemark.models.examples import BinnedSample, Sample, fitting, stored_examp
 from tidemark.models.learners import BOOSTED, FOREST, Budget, boosted_trees
 from tidemark.models.nodes import NODE, Routes, Shape, add_to_histograms
 from tidemark.models.selection import SELECTOR, importances
-from tidemark.models.stacking import Ensemble, fit_ensemble
+from tidemark.models.stacking import Ensemble, fit_ensemble, out_of_fold_predictions
 from tidemark.operators.scaling import Scale
 
 ROWS, WIDTH = 4_000, 5
@@ -265,6 +265,25 @@ def test_counting_only_the_tried_features_grows_the_same_trees(spark, monkeypatc
         np.testing.assert_allclose(narrow[name], whole[name], rtol=1e-8)
 
 
+@pytest.mark.parametrize("past_only", [False, True])
+def test_one_pass_gives_every_block_the_forecasts_of_its_own_fits(examples, all_are_large, monkeypatch, past_only):
+    stumps = {name: own | {"max_depth": 1} for name, own in Budget.of(most_trees=1).standard_settings().items()}
+    together = out_of_fold_predictions(examples, stumps, past_only)
+    assert together._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    monkeypatch.setattr("tidemark.models.stacking.MOST_NODES_AT_ONCE", 0)
+    both = together, out_of_fold_predictions(examples, stumps, past_only)
+    pd.testing.assert_frame_equal(*(rows.orderBy("row_id").toPandas() for rows in both), rtol=1e-12, atol=1e-12)
+
+
+def test_training_sets_that_are_fitted_side_by_side_divide_the_cores(spark, examples, all_are_large, monkeypatch):
+    shares = []
+    monkeypatch.setattr("tidemark.models.binning.task_count", lambda count, width, cores: shares.append(cores) or 1)
+    monkeypatch.setattr(Sample, "fits_at_once", 4)
+    stumps = {name: own | {"max_depth": 1} for name, own in Budget.of(most_trees=1).standard_settings().items()}
+    out_of_fold_predictions(examples, stumps)
+    assert shares == [np.ceil(spark.sparkContext.defaultParallelism / 3)] * 5
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
