@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.models import growth, trees
 from tidemark.models.binning import BINS, vector_values
 from tidemark.models.examples import BinnedSample, Sample, fitting, stored_examples
-from tidemark.models.learners import BOOSTED, FOREST, Budget, boosted_trees
+from tidemark.models.learners import BOOSTED, FOREST, SHALLOW_BOOSTED, Budget, boosted_trees
 from tidemark.models.nodes import NODE, Routes, Shape, add_to_histograms
 from tidemark.models.selection import SELECTOR, importances
 from tidemark.models.stacking import Ensemble, fit_ensemble, out_of_fold_predictions
@@ -284,6 +284,16 @@ def test_training_sets_that_are_fitted_side_by_side_divide_the_cores(spark, exam
     assert shares == [np.ceil(spark.sparkContext.defaultParallelism / 3)] * 5
 
 
+def test_further_shallow_trials_on_a_small_fold_of_a_large_table_shuffle_nothing(spark):
+    table = large_sample(spark, 2_000, 100).rows.repartition(8, "row_id").checkpoint()
+    fold, settings = Sample.of(table.where("row_id < 500")), SHALLOW_BOOSTED.standard | {"trees": 1}
+    with fitting(fold):
+        SHALLOW_BOOSTED.fit(fold, settings)
+        before = shuffled_bytes(spark)
+        SHALLOW_BOOSTED.fit(fold, settings | {"max_depth": 8})
+    assert shuffled_bytes(spark) == before
+
+
 def large_sample(spark, count: int, width: int) -> Sample:
     """Unrelated features, of which the one at position 3 makes the label."""
     values = f"transform(sequence(1, {width}), at -> double(pmod(xxhash64(id, at), 1000))) AS features"
