@@ -1,6 +1,7 @@
 """Rows that travel as one array: regrouping their batches, filling their gaps and binning their features."""
 
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import length_hint
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,24 @@ def test_carried_values_agree_with_pandas(values):
     np.testing.assert_array_equal(carried(values, before), expected)
 
 
+def test_clustering_keeps_every_row_and_holds_one_stretch_at_a_time(monkeypatch):
+    rows = pa.table({"key": ["b", "a"] * 5, "number": range(10)})
+    pieces = iter([rows.slice(first, 2) for first in range(0, 10, 2)])
+    monkeypatch.setattr(batches, "CLUSTER_BYTES", rows.slice(0, 2).nbytes + 1)
+    stretches = (table["number"].to_pylist() for table in batches.clustered(pieces, "key"))
+    assert (next(stretches), length_hint(pieces)) == ([0, 2, 1, 3], 3)
+    assert list(stretches) == [[4, 6, 5, 7], [8, 9]]
+
+
+def test_a_task_returns_the_days_of_each_base_column_together(spark, odd_tables):
+    table = features.feature_table(read_days(spark, odd_tables))
+    rows = table.selectExpr("spark_partition_id() AS task", "feature", "series_id", "dates").toPandas()
+    assert len(rows)
+    for _, own in rows.groupby("task"):
+        assert len(list(groupby(own.feature))) == own.feature.nunique()
+    assert rows.groupby(["task", "feature", "series_id"]).dates.is_monotonic_increasing.all()
+
+
 def test_cells_can_be_filled_from_the_past_alone(spark, odd_tables, either_layout):
     days = kept_days(odd_tables)
     expected = days.assign(**{CELLS: days.groupby("series_id")[made_up.INPUTS].ffill().fillna(0).to_numpy().tolist()})
