@@ -16,6 +16,7 @@ from tests.helpers import assert_same, kept_days
 from tidemark.operators import batches, features
 from tidemark.operators.cleaning import CELLS, day_series
 from tidemark.operators.filling import carried, fill_cells
+from tidemark.session import task_slots
 from tidemark.sources.tables import read_days
 
 
@@ -55,6 +56,15 @@ def test_a_task_returns_the_days_of_each_base_column_together(spark, odd_tables)
     assert rows.groupby(["task", "feature", "series_id"]).dates.is_monotonic_increasing.all()
 
 
+def test_a_long_history_spreads_later_days_over_more_tasks_only_to_bound_them(spark, odd_tables, monkeypatch):
+    days = features.TableDays(read_days(spark, odd_tables, "test"), history=read_days(spark, odd_tables))
+    monkeypatch.setattr("tidemark.operators.blocks.SMALLEST_TASK_VALUES", 1)
+    monkeypatch.setattr("tidemark.operators.blocks.LARGEST_TASK_VALUES", 100)
+    assert days.series(days.inputs, 100).partitions == task_slots(spark)
+    monkeypatch.setattr("tidemark.operators.blocks.LARGEST_PARTITION_VALUES", 1_000)
+    assert days.series(days.inputs, 100).partitions > task_slots(spark)
+
+
 def test_cells_can_be_filled_from_the_past_alone(spark, odd_tables, either_layout):
     days = kept_days(odd_tables)
     expected = days.assign(**{CELLS: days.groupby("series_id")[made_up.INPUTS].ffill().fillna(0).to_numpy().tolist()})
